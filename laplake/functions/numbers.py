@@ -56,6 +56,6 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions, F.lit(True))
 
 
-def all_finite(values: Iterable[ColumnOrName]) -> Column:
-    """True where every value is finite."""
-    return all_of(is_finite(value) for value in values)
+def all_finite(names: Iterable[str]) -> Column:
+    """True where every named column is finite."""
+    return F.expr(" AND ".join(f"abs({name}) < double('inf')" for name in names) or "true")

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from laplake.functions.text import as_text
 from laplake.operators.components import component_roots
 from laplake.operators.lookup import join_lookup
-from laplake.sources.scratch import materialize
 
 
 def driver_links(drivers: DataFrame) -> DataFrame:
@@ -24,7 +23,7 @@ def driver_links(drivers: DataFrame) -> DataFrame:
         .agg(F.min("driver_id").alias("first_id"), F.count("*").alias("records"))
         .where(F.col("records") > 1)
     )
-    return join_lookup(identities, materialize(shared), ["identity"]).select("driver_id", "first_id")
+    return join_lookup(identities, shared, ["identity"]).select("driver_id", "first_id")
 
 
 def driver_clusters(drivers: DataFrame) -> DataFrame:

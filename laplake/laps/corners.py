@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from laplake.frames.silver import LAP_KEYS
 from laplake.functions.numbers import as_double
-from laplake.laps.distance import LAST_MARK_M, resample
+from laplake.laps.distance import resample
 from laplake.operators.lookup import join_lookup
 from laplake.packets.sensors import is_plausible
 from laplake.sources.scratch import materialize
 
 CORNER_INPUTS = ("lap_num", "lap_ms", "lap_distance_m", "speed", "steer", "pit_status")
 
+_LONGEST_TRACK_M = 65_535
 _MS_PER_METRE_AT_1_KMH = 3600
 
 
@@ -84,9 +85,8 @@ def time_corners(
     Times and speeds are interpolated by distance. `longest_gap_m` is the longest stretch without a
     frame that this relied on, for judging how exact the row is. `frames` are `racing_frames`.
     """
-    longest_track_m = corners.agg(F.max("track_m")).first()[0] or LAST_MARK_M
     channels = {"elapsed_ms": "lap_ms", "speed": "speed"}
-    traces = resample(frames, channels, rules.cell_m, longest_track_m, ["track_m"])
+    traces = resample(frames, channels, rules.cell_m, _LONGEST_TRACK_M, ["track_m"])
     mark_m = F.explode(F.sequence("entry_m", "exit_m", F.lit(rules.cell_m)))
     inside = join_lookup(traces, corners.withColumn("mark_m", mark_m), ["track_m", "mark_m"])
 
@@ -110,7 +110,7 @@ def time_corners(
 def corner_report(frames: DataFrame, rules: CornerRules = CornerRules()) -> DataFrame:
     """Discover the corners in clean frames that have a `track_m`, and time the same laps."""
     racing = materialize(racing_frames(frames))
-    return time_corners(racing, materialize(discover_corners(racing, rules)), rules)
+    return time_corners(racing, discover_corners(racing, rules), rules)
 
 
 def _track_profile(frames: DataFrame, cell_m: int) -> DataFrame:

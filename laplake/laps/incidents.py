@@ -64,7 +64,7 @@ def detect_incidents(frames: DataFrame, rules: IncidentRules = IncidentRules())
     compared with its own laps. `game_flagged` tells whether the game had invalidated the lap.
     """
     judged = materialize(_judge_frames(frames, rules))
-    normal = materialize(normal_driving(judged, rules))
+    normal = normal_driving(judged, rules)
 
     shortfall = F.col("normal_speed") - F.col("speed")
     is_slow = (F.col("speed") < F.col("normal_speed") * rules.slow_share) & (

@@ -28,7 +28,7 @@ def track_lengths(capture: DataFrame) -> DataFrame:
 
 def with_track(rows: DataFrame, tracks: DataFrame, how: str = "inner") -> DataFrame:
     """Add each row's `track_m`. The inner join leaves out sessions on an unknown track."""
-    return join_lookup(rows, materialize(tracks), ["session_uid"], how)
+    return join_lookup(rows, tracks, ["session_uid"], how)
 
 
 def with_own_track_progress(

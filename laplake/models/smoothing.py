@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laplake.sources.scratch import materialize
+from laplake.sources.scratch import checkpoint_and_measure
 
 WEIGHTS_PCT = tuple(range(10, 101, 10))
 
@@ -19,13 +19,13 @@ def next_lap_forecast(laps: DataFrame, weights_pct: Sequence[int] = WEIGHTS_PCT)
     weights = sorted(weights_pct)
     times = F.sort_array(F.collect_list(F.struct("lap_num", "lap_time_ms")))["lap_time_ms"]
     trials = F.transform(F.lit(weights), lambda weight: _smooth(F.col("times"), weight / 100))
-    sessions = materialize(
+    sessions = (
         laps.groupBy("session_uid")
         .agg(F.count("*").alias("laps"), times.cast("array<double>").alias("times"))
         .select("session_uid", "laps", trials.alias("trials"))
     )
-    errors = (F.sum(F.col("trials")[i]["squared_error"]) for i in range(len(weights)))
-    totals = [total or 0 for total in sessions.agg(*errors).first()]
+    errors = (F.expr(f"coalesce(sum(trials[{i}].squared_error), 0)") for i in range(len(weights)))
+    sessions, totals = checkpoint_and_measure(sessions, F.array(*errors))
     best = totals.index(min(totals))
     return sessions.select(
         "session_uid",

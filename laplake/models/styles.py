@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from laplake.frames.silver import LAP_KEYS
 from laplake.laps.timing import TIMING_INPUTS, valid_laps
-from laplake.sources.scratch import materialize
+from laplake.sources.scratch import checkpoint
 
 STYLE_INPUTS = (*TIMING_INPUTS, "speed", "throttle", "brake", "steer")
 TRAITS = ("mean_speed", "mean_throttle", "mean_brake", "mean_abs_steer")
@@ -32,10 +32,10 @@ def with_clusters(
     Clusters are numbered from 1 in order of their centres' first column. There are fewer only if
     there are fewer distinct points.
     """
-    rows = materialize(rows)
+    rows = checkpoint(rows)
     point = _standardised(rows, columns)
     points = rows.groupBy(F.array(*point).alias("point")).agg(F.count("*").alias("weight"))
-    centres = sorted(_centres(materialize(points), clusters, seed))
+    centres = sorted(_centres(checkpoint(points), clusters, seed))
     distances = F.array(
         *(sum((x - at) * (x - at) for x, at in zip(point, centre)) for centre in centres)
     ).cast("array<double>")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laplake.operators.lookup import join_lookup, with_group_values
-from laplake.sources.scratch import materialize
+from laplake.sources.scratch import checkpoint
 
 
 def component_roots(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -24,16 +24,16 @@ def component_roots(edges: DataFrame, left: str, right: str) -> DataFrame:
         F.least(left, right).cast("long").alias("root"),
     )
     while True:
-        links = materialize(_shorten_locally(links.where("node != root").distinct()))
+        links = checkpoint(_shorten_locally(links.where("node != root").distinct()))
         if _only_stars(links):
             return links
-        links = _small_star(materialize(_large_star(links)))
+        links = _small_star(checkpoint(_large_star(links)))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of every link on to that node's own smallest neighbour."""
     lowest = links.groupBy("node").agg(F.min("root")).toDF("root", "lowest")
-    return join_lookup(links, materialize(lowest), ["root"], "left").select(
+    return join_lookup(links, lowest, ["root"], "left").select(
         "node", F.coalesce("lowest", "root").alias("root")
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laplake.functions.text import quoted
-from laplake.sources.scratch import materialize
+from laplake.sources.scratch import checkpoint_and_measure
 
 _BYTES_PER_VALUE = 8
 _SIZE_UNITS = "bkmgtp"
@@ -19,13 +19,14 @@ def join_lookup(
 ) -> DataFrame:
     """Join `rows` with a table that has few rows per key, such as one per session or lap.
 
-    The lookup is measured first, so it should be cheap to read twice. If it fits under
-    `spark.sql.autoBroadcastJoinThreshold` it is broadcast and `rows` isn't shuffled. Otherwise both
-    sides are shuffled, with each hot key of `rows` salted over as many tasks as it needs.
+    The lookup is computed and measured first. If it fits `spark.sql.autoBroadcastJoinThreshold`, it
+    is broadcast and `rows` isn't shuffled. Otherwise a pass over the keys of `rows` finds the hot
+    ones, and both sides are shuffled with each hot key salted over as many tasks as it needs.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup can't be joined as {how!r}")
-    if _measured_bytes(lookup) <= _broadcast_limit(rows.sparkSession):
+    lookup, size = checkpoint_and_measure(lookup, _bytes_in_memory(lookup))
+    if size <= _broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return _salted_join(rows, lookup, list(keys), how)
 
@@ -36,13 +37,13 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
     A window would do this by gathering every group in one task. Here groups are pre-aggregated
     and joined back instead, so `rows` is read more than once and should be a stored table.
     """
-    return join_lookup(rows, materialize(rows.groupBy(*keys).agg(*aggregates)), keys)
+    return join_lookup(rows, rows.groupBy(*keys).agg(*aggregates), keys)
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_rows")))
-    total = sizes.agg(F.sum("_rows")).first()[0] or 0
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    sizes, total = checkpoint_and_measure(sizes, F.expr("coalesce(sum(_rows), 0)"))
     # Pieces of a quarter of a task's share even out well under hashing. Fewer than 4 x `tasks`
     # keys can be larger than one piece, which bounds the broadcast.
     piece = max(math.ceil(total / (4 * tasks)), 1)
@@ -60,13 +61,13 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     return joined.drop("_salt", "_salts")
 
 
-def _measured_bytes(table: DataFrame) -> int:
-    """The table's size in memory. File sizes understate it, because lookups compress well."""
-    row_bytes = F.lit(_BYTES_PER_VALUE * (len(table.columns) + 1)).cast("long")
+def _bytes_in_memory(table: DataFrame) -> Column:
+    """Aggregate: the table's size. File sizes would understate it, as lookups compress well."""
+    parts = [f"{_BYTES_PER_VALUE * (len(table.columns) + 1)}L"]
     for name, data_type in table.dtypes:
         if data_type.startswith(("string", "binary", "array", "map", "struct")):
-            row_bytes += F.coalesce(F.octet_length(F.col(quoted(name)).cast("string")), F.lit(0))
-    return table.agg(F.sum(row_bytes)).first()[0] or 0
+            parts.append(f"coalesce(octet_length(string({quoted(name)})), 0)")
+    return F.expr(f"coalesce(sum({' + '.join(parts)}), 0)")
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

@@ -76,9 +76,9 @@ def lap_states(capture: DataFrame, columns: Columns = None, layout: Layout = LAP
 
 def frame_packets(capture: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Telemetry and lap packets from one pass over the capture, told apart by `is_telemetry`."""
-    decoded = decode_packets(capture, [TELEMETRY, LAP_STATE], [*columns, "packet_id"], "null")
-    is_telemetry = F.col("packet_id") == TELEMETRY.packet_id
-    return decoded.select(*dict.fromkeys(columns), is_telemetry.alias("is_telemetry"))
+    packets = good_packets(capture, [TELEMETRY.packet_id, LAP_STATE.packet_id])
+    typed = packets.withColumn("is_telemetry", has_type(TELEMETRY.packet_id))
+    return _unpack(typed, [TELEMETRY, LAP_STATE], [*columns, "is_telemetry"])
 
 
 def player_records(capture: DataFrame, layout: Layout, columns: Columns = None) -> DataFrame:
@@ -119,57 +119,52 @@ def _applies(layout: Layout) -> Column:
 
 
 def _fits(layout: Layout) -> Column:
-    return F.octet_length("packet") >= layout.size
+    return F.expr(f"octet_length(packet) >= {layout.size}")
 
 
 def _unpack(packets: DataFrame, layouts: Sequence[Layout], columns: Columns) -> DataFrame:
     """Read the wanted fields from the `packet` column, and carry other wanted columns along."""
-    layouts = list(dict.fromkeys([HEADER, *layouts]))
-    field_names = [name for layout in layouts for name in layout.names]
-    if len(set(field_names)) < len(field_names):
+    bodies = [layout for layout in layouts if layout != HEADER]
+    fields = {field.name: field for layout in (HEADER, *bodies) for field in layout.fields}
+    if len(fields) < sum(len(layout.fields) for layout in (HEADER, *bodies)):
         raise ValueError("field names must be unique across the header and all layouts")
-    columns = list(dict.fromkeys(columns or field_names))
-    fields = [field for layout in layouts for field in layout.fields if field.name in columns]
-    carried = [name for name in columns if name not in field_names]
-    if not fields:
+    names = list(dict.fromkeys(columns or fields))
+    wanted = {name: fields[name] for name in names if name in fields}
+    carried = [name for name in names if name not in wanted]
+    if not wanted:
         return packets.select(*carried)
 
-    # Executors get only the plain values below, so they don't need this package installed.
-    width = max(field.end for field in fields)
-    plan = [
-        (field.offset, field.storage, to_arrow_type(field.data_type), f"_has_{number}")
-        for number, layout in enumerate(layouts)
-        for field in layout.fields
-        if field in fields
-    ]
-    names = [*carried, *(field.name for field in fields)]
-
-    def read_fields(batches):
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            data = batch["packet"].cast(pa.binary(width)).buffers()[1]
-            arrays = [batch[name] for name in carried]
-            for offset, storage, arrow_type, flag in plan:
-                values = np.ndarray(batch.num_rows, storage, data, offset, strides=(width,))
-                array = pa.array(values.copy()).cast(arrow_type)
-                if batch[flag].false_count:
-                    array = pc.if_else(batch[flag], array, None)
-                arrays.append(array)
-            yield pa.RecordBatch.from_arrays(arrays, names)
-
-    fixed_width = packets.select(
+    width = max(field.end for field in wanted.values())
+    flags = {f"_has_body_{number}": body for number, body in enumerate(bodies)}
+    inputs = packets.select(
         *carried,
-        F.rpad("packet", width, F.lit(b"\0")).alias("packet"),
-        *(
-            (_applies(layout) & _fits(layout)).alias(f"_has_{number}")
-            for number, layout in enumerate(layouts)
-        ),
+        F.expr(f"rpad(packet, {width}, X'00') AS _bytes"),
+        *((_applies(body) & _fits(body)).alias(flag) for flag, body in flags.items()),
     )
+    types = {name: field.data_type for name, field in wanted.items()}
     schema = StructType(
-        [
-            *fixed_width.schema.fields[: len(carried)],
-            *(StructField(field.name, field.data_type) for field in fields),
-        ]
+        [StructField(name, types.get(name) or inputs.schema[name].dataType) for name in names]
     )
-    return fixed_width.mapInArrow(read_fields, schema).select(*columns)
+
+    # Executors get only these plain values, so they don't need this package installed.
+    flag_of = {name: flag for flag, body in flags.items() for name in body.names}
+    places = {
+        name: (field.offset, field.storage, to_arrow_type(field.data_type), flag_of.get(name))
+        for name, field in wanted.items()
+    }
+
+    def read_field(batch, data, offset, storage, arrow_type, flag):
+        values = np.ndarray(batch.num_rows, storage, data, offset, strides=(width,))
+        array = pa.array(values.copy()).cast(arrow_type)
+        return pc.if_else(batch[flag], array, None) if flag and batch[flag].false_count else array
+
+    def read_fields(batches):
+        for batch in filter(len, batches):
+            data = batch["_bytes"].cast(pa.binary(width)).buffers()[1]
+            arrays = [
+                read_field(batch, data, *places[name]) if name in places else batch[name]
+                for name in names
+            ]
+            yield pa.RecordBatch.from_arrays(arrays, names)
+
+    return inputs.mapInArrow(read_fields, schema)

@@ -12,64 +12,66 @@ from pyspark.sql import functions as F
 from laplake.packets.layouts import HEADER, LAP_STATE, TELEMETRY
 
 _TYPE_OFFSET = HEADER["packet_id"].offset
+_TYPE_BYTE = f"substring(packet, {_TYPE_OFFSET + 1}, 1)"
+
+# Exploding a one-element array keeps the optimizer from copying the base64 decoding into every
+# filter on `packet`.
+_PACKET = "explode(array(try_to_binary(payload, 'base64'))) AS packet"
+
+# Spark's decoder tolerates white space and absent padding. Either one leaves the bytes out of step
+# with the text's length, which is cheaper to test than a pattern.
+_PADDING = "CASE WHEN endswith(payload, '==') THEN 2 WHEN endswith(payload, '=') THEN 1 ELSE 0 END"
+_IS_STRICT = f"(octet_length(packet) + {_PADDING}) * 4L <=> octet_length(payload) * 3L"
+
+_REASON = f"""
+    CASE
+        WHEN payload IS NULL OR payload = '' THEN 'missing'
+        WHEN NOT ({_IS_STRICT}) THEN 'not_base64'
+        WHEN octet_length(packet) < {HEADER.size} THEN 'short_header'
+        WHEN octet_length(packet) < CASE {_TYPE_BYTE}
+            WHEN X'{TELEMETRY.packet_id:02X}' THEN {TELEMETRY.size}
+            WHEN X'{LAP_STATE.packet_id:02X}' THEN {LAP_STATE.size}
+        END THEN 'short_body'
+    END
+"""
 
 
 def screen(capture: DataFrame) -> DataFrame:
-    """Add `packet` (the payload's bytes), `byte_count` and `reason`.
+    """Add `packet`, the payload's bytes, and `reason`.
 
     `reason` is null for a good packet, else `missing`, `not_base64`, `short_header` or
-    `short_body`. `byte_count` is null for the first two.
+    `short_body`.
     """
-    payload, size = F.col("payload"), F.col("byte_count")
-    # Exploding a one-element array keeps the optimizer from copying the base64 decoding into
-    # every filter on `packet`.
-    decoded = capture.withColumn(
-        "packet", F.explode(F.array(F.try_to_binary(payload, F.lit("base64"))))
-    )
-    # Spark's decoder tolerates white space and absent padding. Either one leaves the bytes out of
-    # step with the text's length, which is cheaper to test than a pattern.
-    padding = F.when(payload.endswith("=="), 2).when(payload.endswith("="), 1).otherwise(0)
-    is_strict = (F.octet_length("packet") + padding) / 3 == F.octet_length(payload) / 4
-    is_cut_short = (has_type(TELEMETRY.packet_id) & (size < TELEMETRY.size)) | (
-        has_type(LAP_STATE.packet_id) & (size < LAP_STATE.size)
-    )
-    reason = (
-        F.when(payload.isNull() | (payload == ""), "missing")
-        .when(size.isNull(), "not_base64")
-        .when(size < HEADER.size, "short_header")
-        .when(is_cut_short, "short_body")
-    )
-    byte_count = F.when(is_strict & (payload != ""), F.octet_length("packet"))
-    return decoded.withColumn("byte_count", byte_count).withColumn("reason", reason)
+    return capture.selectExpr("*", _PACKET).selectExpr("*", f"{_REASON} AS reason")
 
 
 def good_packets(capture: DataFrame, packet_ids: Iterable[int] | None = None) -> DataFrame:
     """The good packets, optionally only those of some types, with their bytes in `packet`."""
     if packet_ids is not None:
         capture = route_packets(capture, packet_ids)
-    return screen(capture).where(F.col("reason").isNull()).drop("byte_count", "reason")
+    return capture.selectExpr("*", _PACKET).where(f"{_REASON} IS NULL")
 
 
 def bad_packets(capture: DataFrame) -> DataFrame:
-    """The rows that aren't good packets, with their `reason` and `byte_count`."""
-    rejected = screen(capture).where(F.col("reason").isNotNull())
-    return rejected.select(*capture.columns, "reason", "byte_count")
+    """The rows that aren't good packets, with their `reason` and, if cut short, `byte_count`."""
+    byte_count = F.when(F.col("reason").startswith("short"), F.octet_length("packet"))
+    rejected = screen(capture).where("reason IS NOT NULL")
+    return rejected.select(*capture.columns, "reason", byte_count.alias("byte_count"))
 
 
 def route_packets(capture: DataFrame, packet_ids: Iterable[int]) -> DataFrame:
     """Keep the rows that claim one of the given types, decoding just four characters of each."""
     group, place = divmod(_TYPE_OFFSET, 3)
-    three_bytes = F.try_to_binary(F.substring("payload", 4 * group + 1, 4), F.lit("base64"))
-    wanted = [bytes([packet_id]) for packet_id in packet_ids]
-    return capture.where(F.substring(three_bytes, place + 1, 1).isin(wanted))
+    three_bytes = f"try_to_binary(substring(payload, {4 * group + 1}, 4), 'base64')"
+    wanted = ", ".join(f"X'{packet_id:02X}'" for packet_id in packet_ids)
+    return capture.where(f"substring({three_bytes}, {place + 1}, 1) IN ({wanted})")
 
 
 def has_type(packet_id: int) -> Column:
     """Whether a screened row's packet is of the given type."""
-    return F.substring("packet", _TYPE_OFFSET + 1, 1) == F.lit(bytes([packet_id]))
+    return F.expr(f"{_TYPE_BYTE} = X'{packet_id:02X}'")
 
 
 def header_byte(name: str) -> Column:
     """A one-byte header field of a good packet."""
-    byte = F.substring("packet", HEADER[name].offset + 1, 1)
-    return F.conv(F.hex(byte), 16, 10).cast("int")
+    return F.expr(f"int(conv(hex(substring(packet, {HEADER[name].offset + 1}, 1)), 16, 10))")

@@ -11,7 +11,6 @@ from laplake.operators.lookup import join_lookup
 from laplake.operators.sequences import with_previous
 from laplake.packets.decoding import decode_packets
 from laplake.packets.layouts import HEADER, TELEMETRY, TELEMETRY_CONTIGUOUS, wheel_columns
-from laplake.sources.scratch import materialize
 
 # The lowest and highest value that a working sensor reports.
 PLAUSIBLE_RANGES = {
@@ -88,7 +87,7 @@ def telemetry_by_version(capture: DataFrame) -> DataFrame:
     )
     chosen = {name: F.expr(f"if(is_contiguous, {_CONTIGUOUS}{name}, {name})") for name in moved}
     return (
-        join_lookup(readings, materialize(choices), _VERSION)
+        join_lookup(readings, choices, _VERSION)
         .withColumns(chosen)
         .select(*columns, "is_contiguous")
     )

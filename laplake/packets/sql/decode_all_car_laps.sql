@@ -6,11 +6,12 @@ WITH cars AS (
 )
 SELECT capture_id, session_uid, frame_id, car_index,
     car_index = player_car_index AS is_player,
-    u8[50 * car_index + 60] AS car_position,
-    u8[50 * car_index + 61] AS lap_num,
-    u32[50 * car_index + 34] AS lap_ms,
-    u32[50 * car_index + 30] AS last_lap_ms,
-    u32[50 * car_index + 48]::UINTEGER::BIT::FLOAT AS lap_distance_m,
-    u8[50 * car_index + 62] AS pit_status
+    ('0x' || substr(backwards, -2 * (50 * car_index + 60), 2))::INTEGER AS car_position,
+    ('0x' || substr(backwards, -2 * (50 * car_index + 61), 2))::INTEGER AS lap_num,
+    ('0x' || substr(backwards, -2 * (50 * car_index + 37), 8))::BIGINT AS lap_ms,
+    ('0x' || substr(backwards, -2 * (50 * car_index + 33), 8))::BIGINT AS last_lap_ms,
+    ('0x' || substr(backwards, -2 * (50 * car_index + 51), 8))::UINTEGER::BIT::FLOAT
+        AS lap_distance_m,
+    ('0x' || substr(backwards, -2 * (50 * car_index + 62), 2))::INTEGER AS pit_status
 FROM cars
-WHERE list_max(u8[50 * car_index + 30:50 * car_index + 79]) > 0
+WHERE substr(backwards, -2 * (50 * car_index + 79), 100) <> repeat('0', 100)

@@ -1,9 +1,13 @@
 -- needs: good_packets
 SELECT capture_id, session_uid, frame_id,
-    CASE WHEN byte_count >= 35 THEN u8[30] END AS weather,
-    CASE WHEN byte_count >= 35 THEN (u8[31] + 128) % 256 - 128 END AS track_temp,
-    CASE WHEN byte_count >= 35 THEN (u8[32] + 128) % 256 - 128 END AS air_temp,
-    CASE WHEN byte_count >= 35 THEN u8[33] END AS total_laps,
-    CASE WHEN byte_count >= 35 THEN u16[34] END AS track_length_m
+    CASE WHEN byte_count >= 35 THEN ('0x' || substr(backwards, -2 * 30, 2))::INTEGER END AS weather,
+    CASE WHEN byte_count >= 35 THEN (('0x' || substr(backwards, -2 * 31, 2))::INTEGER + 128) % 256 - 128 END
+        AS track_temp,
+    CASE WHEN byte_count >= 35 THEN (('0x' || substr(backwards, -2 * 32, 2))::INTEGER + 128) % 256 - 128 END
+        AS air_temp,
+    CASE WHEN byte_count >= 35 THEN ('0x' || substr(backwards, -2 * 33, 2))::INTEGER END
+        AS total_laps,
+    CASE WHEN byte_count >= 35 THEN ('0x' || substr(backwards, -2 * 35, 4))::INTEGER END
+        AS track_length_m
 FROM good_packets
 WHERE packet_id = 1

@@ -1,3 +1,3 @@
 -- needs: good_packets
-SELECT * EXCLUDE (rig_id, captured_at, landed_at, byte_count, u8, u16, u32, session_ms)
+SELECT * EXCLUDE (rig_id, captured_at, landed_at, byte_count, backwards, session_ms)
 FROM good_packets

@@ -6,12 +6,12 @@ WITH located AS (
     WHERE packet_id = 6
 )
 SELECT capture_id, session_uid, frame_id, player_car_index,
-    u16[shift + 30] AS speed,
-    u32[shift + 32]::UINTEGER::BIT::FLOAT AS throttle,
-    u32[shift + 36]::UINTEGER::BIT::FLOAT AS steer,
-    u32[shift + 40]::UINTEGER::BIT::FLOAT AS brake,
-    (u8[shift + 45] + 128) % 256 - 128 AS gear,
-    u16[shift + 46] AS rpm,
-    u8[shift + 48] AS drs,
-    u16[shift + 69] AS engine_temp
+    ('0x' || substr(backwards, -2 * (shift + 31), 4))::INTEGER AS speed,
+    ('0x' || substr(backwards, -2 * (shift + 35), 8))::UINTEGER::BIT::FLOAT AS throttle,
+    ('0x' || substr(backwards, -2 * (shift + 39), 8))::UINTEGER::BIT::FLOAT AS steer,
+    ('0x' || substr(backwards, -2 * (shift + 43), 8))::UINTEGER::BIT::FLOAT AS brake,
+    (('0x' || substr(backwards, -2 * (shift + 45), 2))::INTEGER + 128) % 256 - 128 AS gear,
+    ('0x' || substr(backwards, -2 * (shift + 47), 4))::INTEGER AS rpm,
+    ('0x' || substr(backwards, -2 * (shift + 48), 2))::INTEGER AS drs,
+    ('0x' || substr(backwards, -2 * (shift + 70), 4))::INTEGER AS engine_temp
 FROM located

@@ -1,30 +1,25 @@
--- Good packets with their header. u8[n + 1] is the byte at offset n; u16 and u32 likewise hold the
--- little-endian number that starts there.
+-- Good packets with their header. `backwards` is the packet in hex with its bytes reversed, so a
+-- little-endian field that ends n bytes into the packet is the number 2n digits from its end.
 -- needs: screened_lines
-WITH bytes AS (
+WITH reversed AS (
     SELECT capture_id, rig_id, captured_at, landed_at, payload, byte_count,
-        [('0x' || pair)::INTEGER FOR pair IN regexp_extract_all(digits, '..')] AS u8
+        regexp_replace(reverse(digits), '(.)(.)', '\2\1', 'g') AS backwards
     FROM screened_lines
     WHERE reason IS NULL
-), shorts AS (
-    SELECT *, [pair[1] + 256 * pair[2] FOR pair IN list_zip(u8, u8[2:])] AS u16 FROM bytes
-), words AS (
-    SELECT *, [pair[1] + 65536::BIGINT * pair[2] FOR pair IN list_zip(u16, u16[3:])] AS u32
-    FROM shorts
 )
 SELECT *,
-    u16[1] AS packet_format,
-    u8[3] AS game_year,
-    u8[4] AS game_major,
-    u8[5] AS game_minor,
-    u8[6] AS packet_version,
-    u8[7] AS packet_id,
-    (u32[8] + 4294967296::HUGEINT * u32[12])::VARCHAR AS session_uid,
-    u32[16]::UINTEGER::BIT::FLOAT AS session_time_s,
-    u32[20] AS frame_id,
-    u32[24] AS overall_frame_id,
-    u8[28] AS player_car_index,
-    u8[29] AS secondary_player_index,
+    ('0x' || substr(backwards, -2 * 2, 4))::INTEGER AS packet_format,
+    ('0x' || substr(backwards, -2 * 3, 2))::INTEGER AS game_year,
+    ('0x' || substr(backwards, -2 * 4, 2))::INTEGER AS game_major,
+    ('0x' || substr(backwards, -2 * 5, 2))::INTEGER AS game_minor,
+    ('0x' || substr(backwards, -2 * 6, 2))::INTEGER AS packet_version,
+    ('0x' || substr(backwards, -2 * 7, 2))::INTEGER AS packet_id,
+    ('0x' || substr(backwards, -2 * 15, 16))::UBIGINT::VARCHAR AS session_uid,
+    ('0x' || substr(backwards, -2 * 19, 8))::UINTEGER::BIT::FLOAT AS session_time_s,
+    ('0x' || substr(backwards, -2 * 23, 8))::BIGINT AS frame_id,
+    ('0x' || substr(backwards, -2 * 27, 8))::BIGINT AS overall_frame_id,
+    ('0x' || substr(backwards, -2 * 28, 2))::INTEGER AS player_car_index,
+    ('0x' || substr(backwards, -2 * 29, 2))::INTEGER AS secondary_player_index,
     CASE WHEN session_time_s >= 0 AND session_time_s::DOUBLE < 1e9
         THEN floor(session_time_s::DOUBLE * 1000)::BIGINT END AS session_ms
-FROM words
+FROM reversed

@@ -2,18 +2,18 @@
 SELECT packet_format, packet_version,
     count(*) AS packets,
     count(*) FILTER (
-        u16[69] BETWEEN 40 AND 160
-        AND u32[71]::UINTEGER::BIT::FLOAT BETWEEN 10 AND 40
-        AND u32[75]::UINTEGER::BIT::FLOAT BETWEEN 10 AND 40
-        AND u32[79]::UINTEGER::BIT::FLOAT BETWEEN 10 AND 40
-        AND u32[83]::UINTEGER::BIT::FLOAT BETWEEN 10 AND 40
+        ('0x' || substr(backwards, -2 * 70, 4))::INTEGER BETWEEN 40 AND 160
+        AND ('0x' || substr(backwards, -2 * 74, 8))::UINTEGER::BIT::FLOAT BETWEEN 10 AND 40
+        AND ('0x' || substr(backwards, -2 * 78, 8))::UINTEGER::BIT::FLOAT BETWEEN 10 AND 40
+        AND ('0x' || substr(backwards, -2 * 82, 8))::UINTEGER::BIT::FLOAT BETWEEN 10 AND 40
+        AND ('0x' || substr(backwards, -2 * 86, 8))::UINTEGER::BIT::FLOAT BETWEEN 10 AND 40
     ) AS default_plausible,
     count(*) FILTER (
-        u16[68] BETWEEN 40 AND 160
-        AND u32[70]::UINTEGER::BIT::FLOAT BETWEEN 10 AND 40
-        AND u32[74]::UINTEGER::BIT::FLOAT BETWEEN 10 AND 40
-        AND u32[78]::UINTEGER::BIT::FLOAT BETWEEN 10 AND 40
-        AND u32[82]::UINTEGER::BIT::FLOAT BETWEEN 10 AND 40
+        ('0x' || substr(backwards, -2 * 69, 4))::INTEGER BETWEEN 40 AND 160
+        AND ('0x' || substr(backwards, -2 * 73, 8))::UINTEGER::BIT::FLOAT BETWEEN 10 AND 40
+        AND ('0x' || substr(backwards, -2 * 77, 8))::UINTEGER::BIT::FLOAT BETWEEN 10 AND 40
+        AND ('0x' || substr(backwards, -2 * 81, 8))::UINTEGER::BIT::FLOAT BETWEEN 10 AND 40
+        AND ('0x' || substr(backwards, -2 * 85, 8))::UINTEGER::BIT::FLOAT BETWEEN 10 AND 40
     ) AS contiguous_plausible
 FROM good_packets
 WHERE packet_id = 6

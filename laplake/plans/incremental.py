@@ -1,10 +1,11 @@
 """Keep silver and gold current load by load, without reworking the whole capture."""
 
 import datetime
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from laplake.frames.gold import DEFAULT_TRACK_M, GOLD_COLUMNS, gold_features, silver_inputs
 from laplake.frames.silver import (
@@ -17,7 +18,7 @@ from laplake.frames.silver import (
 )
 from laplake.operators.lookup import join_lookup, with_group_values
 from laplake.packets.decoding import car_telemetry, frame_packets, lap_states
-from laplake.sources.capture import capture_schema
+from laplake.packets.layouts import HEADER, LAP_STATE, TELEMETRY
 from laplake.sources.loads import LOAD, AppendTable, UpsertTable
 
 PAIR_IDS = ("telemetry_capture_id", "lap_capture_id")
@@ -30,6 +31,17 @@ _GOLD_SCHEMA = """
 _EPOCH = datetime.date(1970, 1, 1)
 
 
+def stored_schema(columns: Iterable[str]) -> StructType:
+    """The schema of a table of packet fields, silver columns and capture ids."""
+    types = {
+        **{f.name: f.data_type for layout in (HEADER, TELEMETRY, LAP_STATE) for f in layout.fields},
+        **dict.fromkeys(("capture_id", *PAIR_IDS), LongType()),
+        "session_clock": StringType(),
+        "is_telemetry": BooleanType(),
+    }
+    return StructType([StructField(name, types[name]) for name in columns])
+
+
 class FrameMatcher:
     """Finds the silver rows that each new load completes, however late a partner comes.
 
@@ -44,15 +56,15 @@ class FrameMatcher:
         self.columns = list(columns)
         self.once_per_line = once_per_line
         telemetry_fields, lap_fields = packet_fields(c for c in columns if c not in PAIR_IDS)
-        self._fields = ["capture_id", *telemetry_fields, *lap_fields]
-        nothing = self._decode(spark.createDataFrame([], capture_schema()))
-        self._packets = AppendTable(spark, f"{root}/packets", nothing.schema)
-        self._sessions = AppendTable(spark, f"{root}/sessions", nothing.select("session_uid").schema)
-        self.no_pairs = self._pairs(nothing.withColumn(LOAD, F.lit(0)), 0)
+        self._fields = list(dict.fromkeys(["capture_id", *telemetry_fields, *lap_fields]))
+        packet_schema = stored_schema([*self._fields, "is_telemetry"])
+        self._packets = AppendTable(spark, f"{root}/packets", packet_schema)
+        self._sessions = AppendTable(spark, f"{root}/sessions", stored_schema(["session_uid"]))
 
     def match(self, capture: DataFrame, load: int) -> DataFrame:
         """Take in a load and return the pairs whose later packet is in it. Loads go in order."""
-        packets = self._packets.append(self._decode(capture), load)
+        decoded = frame_packets(capture, self._fields).where(F.col("is_telemetry") | is_on_lap())
+        packets = self._packets.append(decoded, load)
         sessions = self._sessions.append(packets.select("session_uid").distinct(), load).drop(LOAD)
         index = self._sessions.read().where(F.col(LOAD) < load)
         shared = index.join(sessions, "session_uid", "left_semi").select(LOAD).distinct()
@@ -64,9 +76,6 @@ class FrameMatcher:
             packets = packets.groupBy(*self._packets.columns).agg(F.min(LOAD).alias(LOAD))
         return self._pairs(packets, load)
 
-    def _decode(self, capture: DataFrame) -> DataFrame:
-        return frame_packets(capture, self._fields).where(F.col("is_telemetry") | is_on_lap())
-
     def _pairs(self, packets: DataFrame, load: int) -> DataFrame:
         telemetry, laps = (
             side.withColumnsRenamed({"capture_id": f"{name}_capture_id", LOAD: f"{name}_load"})
@@ -81,7 +90,7 @@ class IncrementalSilver:
 
     def __init__(self, spark: SparkSession, root: str, columns: Sequence[str] = SILVER_COLUMNS):
         self._matcher = FrameMatcher(spark, root, [*PAIR_IDS, *columns], once_per_line=True)
-        self._table = AppendTable(spark, f"{root}/rows", self._matcher.no_pairs.schema)
+        self._table = AppendTable(spark, f"{root}/rows", stored_schema(self._matcher.columns))
 
     def apply(self, capture: DataFrame, load: int) -> None:
         """Add the pairs that a load of capture rows completes. Repeating it changes nothing."""

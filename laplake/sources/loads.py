@@ -9,9 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from laplake.operators.lookup import join_lookup
 from laplake.sources import files
-from laplake.sources.scratch import materialize
 
 LOAD = "load"
 
@@ -32,11 +30,11 @@ class AppendTable:
 
     def read(self, loads: Iterable[int] | None = None) -> DataFrame:
         """The rows of all loads, or of the given ones, each with its `load` number."""
-        if loads is None:
-            folders = [self.path] if files.exists(self.spark, self.path) else []
-        else:
-            folders = [self._folder(load) for load in loads]
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+        reader = self.spark.read.schema(self.schema)
+        if not files.exists(self.spark, self.path):
+            return reader.parquet()
+        folders = [self.path] if loads is None else map(self._folder, loads)
+        return reader.option("basePath", self.path).parquet(*folders)
 
     def _folder(self, load: int) -> str:
         return f"{self.path}/{LOAD}={load}"
@@ -77,12 +75,11 @@ class UpsertTable:
 
         `combine` gets the changes together with every stored row of the partitions they reach,
         and returns those partitions' new rows. It must leave rows without changes as they are, and
-        must not empty a stored partition.
+        must not empty a stored partition. `changes` is read several times, so it should be stored.
         """
         self._publish_staged()
         if files.exists(self.spark, f"{self._applied}/{load}"):
             return
-        changes = materialize(changes)
         merged = combine(self._reached_by(changes).unionByName(changes))
         merged.write.mode("overwrite").parquet(self._staged)
         files.write_text(self.spark, f"{self._staged}/_load", str(load))
@@ -95,9 +92,8 @@ class UpsertTable:
             return stored
         reached = changes.select(self.partition_by)
         if self.partition_by not in self.keys:
-            changed_keys = changes.select(*self.keys).distinct()
-            stored_keys = stored.select(*self.keys, self.partition_by)
-            holders = join_lookup(stored_keys, changed_keys, self.keys, "left_semi")
+            stored_keys = stored.select(*self.keys, self.partition_by).distinct()
+            holders = stored_keys.join(changes.select(*self.keys).distinct(), self.keys)
             reached = reached.union(holders.select(self.partition_by))
         partitions = [row[0] for row in reached.distinct().collect()]
         return stored.where(F.col(self.partition_by).isin(partitions))

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from laplake.sources import files
 
@@ -31,12 +32,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but without columnar storage, which makes it quicker for summaries."""
+    _shared_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def checkpoint_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """Checkpoint `rows`, and compute an aggregate over them in the same pass."""
+    observation = Observation()
+    stored = checkpoint(rows.observe(observation, aggregate.alias("measure")))
+    return stored, observation.get["measure"]
+
+
 def _shared_root(spark: SparkSession) -> str:
+    """The shared folder. Only a local session that names none gets a temporary one."""
     context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if root:
-        return root
-    if context.master.split("[")[0] != "local":
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="laplake-"))
-    return context.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_SETTING, None)
+    if not context.getCheckpointDir():
+        if not root and context.master.split("[")[0] != "local":
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="laplake-"))
+    return root or context.getCheckpointDir()

@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DoubleType
 
 from laplake.frames.gold import gold_features, silver_inputs
 from laplake.frames.silver import SILVER_COLUMNS
 from laplake.models.features import FEATURES
 from laplake.models.linear import LinearModel
-from laplake.plans.incremental import FrameMatcher
+from laplake.plans.incremental import FrameMatcher, stored_schema
 from laplake.sources.loads import LOAD, AppendTable
 from laplake.streaming.job import StreamJob
 
@@ -19,29 +20,31 @@ class SilverStream(StreamJob):
     def __init__(self, spark: SparkSession, root: str, columns: Sequence[str] = SILVER_COLUMNS):
         super().__init__(spark, root)
         self._matcher = FrameMatcher(spark, root, columns)
-        self._table = AppendTable(spark, f"{root}/rows", self.output(self._matcher.no_pairs).schema)
-
-    def output(self, silver: DataFrame) -> DataFrame:
-        """The rows to store for some new silver rows."""
-        return silver
+        self._table = AppendTable(spark, f"{root}/rows", stored_schema(columns))
 
     def apply(self, capture: DataFrame, batch: int) -> None:
-        self._table.append(self.output(self._matcher.match(capture, batch)), batch)
+        self._table.append(self._matcher.match(capture, batch), batch)
 
     def read(self) -> DataFrame:
         return self._table.read().drop(LOAD)
 
 
-class LapTimeScoring(SilverStream):
+class LapTimeScoring(StreamJob):
     """Appends a stored linear model's prediction of the running lap's time for each silver row."""
 
     SHOWN = ("session_uid", "frame_id", "lap_num", "lap_ms", "speed")
 
     def __init__(self, spark: SparkSession, root: str, model_path: str):
+        super().__init__(spark, root)
         self.model = LinearModel.load(spark, model_path)
         self._columns = list(dict.fromkeys([*self.SHOWN, *FEATURES]))
-        super().__init__(spark, root, silver_inputs(self._columns))
+        self._matcher = FrameMatcher(spark, root, silver_inputs(self._columns))
+        schema = stored_schema(self.SHOWN).add("predicted_lap_s", DoubleType())
+        self._table = AppendTable(spark, f"{root}/rows", schema)
+
+    def apply(self, capture: DataFrame, batch: int) -> None:
+        features = gold_features(self._matcher.match(capture, batch), self._columns)
+        self._table.append(features.withColumn("predicted_lap_s", self.model.prediction()), batch)
 
-    def output(self, silver: DataFrame) -> DataFrame:
-        features = gold_features(silver, self._columns)
-        return features.select(*self.SHOWN, self.model.prediction().alias("predicted_lap_s"))
+    def read(self) -> DataFrame:
+        return self._table.read().drop(LOAD)

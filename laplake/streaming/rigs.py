@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from laplake.packets.layouts import LAP_STATE, TELEMETRY
 from laplake.packets.screening import has_type, screen
 from laplake.sources.loads import UpsertTable
+from laplake.sources.scratch import checkpoint
 from laplake.streaming.job import StreamJob
 
 
@@ -41,7 +42,7 @@ class PacketRate(StreamJob):
             )
             .withColumn("day", F.col("minute_start").cast("date"))
         )
-        self._table.merge(changes, batch, self._combine)
+        self._table.merge(checkpoint(changes), batch, self._combine)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("day")
@@ -77,7 +78,8 @@ class RigActivity(StreamJob):
             F.max("captured_at").alias("ended_at"),
             F.count("*").alias("line_count"),
         )
-        self._table.merge(pieces.drop("slot"), batch, lambda rows: self._join_up(rows, self.KEYS))
+        changes = checkpoint(pieces.drop("slot"))
+        self._table.merge(changes, batch, lambda rows: self._join_up(rows, self.KEYS))
 
     def read(self) -> DataFrame:
         periods = self._table.read()

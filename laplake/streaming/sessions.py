@@ -7,6 +7,7 @@ from laplake.frames.silver import LAP_KEYS, is_on_lap
 from laplake.functions.numbers import ms_to_seconds
 from laplake.packets.decoding import frame_packets, lap_states
 from laplake.sources.loads import UpsertTable
+from laplake.sources.scratch import checkpoint
 from laplake.streaming.job import StreamJob
 
 # A row stays in the partition of the batches during which it first appeared. Live sessions are
@@ -35,7 +36,7 @@ class LapTargets(StreamJob):
             .agg(F.count("*").alias("packets"), ms_to_seconds(F.max("lap_ms")).alias("target_lap_s"))
             .withColumns({"is_closed": F.lit(False), "cohort": _cohort(batch)})
         )
-        self._table.merge(changes, batch, self._combine)
+        self._table.merge(checkpoint(changes), batch, self._combine)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("cohort")
@@ -81,7 +82,7 @@ class SessionState(StreamJob):
                 }
             )
         changes = self._combine(states.withColumn("cohort", _cohort(batch)))
-        self._table.merge(changes, batch, self._combine)
+        self._table.merge(checkpoint(changes), batch, self._combine)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("cohort", "telemetry_capture_id", "lap_capture_id")

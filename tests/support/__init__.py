@@ -1 +1,5 @@
-"""Builders and comparisons shared by the tests."""
+"""Builders, fixtures and comparisons shared by the tests."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support.compare")
