@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from laplake.frames.silver import LAP_KEYS
 from laplake.functions.numbers import as_double, as_percent
 from laplake.laps.distance import LAST_MARK_M
-from laplake.operators.lookup import join_lookup
+from laplake.operators.lookup import join_lookup, with_group_values
 from laplake.operators.sequences import number_runs
 from laplake.packets.layouts import wheel_columns
 from laplake.packets.sensors import PLAUSIBLE_RANGES, is_plausible
@@ -59,12 +59,22 @@ def detect_incidents(frames: DataFrame, rules: IncidentRules = IncidentRules())
     - `spin`: the car is far slower than is normal at that place, reverses, or steers far from the
       normal line. The pit lane, the safety car and a standing start excuse that.
     - `off_track`: the car has left the track but carries on.
+    - `unsampled`: the game invalidates a lap in which no frame is off the track, so the excursion
+      fell between two frames. Only this kind relies on the game's flag.
 
     Normal driving is learned per track from all its laps. A session on an unknown track is
     compared with its own laps. `game_flagged` tells whether the game had invalidated the lap.
     """
     judged = materialize(_judge_frames(frames, rules))
-    normal = normal_driving(judged, rules)
+    order = "overall_frame_id"
+    invalid_from = F.min(F.when(F.col("lap_invalid") > 0, F.col(order)))
+    unexplained = F.when((invalid_from > F.min(order)) & ~F.bool_or("is_off_track"), invalid_from)
+    placed = join_lookup(
+        with_group_values(judged, LAP_KEYS, unexplained.alias("unexplained_frame")),
+        normal_driving(judged, rules),
+        _PLACE,
+        "left",
+    )
 
     shortfall = F.col("normal_speed") - F.col("speed")
     is_slow = (F.col("speed") < F.col("normal_speed") * rules.slow_share) & (
@@ -75,12 +85,14 @@ def detect_incidents(frames: DataFrame, rules: IncidentRules = IncidentRules())
         F.when(F.col("faulty_channel").isNotNull(), "sensor_fault")
         .when(F.col("is_racing") & (is_slow | is_sliding | F.col("is_reversing")), "spin")
         .when(F.col("is_off_track"), "off_track")
+        .when(F.col(order) == F.col("unexplained_frame"), "unsampled")
+    )
+    labelled = placed.select(
+        *LAP_KEYS,
+        *(order, "lap_ms", "lap_distance_m", "lap_invalid"),
+        *("speed", "normal_speed", "faulty_channel", "is_off_track"),
+        kind.alias("kind"),
     )
-    labelled = join_lookup(judged, normal, _PLACE, "left").withColumn("kind", kind)
-
-    order = "overall_frame_id"
-    reported = ["lap_ms", "lap_distance_m", "lap_invalid", "speed", "normal_speed"]
-    labelled = labelled.select(*LAP_KEYS, order, "kind", "faulty_channel", "is_off_track", *reported)
     return (
         number_runs(labelled, LAP_KEYS, order, "kind", "incident_no")
         .groupBy(*LAP_KEYS, "incident_no", "kind")

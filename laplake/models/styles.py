@@ -8,13 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laplake.frames.silver import LAP_KEYS
+from laplake.functions.text import quoted
 from laplake.laps.timing import TIMING_INPUTS, valid_laps
 from laplake.sources.scratch import checkpoint
 
 STYLE_INPUTS = (*TIMING_INPUTS, "speed", "throttle", "brake", "steer")
 TRAITS = ("mean_speed", "mean_throttle", "mean_brake", "mean_abs_steer")
 
-_ATTEMPTS = 10
+# A grouping is final once no more than this share of the points would still change cluster.
+_UNSETTLED_SHARE = 0.002
+_MAX_STEPS = 200
+
+Centres = list[list[float]]
 
 
 def lap_traits(frames: DataFrame) -> DataFrame:
@@ -32,38 +37,54 @@ def with_clusters(
     Clusters are numbered from 1 in order of their centres' first column. There are fewer only if
     there are fewer distinct points.
     """
+    scales = (f"struct(avg({c}), stddev_pop({c}), min({c}) < max({c}))" for c in map(quoted, columns))
     rows = checkpoint(rows)
-    point = _standardised(rows, columns)
-    points = rows.groupBy(F.array(*point).alias("point")).agg(F.count("*").alias("weight"))
-    centres = sorted(_centres(checkpoint(points), clusters, seed))
-    distances = F.array(
-        *(sum((x - at) * (x - at) for x, at in zip(point, centre)) for centre in centres)
-    ).cast("array<double>")
-    nearest = F.array_position(distances, F.array_min(distances))
-    return rows.withColumn("cluster_no", nearest.cast("int"))
-
-
-def _standardised(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
-    scales = rows.agg(
-        *(F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in columns)
-    ).first()
-    return [
-        (F.col(name) - mean) / deviation if varies and deviation else F.lit(0.0)
-        for name, (mean, deviation, varies) in zip(columns, scales)
-    ]
-
-
-def _centres(points: DataFrame, clusters: int, seed: int) -> list[list[float]]:
-    """Cluster centres for distinct, weighted points, each nearest to at least one point."""
-    few = points.take(clusters + 1)
-    if len(few) <= clusters:
-        return [row.point for row in few]
-    vectors = points.select(array_to_vector(F.col("point")).alias("features"), "weight")
-    # The seeding is random and, with extreme outliers, can leave a cluster empty.
-    for attempt in range(_ATTEMPTS):
-        model = KMeans(
-            k=clusters, weightCol="weight", initSteps=2 + attempt, maxIter=500, seed=seed + attempt
-        ).fit(vectors)
-        if all(model.summary.clusterSizes):
-            return [centre.tolist() for centre in model.clusterCenters()]
-    raise RuntimeError(f"k-means left a cluster empty in each of {_ATTEMPTS} attempts")
+    point = F.array(
+        *(
+            (F.col(quoted(name)) - mean) / deviation if varies and deviation else F.lit(0.0)
+            for name, (mean, deviation, varies) in zip(columns, rows.selectExpr(*scales).first())
+        )
+    )
+    points = rows.select(point.alias("point"))
+    centres = sorted(row.point for row in points.distinct().take(clusters + 1))
+    if len(centres) > clusters:
+        vectors = points.select(array_to_vector(F.col("point")).alias("features"))
+        model = KMeans(k=clusters, maxIter=100, tol=1e-3, seed=seed).fit(vectors)
+        centres = _settle(points, [centre.tolist() for centre in model.clusterCenters()], clusters)
+    return rows.withColumn("cluster_no", _nearest(point, centres))
+
+
+def _settle(points: DataFrame, centres: Centres, clusters: int) -> Centres:
+    """Go on from MLlib's centres until no cluster is empty and the grouping is stable.
+
+    MLlib stops when centres move by little, which is too early if outliers have squeezed the other
+    points together, and it can return too few centres. Usually the first check here passes.
+    """
+    point = F.col("point")
+    mean = F.array(*(F.avg(point[i]) for i in range(len(centres[0]))))
+    for _ in range(_MAX_STEPS):
+        centres = sorted(centres)
+        grouped = points.withColumn("cluster_no", _nearest(point, centres))
+        means = [row[1] for row in sorted(grouped.groupBy("cluster_no").agg(mean).collect())]
+        if len(means) < clusters:
+            farthest = F.max_by(point, F.array_min(_squared_distances(point, means)))
+            means.append(points.agg(farthest).first()[0])
+        else:
+            moves = (F.col("cluster_no") != _nearest(point, means)).cast("int")
+            if grouped.agg(F.avg(moves)).first()[0] <= _UNSETTLED_SHARE:
+                return centres
+        centres = means
+    raise RuntimeError(f"k-means did not settle in {_MAX_STEPS} steps")
+
+
+def _squared_distances(point: Column, centres: Centres) -> Column:
+    def squared_distance(centre: Column) -> Column:
+        gaps = F.zip_with(point, centre, lambda x, at: x - at)
+        return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
+
+    return F.transform(F.lit(centres).cast("array<array<double>>"), squared_distance)
+
+
+def _nearest(point: Column, centres: Centres) -> Column:
+    distances = _squared_distances(point, centres)
+    return F.array_position(distances, F.array_min(distances)).cast("int")

@@ -63,7 +63,7 @@ class Lake:
         """Store `rows` as the table's whole content and return the table, read back by name."""
         writer = rows.write.format(self.fmt).mode("overwrite")
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
+            writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
         location = self.location(name, folder)
         # A catalog that isn't persistent forgets a managed table but keeps its files, and Spark
         # then refuses to create the table there unless it is given the path.

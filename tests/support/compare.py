@@ -1,5 +1,7 @@
 """Compare Spark results with DuckDB results, or with each other, regardless of row order."""
 
+import contextlib
+import io
 from pathlib import Path
 
 import duckdb
@@ -50,3 +52,11 @@ def _in_order(table: pa.Table) -> pa.Table:
     """Sort by the exact columns first, so that rounding can't change the order."""
     fields = sorted(table.schema, key=lambda field: field.type == pa.float64())
     return table.sort_by([(field.name, "ascending") for field in fields])
+
+
+def final_plan(rows: DataFrame) -> str:
+    """Run a query and return the physical plan that adaptive execution ended up with."""
+    rows.collect()
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]

@@ -53,6 +53,12 @@ def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    """Realistic tables with enough sessions to test a model on unseen ones."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def rough_dir(tmp_path_factory):
     """Small tables that consist mostly of edge cases."""

@@ -2,8 +2,10 @@
 
 import base64
 import datetime
+import json
 import struct
 from collections.abc import Iterable
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -104,3 +106,10 @@ def capture_of(spark: SparkSession, items: Iterable[dict | bytes | str | None])
         "capture_id long, rig_id long, captured_at timestamp_ntz, landed_at timestamp_ntz, "
         "payload string",
     )
+
+
+def write_lines(path: Path, lines: Iterable[dict]) -> None:
+    """Write captured lines as a JSON-lines file."""
+    records = ({"string" if k == "payload" else k: v for k, v in item.items()} for item in lines)
+    path.parent.mkdir(exist_ok=True)
+    path.write_text("\n".join(json.dumps(r, default=datetime.datetime.isoformat) for r in records))
