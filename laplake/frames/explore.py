@@ -11,16 +11,16 @@ from laplake.operators.ranking import sort_and_rank
 LAP_ORDER = (*LAP_KEYS, "lap_s")
 
 
-def in_lap_order(gold: DataFrame) -> DataFrame:
-    """Sort gold rows by session (as text), lap and lap time."""
+def in_lap_order(rows: DataFrame) -> DataFrame:
+    """Sort rows by session (as text), lap and lap time."""
     # The extra key lets the sort spread a very large tie over several tasks.
-    spread = gold.withColumn("_source", F.spark_partition_id())
+    spread = rows.withColumn("_source", F.spark_partition_id())
     return spread.orderBy(*LAP_ORDER, "_source").drop("_source")
 
 
-def ranked_in_lap_order(gold: DataFrame) -> DataFrame:
-    """Gold rows in lap order, each with `sort_rank`, its place in the whole table."""
-    return sort_and_rank(gold, [], LAP_ORDER, "sort_rank")
+def ranked_in_lap_order(rows: DataFrame) -> DataFrame:
+    """Rows in lap order, each with `sort_rank`, its place in the whole table."""
+    return sort_and_rank(rows, [], LAP_ORDER, "sort_rank")
 
 
 def session_timelines(frames: DataFrame) -> DataFrame:
@@ -35,11 +35,14 @@ def laps_per_session(silver: DataFrame) -> DataFrame:
     return silver.groupBy("session_uid").agg(F.count_distinct("lap_num").alias("laps"))
 
 
-def samples_per_second(silver: DataFrame) -> DataFrame:
-    """Rows per lap and whole second of the lap clock, in order. Empty seconds give no row."""
+def samples_per_second(silver: DataFrame, weight: str | None = None) -> DataFrame:
+    """Rows per lap and whole second of the lap clock, in order. Empty seconds give no row.
+
+    `weight` names a column that says how many rows each row stands for.
+    """
     return (
         silver.groupBy(*LAP_KEYS, quotient("lap_ms", 1000).alias("second"))
-        .agg(F.count("*").alias("samples"))
+        .agg((F.sum(weight) if weight else F.count("*")).alias("samples"))
         .orderBy(*LAP_KEYS, "second")
         .select(*LAP_KEYS, second_clock("second").alias("clock_second"), "samples")
     )

@@ -67,8 +67,8 @@ def gold_features(
     columns: Sequence[str] = GOLD_COLUMNS,
     track_m: Column | float = DEFAULT_TRACK_M,
 ) -> DataFrame:
-    """Derive gold columns. With the label among them, `silver` should be a stored table."""
-    if "target_lap_s" in columns:
+    """Derive gold columns. If the label has to be added, `silver` should be a stored table."""
+    if "target_lap_s" in columns and "target_lap_s" not in silver.columns:
         silver = with_lap_target(silver)
     derived = {
         "throttle_pct": as_percent("throttle"),
@@ -77,7 +77,15 @@ def gold_features(
         "lap_progress_pct": lap_progress("lap_distance_m", track_m),
         "lap_clock": clock("lap_ms"),
     }
-    return silver.select(*(derived[name].alias(name) if name in derived else name for name in columns))
+    return silver.select([derived[c].alias(c) if c in derived else c for c in columns])
+
+
+def sortable_frames(silver: DataFrame) -> DataFrame:
+    """Stored silver rows with `lap_s` and their label.
+
+    Sorting these and applying `gold_features` afterwards keeps the clock text out of the shuffle.
+    """
+    return with_lap_target(silver).withColumn("lap_s", ms_to_seconds("lap_ms"))
 
 
 def gold_from_capture(

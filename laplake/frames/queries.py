@@ -4,8 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laplake.frames import clean, coverage, explore, gold
-from laplake.frames.silver import LAP_KEYS, SILVER_COLUMNS, silver_from_capture, split_by_type
+from laplake.frames import clean, coverage, explore, gold, silver
+from laplake.frames.silver import LAP_KEYS
 from laplake.operators.profiling import numeric_profile
 from laplake.packets.decoding import frame_packets
 from laplake.packets.layouts import wheel_columns
@@ -16,52 +16,53 @@ from laplake.sources.tables import packet_capture
 
 def compact_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """A narrow view of silver for plotting, also published as view `compact_features`."""
-    silver = _silver(spark, data_dir, gold.silver_inputs(gold.COMPACT_COLUMNS))
-    return publish_view(gold.compact_features(silver), "compact_features")
+    rows = _silver(spark, data_dir, gold.silver_inputs(gold.COMPACT_COLUMNS))
+    return publish_view(gold.compact_features(rows), "compact_features")
 
 
 def wheel_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each silver row's brake and tyre readings, averaged over the wheels."""
     wheels = [name for channel in gold.WHEEL_CHANNELS for name in wheel_columns(channel)]
-    silver = _silver(spark, data_dir, ["session_uid", "frame_id", "lap_num", *wheels])
-    return gold.with_wheel_means(silver).drop(*wheels)
+    rows = _silver(spark, data_dir, ["session_uid", "frame_id", "lap_num", *wheels])
+    return gold.with_wheel_means(rows).drop(*wheels)
 
 
 def laps_per_session(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many laps of each session reach silver."""
-    return explore.laps_per_session(_silver(spark, data_dir, LAP_KEYS))
+    return explore.laps_per_session(_counted_silver(spark, data_dir, LAP_KEYS))
 
 
 def samples_per_second(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sampling rate along every lap."""
-    return explore.samples_per_second(_silver(spark, data_dir, [*LAP_KEYS, "lap_ms"]))
+    rows = _counted_silver(spark, data_dir, [*LAP_KEYS, "lap_ms"])
+    return explore.samples_per_second(rows, weight="copies")
 
 
 def downsample_laps(spark: SparkSession, data_dir: str, every_ms: int = 1000) -> DataFrame:
     """Every lap thinned to one distance reading per second, or per other interval."""
     columns = [*LAP_KEYS, "lap_ms", "frame_id", "lap_distance_m"]
-    return explore.downsample_laps(_silver(spark, data_dir, columns), every_ms)
+    return explore.downsample_laps(_counted_silver(spark, data_dir, columns), every_ms)
 
 
 def gold_in_lap_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """All gold rows in order of session, lap and lap time, with each row's place."""
     columns = [*explore.LAP_ORDER, "lap_clock", "speed", "target_lap_s"]
-    rows = gold.gold_from_capture(packet_capture(spark, data_dir), columns)
-    return explore.ranked_in_lap_order(rows).select("sort_rank", *columns)
+    rows = materialize(_silver(spark, data_dir, gold.silver_inputs(columns)))
+    ranked = explore.ranked_in_lap_order(gold.sortable_frames(rows))
+    return gold.gold_features(ranked, ["sort_rank", *columns])
 
 
 def session_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's gold rows along the session clock, across its laps."""
     values = ["lap_num", "lap_clock", "speed", "throttle_pct", "brake_pct", "target_lap_s"]
-    columns = ["session_uid", "session_time_s", *values]
-    rows = gold.gold_from_capture(packet_capture(spark, data_dir), columns)
-    timelines = explore.session_timelines(rows)
-    return timelines.select("session_uid", "timeline_rank", "session_clock", *values)
+    rows = materialize(_silver(spark, data_dir, gold.silver_inputs(["session_time_s", *values])))
+    ranked = explore.session_timelines(gold.with_lap_target(rows))
+    return gold.gold_features(ranked, ["session_uid", "timeline_rank", "session_clock", *values])
 
 
 def silver_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range and variety of every numeric silver column, to spot dead or misread channels."""
-    return numeric_profile(_silver(spark, data_dir, SILVER_COLUMNS))
+    return numeric_profile(_silver(spark, data_dir, silver.SILVER_COLUMNS))
 
 
 def matched_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,12 +102,17 @@ def telemetry_with_latest_lap_state(spark: SparkSession, data_dir: str) -> DataF
     """Every telemetry packet once, with the last lap state known, even if its own was lost."""
     own = ["capture_id", *clean.CLEAN_KEYS, "speed"]
     packets = _packets(spark, data_dir, [*own, "lap_num", "lap_ms", "lap_distance_m"])
-    telemetry, laps = split_by_type(materialize(packets.distinct()))
+    telemetry, laps = silver.split_by_type(materialize(packets.distinct()))
     return clean.with_latest_lap_state(telemetry, laps)
 
 
 def _silver(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
-    return silver_from_capture(packet_capture(spark, data_dir), columns)
+    return silver.silver_from_capture(packet_capture(spark, data_dir), columns)
+
+
+def _counted_silver(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    sides = silver.decoded_sides(packet_capture(spark, data_dir), columns)
+    return silver.counted_silver_frames(*sides, columns)
 
 
 def _packets(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:

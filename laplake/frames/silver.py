@@ -61,12 +61,31 @@ def silver_frames(
     return pairs.select(*columns)
 
 
-def silver_from_capture(capture: DataFrame, columns: Sequence[str] = SILVER_COLUMNS) -> DataFrame:
-    """Silver rows straight from a capture, decoding only what `columns` need."""
+def counted_silver_frames(
+    telemetry: DataFrame, laps: DataFrame, columns: Sequence[str]
+) -> DataFrame:
+    """Like `silver_frames`, but each row stands for as many silver rows as its `copies` says.
+
+    Repeated packets are merged before the shuffle and never multiply, which suits summaries.
+    """
     telemetry_fields, lap_fields = packet_fields(columns)
-    return silver_frames(
-        car_telemetry(capture, telemetry_fields), lap_states(capture, lap_fields), columns
+    pairs = silver_frames(
+        telemetry.groupBy(*telemetry_fields).agg(F.count("*").alias("_telemetry_copies")),
+        laps.groupBy(*lap_fields).agg(F.count("*").alias("_lap_copies")),
+        [*columns, "_telemetry_copies", "_lap_copies"],
     )
+    return pairs.selectExpr(*columns, "_telemetry_copies * _lap_copies AS copies")
+
+
+def silver_from_capture(capture: DataFrame, columns: Sequence[str] = SILVER_COLUMNS) -> DataFrame:
+    """Silver rows straight from a capture."""
+    return silver_frames(*decoded_sides(capture, columns), columns)
+
+
+def decoded_sides(capture: DataFrame, columns: Iterable[str]) -> tuple[DataFrame, DataFrame]:
+    """A capture's telemetry and lap states, decoded just as far as these silver columns need."""
+    telemetry_fields, lap_fields = packet_fields(columns)
+    return car_telemetry(capture, telemetry_fields), lap_states(capture, lap_fields)
 
 
 def packet_fields(columns: Iterable[str]) -> tuple[list[str], list[str]]:

@@ -85,7 +85,7 @@ def pit_stop_outliers(pit_stops: DataFrame, fence: float = 3) -> DataFrame:
         .select(*ENTRY_KEYS, "stop_no", as_integer("stop_ms").alias("stop_ms"))
         .where(F.col("stop_ms").isNotNull())
     )
-    quartiles = exact_quantiles(stops, ["race_id"], "stop_ms", q1_ms=0.25, q3_ms=0.75)
+    quartiles = exact_quantiles(stops, ["race_id"], "stop_ms", {"q1_ms": 0.25, "q3_ms": 0.75})
     lower, upper = F.col("q1_ms"), F.col("q3_ms")
     margin = (upper - lower) * fence
     is_ordinary = F.col("stop_ms").between(lower - margin, upper + margin)

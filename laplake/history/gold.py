@@ -18,8 +18,8 @@ def race_performance(results: DataFrame, laps: DataFrame, pit_stops: DataFrame)
     pace = laps.groupBy(*entry).agg(
         F.count("*").alias("timed_laps"), F.min("lap_ms").alias("best_lap_ms")
     )
-    medians = exact_quantiles(laps, entry, "lap_ms", median_lap_ms=0.5)
-    field = exact_quantiles(laps, ["race_id"], "lap_ms", race_median_ms=0.5)
+    medians = exact_quantiles(laps, entry, "lap_ms", {"median_lap_ms": 0.5})
+    field = exact_quantiles(laps, ["race_id"], "lap_ms", {"race_median_ms": 0.5})
     stops = pit_stops.groupBy(*entry).agg(F.count_distinct(as_integer("stop_no")).alias("stops"))
     return (
         join_lookup(results.select(*entry, "finish_position"), field, ["race_id"], "left")

@@ -4,9 +4,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laplake.frames import clean
-from laplake.frames.silver import LAP_KEYS, silver_frames, silver_from_capture, split_by_type
-from laplake.laps import alignment, corners, distance, driving, incidents, seasonality, timing, tracks
+from laplake.frames import clean, silver
+from laplake.laps import (
+    alignment,
+    corners,
+    distance,
+    driving,
+    incidents,
+    seasonality,
+    timing,
+    tracks,
+)
 from laplake.packets.decoding import frame_packets
 from laplake.sources.scratch import materialize
 from laplake.sources.tables import packet_capture
@@ -47,15 +55,16 @@ def lap_target_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which gold labels agree with the lap time that the game reported."""
     columns = clean.clean_inputs([*timing.TIMING_INPUTS, "frame_id", "lap_ms"])
     packets = materialize(frame_packets(packet_capture(spark, data_dir), columns))
-    silver = silver_frames(*split_by_type(packets), [*LAP_KEYS, "lap_ms"])
-    return timing.target_audit(silver, clean.clean_frames(packets, timing.TIMING_INPUTS))
+    sides = silver.split_by_type(packets)
+    rows = silver.counted_silver_frames(*sides, [*silver.LAP_KEYS, "lap_ms"])
+    return timing.target_audit(rows, clean.clean_frames(packets, timing.TIMING_INPUTS))
 
 
 def lap_progress_by_track(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each silver row's progress around the track that its session was really driven on."""
     columns = ["session_uid", "frame_id", "lap_num", "lap_distance_m"]
-    silver = silver_from_capture(packet_capture(spark, data_dir), columns)
-    return tracks.with_own_track_progress(silver, _tracks(spark, data_dir))
+    rows = silver.silver_from_capture(packet_capture(spark, data_dir), columns)
+    return tracks.with_own_track_progress(rows, _tracks(spark, data_dir))
 
 
 def track_progress_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,10 +90,9 @@ def lap_trace_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def speed_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each session's speed repeats after 1 to 180 seconds; it peaks at a lap."""
-    capture = packet_capture(spark, data_dir)
-    return seasonality.speed_autocorrelation(
-        silver_from_capture(capture, seasonality.AUTOCORRELATION_INPUTS)
-    )
+    columns = seasonality.AUTOCORRELATION_INPUTS
+    sides = silver.decoded_sides(packet_capture(spark, data_dir), columns)
+    return seasonality.speed_autocorrelation(silver.counted_silver_frames(*sides, columns))
 
 
 def speed_seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:

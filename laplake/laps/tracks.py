@@ -7,7 +7,6 @@ from laplake.frames.gold import DEFAULT_TRACK_M
 from laplake.frames.silver import LAP_KEYS
 from laplake.functions.numbers import as_double, as_percent, lap_progress
 from laplake.operators.lookup import join_lookup
-from laplake.operators.quantiles import exact_quantiles
 from laplake.packets.decoding import decode_packets
 from laplake.packets.layouts import SESSION_SETTING
 from laplake.sources.scratch import materialize
@@ -58,13 +57,15 @@ def progress_profile(frames: DataFrame, tracks: DataFrame) -> DataFrame:
             "brake",
         )
     )
-    means = placed.groupBy(*place).agg(
-        F.count("*").alias("frames"),
-        F.count_distinct(*LAP_KEYS).alias("laps"),
-        F.avg("speed").alias("mean_speed"),
-        F.avg(as_percent("throttle")).alias("mean_throttle_pct"),
-        F.avg(as_percent("brake")).alias("mean_brake_pct"),
-    )
-    return means.join(exact_quantiles(placed, place, "speed", median_speed=0.5), place).select(
-        *place, "frames", "laps", "median_speed", "mean_speed", "mean_throttle_pct", "mean_brake_pct"
+    # Speeds have 16 bits, so the median's table of values stays small on the busiest track too.
+    figures = {
+        "median_speed": F.median("speed"),
+        "mean_speed": F.avg("speed"),
+        "mean_throttle_pct": F.avg(as_percent("throttle")),
+        "mean_brake_pct": F.avg(as_percent("brake")),
+    }
+    typical = placed.groupBy(*place).agg(
+        F.count("*").alias("frames"), *(figure.alias(name) for name, figure in figures.items())
     )
+    laps = placed.groupBy(*place).agg(F.count_distinct(*LAP_KEYS).alias("laps"))
+    return typical.join(laps, place).select(*place, "frames", "laps", *figures)

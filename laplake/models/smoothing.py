@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laplake.sources.scratch import checkpoint_and_measure
+from laplake.sources.scratch import store_and_measure
 
 WEIGHTS_PCT = tuple(range(10, 101, 10))
 
@@ -25,7 +25,7 @@ def next_lap_forecast(laps: DataFrame, weights_pct: Sequence[int] = WEIGHTS_PCT)
         .select("session_uid", "laps", trials.alias("trials"))
     )
     errors = (F.expr(f"coalesce(sum(trials[{i}].squared_error), 0)") for i in range(len(weights)))
-    sessions, totals = checkpoint_and_measure(sessions, F.array(*errors))
+    sessions, totals = store_and_measure(sessions, F.array(*errors))
     best = totals.index(min(totals))
     return sessions.select(
         "session_uid",

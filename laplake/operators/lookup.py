@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laplake.functions.text import quoted
-from laplake.sources.scratch import checkpoint_and_measure
+from laplake.sources.scratch import store_and_measure
 
 _BYTES_PER_VALUE = 8
 _SIZE_UNITS = "bkmgtp"
@@ -25,7 +25,7 @@ def join_lookup(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup can't be joined as {how!r}")
-    lookup, size = checkpoint_and_measure(lookup, _bytes_in_memory(lookup))
+    lookup, size = store_and_measure(lookup, _bytes_in_memory(lookup))
     if size <= _broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return _salted_join(rows, lookup, list(keys), how)
@@ -43,7 +43,7 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    sizes, total = checkpoint_and_measure(sizes, F.expr("coalesce(sum(_rows), 0)"))
+    sizes, total = store_and_measure(sizes, F.expr("coalesce(sum(_rows), 0)"))
     # Pieces of a quarter of a task's share even out well under hashing. Fewer than 4 x `tasks`
     # keys can be larger than one piece, which bounds the broadcast.
     piece = max(math.ceil(total / (4 * tasks)), 1)

@@ -1,29 +1,49 @@
 """Exact quantiles of an integer column for groups of any size."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from laplake.operators.lookup import join_lookup
 from laplake.operators.sequences import block_of
+from laplake.sources.scratch import materialize, store_and_measure
+
+HOT_GROUP_ROWS = 65_536
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, **fractions: float
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    fractions: Mapping[str, float],
+    hot_group_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """One row per group with the named quantiles of `value`, interpolated linearly.
 
-    Spark's `percentile` keeps all of a group's distinct values in one task's memory. This counts
-    the rows per value instead and finds each value's place from the totals of the blocks of
-    values below it. Rows with a null key or value are ignored.
+    Spark's `percentile` keeps all of a group's values in one task's memory, so it is used only
+    for groups of up to `hot_group_rows`. Rows with a null key or value are ignored. `rows` is read
+    more than once, so it should be a stored table.
     """
-    counts = (
-        rows.select(*keys, value)
-        .dropna()
-        .groupBy(*keys, value)
-        .agg(F.count("*").alias("_rows"))
-        .withColumn("_block", block_of(value))
+    rows = rows.select(*keys, value).dropna()
+    hot = rows.groupBy(*keys).count().where(F.col("count") > hot_group_rows).select(*keys)
+    hot, hot_count = store_and_measure(hot, F.count("*"))
+    ordinary = join_lookup(rows, hot, keys, "left_anti") if hot_count else rows
+    quantiles = ordinary.groupBy(*keys).agg(
+        *(F.percentile(value, fraction).alias(name) for name, fraction in fractions.items())
     )
+    if not hot_count:
+        return quantiles
+    hot_rows = join_lookup(rows, hot, keys, "left_semi")
+    return quantiles.unionByName(_quantiles_by_blocks(hot_rows, keys, value, fractions))
+
+
+def _quantiles_by_blocks(
+    rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]
+) -> DataFrame:
+    """Count rows per value, and place each value by the totals of the blocks of values below."""
+    counts = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("_rows")))
+    counts = counts.withColumn("_block", block_of(value))
     group = Window.partitionBy(*keys)
     blocks = (
         counts.groupBy(*keys, "_block")
@@ -36,7 +56,7 @@ def exact_quantiles(
         )
     )
     in_block = Window.partitionBy(*keys, "_block").orderBy(value)
-    placed = counts.join(blocks.hint("merge"), [*keys, "_block"]).withColumn(
+    placed = counts.join(blocks, [*keys, "_block"]).withColumn(
         "_through", F.col("_below") + F.sum("_rows").over(in_block)
     )
 

@@ -6,8 +6,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from laplake.frames import gold
 from laplake.frames.explore import in_lap_order
-from laplake.frames.gold import DEFAULT_TRACK_M, gold_features, session_features
+from laplake.frames.gold import DEFAULT_TRACK_M
 from laplake.frames.silver import SILVER_COLUMNS, silver_from_capture
 from laplake.packets.decoding import packet_headers
 from laplake.packets.layouts import LAP_STATE, TELEMETRY
@@ -80,14 +81,15 @@ def load_silver(lake: Lake, capture_path: str, strict: bool = False) -> DataFram
 
 def build_gold(lake: Lake, track_m: float = DEFAULT_TRACK_M) -> DataFrame:
     """Derive gold from stored silver. Its order lets readers of one session skip most files."""
-    return lake.replace(in_lap_order(gold_features(lake.table(SILVER), track_m=track_m)), GOLD)
+    frames = gold.sortable_frames(lake.table(SILVER).select(*gold.silver_inputs()))
+    return lake.replace(gold.gold_features(in_lap_order(frames), track_m=track_m), GOLD)
 
 
 def publish_session(
     lake: Lake, session_uid: str | int, track_m: float = DEFAULT_TRACK_M
 ) -> DataFrame:
     """Publish one session of stored silver as the view `session_features`."""
-    rows = session_features(lake.table(SILVER), session_uid, track_m)
+    rows = gold.session_features(lake.table(SILVER), session_uid, track_m)
     return publish_view(rows, "session_features")
 
 
@@ -126,7 +128,7 @@ def refresh(
 def reconcile(lake: Lake) -> DataFrame:
     """Per session, the rows that each stored layer holds. Gold must have as many as silver."""
     packet_id = F.col("packet_id")
-    bronze = (
+    in_bronze = (
         packet_headers(lake.table(BRONZE), ["session_uid", "packet_id"])
         .groupBy("session_uid")
         .agg(
@@ -135,8 +137,8 @@ def reconcile(lake: Lake) -> DataFrame:
             F.count_if(packet_id == LAP_STATE.packet_id).alias("lap_packets"),
         )
     )
-    silver = lake.table(SILVER).groupBy("session_uid").agg(F.count("*").alias("silver_rows"))
-    gold = (
+    in_silver = lake.table(SILVER).groupBy("session_uid").agg(F.count("*").alias("silver_rows"))
+    in_gold = (
         lake.table(GOLD)
         .groupBy("session_uid")
         .agg(
@@ -145,7 +147,7 @@ def reconcile(lake: Lake) -> DataFrame:
             F.max("target_lap_s").alias("longest_lap_s"),
         )
     )
-    layers = bronze.join(silver, "session_uid", "left").join(gold, "session_uid", "left")
+    layers = in_bronze.join(in_silver, "session_uid", "left").join(in_gold, "session_uid", "left")
     return layers.fillna(0, ["silver_rows", "gold_rows", "gold_laps"])
 
 

@@ -20,6 +20,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Recording a Python call site for every column expression slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -38,10 +39,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_and_measure(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
-    """Checkpoint `rows`, and compute an aggregate over them in the same pass."""
+def store_and_measure(
+    rows: DataFrame, aggregate: Column, store: Callable[[DataFrame], DataFrame] = checkpoint
+) -> tuple[DataFrame, Any]:
+    """Store `rows`, and compute an aggregate over them in the same pass."""
     observation = Observation()
-    stored = checkpoint(rows.observe(observation, aggregate.alias("measure")))
+    stored = store(rows.observe(observation, aggregate.alias("measure")))
     return stored, observation.get["measure"]
 
 

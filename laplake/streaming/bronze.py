@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from laplake.sources.capture import capture_schema
 from laplake.sources.loads import LOAD, AppendTable
-from laplake.sources.scratch import materialize
+from laplake.sources.scratch import materialize, store_and_measure
 from laplake.streaming.job import StreamJob
 
 
@@ -17,13 +17,14 @@ class BronzeIngest(StreamJob):
         self._table = AppendTable(spark, f"{root}/rows", capture_schema().add("landed_day", "date"))
 
     def apply(self, capture: DataFrame, batch: int) -> None:
-        lines = materialize(capture.distinct().withColumn("landed_day", F.col("landed_at").cast("date")))
+        dated = capture.withColumn("landed_day", F.col("landed_at").cast("date"))
+        lines, days = store_and_measure(dated, F.collect_set("landed_day"), materialize)
         # Copies are equal in every column, so an earlier one has the same landing day. Parquet's
         # statistics let this filter skip the stored files of all other days.
-        days = [row.landed_day for row in lines.select("landed_day").distinct().collect()]
         stored = self._table.read().where((F.col(LOAD) < batch) & F.col("landed_day").isin(days))
         known_ids = stored.select("capture_id").hint("merge")
-        self._table.append(lines.join(known_ids, "capture_id", "left_anti"), batch)
+        new_lines = lines.dropDuplicates(["capture_id"]).join(known_ids, "capture_id", "left_anti")
+        self._table.append(new_lines, batch)
 
     def read(self) -> DataFrame:
         return self._table.read().select(*capture_schema().names)

@@ -109,11 +109,12 @@ def test_ranking_spreads_one_huge_tie(spark):
     assert largest_share(sort_and_rank(rows, [], ["id"], "rank")) < 0.25
 
 
-def test_quantiles_equal_the_built_in(series):
+@pytest.mark.parametrize("hot_group_rows", [0, 20, 1000])
+def test_quantiles_equal_the_built_in(series, hot_group_rows):
     fractions = {"least": 0.0, "lower": 0.25, "median": 0.5, "most": 1.0}
     built_in = (F.percentile("value", fraction).alias(name) for name, fraction in fractions.items())
     expected = series.dropna().groupBy("key").agg(*built_in)
-    assert_same_rows(exact_quantiles(series, ["key"], "value", **fractions), expected)
+    assert_same_rows(exact_quantiles(series, ["key"], "value", fractions, hot_group_rows), expected)
 
 
 @pytest.mark.parametrize("batch_size", ["1", "10000"])
