@@ -8,6 +8,7 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
+import laplake
 from laplake.frames import queries as frame_queries
 from laplake.frames.gold import DEFAULT_TRACK_M
 from laplake.history import queries as history_queries
@@ -114,7 +115,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("laplake", description="Racing telemetry and history on Spark.")
+    parser = argparse.ArgumentParser("laplake", description=laplake.__doc__)
     parser.add_argument("--master", help="Spark master; by default the one set by spark-submit")
     commands = parser.add_subparsers(dest="command", required=True)
 

@@ -49,7 +49,7 @@ def samples_per_second(silver: DataFrame, weight: str | None = None) -> DataFram
 
 
 def downsample_laps(silver: DataFrame, every_ms: int = 1000) -> DataFrame:
-    """Keep each lap's earliest distance reading per interval; `lap_second` numbers the intervals."""
+    """Keep each lap's earliest distance reading per interval, which `lap_second` numbers."""
     if every_ms < 1:
         raise ValueError("every_ms must be at least 1")
     return (

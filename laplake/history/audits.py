@@ -43,7 +43,8 @@ def wrong_standings(standings: DataFrame, results: DataFrame, races: DataFrame)
 
     Only races with a season and a place in it can be checked. Points are added as exact decimals.
     """
-    calendar = races.select("race_id", "season_id", as_integer("round_no").alias("round_no")).dropna()
+    place = as_integer("round_no").alias("round_no")
+    calendar = races.select("race_id", "season_id", place).dropna()
     campaign = ["season_id", "driver_id"]
     moment = [*campaign, "round_no"]
     published = (

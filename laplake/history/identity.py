@@ -30,7 +30,8 @@ def driver_clusters(drivers: DataFrame) -> DataFrame:
     """Give every driver the smallest id, and the size, of all records connected by links."""
     roots = component_roots(driver_links(drivers), "driver_id", "first_id")
     sizes = roots.groupBy("root").agg((F.count("*") + 1).alias("cluster_size"))
-    clustered = join_lookup(roots, sizes, ["root"]).unionByName(sizes.withColumn("node", F.col("root")))
+    masters = sizes.withColumn("node", F.col("root"))
+    clustered = join_lookup(roots, sizes, ["root"]).unionByName(masters)
     return drivers.join(clustered, F.col("driver_id") == F.col("node"), "left").select(
         "driver_id",
         F.coalesce("root", "driver_id").alias("master_driver_id"),

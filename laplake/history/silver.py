@@ -79,7 +79,8 @@ def named_results(race_results: DataFrame, lookups: Mapping[str, DataFrame]) ->
     The lookups are stored tables, so Spark broadcasts those whose files are small enough. For the
     others, adaptive execution splits the partitions of popular drivers or teams.
     """
-    races = lookups["races"].select("race_id", "circuit_id", as_date("race_date").alias("race_date"))
+    race_date = as_date("race_date").alias("race_date")
+    races = lookups["races"].select("race_id", "circuit_id", race_date)
     results = current_results(race_results).join(races, "race_id", "left")
     for table, (key, name) in _NAMED_BY.items():
         results = results.join(lookups[table].select(key, as_text(name).alias(name)), key, "left")

@@ -29,7 +29,8 @@ WITH cells AS (
     SELECT 'pit_stops' AS table_name, * FROM (SELECT COLUMNS(*)::VARCHAR FROM pit_stops)
         UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
-    SELECT 'driver_standings' AS table_name, * FROM (SELECT COLUMNS(*)::VARCHAR FROM driver_standings)
+    SELECT 'driver_standings' AS table_name, *
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM driver_standings)
         UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 )
 SELECT *,

@@ -48,7 +48,8 @@ def discover_corners(frames: DataFrame, rules: CornerRules = CornerRules()) -> D
     side = F.signum("steer")
     gap_m = (F.col("cell") - F.lag("cell").over(along_track) - 1) * rules.cell_m
     is_turning = F.abs("steer") >= rules.edge_steer
-    continues = (F.lag(F.when(is_turning, side)).over(along_track) == side) & (gap_m <= rules.max_gap_m)
+    previous_side = F.lag(F.when(is_turning, side)).over(along_track)
+    continues = (previous_side == side) & (gap_m <= rules.max_gap_m)
     turns = (
         _track_profile(frames, rules.cell_m)
         .withColumn("starts", F.when(continues, 0).otherwise(1))

@@ -81,7 +81,8 @@ def delta_to_best_lap(frames: DataFrame, step_m: int = 50) -> DataFrame:
     `frames` is read twice, so it should be a stored table. After resampling, a session has at most
     256 laps of one row per mark, so it is no longer a hot key.
     """
-    best = lap_table(frames).groupBy("session_uid").agg(of_best_lap("lap_num").alias("best_lap_num"))
+    best_lap_num = of_best_lap("lap_num").alias("best_lap_num")
+    best = lap_table(frames).groupBy("session_uid").agg(best_lap_num)
     is_best = F.col("lap_num") == F.col("best_lap_num")
     same_mark = Window.partitionBy("session_uid", "mark_m")
     return (

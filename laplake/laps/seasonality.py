@@ -88,7 +88,7 @@ def seasonal_decomposition(frames: DataFrame, stretch_m: int = 100) -> DataFrame
 
 
 def _lag_sums(spans: DataFrame, span_s: int, max_lag_s: int) -> DataFrame:
-    """For each span and lag: how many pairs start in it, and the sums of their products and ends."""
+    """Per span and lag: the pairs that start in it, and the sums of their products and ends."""
 
     def span_sums(offsets: np.ndarray, speeds: np.ndarray) -> np.ndarray:
         own = min(span_s, offsets.max() + 1)

@@ -1,7 +1,8 @@
 -- needs: clean_frame_rows
 WITH timed AS (
     SELECT *,
-        lead(session_ms) OVER (PARTITION BY session_uid ORDER BY overall_frame_id) - session_ms AS ms
+        lead(session_ms) OVER (PARTITION BY session_uid ORDER BY overall_frame_id)
+            - session_ms AS ms
     FROM clean_frame_rows
 )
 SELECT session_uid, gear,

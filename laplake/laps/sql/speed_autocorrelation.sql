@@ -7,7 +7,9 @@ WITH series AS (
     GROUP BY session_uid, t
 ), starts AS (
     SELECT *, unnest(range(1, 181))::INTEGER AS lag_s
-    FROM (SELECT *, sum(deviation * deviation) OVER (PARTITION BY session_uid) AS squares FROM series)
+    FROM (
+        SELECT *, sum(deviation * deviation) OVER (PARTITION BY session_uid) AS squares FROM series
+    )
 )
 SELECT starts.session_uid, lag_s,
     count(*) AS pairs,

@@ -110,7 +110,9 @@ def target_audit(silver: DataFrame, frames: DataFrame, tolerance_ms: int = 1000)
     reported = lap_table(frames).select(*LAP_KEYS, F.col("lap_time_ms").alias("reported_ms"))
     error = F.col("target_ms") - F.col("reported_ms")
     verdict = (
-        F.when(error.isNull(), "untimed").when(F.abs(error) <= tolerance_ms, "close").otherwise("off")
+        F.when(error.isNull(), "untimed")
+        .when(F.abs(error) <= tolerance_ms, "close")
+        .otherwise("off")
     )
     compared = targets.join(reported, list(LAP_KEYS), "left")
     return compared.withColumns({"error_ms": error, "verdict": verdict})

@@ -33,7 +33,7 @@ def with_track(rows: DataFrame, tracks: DataFrame, how: str = "inner") -> DataFr
 def with_own_track_progress(
     rows: DataFrame, tracks: DataFrame, default_track_m: int = DEFAULT_TRACK_M
 ) -> DataFrame:
-    """Add `lap_progress_pct` by the session's own `track_m`, or the default if not `track_known`."""
+    """Add `lap_progress_pct` by the session's `track_m`, or the default if not `track_known`."""
     track_m = F.coalesce("track_m", F.lit(default_track_m))
     return with_track(rows, tracks, "left").select(
         *rows.columns,

@@ -121,4 +121,5 @@ def cross_validate(examples: DataFrame, penalty_exps: Sequence[int] = (-3, -2, -
             results.append((exponent, number, train.count, test.count, rmse))
     schema = "penalty_exp int, fold int, train_rows long, test_rows long, rmse_s double"
     mean_rmse = F.avg("rmse_s").over(Window.partitionBy("penalty_exp"))
-    return literal_table(examples.sparkSession, results, schema).withColumn("mean_rmse_s", mean_rmse)
+    errors = literal_table(examples.sparkSession, results, schema)
+    return errors.withColumn("mean_rmse_s", mean_rmse)

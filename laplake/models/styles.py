@@ -37,14 +37,8 @@ def with_clusters(
     Clusters are numbered from 1 in order of their centres' first column. There are fewer only if
     there are fewer distinct points.
     """
-    scales = (f"struct(avg({c}), stddev_pop({c}), min({c}) < max({c}))" for c in map(quoted, columns))
     rows = checkpoint(rows)
-    point = F.array(
-        *(
-            (F.col(quoted(name)) - mean) / deviation if varies and deviation else F.lit(0.0)
-            for name, (mean, deviation, varies) in zip(columns, rows.selectExpr(*scales).first())
-        )
-    )
+    point = _standardised(rows, [F.col(quoted(name)) for name in columns])
     points = rows.select(point.alias("point"))
     centres = sorted(row.point for row in points.distinct().take(clusters + 1))
     if len(centres) > clusters:
@@ -54,6 +48,16 @@ def with_clusters(
     return rows.withColumn("cluster_no", _nearest(point, centres))
 
 
+def _standardised(rows: DataFrame, columns: Sequence[Column]) -> Column:
+    """The columns as an array of z-scores. A constant column is 0."""
+    scales = rows.agg(*(F.struct(F.avg(c), F.stddev_pop(c), F.min(c) < F.max(c)) for c in columns))
+    scores = [
+        (column - mean) / deviation if varies and deviation else F.lit(0.0)
+        for column, (mean, deviation, varies) in zip(columns, scales.first())
+    ]
+    return F.array(*scores)
+
+
 def _settle(points: DataFrame, centres: Centres, clusters: int) -> Centres:
     """Go on from MLlib's centres until no cluster is empty and the grouping is stable.
 

@@ -48,7 +48,9 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _only_stars(links: DataFrame) -> bool:
     """Whether every node has just one link, to a root that has none."""
     ends = links.selectExpr("stack(2, node, 1, root, 0) AS (id, outgoing)")
-    degrees = ends.groupBy("id").agg(F.max("outgoing").alias("outgoing"), F.count("*").alias("ends"))
+    degrees = ends.groupBy("id").agg(
+        F.max("outgoing").alias("outgoing"), F.count("*").alias("ends")
+    )
     return degrees.where("outgoing = 1 AND ends > 1").isEmpty()
 
 

@@ -1,12 +1,12 @@
 """Discover which sets of columns nearly identify a table's rows."""
 
-import math
 from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from laplake.sources.scratch import materialize
+from laplake.sources.scratch import materialize, store_and_measure
 from laplake.sources.tables import literal_table
 
 ColumnSet = frozenset[int]
@@ -15,55 +15,47 @@ ColumnSet = frozenset[int]
 def near_keys(table: DataFrame, required_pct: int = 99) -> DataFrame:
     """The minimal column sets with at least `required_pct` as many values as distinct rows.
 
-    Sets are tried from small to large, one job per size, and all counts are exact. A set is never
-    counted if it contains a near key, lies inside a set known to fall short, or can't reach the
-    mark because the product of its parts' counts doesn't.
+    Sets are tried from small to large, one job per size, and all counts are exact. A set isn't
+    counted if it contains a near key, or if even the product of its parts' counts falls short.
     """
     names = table.columns
-    rows = materialize(table.toDF(*(f"c{i}" for i in range(len(names)))).distinct())
-    distinct_rows = rows.count()
-    everything = frozenset(range(len(names)))
+    rows = table.toDF(*(f"c{i}" for i in range(len(names)))).distinct()
+    rows, distinct_rows = store_and_measure(rows, F.count("*"), materialize)
 
-    def suffices(count: int) -> bool:
-        return count * 100 >= distinct_rows * required_pct
+    # The exact number of values of each set that was counted, and an upper bound for the others.
+    values: dict[ColumnSet, int] = {}
+
+    def upper_bound(columns: ColumnSet) -> int:
+        if len(columns) == 1:
+            return distinct_rows
+        return min(values[columns - {i}] * values[frozenset({i})] for i in columns)
+
+    def suffices(columns: ColumnSet) -> bool:
+        return values[columns] * 100 >= distinct_rows * required_pct > 0
 
-    counted = {everything: distinct_rows}
-    at_most: dict[ColumnSet, int] = {}
     keys: list[ColumnSet] = []
-    for size in range(1, len(names) + 1) if distinct_rows else ():
-        open_sets = [
-            columns
-            for columns in map(frozenset, combinations(everything, size))
-            if not any(key <= columns for key in keys)
-        ]
-        at_most |= {columns: _upper_bound(columns, at_most, counted) for columns in open_sets}
-        hopeful = [columns for columns in open_sets if suffices(at_most[columns])]
-        found = _distinct_counts(rows, [columns for columns in hopeful if columns not in counted])
-        counted |= found
-        at_most |= found
-        keys += [columns for columns in hopeful if suffices(counted[columns])]
+    for size in range(1, len(names) + 1):
+        of_size = map(frozenset, combinations(range(len(names)), size))
+        candidates = [columns for columns in of_size if not any(key <= columns for key in keys)]
+        values |= {columns: upper_bound(columns) for columns in candidates}
+        values |= _distinct_counts(rows, list(filter(suffices, candidates)))
+        keys += filter(suffices, candidates)
 
     return literal_table(
         table.sparkSession,
-        [(",".join(names[i] for i in sorted(key)), counted[key], distinct_rows) for key in keys],
+        [(",".join(names[i] for i in sorted(key)), values[key], distinct_rows) for key in keys],
         "key_columns string, distinct_keys long, distinct_rows long",
     )
 
 
-def _upper_bound(
-    columns: ColumnSet, at_most: dict[ColumnSet, int], counted: dict[ColumnSet, int]
-) -> int:
-    supersets = [count for other, count in counted.items() if columns <= other]
-    splits = [(columns - {i}, frozenset({i})) for i in columns] if len(columns) > 1 else []
-    return min(supersets + [math.prod(at_most[part] for part in split) for split in splits])
-
-
 def _distinct_counts(rows: DataFrame, column_sets: Sequence[ColumnSet]) -> dict[ColumnSet, int]:
+    """Count all sets in one shuffle: each row appears once per set, with other columns blank."""
     if not column_sets:
         return {}
-    entries = ", ".join(
-        ", ".join([str(number), *(c if i in columns else "NULL" for i, c in enumerate(rows.columns))])
-        for number, columns in enumerate(column_sets)
-    )
-    values = rows.selectExpr(f"stack({len(column_sets)}, {entries})").distinct()
-    return {column_sets[number]: count for number, count in values.groupBy("col0").count().collect()}
+    cells = []
+    for number, columns in enumerate(column_sets):
+        cells.append(str(number))
+        cells += [name if i in columns else "NULL" for i, name in enumerate(rows.columns)]
+    stack = f"stack({len(column_sets)}, {', '.join(cells)}) AS (set_no, {', '.join(rows.columns)})"
+    counts = rows.selectExpr(stack).distinct().groupBy("set_no").count()
+    return {column_sets[number]: count for number, count in counts.collect()}

@@ -28,10 +28,11 @@ class Moments:
         """The moments of both sets of rows together."""
         count = self.count + other.count
         step = other.mean - self.mean
+        between_means = np.outer(step, step) * (self.count * other.count / count)
         return Moments(
             count,
             self.mean + step * (other.count / count),
-            self.scatter + other.scatter + np.outer(step, step) * (self.count * other.count / count),
+            self.scatter + other.scatter + between_means,
             np.minimum(self.low, other.low),
             np.maximum(self.high, other.high),
         )

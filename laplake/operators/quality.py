@@ -150,7 +150,8 @@ def _per_rule(tables: Mapping[str, DataFrame], rules: dict[int, Rule], fields) -
 
 def _counts(rows: DataFrame, weight: Column, fails: Column) -> DataFrame:
     weight = weight.cast("long")
-    return rows.select("rule_no", weight.alias("row_count"), F.when(fails, weight).alias("failed_rows"))
+    failed = F.when(fails, weight)
+    return rows.select("rule_no", weight.alias("row_count"), failed.alias("failed_rows"))
 
 
 def _as_string(column: str) -> Column:

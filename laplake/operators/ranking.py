@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laplake.functions.numbers import all_of
-from laplake.sources.scratch import materialize, store_and_measure
+from laplake.sources.scratch import materialize
 
 
 def sort_and_rank(
@@ -20,16 +20,15 @@ def sort_and_rank(
     Rows are cut into evenly filled ranges of the sort order, which may split a group or even a
     tie. Each range is ranked by itself and then shifted by what the ranges before it hold.
     """
+    # With a stated count, adaptive execution can't merge the well-compressed ranges of a tie again.
+    range_count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sort_columns = [*keys, *order]
-    ranged = (
+    # Range bounds are sampled and can differ between runs of a plan, so the outcome is stored.
+    ranged = materialize(
         rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(*sort_columns, "_source")
+        .repartitionByRange(range_count, *sort_columns, "_source")
         .select(*rows.columns, F.spark_partition_id().alias("_range"))
     )
-    # Range bounds are sampled and can differ between runs of a plan, so the outcome is stored.
-    ranged, range_count = store_and_measure(
-        ranged, F.expr("coalesce(max(_range), 0) + 1"), materialize
-    )
 
     def same_as_last(columns):
         return all_of(F.col(column).eqNullSafe(F.col("_last")[column]) for column in columns)

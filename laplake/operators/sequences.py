@@ -64,11 +64,12 @@ def with_earlier(
         {"_position": as_column(position), "_block": block_of(position), "_value": as_column(value)}
     )
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    across_blocks = earlier.partitionBy(*keys).orderBy("_block")
     # One extra row per block stands for all earlier blocks. Its null position sorts it first.
     carried = (
         blocked.groupBy(*keys, "_block")
         .agg(aggregate("_value").alias("_value"))
-        .withColumn("_value", aggregate("_value").over(earlier.partitionBy(*keys).orderBy("_block")))
+        .withColumn("_value", aggregate("_value").over(across_blocks))
     )
     in_block = earlier.partitionBy(*keys, "_block").orderBy(F.asc_nulls_first("_position"))
     return (

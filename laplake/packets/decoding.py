@@ -69,7 +69,9 @@ def car_telemetry(
     return decode_packets(capture, [layout], columns, "null")
 
 
-def lap_states(capture: DataFrame, columns: Columns = None, layout: Layout = LAP_STATE) -> DataFrame:
+def lap_states(
+    capture: DataFrame, columns: Columns = None, layout: Layout = LAP_STATE
+) -> DataFrame:
     """The first car record of every lap packet."""
     return decode_packets(capture, [layout], columns, "null")
 

@@ -1,13 +1,13 @@
 -- needs: good_packets
+WITH settings AS (
+    SELECT *, CASE WHEN byte_count >= 35 THEN backwards END AS whole
+    FROM good_packets
+    WHERE packet_id = 1
+)
 SELECT capture_id, session_uid, frame_id,
-    CASE WHEN byte_count >= 35 THEN ('0x' || substr(backwards, -2 * 30, 2))::INTEGER END AS weather,
-    CASE WHEN byte_count >= 35 THEN (('0x' || substr(backwards, -2 * 31, 2))::INTEGER + 128) % 256 - 128 END
-        AS track_temp,
-    CASE WHEN byte_count >= 35 THEN (('0x' || substr(backwards, -2 * 32, 2))::INTEGER + 128) % 256 - 128 END
-        AS air_temp,
-    CASE WHEN byte_count >= 35 THEN ('0x' || substr(backwards, -2 * 33, 2))::INTEGER END
-        AS total_laps,
-    CASE WHEN byte_count >= 35 THEN ('0x' || substr(backwards, -2 * 35, 4))::INTEGER END
-        AS track_length_m
-FROM good_packets
-WHERE packet_id = 1
+    ('0x' || substr(whole, -2 * 30, 2))::INTEGER AS weather,
+    (('0x' || substr(whole, -2 * 31, 2))::INTEGER + 128) % 256 - 128 AS track_temp,
+    (('0x' || substr(whole, -2 * 32, 2))::INTEGER + 128) % 256 - 128 AS air_temp,
+    ('0x' || substr(whole, -2 * 33, 2))::INTEGER AS total_laps,
+    ('0x' || substr(whole, -2 * 35, 4))::INTEGER AS track_length_m
+FROM settings

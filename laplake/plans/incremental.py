@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
-from laplake.frames.gold import DEFAULT_TRACK_M, GOLD_COLUMNS, gold_features, silver_inputs
+from laplake.frames.gold import DEFAULT_TRACK_M, gold_features, silver_inputs
 from laplake.frames.silver import (
     LAP_KEYS,
     SILVER_COLUMNS,
@@ -16,6 +16,7 @@ from laplake.frames.silver import (
     silver_frames,
     split_by_type,
 )
+from laplake.functions.numbers import ms_to_seconds
 from laplake.operators.lookup import join_lookup, with_group_values
 from laplake.packets.decoding import car_telemetry, frame_packets, lap_states
 from laplake.packets.layouts import HEADER, LAP_STATE, TELEMETRY
@@ -62,19 +63,28 @@ class FrameMatcher:
         self._sessions = AppendTable(spark, f"{root}/sessions", stored_schema(["session_uid"]))
 
     def match(self, capture: DataFrame, load: int) -> DataFrame:
-        """Take in a load and return the pairs whose later packet is in it. Loads go in order."""
+        """Take in a load and return the pairs whose later packet is in it.
+
+        Any load may be repeated, but a new one needs a higher number than all before it.
+        """
+        if self._sessions.has_skipped(load):
+            raise ValueError(f"load {load} is new, but later loads have been matched without it")
         decoded = frame_packets(capture, self._fields).where(F.col("is_telemetry") | is_on_lap())
-        packets = self._packets.append(decoded, load)
+        packets = self._with_earlier_packets(self._packets.append(decoded, load), load)
+        if self.once_per_line:
+            packets = packets.groupBy(*self._packets.columns).agg(F.min(LOAD).alias(LOAD))
+        return self._pairs(packets, load)
+
+    def _with_earlier_packets(self, packets: DataFrame, load: int) -> DataFrame:
+        """Index a load's sessions, and add the packets that earlier loads hold of them."""
         sessions = self._sessions.append(packets.select("session_uid").distinct(), load).drop(LOAD)
         index = self._sessions.read().where(F.col(LOAD) < load)
         shared = index.join(sessions, "session_uid", "left_semi").select(LOAD).distinct()
         earlier_loads = [row[LOAD] for row in shared.collect()]
-        if earlier_loads:
-            earlier = self._packets.read(earlier_loads)
-            packets = packets.unionByName(join_lookup(earlier, sessions, ["session_uid"], "left_semi"))
-        if self.once_per_line:
-            packets = packets.groupBy(*self._packets.columns).agg(F.min(LOAD).alias(LOAD))
-        return self._pairs(packets, load)
+        if not earlier_loads:
+            return packets
+        earlier = self._packets.read(earlier_loads)
+        return packets.unionByName(join_lookup(earlier, sessions, ["session_uid"], "left_semi"))
 
     def _pairs(self, packets: DataFrame, load: int) -> DataFrame:
         telemetry, laps = (
@@ -109,10 +119,11 @@ class IncrementalGold:
         self._table = UpsertTable(spark, root, _GOLD_SCHEMA, LAP_KEYS, partition_by=LOAD)
 
     def apply(self, silver: DataFrame, load: int) -> None:
-        """Add a load of silver rows. Repeating it changes nothing."""
-        unlabelled = gold_features(silver, GOLD_COLUMNS[:-1], self.track_m)
-        rows = unlabelled.withColumns({"target_lap_s": F.col("lap_s"), LOAD: F.lit(load).cast("long")})
-        self._table.merge(rows, load, _relabel)
+        """Add a load of stored silver rows. Repeating it changes nothing."""
+        # Each new row starts with its own clock as its label.
+        own_label = silver.withColumn("target_lap_s", ms_to_seconds("lap_ms"))
+        rows = gold_features(own_label, track_m=self.track_m)
+        self._table.merge(rows.withColumn(LOAD, F.lit(load).cast("long")), load, _relabel)
 
     def read(self) -> DataFrame:
         """The stored gold rows, each with the `load` that brought it."""

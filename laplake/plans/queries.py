@@ -1,10 +1,21 @@
-"""Ready-made runs of the telemetry jobs, from a data folder into a lake of their own."""
+"""Ready-made runs of the telemetry jobs on a data folder.
+
+Unless they are given a lake, they store their tables in a scratch one.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laplake.frames.gold import DEFAULT_TRACK_M, SESSION_COLUMNS, for_lap, silver_inputs
-from laplake.frames.silver import LAP_KEYS
+from laplake.frames.gold import (
+    DEFAULT_TRACK_M,
+    GOLD_COLUMNS,
+    SESSION_COLUMNS,
+    for_lap,
+    silver_inputs,
+)
+from laplake.frames.silver import LAP_KEYS, SILVER_COLUMNS
 from laplake.plans import incremental, telemetry
 from laplake.sources.lake import Lake
 from laplake.sources.loads import LOAD
@@ -15,32 +26,35 @@ from laplake.sources.tables import packet_capture
 STUDY_SESSION = "17406128359920471803"
 
 
-def capture_quarantine(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def capture_quarantine(
+    spark: SparkSession, data_dir: str, strict: bool = False, lake: Lake | None = None
+) -> DataFrame:
     """The stored table of captured rows that can't be decoded, each with the reason."""
-    lake = Lake.scratch(spark)
+    lake = lake or Lake.scratch(spark)
     capture = packet_capture(spark, data_dir).select("capture_id", "rig_id", "payload")
     telemetry.quarantine(lake, capture, strict)
     return lake.table(telemetry.QUARANTINE)
 
 
-def silver_to_gold(spark: SparkSession, data_dir: str, track_m: float = DEFAULT_TRACK_M) -> DataFrame:
+def silver_to_gold(
+    spark: SparkSession, data_dir: str, track_m: float = DEFAULT_TRACK_M, lake: Lake | None = None
+) -> DataFrame:
     """The stored gold table: every matched frame's features, labelled with its lap's time."""
-    lake = Lake.scratch(spark)
-    telemetry.build_silver(lake, packet_capture(spark, data_dir), silver_inputs())
-    return telemetry.build_gold(lake, track_m)
+    return telemetry.build_gold(_lake_with_silver(spark, data_dir, lake, GOLD_COLUMNS), track_m)
 
 
-def gold_lap_slice(spark: SparkSession, data_dir: str, lap_num: int = 9) -> DataFrame:
+def gold_lap_slice(
+    spark: SparkSession, data_dir: str, lap_num: int = 9, lake: Lake | None = None
+) -> DataFrame:
     """One lap number of the stored gold table, across all sessions."""
-    return for_lap(silver_to_gold(spark, data_dir), lap_num)
+    return for_lap(silver_to_gold(spark, data_dir, lake=lake), lap_num)
 
 
 def session_features(
-    spark: SparkSession, data_dir: str, session_uid: str = STUDY_SESSION
+    spark: SparkSession, data_dir: str, session_uid: str = STUDY_SESSION, lake: Lake | None = None
 ) -> DataFrame:
     """One session's gold features and session clock, from a view over stored silver."""
-    lake = Lake.scratch(spark)
-    telemetry.build_silver(lake, packet_capture(spark, data_dir), silver_inputs(SESSION_COLUMNS))
+    lake = _lake_with_silver(spark, data_dir, lake, SESSION_COLUMNS)
     return telemetry.publish_session(lake, session_uid)
 
 
@@ -71,3 +85,13 @@ def gold_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
             incremental.load_week(F.max(LOAD)).alias("last_week"),
         )
     )
+
+
+def _lake_with_silver(
+    spark: SparkSession, data_dir: str, lake: Lake | None, gold_columns: Sequence[str]
+) -> Lake:
+    """Store silver in full in the caller's lake, or just the needed columns in a scratch one."""
+    columns = SILVER_COLUMNS if lake else silver_inputs(gold_columns)
+    lake = lake or Lake.scratch(spark)
+    telemetry.build_silver(lake, packet_capture(spark, data_dir), columns)
+    return lake

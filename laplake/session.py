@@ -25,7 +25,9 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def start_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit is used."""
     builder = SparkSession.builder.appName("laplake")
     if master:

@@ -36,6 +36,12 @@ class AppendTable:
         folders = [self.path] if loads is None else map(self._folder, loads)
         return reader.option("basePath", self.path).parquet(*folders)
 
+    def has_skipped(self, load: int) -> bool:
+        """Whether the table lacks this load although it has rows of a later one."""
+        if files.exists(self.spark, self._folder(load)):
+            return False
+        return not self.read().where(F.col(LOAD) > load).isEmpty()
+
     def _folder(self, load: int) -> str:
         return f"{self.path}/{LOAD}={load}"
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from laplake.sources.capture import capture_schema
 from laplake.sources.loads import LOAD, AppendTable
-from laplake.sources.scratch import materialize, store_and_measure
 from laplake.streaming.job import StreamJob
 
 
@@ -17,14 +16,22 @@ class BronzeIngest(StreamJob):
         self._table = AppendTable(spark, f"{root}/rows", capture_schema().add("landed_day", "date"))
 
     def apply(self, capture: DataFrame, batch: int) -> None:
-        dated = capture.withColumn("landed_day", F.col("landed_at").cast("date"))
-        lines, days = store_and_measure(dated, F.collect_set("landed_day"), materialize)
+        lines = capture.withColumn("landed_day", F.col("landed_at").cast("date")).persist()
+        try:
+            self._table.append(self._unseen(lines, batch), batch)
+        finally:
+            lines.unpersist()
+
+    def read(self) -> DataFrame:
+        return self._table.read().select(*capture_schema().names)
+
+    def _unseen(self, lines: DataFrame, batch: int) -> DataFrame:
+        is_anonymous = F.col("capture_id").isNull() | F.col("landed_day").isNull()
+        days, anonymous = lines.agg(F.collect_set("landed_day"), F.count_if(is_anonymous)).first()
+        if anonymous:
+            raise ValueError(f"{anonymous} lines have no capture_id or no landed_at")
         # Copies are equal in every column, so an earlier one has the same landing day. Parquet's
         # statistics let this filter skip the stored files of all other days.
         stored = self._table.read().where((F.col(LOAD) < batch) & F.col("landed_day").isin(days))
         known_ids = stored.select("capture_id").hint("merge")
-        new_lines = lines.dropDuplicates(["capture_id"]).join(known_ids, "capture_id", "left_anti")
-        self._table.append(new_lines, batch)
-
-    def read(self) -> DataFrame:
-        return self._table.read().select(*capture_schema().names)
+        return lines.dropDuplicates(["capture_id"]).join(known_ids, "capture_id", "left_anti")

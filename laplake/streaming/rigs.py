@@ -73,7 +73,8 @@ class RigActivity(StreamJob):
     def apply(self, capture: DataFrame, batch: int) -> None:
         # Lines within one slot as long as the gap always share a period.
         slot = F.window("captured_at", f"{self.max_gap_s} seconds").alias("slot")
-        pieces = capture.groupBy("rig_id", F.col("captured_at").cast("date").alias("day"), slot).agg(
+        day = F.col("captured_at").cast("date").alias("day")
+        pieces = capture.groupBy("rig_id", day, slot).agg(
             F.min("captured_at").alias("started_at"),
             F.max("captured_at").alias("ended_at"),
             F.count("*").alias("line_count"),

@@ -1,5 +1,7 @@
 """Live tables about sessions: their laps' labels and their latest state."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +35,10 @@ class LapTargets(StreamJob):
             lap_states(capture, [*LAP_KEYS, "lap_ms", "lap_distance_m"])
             .where(is_on_lap())
             .groupBy(*LAP_KEYS)
-            .agg(F.count("*").alias("packets"), ms_to_seconds(F.max("lap_ms")).alias("target_lap_s"))
+            .agg(
+                F.count("*").alias("packets"),
+                ms_to_seconds(F.max("lap_ms")).alias("target_lap_s"),
+            )
             .withColumns({"is_closed": F.lit(False), "cohort": _cohort(batch)})
         )
         self._table.merge(checkpoint(changes), batch, self._combine)
@@ -62,25 +67,25 @@ class SessionState(StreamJob):
         lap_frame long, lap_num int, lap_ms long, car_position int, lap_capture_id long,
         cohort int
     """
-    CHANNELS = {
-        "telemetry": ("speed", "gear", "engine_temp"),
-        "lap": ("lap_num", "lap_ms", "car_position"),
-    }
+    TELEMETRY_CHANNELS = ("speed", "gear", "engine_temp")
+    LAP_CHANNELS = ("lap_num", "lap_ms", "car_position")
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self._table = UpsertTable(spark, root, self.SCHEMA, ["session_uid"], "cohort")
 
     def apply(self, capture: DataFrame, batch: int) -> None:
-        channels = [name for names in self.CHANNELS.values() for name in names]
-        states = frame_packets(capture, ["session_uid", "overall_frame_id", "capture_id", *channels])
-        for side, is_side in {"telemetry": F.col("is_telemetry"), "lap": ~F.col("is_telemetry")}.items():
-            states = states.withColumns(
-                {
-                    f"{side}_frame": F.when(is_side, F.col("overall_frame_id")),
-                    f"{side}_capture_id": F.when(is_side, F.col("capture_id")),
-                }
-            )
+        channels = [*self.TELEMETRY_CHANNELS, *self.LAP_CHANNELS]
+        columns = ["session_uid", "overall_frame_id", "capture_id", *channels]
+        # Each packet is a state in which the other packet type's columns are null.
+        states = frame_packets(capture, columns).selectExpr(
+            "session_uid",
+            "if(is_telemetry, overall_frame_id, NULL) AS telemetry_frame",
+            "if(is_telemetry, capture_id, NULL) AS telemetry_capture_id",
+            "if(is_telemetry, NULL, overall_frame_id) AS lap_frame",
+            "if(is_telemetry, NULL, capture_id) AS lap_capture_id",
+            *channels,
+        )
         changes = self._combine(states.withColumn("cohort", _cohort(batch)))
         self._table.merge(checkpoint(changes), batch, self._combine)
 
@@ -88,13 +93,17 @@ class SessionState(StreamJob):
         return self._table.read().drop("cohort", "telemetry_capture_id", "lap_capture_id")
 
     def _combine(self, states: DataFrame) -> DataFrame:
-        newest = []
-        for side, channels in self.CHANNELS.items():
+        def newest(side: str, channels: Sequence[str]) -> Column:
             frame, capture_id = F.col(f"{side}_frame"), F.col(f"{side}_capture_id")
             # The inverted id makes the first-captured packet of a frame the greatest.
             state = F.struct(frame, F.bitwise_not(capture_id).alias("order"), capture_id, *channels)
-            newest.append(F.max(F.when(frame.isNotNull(), state)).alias(side))
-        sessions = states.groupBy("session_uid").agg(*newest, F.min("cohort").alias("cohort"))
+            return F.max(F.when(frame.isNotNull(), state)).alias(side)
+
+        sessions = states.groupBy("session_uid").agg(
+            newest("telemetry", self.TELEMETRY_CHANNELS),
+            newest("lap", self.LAP_CHANNELS),
+            F.min("cohort").alias("cohort"),
+        )
         return sessions.select("session_uid", "telemetry.*", "lap.*", "cohort").drop("order")
 
 

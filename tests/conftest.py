@@ -1,5 +1,13 @@
 """Make the shared fixtures available to the tests."""
 
-from tests.support.fixtures import empty_dir, lake, large_dir, rough_dir, sample_dir, settings, spark
+from tests.support.fixtures import (
+    empty_dir,
+    lake,
+    large_dir,
+    rough_dir,
+    sample_dir,
+    settings,
+    spark,
+)
 
 __all__ = ["empty_dir", "lake", "large_dir", "rough_dir", "sample_dir", "settings", "spark"]

@@ -44,7 +44,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         wrong = np.flatnonzero(~same)
         assert not len(wrong), (
             f"{field.name} differs in {len(wrong)} rows, such as "
-            f"{actual.take(wrong[:1]).to_pylist()} instead of {expected.take(wrong[:1]).to_pylist()}"
+            f"{actual.take(wrong[:1]).to_pylist()} instead of "
+            f"{expected.take(wrong[:1]).to_pylist()}"
         )
 
 

@@ -9,9 +9,11 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from laplake.plans.queries import STUDY_SESSION
 from tests.support import packets
 
-SESSIONS = (0, 9, 10, 15, 77, 2**63, 2**64 - 2, 2**64 - 1, 17406128359920471803, 17406128359920471804)
+STUDIED = int(STUDY_SESSION)
+SESSIONS = (0, 9, 10, 15, 77, 2**63, 2**64 - 2, 2**64 - 1, STUDIED, STUDIED + 1)
 ODD_FLOATS = (math.nan, math.inf, -math.inf, -0.0, 1e-45, -1.5, 3e38)
 ODD_TIMES = (math.nan, math.inf, -1.0, -0.0, 1e9, 9.9e8, 400_000.5)
 ODD_DISTANCES = (*ODD_FLOATS, 1e30, 10_000.0, 10_000.5, 0.0)
@@ -26,11 +28,14 @@ ODD_NUMBERS = (
     *("07", " 3 ", "3\n", "\t3", "-0", "-2", "0", "2.50", "10.00", "0.000000001", "0.0000000001"),
     *("999999999", "-999999999", "1000000000", "123456789012345678901234", "50.000000001"),
 )
-ODD_DATES = ("2024-02-29", "2023-02-29", " 2001-05-06", "1899-12-31", "2100-01-01", "2001-5-6", "\\N")
+ODD_DATES = (
+    *("2024-02-29", "2023-02-29", " 2001-05-06"),
+    *("1899-12-31", "2100-01-01", "2001-5-6", "\\N"),
+)
 ODD_TEXTS = (
-    *(None, "", " ", "\\N", "Ann", "ANN", " ann ", "Zoë", "Zoë", "ZOË", "😀", "￮", "a,b"),
+    *(None, "", " ", "\\N", "Ann", "ANN", " ann ", "Zoë", "Zoe\u0308", "ZOË", "😀", "\uffee"),
     *('say "hi"', '"', '""', '"quoted"', "back\\", '\\"', "two\nlines", "cr\rhere", "both\r\nends"),
-    *("#hash", "\ttab", "end\n", "null", " ", "x" * 5000),
+    *("a,b", "#hash", "\ttab", "end\n", "null", "\u00a0", "x" * 5000),
 )
 
 HISTORY_COLUMNS = {
@@ -62,7 +67,8 @@ def write_rough_tables(folder: Path, seed: int = 1, empty: bool = False) -> str:
 def _capture(chance: random.Random) -> pa.Table:
     sent = [packet for session in SESSIONS for packet in _session(chance, session)]
     sent += [*_bad_payloads(), *chance.sample(sent, 60)]
-    sent += [packets.header(chance.choice([2, 6]), 3, i // 3) + chance.randbytes(61) for i in range(90)]
+    for number in range(90):
+        sent.append(packets.header(chance.choice([2, 6]), 3, number // 3) + chance.randbytes(61))
     ids = chance.sample(range(-len(sent), len(sent)), len(sent))
     clocks = dict(enumerate(STARTS * 2))
     lines = []
@@ -87,7 +93,7 @@ def _session(chance: random.Random, session: int) -> Iterator[bytes]:
     yield packets.session_setting(session, 999)[:34]
 
     overall, frame, time = chance.choice([0, 2**31 - 200_000, 4_200_000_000]), 0, 0.0
-    for lap in chance.choice([(0, 1, 2, 3, 4), (1, 2, 3, 5, 6), (252, 253, 254, 255)]):
+    for lap in chance.choice([(0, 1, 2, 3, 4), (7, 8, 9, 11, 12), (252, 253, 254, 255)]):
         lap_ms, distance = 0, chance.choice([-50.0, 0.0, 12.5])
         state = {
             "last_lap_ms": chance.choice([0, 90_000, 90_000, 91_234, 150_000, 2**32 - 1]),
@@ -156,12 +162,12 @@ def _history(chance: random.Random, table: str) -> pa.Table:
         if name in ("dob", "race_date"):
             return chance.choice(ODD_DATES)
         if name.endswith("_ms") or name in SMALL_NUMBERS.split():
-            usual = chance.randrange(64_000, 67_000) if name.endswith("_ms") else chance.randrange(7)
+            usual = chance.choice(range(64_000, 67_000) if name.endswith("_ms") else range(7))
             return chance.choice(ODD_NUMBERS) if chance.random() < 0.25 else str(usual)
         return None if name == "alt" else chance.choice(ODD_TEXTS)
 
     records = [{name: value(name, place) for name in names} for place in range(rows)]
     if table in size:
         records += chance.sample(records, 20)
-    schema = pa.schema({name: pa.int64() if name.endswith("_id") else pa.string() for name in names})
-    return pa.Table.from_pylist(records, schema)
+    types = {name: pa.int64() if name.endswith("_id") else pa.string() for name in names}
+    return pa.Table.from_pylist(records, pa.schema(types))

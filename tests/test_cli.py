@@ -19,7 +19,8 @@ def test_a_query_result_can_be_stored(spark, rough_dir, tmp_path):
 
 def test_refresh_train_and_score(spark, lake, tmp_path):
     inbox, model, scores = (str(tmp_path / name) for name in ("inbox", "model.json", "scores"))
-    write_lines(tmp_path / "inbox" / "a.json", [line(1, telemetry()), line(2, lap_state(lap_ms=1500))])
+    lines = [line(1, telemetry()), line(2, lap_state(lap_ms=1500))]
+    write_lines(tmp_path / "inbox" / "a.json", lines)
     main(["refresh", lake.root, inbox, "--database", lake.database])
     main(["train", lake.root, model, "--database", lake.database])
     main(["stream", "scoring", scores, inbox, "--model", model])

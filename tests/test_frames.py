@@ -73,7 +73,9 @@ def test_downsampling_keeps_each_intervals_earliest_frame(spark):
 
 def test_sessions_sort_as_text_and_laps_and_seconds_as_numbers(spark):
     order = [(10, 2, 0), (10, 10, 356_400_000), (10, 10, 360_000_000), (9, 1, 0)]
-    sent = [p for session, lap, ms in order[::-1] for p in frame(ms + lap, session, lap=lap, lap_ms=ms)]
+    sent = []
+    for session, lap, ms in reversed(order):
+        sent += frame(ms + lap, session, lap=lap, lap_ms=ms)
     silver = silver_from_capture(capture_of(spark, sent))
     assert [row[:3] for row in explore.samples_per_second(silver).collect()] == [
         ("10", 2, "00:00:00"),

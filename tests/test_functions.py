@@ -64,8 +64,9 @@ def test_missing_values(evaluate):
 def test_integers_and_decimals_are_strict(evaluate):
     neither = ["+1", "1e3", "1,5", "3\n", "\t3", "1234567890", "1.", ".5", "٣", None]
     values = [" 07 ", "-5", "2.50", *neither]
-    assert evaluate(text.as_integer, "string", values) == [7, -5, None] + [None] * len(neither)
-    assert evaluate(text.as_decimal, "string", values) == [7, -5, Decimal("2.5")] + [None] * len(neither)
+    nulls = [None] * len(neither)
+    assert evaluate(text.as_integer, "string", values) == [7, -5, None, *nulls]
+    assert evaluate(text.as_decimal, "string", values) == [7, -5, Decimal("2.5"), *nulls]
 
 
 def test_dates_are_real_days(evaluate):

@@ -108,7 +108,8 @@ def test_drivers_link_by_name_or_url_but_not_by_missing_values(spark):
     ]
     schema = "driver_id long, forename string, surname string, dob string, url string"
     clusters = identity.driver_clusters(literal_table(spark, people, schema))
-    assert sorted(clusters.collect()) == [(0, 0, 1), (1, 1, 1), (2, 2, 1), (3, 3, 3), (4, 3, 3), (5, 3, 3)]
+    alone, linked = [(0, 0, 1), (1, 1, 1), (2, 2, 1)], [(3, 3, 3), (4, 3, 3), (5, 3, 3)]
+    assert sorted(clusters.collect()) == alone + linked
 
 
 @pytest.mark.parametrize("folder", ["large_dir", "rough_dir"])
@@ -121,8 +122,9 @@ def test_driver_clusters_equal_brute_force(spark, request, folder):
         *name, url = ((driver[c] or "").strip(" ") for c in ("forename", "surname", "dob", "url"))
         for parts, key in [(name, tuple(part.lower() for part in name)), ([url], url)]:
             if not {"", "\\N"} & set(parts):
-                joined = {master[driver["driver_id"]], master[first_with.setdefault(key, driver["driver_id"])]}
-                master = {own: min(joined) if root in joined else root for own, root in master.items()}
+                first = first_with.setdefault(key, driver["driver_id"])
+                low, high = sorted([master[first], master[driver["driver_id"]]])
+                master = {own: low if root == high else root for own, root in master.items()}
     sizes = Counter(master.values())
     expected = sorted((own, root, sizes[root]) for own, root in master.items())
     assert sorted(queries.duplicate_driver_clusters(spark, data_dir).collect()) == expected

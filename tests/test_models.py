@@ -81,7 +81,8 @@ def test_one_fold_cannot_be_cross_validated(spark, sample):
 
 def test_forecast_scores_every_example_and_beats_the_linear_fit(spark, lake, data_dir):
     scored = queries.lap_time_forecast(spark, data_dir, lake)
-    assert_same_rows(scored.drop("held_out", "predicted_lap_s"), defined(data_dir, "model_examples"))
+    examples = defined(data_dir, "model_examples")
+    assert_same_rows(scored.drop("held_out", "predicted_lap_s"), examples)
     rows = scored.toPandas()
     assert np.isfinite(rows.predicted_lap_s).all() and (rows.held_out == held_out(rows)).all()
     train, test = rows[~rows.held_out], rows[rows.held_out]

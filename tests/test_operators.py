@@ -47,7 +47,8 @@ def largest_share(rows) -> float:
 @pytest.mark.parametrize("limit", ["10MB", "-1"])
 def test_lookup_equals_a_plain_join(spark, settings, series, how, limit):
     settings({"spark.sql.autoBroadcastJoinThreshold": limit})
-    lookup = literal_table(spark, [(1, "a"), (1, "b"), (7, None), (None, "c")], "value int, tag string")
+    tags = [(1, "a"), (1, "b"), (7, None), (None, "c")]
+    lookup = literal_table(spark, tags, "value int, tag string")
     assert_same_rows(join_lookup(series, lookup, ["value"], how), series.join(lookup, "value", how))
 
 
@@ -94,7 +95,9 @@ def test_runs_continue_across_blocks(spark):
     assert [row.run for row in runs.collect()] == [1, 1, 2, 3, 3, 3, 4]
 
 
-@pytest.mark.parametrize("keys, order", [([], ["key", "value"]), (["key"], ["value"]), ([], ["key"])])
+@pytest.mark.parametrize(
+    "keys, order", [([], ["key", "value"]), (["key"], ["value"]), ([], ["key"])]
+)
 def test_ranks_equal_a_window_and_come_sorted(series, keys, order):
     ranked = sort_and_rank(series, keys, order, "rank")
     rank = F.rank().over(Window.partitionBy(*keys).orderBy(*order)).cast("long")
@@ -120,7 +123,8 @@ def test_quantiles_equal_the_built_in(series, hot_group_rows):
 @pytest.mark.parametrize("batch_size", ["1", "10000"])
 def test_components_of_chains_stars_and_cycles(spark, settings, batch_size):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_size})
-    chains = [list(range(-20, 40)), random.Random(3).sample(range(100, 200), 100), [300, 301, 302, 300]]
+    shuffled = random.Random(3).sample(range(100, 200), 100)
+    chains = [list(range(-20, 40)), shuffled, [300, 301, 302, 300]]
     edges = [pair for chain in chains for pair in zip(chain, chain[1:])]
     edges += [(999, leaf) for leaf in range(400, 450)] + [(500, 500), (301, 300)]
     groups = [*chains, [999, *range(400, 450)]]
@@ -146,7 +150,8 @@ def test_moments_are_stable_and_merge(spark):
 @pytest.mark.parametrize("required_pct", [50, 99, 100])
 def test_near_keys_equal_trying_every_set(spark, required_pct):
     chance = random.Random(required_pct)
-    rows = {tuple(chance.choice([None, *range(n)]) for n in (1, 4, 15, 40, 300)) for _ in range(400)}
+    domains = [[None, *range(size)] for size in (1, 4, 15, 40, 300)]
+    rows = {tuple(map(chance.choice, domains)) for _ in range(400)}
     counts = {
         chosen: len({tuple(row[i] for i in chosen) for row in rows})
         for size in range(1, 6)
@@ -161,9 +166,10 @@ def test_near_keys_equal_trying_every_set(spark, required_pct):
 
 def test_quality_rules_count_planted_faults(spark):
     laps = [(1, "5"), (1, "5"), (2, "\\N"), (7, "11"), (None, "x"), (None, "x")]
+    cars = [("red", 1), ("blue", 2), ("twin", 2)]
     tables = {
         "laps": literal_table(spark, laps, "`car.id` long, lap string"),
-        "cars": literal_table(spark, [("red", 1), ("blue", 2), ("twin", 2)], "name string, id long"),
+        "cars": literal_table(spark, cars, "name string, id long"),
     }
     rules = [
         NotNull("laps", "lap"),
@@ -172,7 +178,8 @@ def test_quality_rules_count_planted_faults(spark):
         ForeignKey("laps", "car.id", "cars", "id"),
     ]
     report = {row.rule_kind: row[3:] for row in check_quality(tables, rules).collect()}
-    assert report == {"not_null": (6, 1), "in_range": (6, 3), "unique_key": (6, 4), "foreign_key": (6, 1)}
+    failed = {"not_null": 1, "in_range": 3, "unique_key": 4, "foreign_key": 1}
+    assert report == {kind: (6, count) for kind, count in failed.items()}
 
 
 def test_profiles_accept_any_column_names(spark):

@@ -65,7 +65,8 @@ def test_screening_accepts_exactly_standard_base64(spark, endings):
 
 def test_bad_rows_get_the_first_reason_and_leave_their_neighbours_alone(spark):
     # The corrupted payloads are made up for this test.
-    bad = [None, "", "A", encoded(telemetry()) + "\n", header(0)[:28], telemetry()[:89], lap_state()[:78]]
+    bad = [None, "", "A", encoded(telemetry()) + "\n"]
+    bad += [header(0)[:28], telemetry()[:89], lap_state()[:78]]
     capture = capture_of(spark, [telemetry(speed=1), *bad, telemetry(speed=2)])
     assert [(row.reason, row.byte_count) for row in bad_packets(capture).collect()] == [
         ("missing", None),

@@ -60,7 +60,8 @@ def test_a_frame_with_very_many_copies_is_split(spark, settings):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         }
     )
-    frames = capture_of(spark, [kind(frame=i) for i in range(50) for kind in (telemetry, lap_state)])
+    sent = [build(frame=number) for number in range(50) for build in (telemetry, lap_state)]
+    frames = capture_of(spark, sent)
     copies = spark.range(0, 80_000, 1, 8).select(F.lit(encoded(telemetry())).alias("payload"))
     silver = silver_from_capture(materialize(frames.select("payload").union(copies)), ["speed"])
     assert "skew=true" in final_plan(silver)

@@ -30,7 +30,8 @@ def refresh(spark, lake, tmp_path):
     write_lines(tmp_path / "b.json", LINES[3:])
 
     def run(database=lake.database, **options):
-        return telemetry.refresh(spark, f"{tmp_path}/*.json", lake.root, database=database, **options)
+        files = f"{tmp_path}/*.json"
+        return telemetry.refresh(spark, files, lake.root, database=database, **options)
 
     return run
 
@@ -89,6 +90,8 @@ def test_late_packets_find_partners_from_any_earlier_load(spark, tmp_path):
     assert pairs == [[], [], [(0, 1, 2)], [(0, 1, 2), (2, 3, 3), (9, 3, 3)]]
     silver.apply(capture_of(spark, loads[2]), 2)
     assert silver.read().count() == 3
+    with pytest.raises(ValueError, match="later loads"):
+        silver.apply(capture_of(spark, loads[2]), -1)
 
 
 def test_later_frames_relabel_their_whole_lap(spark, tmp_path):
@@ -111,5 +114,5 @@ def test_weeks_run_from_monday_to_sunday(spark):
     monday = datetime.datetime(2025, 3, 10)
     times = [monday - datetime.timedelta(microseconds=1), monday, monday + datetime.timedelta(6.9)]
     capture = capture_of(spark, [line(i, None, landed_at=time) for i, time in enumerate(times)])
-    weeks = [[row.capture_id for row in rows.collect()] for rows, _ in incremental.weekly_loads(capture)]
-    assert weeks == [[0], [1, 2]]
+    weeks = [rows.select("capture_id").collect() for rows, _ in incremental.weekly_loads(capture)]
+    assert weeks == [[(0,)], [(1,), (2,)]]

@@ -55,6 +55,11 @@ def test_bronze_stores_each_line_once(spark, deliver):
     assert_same_rows(deliver(BronzeIngest, later + first[:2]), capture_of(spark, first + later))
 
 
+def test_bronze_refuses_lines_that_it_cannot_tell_apart(spark, tmp_path):
+    with pytest.raises(ValueError, match="no capture_id"):
+        BronzeIngest(spark, str(tmp_path)).apply(capture_of(spark, [line(None, telemetry())]), 0)
+
+
 def test_packets_wait_for_their_partners(spark, deliver):
     first = [line(1, telemetry(frame=1)), line(2, lap_state(frame=2)), line(3, "?")]
     second = [line(4, lap_state(frame=1), landed_at=after(9e5)), line(5, telemetry(frame=2))]
@@ -69,7 +74,8 @@ def test_frames_are_scored_with_the_stored_model(spark, deliver, tmp_path):
     with pytest.raises(FileNotFoundError):
         LapTimeScoring(spark, str(tmp_path), model_path)
     LinearModel(80.0, {"speed": 0.1, "steer": 0.0}).save(spark, model_path)
-    sent = [telemetry(frame=1), lap_state(frame=1), telemetry(frame=2, steer=math.inf), lap_state(frame=2)]
+    sent = [telemetry(frame=1), lap_state(frame=1)]
+    sent += [telemetry(frame=2, steer=math.inf), lap_state(frame=2)]
     scored = deliver(LapTimeScoring, [line(*item) for item in enumerate(sent)], model_path)
     assert sorted(scored.select("frame_id", "predicted_lap_s").collect()) == [(1, 100), (2, None)]
 
@@ -99,7 +105,10 @@ def test_older_packets_never_replace_the_state(deliver):
 
 def test_late_lines_are_counted_in_their_own_minute(deliver):
     deliver(PacketRate, [line(1, telemetry(), after(59.999999)), line(2, None, after(60))])
-    late = [line(3, lap_state(), NOON, after(600)), line(4, lap_state()[:50], NOON, after(600.000001))]
+    late = [
+        line(3, lap_state(), NOON, after(600)),
+        line(4, lap_state()[:50], NOON, after(600.000001)),
+    ]
     assert sorted(deliver(PacketRate, late).collect()) == [
         (1, NOON, 3, 1, 1, 1, 1),
         (1, after(60), 1, 0, 0, 1, 0),
@@ -121,7 +130,8 @@ def test_a_job_can_follow_a_folder(spark, tmp_path):
     for number in range(2):
         write_lines(tmp_path / "inbox" / f"{number}.json", [line(number, None)])
     job = BronzeIngest(spark, str(tmp_path / "job"))
-    running = job.start(stream_capture(spark, str(tmp_path / "inbox"), files_per_batch=1), "0 seconds")
+    capture = stream_capture(spark, str(tmp_path / "inbox"), files_per_batch=1)
+    running = job.start(capture, every="0 seconds")
     try:
         running.processAllAvailable()
     finally:
