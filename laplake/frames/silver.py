@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laplake.functions.clocks import session_clock
-from laplake.packets.decoding import car_telemetry, lap_states
+from laplake.operators.salting import LEFT_SALTS, RIGHT_SALTS, salted_join, shuffle_tasks
+from laplake.packets.decoding import car_telemetry, frame_packets, lap_states
 from laplake.packets.layouts import HEADER, LAP_STATE, TELEMETRY
+from laplake.sources.tables import literal_table
 
 # The frame number comes first because sorting is much faster when the leading key varies.
 FRAME_KEYS = ("frame_id", "session_uid")
@@ -33,6 +35,11 @@ SILVER_COLUMNS = (
     "sector",
 )
 
+# A frame gets one more salt for about every 5,000 packets of one type.
+_PROBE_SHARE = 0.001
+_SAMPLED_PER_SALT = 5
+_MAX_HOT_FRAMES = 10_000
+
 
 def is_on_lap() -> Column:
     """Whether the car has crossed the start line. In Spark, -0.0 and NaN pass this test."""
@@ -40,22 +47,53 @@ def is_on_lap() -> Column:
 
 
 def join_frames(
-    telemetry: DataFrame, laps: DataFrame, keys: Sequence[str] = FRAME_KEYS
+    telemetry: DataFrame,
+    laps: DataFrame,
+    keys: Sequence[str] = FRAME_KEYS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Inner-join the two packet types. A column that both have is taken from telemetry.
 
     Both sides grow with the capture, so neither is broadcast. The keys spread even the largest
-    session over all tasks, and adaptive execution splits a frame that has very many copies.
+    session over all tasks; `hot`, from `hot_frames`, also spreads single frames.
+    """
+    laps = laps.select([c for c in laps.columns if c in keys or c not in telemetry.columns])
+    if hot is None:
+        return telemetry.join(laps.hint("merge"), list(keys))
+    return salted_join(telemetry, laps, keys, hot)
+
+
+def hot_frames(rows: DataFrame) -> DataFrame | None:
+    """Salts for the frames with very many packets, if a capture or its `frame_packets` has any.
+
+    Adaptive execution misses such frames, because it goes by bytes and copies compress to almost
+    nothing. The sample only decides how the join is spread, never which rows it returns, and a
+    frame beyond the first `_MAX_HOT_FRAMES` has too small a share of the rows to matter.
     """
-    own = [name for name in laps.columns if name in keys or name not in telemetry.columns]
-    return telemetry.join(laps.select(*own).hint("merge"), list(keys))
+    sample = rows.sample(_PROBE_SHARE, seed=0)
+    if "is_telemetry" not in sample.columns:
+        sample = frame_packets(sample, FRAME_KEYS)
+    most = 4 * shuffle_tasks(rows.sparkSession)
+
+    def salts(is_side: str) -> Column:
+        return F.expr(f"least(count_if({is_side}) div {_SAMPLED_PER_SALT} + 1, {most})")
+
+    tasks = F.col(LEFT_SALTS) * F.col(RIGHT_SALTS)
+    frames = sample.groupBy(*FRAME_KEYS).agg(
+        salts("is_telemetry").alias(LEFT_SALTS), salts("NOT is_telemetry").alias(RIGHT_SALTS)
+    )
+    hottest = frames.where(tasks > 1).orderBy(tasks.desc()).take(_MAX_HOT_FRAMES)
+    return literal_table(rows.sparkSession, hottest, frames.schema) if hottest else None
 
 
 def silver_frames(
-    telemetry: DataFrame, laps: DataFrame, columns: Sequence[str] = SILVER_COLUMNS
+    telemetry: DataFrame,
+    laps: DataFrame,
+    columns: Sequence[str] = SILVER_COLUMNS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Pair decoded telemetry with the decoded lap states that are past the start line."""
-    pairs = join_frames(telemetry, laps.where(is_on_lap()))
+    pairs = join_frames(telemetry, laps.where(is_on_lap()), hot=hot)
     if "session_clock" in columns:
         pairs = pairs.withColumn("session_clock", session_clock())
     return pairs.select(*columns)
@@ -79,7 +117,7 @@ def counted_silver_frames(
 
 def silver_from_capture(capture: DataFrame, columns: Sequence[str] = SILVER_COLUMNS) -> DataFrame:
     """Silver rows straight from a capture."""
-    return silver_frames(*decoded_sides(capture, columns), columns)
+    return silver_frames(*decoded_sides(capture, columns), columns, hot_frames(capture))
 
 
 def decoded_sides(capture: DataFrame, columns: Iterable[str]) -> tuple[DataFrame, DataFrame]:

@@ -47,26 +47,22 @@ def wrong_standings(standings: DataFrame, results: DataFrame, races: DataFrame)
     calendar = races.select("race_id", "season_id", place).dropna()
     campaign = ["season_id", "driver_id"]
     moment = [*campaign, "round_no"]
-    published = (
-        standings.where(F.col("driver_id").isNotNull())
-        .select("standing_id", *ENTRY_KEYS, as_decimal("points").alias("published_points"))
-        .distinct()
-        .join(calendar, "race_id")
+    claims = standings.select(
+        *ENTRY_KEYS, "standing_id", as_decimal("points").alias("published_points")
     )
-    # A standing needs a running total even where its driver scored nothing.
-    scored = materialize(
-        results.join(calendar, "race_id")
-        .select(*moment, "points")
-        .unionByName(published.select(*moment), allowMissingColumns=True)
-        .groupBy(*moment)
-        .agg(F.coalesce(F.sum("points"), F.lit(0)).alias("points"))
+    # Results and standings go through one table, because a standing needs a running total even
+    # where its driver has no result.
+    entries = results.select(*ENTRY_KEYS, "points").unionByName(
+        claims.where(F.col("driver_id").isNotNull()).distinct(), allowMissingColumns=True
     )
+    placed = materialize(join_lookup(entries, calendar, ["race_id"]))
+    scored = placed.groupBy(*moment).agg(F.coalesce(F.sum("points"), F.lit(0)).alias("points"))
     totals = with_earlier(scored, campaign, "round_no", F.sum, "points", "earlier_points")
     # Without the cast, the sum would exceed 38 digits and Spark would drop a decimal place.
     earlier = F.coalesce(F.col("earlier_points").cast("decimal(36,9)"), F.lit(0))
     expected = totals.select(*moment, (earlier + F.col("points")).alias("expected_points"))
     return (
-        published.join(expected, moment)
+        join_lookup(placed.where(F.col("standing_id").isNotNull()), expected, moment)
         .where(~F.col("published_points").eqNullSafe(F.col("expected_points")))
         .select(
             "standing_id",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from laplake.functions.clocks import clock
 from laplake.functions.text import as_date, as_decimal, as_integer, as_text
+from laplake.operators.lookup import join_lookup
 
 ENTRY_KEYS = ("race_id", "driver_id")
 
@@ -74,16 +75,13 @@ def current_results(race_results: DataFrame) -> DataFrame:
 
 
 def named_results(race_results: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
-    """Current results with their date and names from `RESULT_LOOKUPS`; null for a broken link.
-
-    The lookups are stored tables, so Spark broadcasts those whose files are small enough. For the
-    others, adaptive execution splits the partitions of popular drivers or teams.
-    """
+    """Current results with their date and names from `RESULT_LOOKUPS`; null for a broken link."""
     race_date = as_date("race_date").alias("race_date")
     races = lookups["races"].select("race_id", "circuit_id", race_date)
-    results = current_results(race_results).join(races, "race_id", "left")
+    results = join_lookup(current_results(race_results), races, ["race_id"], "left")
     for table, (key, name) in _NAMED_BY.items():
-        results = results.join(lookups[table].select(key, as_text(name).alias(name)), key, "left")
+        names = lookups[table].select(key, as_text(name).alias(name))
+        results = join_lookup(results, names, [key], "left")
     return results.select(
         *ENTRY_KEYS,
         "result_id",

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laplake.functions.text import quoted
+from laplake.operators.salting import LEFT_SALTS, salted_join, shuffle_tasks
 from laplake.sources.scratch import store_and_measure
 
 _BYTES_PER_VALUE = 8
@@ -28,7 +29,7 @@ def join_lookup(
     lookup, size = store_and_measure(lookup, _bytes_in_memory(lookup))
     if size <= _broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return _salted_join(rows, lookup, list(keys), how)
+    return salted_join(rows, lookup, keys, _hot_keys(rows, keys), how)
 
 
 def with_group_values(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -40,25 +41,13 @@ def with_group_values(rows: DataFrame, keys: Sequence[str], *aggregates: Column)
     return join_lookup(rows, rows.groupBy(*keys).agg(*aggregates), keys)
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with more than a quarter of a task's share of rows; so fewer than four per task."""
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    sizes, total = store_and_measure(sizes, F.expr("coalesce(sum(_rows), 0)"))
-    # Pieces of a quarter of a task's share even out well under hashing. Fewer than 4 x `tasks`
-    # keys can be larger than one piece, which bounds the broadcast.
-    piece = max(math.ceil(total / (4 * tasks)), 1)
+    sizes, total = store_and_measure(sizes, F.expr("coalesce(sum(_rows), 1)"))
+    piece = math.ceil(total / (4 * shuffle_tasks(rows.sparkSession)))
     hot = sizes.where(F.col("_rows") > piece)
-    hot = F.broadcast(hot.select(*keys, F.ceil(F.col("_rows") / piece).alias("_salts")))
-    salts = F.coalesce("_salts", F.lit(1))
-
-    # The partition id spreads identical rows, and unlike a random salt it is the same on a retry.
-    row_hash = F.xxhash64(*map(quoted, rows.columns), F.spark_partition_id())
-    salted_rows = rows.join(hot, keys, "left").withColumn("_salt", F.pmod(row_hash, salts))
-    salted_lookup = lookup.join(hot, keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
-    )
-    joined = salted_rows.join(salted_lookup.drop("_salts").hint("merge"), [*keys, "_salt"], how)
-    return joined.drop("_salt", "_salts")
+    return hot.select(*keys, F.ceil(F.col("_rows") / piece).alias(LEFT_SALTS))
 
 
 def _bytes_in_memory(table: DataFrame) -> Column:

@@ -92,7 +92,7 @@ def _scatter_table(rows: DataFrame, columns: Sequence[str], group: Column) -> Da
     groups = first_pass.take(MAX_GROUPS + 1)
     if len(groups) > MAX_GROUPS:
         raise ValueError(f"moments are held in memory and allow at most {MAX_GROUPS} groups")
-    centres = F.broadcast(literal_table(rows.sparkSession, groups, first_pass.schema.toDDL()))
+    centres = F.broadcast(literal_table(rows.sparkSession, groups, first_pass.schema))
 
     products = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(xs, 2))
     return (

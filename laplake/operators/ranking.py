@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laplake.functions.numbers import all_of
+from laplake.operators.salting import shuffle_tasks
 from laplake.sources.scratch import materialize
 
 
@@ -21,7 +22,7 @@ def sort_and_rank(
     tie. Each range is ranked by itself and then shifted by what the ranges before it hold.
     """
     # With a stated count, adaptive execution can't merge the well-compressed ranges of a tie again.
-    range_count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    range_count = shuffle_tasks(rows.sparkSession)
     sort_columns = [*keys, *order]
     # Range bounds are sampled and can differ between runs of a plan, so the outcome is stored.
     ranged = materialize(

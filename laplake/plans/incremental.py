@@ -11,6 +11,7 @@ from laplake.frames.gold import DEFAULT_TRACK_M, gold_features, silver_inputs
 from laplake.frames.silver import (
     LAP_KEYS,
     SILVER_COLUMNS,
+    hot_frames,
     is_on_lap,
     packet_fields,
     silver_frames,
@@ -71,8 +72,6 @@ class FrameMatcher:
             raise ValueError(f"load {load} is new, but later loads have been matched without it")
         decoded = frame_packets(capture, self._fields).where(F.col("is_telemetry") | is_on_lap())
         packets = self._with_earlier_packets(self._packets.append(decoded, load), load)
-        if self.once_per_line:
-            packets = packets.groupBy(*self._packets.columns).agg(F.min(LOAD).alias(LOAD))
         return self._pairs(packets, load)
 
     def _with_earlier_packets(self, packets: DataFrame, load: int) -> DataFrame:
@@ -87,11 +86,14 @@ class FrameMatcher:
         return packets.unionByName(join_lookup(earlier, sessions, ["session_uid"], "left_semi"))
 
     def _pairs(self, packets: DataFrame, load: int) -> DataFrame:
+        hot = hot_frames(packets)
+        if self.once_per_line:
+            packets = packets.groupBy(*self._packets.columns).agg(F.min(LOAD).alias(LOAD))
         telemetry, laps = (
             side.withColumnsRenamed({"capture_id": f"{name}_capture_id", LOAD: f"{name}_load"})
             for name, side in zip(("telemetry", "lap"), split_by_type(packets))
         )
-        pairs = silver_frames(telemetry, laps, [*self.columns, "telemetry_load", "lap_load"])
+        pairs = silver_frames(telemetry, laps, [*self.columns, "telemetry_load", "lap_load"], hot)
         return pairs.where(F.greatest("telemetry_load", "lap_load") == load).select(*self.columns)
 
 
@@ -158,6 +160,7 @@ def silver_by_week(capture: DataFrame) -> DataFrame:
         car_telemetry(dated, [*telemetry_fields, "telemetry_load"]),
         lap_states(dated, [*lap_fields, "lap_load"]),
         [*columns, "telemetry_load", "lap_load"],
+        hot_frames(capture),
     )
     return pairs.select(*columns, F.greatest("telemetry_load", "lap_load").alias(LOAD))
 

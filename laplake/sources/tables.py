@@ -47,9 +47,11 @@ def packet_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(capture_schema()).parquet(f"{data_dir}/packet_capture.parquet")
 
 
-def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def literal_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A few rows of settings or names, passed as Arrow so that no task is needed to read them."""
-    columns = StructType.fromDDL(schema)
+    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(columns.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 

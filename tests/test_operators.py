@@ -16,9 +16,10 @@ from laplake.operators.moments import correlations, grouped_moments
 from laplake.operators.quality import ForeignKey, InRange, NotNull, UniqueKey, check_quality
 from laplake.operators.quantiles import exact_quantiles
 from laplake.operators.ranking import sort_and_rank
+from laplake.operators.salting import LEFT_SALTS, RIGHT_SALTS, salted_join
 from laplake.operators.sequences import number_runs, with_earlier, with_previous
 from laplake.sources.tables import literal_table
-from tests.support.compare import assert_same_rows, final_plan
+from tests.support.compare import assert_same_rows, final_plan, largest_share
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -38,9 +39,11 @@ def series(spark):
     return literal_table(spark, rows, "key string, position long, value int").repartition(3)
 
 
-def largest_share(rows) -> float:
-    sizes = [row[1] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
+def test_salting_both_sides_keeps_every_pair(spark, series):
+    other = series.toDF("key", "other_position", "other_value")
+    schema = f"key string, {LEFT_SALTS} long, {RIGHT_SALTS} long"
+    hot = literal_table(spark, [("hot", 3, 4), ("thin", 1, 50), ("absent", 2, 2)], schema)
+    assert_same_rows(salted_join(series, other, ["key"], hot), series.join(other, "key"))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from laplake.cli import named_queries
 from laplake.frames.silver import silver_from_capture
-from laplake.sources.scratch import materialize
-from tests.support.compare import final_plan
+from tests.support.compare import final_plan, largest_share
 from tests.support.packets import capture_of, encoded, lap_state, telemetry
 
 QUERIES = named_queries()
@@ -53,15 +52,11 @@ def test_a_lap_filter_reaches_the_stored_files(spark, rough_dir):
     assert "EqualTo(lap_num,9)" in final_plan(QUERIES["gold_lap_slice"](spark, rough_dir))
 
 
-def test_a_frame_with_very_many_copies_is_split(spark, settings):
-    settings(
-        {
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        }
-    )
-    sent = [build(frame=number) for number in range(50) for build in (telemetry, lap_state)]
-    frames = capture_of(spark, sent)
-    copies = spark.range(0, 80_000, 1, 8).select(F.lit(encoded(telemetry())).alias("payload"))
-    silver = silver_from_capture(materialize(frames.select("payload").union(copies)), ["speed"])
-    assert "skew=true" in final_plan(silver)
+@pytest.mark.parametrize("build", [telemetry, lap_state])
+def test_a_frame_with_very_many_copies_is_spread(spark, settings, build):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    sent = [packet(frame=number) for number in range(50) for packet in (telemetry, lap_state)]
+    copies = spark.range(0, 200_000, 1, 40).select(F.lit(encoded(build())).alias("payload"))
+    silver = silver_from_capture(capture_of(spark, sent).select("payload").union(copies), ["speed"])
+    assert silver.count() == 200_050
+    assert largest_share(silver) < 0.3
