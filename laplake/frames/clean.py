@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from laplake.frames.silver import is_on_lap
 from laplake.functions.clocks import session_ms
 from laplake.functions.numbers import all_finite
-from laplake.operators.sequences import with_earlier
+from laplake.operators.sequences import with_earlier, with_previous
 from laplake.packets.decoding import frame_packets
 from laplake.packets.layouts import LAP_STATE, TELEMETRY
 
 CLEAN_KEYS = ("session_uid", "overall_frame_id")
+REWIND_INPUTS = ("frame_id", "session_ms", "lap_num", "lap_distance_m", "speed")
 
 _DERIVED = ("telemetry_capture_id", "lap_capture_id", "session_ms")
 
@@ -75,6 +76,21 @@ def without_rewinds(frames: DataFrame) -> DataFrame:
     return marked.where("_lowest_later IS NULL OR _lowest_later > frame_id").drop("_lowest_later")
 
 
+def rewinds(frames: DataFrame) -> DataFrame:
+    """One row per step at which a session's frame number fails to advance, with what it undid.
+
+    `frames` are clean frames with `REWIND_INPUTS`. The row is that of the first frame afterwards,
+    and the `from_` columns are those of the last frame before.
+    """
+    before = {f"from_{name}": name for name in REWIND_INPUTS}
+    return (
+        with_previous(frames, ["session_uid"], "overall_frame_id", **before)
+        .where(F.col("frame_id") <= F.col("from_frame_id"))
+        .select(*CLEAN_KEYS, *before, *REWIND_INPUTS)
+        .withColumn("undone_ms", F.col("from_session_ms") - F.col("session_ms"))
+    )
+
+
 def with_latest_lap_state(telemetry: DataFrame, laps: DataFrame) -> DataFrame:
     """Attach to each telemetry row the newest lap state at or before its overall frame.
 

@@ -98,6 +98,12 @@ def frames_without_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rewind_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rewind: where the player gave up, where they went back to, and the time undone."""
+    capture = packet_capture(spark, data_dir)
+    return clean.rewinds(clean.clean_from_capture(capture, clean.REWIND_INPUTS))
+
+
 def telemetry_with_latest_lap_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every telemetry packet once, with the last lap state known, even if its own was lost."""
     own = ["capture_id", *clean.CLEAN_KEYS, "speed"]

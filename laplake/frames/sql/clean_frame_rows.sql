@@ -9,7 +9,8 @@ SELECT t.* EXCLUDE (capture_id),
     t.capture_id AS telemetry_capture_id,
     l.capture_id AS lap_capture_id,
     l.last_lap_ms, l.lap_ms, l.sector1_ms, l.sector1_sc, l.sector2_ms, l.sector2_sc,
-    l.lap_distance_m, l.lap_num, l.pit_status, l.pit_stops, l.lap_invalid
+    l.lap_distance_m, l.lap_num, l.pit_status, l.pit_stops, l.lap_invalid, l.car_position,
+    l.pit_lane_ms, l.pit_stop_ms
 FROM t JOIN l ON t.session_uid = l.session_uid AND t.overall_frame_id = l.overall_frame_id
 WHERE t.session_ms IS NOT NULL
     AND isfinite(throttle) AND isfinite(steer) AND isfinite(brake)

@@ -1,11 +1,4 @@
--- needs: clean_frame_rows
-WITH kept AS (
-    SELECT * FROM clean_frame_rows
-    QUALIFY coalesce(frame_id < min(frame_id) OVER (
-        PARTITION BY session_uid ORDER BY overall_frame_id
-        ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING
-    ), true)
-)
+-- needs: final_frame_rows
 SELECT session_uid, frame_id, overall_frame_id, lap_num, lap_ms, lap_distance_m, speed,
     max(lap_ms / 1000) OVER (PARTITION BY session_uid, lap_num) AS target_lap_s
-FROM kept
+FROM final_frame_rows

@@ -1,15 +1,17 @@
-"""How the car was driven: lap summaries, braking zones and gear use, from clean frames."""
+"""How the car was driven: lap summaries, braking, pit visits and gear use, from clean frames."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laplake.frames.silver import LAP_KEYS
+from laplake.functions.clocks import clock
 from laplake.functions.numbers import as_percent, percent_true
 from laplake.laps.timing import TIMING_INPUTS, lap_table
 from laplake.operators.sequences import number_runs, with_previous
 
 SUMMARY_INPUTS = (*TIMING_INPUTS, "speed", "throttle", "brake", "drs", "gear")
 BRAKING_INPUTS = ("lap_num", "lap_distance_m", "speed", "brake")
+PIT_INPUTS = ("lap_num", "session_ms", "pit_status", "pit_lane_ms", "pit_stop_ms", "car_position")
 GEAR_INPUTS = ("session_ms", "gear", "rpm")
 
 
@@ -47,6 +49,29 @@ def braking_zones(frames: DataFrame) -> DataFrame:
     )
 
 
+def pit_visits(frames: DataFrame) -> DataFrame:
+    """One row per unbroken stay in the pit lane, which may span the start line.
+
+    `lane_ms` and `stopped_ms` are the highest readings of the game's own pit timers.
+    """
+    order = "overall_frame_id"
+    labelled = frames.withColumn("in_pits", F.when(F.col("pit_status") > 0, True))
+    places_lost = F.max_by("car_position", order) - F.min_by("car_position", order)
+    return (
+        number_runs(labelled, ["session_uid"], order, "in_pits", "visit_no")
+        .groupBy("session_uid", "visit_no")
+        .agg(
+            F.count("*").alias("frames"),
+            F.min_by("lap_num", order).alias("in_lap"),
+            F.max_by("lap_num", order).alias("out_lap"),
+            clock(F.min_by("session_ms", order)).alias("entry_clock"),
+            F.max("pit_lane_ms").alias("lane_ms"),
+            F.max("pit_stop_ms").alias("stopped_ms"),
+            places_lost.alias("places_lost"),
+        )
+    )
+
+
 def gear_usage(frames: DataFrame, longest_frame_ms: int = 5000) -> DataFrame:
     """Time and mean revs per session and gear. A frame lasts until the next one.
 

@@ -30,6 +30,11 @@ def braking_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return driving.braking_zones(_frames(spark, data_dir, driving.BRAKING_INPUTS))
 
 
+def pit_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each session's visits to the pit lane, with the time and the places that they cost."""
+    return driving.pit_visits(_final_frames(spark, data_dir, driving.PIT_INPUTS))
+
+
 def gear_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's time in each gear, weighted by duration because sampling is uneven."""
     return driving.gear_usage(_frames(spark, data_dir, driving.GEAR_INPUTS))
@@ -102,13 +107,9 @@ def speed_seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def track_corner_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every lap's time and speeds through the corners learned for its track.
-
-    Driving that a rewind undid is left out, so that two attempts at a corner aren't mixed.
-    """
-    frames = materialize(_frames(spark, data_dir, ["frame_id", *corners.CORNER_INPUTS]))
-    kept = clean.without_rewinds(frames)
-    return corners.corner_report(tracks.with_track(kept, _tracks(spark, data_dir)))
+    """Every lap's time and speeds through the corners learned for its track."""
+    frames = _final_frames(spark, data_dir, corners.CORNER_INPUTS)
+    return corners.corner_report(tracks.with_track(frames, _tracks(spark, data_dir)))
 
 
 def driving_incident_detection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,5 +122,10 @@ def _frames(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataF
     return clean.clean_from_capture(packet_capture(spark, data_dir), columns)
 
 
+def _final_frames(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    """The clean frames that no rewind undid, so that two attempts at one place aren't mixed."""
+    return clean.without_rewinds(materialize(_frames(spark, data_dir, ["frame_id", *columns])))
+
+
 def _tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.track_lengths(packet_capture(spark, data_dir))

@@ -17,7 +17,6 @@ from laplake.sources.tables import literal_table, union_all
 Tables = Mapping[str, DataFrame]
 ColumnFilter = Callable[[StructField], bool]
 
-_COLUMN = ["table_no", "column_no"]
 _SKETCH_BITS = 15
 
 
@@ -37,42 +36,42 @@ def is_numeric_column(column: StructField) -> bool:
 
 
 class _Cells:
-    """The chosen columns of some tables as `rows` of (table_no, column_no, value)."""
+    """The chosen columns of some tables as `rows` of (column_id, value)."""
 
     def __init__(self, tables: Tables, chosen: ColumnFilter, value_type: str = "string"):
         names, parts = [], []
-        for table_no, (table_name, table) in enumerate(tables.items()):
-            columns = [(no, c.name) for no, c in enumerate(table.schema, 1) if chosen(c)]
-            names += [(table_no, no, table_name, name) for no, name in columns]
-            cells = [f"{no}, CAST({text.quoted(name)} AS {value_type})" for no, name in columns]
-            if cells:
-                stack = f"stack({len(cells)}, {', '.join(cells)}) AS (column_no, value)"
-                parts.append(table.selectExpr(f"{table_no} AS table_no", stack))
+        for table_name, table in tables.items():
+            first_id, values = len(names), []
+            for column_no, column in enumerate(table.schema, 1):
+                if chosen(column):
+                    names.append((len(names), table_name, column.name, column_no))
+                    values.append(f"CAST({text.quoted(column.name)} AS {value_type})")
+            if values:
+                cells = table.selectExpr(f"posexplode(array({', '.join(values)})) AS (pos, value)")
+                parts.append(cells.selectExpr(f"pos + {first_id} AS column_id", "value"))
         if not parts:
             raise ValueError("there are no columns to profile")
         self.rows = union_all(parts)
         self._names = literal_table(
             self.rows.sparkSession,
             names,
-            "table_no int, column_no int, table_name string, column_name string",
+            "column_id int, table_name string, column_name string, column_no int",
         )
 
     def counted(self) -> DataFrame:
         """Each column's distinct values with their `value_count`."""
-        return self.rows.groupBy(*_COLUMN, "value").agg(F.count("*").alias("value_count"))
+        return self.rows.groupBy("column_id", "value").agg(F.count("*").alias("value_count"))
 
     def named(self, figures: DataFrame, how: str = "left") -> DataFrame:
         """Put names to per-column figures. The left join keeps the columns of empty tables."""
-        values = [name for name in figures.columns if name not in _COLUMN]
-        named = self._names.join(figures, _COLUMN, how)
-        return named.select("table_name", "column_name", "column_no", *values)
+        return self._names.join(figures, "column_id", how).drop("column_id")
 
 
 def text_profile(tables: Tables) -> DataFrame:
     """Per column, taken as text: missing and distinct values, extremes and greatest length."""
     cells = _Cells(tables, any_column)
     values = cells.counted().withColumn("value", F.when(~text.is_missing("value"), F.col("value")))
-    figures = values.groupBy(*_COLUMN).agg(
+    figures = values.groupBy("column_id").agg(
         F.sum("value_count").alias("row_count"),
         _cells_where(F.col("value").isNull()).alias("missing_count"),
         F.count("value").alias("distinct_count"),
@@ -88,7 +87,7 @@ def numeric_profile(table: DataFrame) -> DataFrame:
     """Per numeric column: non-finite values, and the distinct count and range of the others."""
     cells = _Cells({"": table}, is_numeric_column, "double")
     values = cells.counted().withColumn("finite", F.when(is_finite("value"), F.col("value")))
-    figures = values.groupBy(*_COLUMN).agg(
+    figures = values.groupBy("column_id").agg(
         F.sum("value_count").alias("row_count"),
         _cells_where(~is_finite("value")).alias("nonfinite_count"),
         F.count("finite").alias("distinct_count"),
@@ -106,7 +105,7 @@ def approximate_profile(tables: Tables, chosen: ColumnFilter = is_text_column) -
     figures = (
         cells.rows.where(~text.is_missing("value"))
         .withColumn("number", text.as_decimal("value").cast("double"))
-        .groupBy(*_COLUMN)
+        .groupBy("column_id")
         .agg(
             F.count("*").alias("present_count"),
             F.count("number").alias("decimal_count"),
@@ -128,7 +127,7 @@ def data_dictionary(
         **{f"{kind}_count": read("value").isNotNull() for kind, read in readings.items()},
     }
     cells = _Cells(tables, chosen)
-    figures = cells.rows.groupBy(*_COLUMN).agg(
+    figures = cells.rows.groupBy("column_id").agg(
         *(F.count_if(condition).alias(name) for name, condition in conditions.items())
     )
     inferred = F.when(F.col("present_count") == 0, "empty")
@@ -145,7 +144,7 @@ def value_patterns(tables: Tables, chosen: ColumnFilter = is_text_column) -> Dat
     figures = (
         cells.counted()
         .where(F.col("value").isNotNull())
-        .groupBy(*_COLUMN, text.shape_of("value").alias("shape"))
+        .groupBy("column_id", text.shape_of("value").alias("shape"))
         .agg(F.sum("value_count").alias("value_count"), F.min("value").alias("example"))
     )
     return cells.named(figures, "inner").drop("column_no")
@@ -155,13 +154,13 @@ def frequent_values(tables: Tables, count: int = 5) -> DataFrame:
     """Each column's most frequent non-null values, ties in text order."""
     cells = _Cells(tables, any_column)
     # Spark applies a limit on a row number in every task before it shuffles for the window.
-    by_frequency = Window.partitionBy(*_COLUMN).orderBy(F.desc("value_count"), "value")
+    by_frequency = Window.partitionBy("column_id").orderBy(F.desc("value_count"), "value")
     figures = (
         cells.counted()
         .where(F.col("value").isNotNull())
         .withColumn("place", F.row_number().over(by_frequency))
         .where(F.col("place") <= count)
-        .select(*_COLUMN, "place", F.col("value").alias("value_text"), "value_count")
+        .select("column_id", "place", F.col("value").alias("value_text"), "value_count")
     )
     return cells.named(figures, "inner").drop("column_no")
 
