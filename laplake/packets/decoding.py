@@ -6,7 +6,7 @@ columns through that step, so every function here takes the `columns` to produce
 capture's own columns, header fields and the layouts' fields.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Literal
 
 import numpy as np
@@ -15,10 +15,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from laplake.functions.text import text_map
-from laplake.packets.layouts import HEADER, LAP_STATE, MAX_CARS, TELEMETRY, Layout
+from laplake.packets.layouts import HEADER, LAP_STATE, MAX_CARS, TELEMETRY, Field, Layout
 from laplake.packets.screening import good_packets, has_type, header_byte
 
 Columns = Sequence[str] | None
@@ -143,30 +143,35 @@ def _unpack(packets: DataFrame, layouts: Sequence[Layout], columns: Columns) ->
         F.expr(f"rpad(packet, {width}, X'00') AS _bytes"),
         *((_applies(body) & _fits(body)).alias(flag) for flag, body in flags.items()),
     )
-    types = {name: field.data_type for name, field in wanted.items()}
-    schema = StructType(
-        [StructField(name, types.get(name) or inputs.schema[name].dataType) for name in names]
-    )
-
-    # Executors get only these plain values, so they don't need this package installed.
+    schema = StructType()
+    for name in names:
+        schema.add(name, wanted[name].data_type if name in wanted else inputs.schema[name].dataType)
     flag_of = {name: flag for flag, body in flags.items() for name in body.names}
-    places = {
-        name: (field.offset, field.storage, to_arrow_type(field.data_type), flag_of.get(name))
-        for name, field in wanted.items()
-    }
+    return inputs.mapInArrow(_batch_reader(names, wanted, flag_of, width), schema)
+
+
+def _batch_reader(
+    names: Sequence[str], fields: Mapping[str, Field], flag_of: Mapping[str, str], width: int
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function that reads fields from `_bytes`, with nulls where a field's flag column is false.
+
+    It closes over plain values only, so executors don't need this package installed.
+    """
+    places = {name: (f.offset, f.storage, to_arrow_type(f.data_type)) for name, f in fields.items()}
 
-    def read_field(batch, data, offset, storage, arrow_type, flag):
+    def column(batch: pa.RecordBatch, data: pa.Buffer, name: str) -> pa.Array:
+        if name not in places:
+            return batch[name]
+        offset, storage, arrow_type = places[name]
         values = np.ndarray(batch.num_rows, storage, data, offset, strides=(width,))
         array = pa.array(values.copy()).cast(arrow_type)
-        return pc.if_else(batch[flag], array, None) if flag and batch[flag].false_count else array
+        if name in flag_of and batch[flag_of[name]].false_count:
+            return pc.if_else(batch[flag_of[name]], array, None)
+        return array
 
-    def read_fields(batches):
+    def read_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             data = batch["_bytes"].cast(pa.binary(width)).buffers()[1]
-            arrays = [
-                read_field(batch, data, *places[name]) if name in places else batch[name]
-                for name in names
-            ]
-            yield pa.RecordBatch.from_arrays(arrays, names)
+            yield pa.record_batch({name: column(batch, data, name) for name in names})
 
-    return inputs.mapInArrow(read_fields, schema)
+    return read_fields

@@ -1,6 +1,5 @@
 """Keep silver and gold current load by load, without reworking the whole capture."""
 
-import datetime
 from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,7 +29,6 @@ _GOLD_SCHEMA = """
     gear int, rpm int, drs int, rev_lights_pct int, engine_temp int, lap_s double,
     lap_distance_m float, lap_progress_pct double, lap_clock string, target_lap_s double, load long
 """
-_EPOCH = datetime.date(1970, 1, 1)
 
 
 def stored_schema(columns: Iterable[str]) -> StructType:
@@ -146,9 +144,7 @@ def load_week(load: Column) -> Column:
 def weekly_loads(capture: DataFrame) -> Iterator[tuple[DataFrame, int]]:
     """Cut a stored capture into its calendar weeks of landing, in order, to backfill a table."""
     for load in sorted(row[0] for row in capture.select(week_load()).distinct().collect()):
-        monday = _EPOCH + datetime.timedelta(days=load)
-        days = F.col("landed_at").cast("date").between(monday, monday + datetime.timedelta(days=6))
-        yield capture.where(days), load
+        yield capture.where(week_load() == load), load
 
 
 def silver_by_week(capture: DataFrame) -> DataFrame:

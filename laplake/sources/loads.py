@@ -97,14 +97,14 @@ class UpsertTable:
         stored = self.read()
         if not files.exists(self.spark, self.path):
             return stored
-        reached = changes.select(self.partition_by)
+        partition = F.col(self.partition_by).cast("string")
+        reached = changes.select(partition)
         if self.partition_by not in self.keys:
             stored_keys = stored.select(*self.keys, self.partition_by)
             changed_keys = changes.select(*self.keys).distinct()
             holders = join_lookup(stored_keys, changed_keys, self.keys, "left_semi")
-            reached = reached.union(holders.select(self.partition_by))
-        partitions = [row[0] for row in reached.distinct().collect()]
-        return stored.where(F.col(self.partition_by).isin(partitions))
+            reached = reached.union(holders.select(partition))
+        return stored.where(partition.isin([row[0] for row in reached.distinct().collect()]))
 
     def _publish_staged(self) -> None:
         load = files.read_text(self.spark, f"{self._staged}/_load")

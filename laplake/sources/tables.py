@@ -15,6 +15,8 @@ CSV_DIALECT = {
     "header": "true",
     "quote": '"',
     "escape": '"',
+    # Left unset, this is the NUL character, which would then vanish from quoted values.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }

@@ -32,6 +32,7 @@ class BronzeIngest(StreamJob):
             raise ValueError(f"{anonymous} lines have no capture_id or no landed_at")
         # Copies are equal in every column, so an earlier one has the same landing day. Parquet's
         # statistics let this filter skip the stored files of all other days.
-        stored = self._table.read().where((F.col(LOAD) < batch) & F.col("landed_day").isin(days))
+        on_these_days = F.col("landed_day").isin([F.expr(f"DATE '{day}'") for day in days])
+        stored = self._table.read().where((F.col(LOAD) < batch) & on_these_days)
         known_ids = stored.select("capture_id").hint("merge")
         return lines.dropDuplicates(["capture_id"]).join(known_ids, "capture_id", "left_anti")

@@ -35,7 +35,7 @@ ODD_DATES = (
 ODD_TEXTS = (
     *(None, "", " ", "\\N", "Ann", "ANN", " ann ", "Zoë", "Zoe\u0308", "ZOË", "😀", "\uffee"),
     *('say "hi"', '"', '""', '"quoted"', "back\\", '\\"', "two\nlines", "cr\rhere", "both\r\nends"),
-    *("a,b", "#hash", "\ttab", "end\n", "null", "\u00a0", "x" * 5000),
+    *("a,b", "#hash", "\ttab", "end\n", "null", "\u00a0", "nul,\0", "x" * 5000),
 )
 
 HISTORY_COLUMNS = {
