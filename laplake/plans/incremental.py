@@ -1,29 +1,18 @@
 """Keep silver and gold current load by load, without reworking the whole capture."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from laplake.frames.gold import DEFAULT_TRACK_M, gold_features, silver_inputs
-from laplake.frames.silver import (
-    LAP_KEYS,
-    SILVER_COLUMNS,
-    hot_frames,
-    is_on_lap,
-    packet_fields,
-    silver_frames,
-    split_by_type,
-)
+from laplake.frames.matching import PAIR_IDS, FrameMatcher, stored_schema
+from laplake.frames.silver import LAP_KEYS, SILVER_COLUMNS, hot_frames, packet_fields, silver_frames
 from laplake.functions.numbers import ms_to_seconds
-from laplake.operators.lookup import join_lookup, with_group_values
-from laplake.packets.decoding import car_telemetry, frame_packets, lap_states
-from laplake.packets.layouts import HEADER, LAP_STATE, TELEMETRY
+from laplake.operators.lookup import with_group_values
+from laplake.packets.decoding import car_telemetry, lap_states
 from laplake.sources.loads import LOAD, AppendTable, UpsertTable
 
-PAIR_IDS = ("telemetry_capture_id", "lap_capture_id")
-
 _GOLD_SCHEMA = """
     session_uid string, lap_num int, speed int, throttle_pct double, steer float, brake_pct double,
     gear int, rpm int, drs int, rev_lights_pct int, engine_temp int, lap_s double,
@@ -31,70 +20,6 @@ _GOLD_SCHEMA = """
 """
 
 
-def stored_schema(columns: Iterable[str]) -> StructType:
-    """The schema of a table of packet fields, silver columns and capture ids."""
-    types = {
-        **{f.name: f.data_type for layout in (HEADER, TELEMETRY, LAP_STATE) for f in layout.fields},
-        **dict.fromkeys(("capture_id", *PAIR_IDS), LongType()),
-        "session_clock": StringType(),
-        "is_telemetry": BooleanType(),
-    }
-    return StructType([StructField(name, types[name]) for name in columns])
-
-
-class FrameMatcher:
-    """Finds the silver rows that each new load completes, however late a partner comes.
-
-    Decoded packets are kept under `root`, with an index of the sessions in each load. A new load
-    is decoded once and meets only the stored packets of its own sessions. `columns` are silver
-    columns or `PAIR_IDS`. With `once_per_line`, a repeated capture id counts once.
-    """
-
-    def __init__(
-        self, spark: SparkSession, root: str, columns: Sequence[str], once_per_line: bool = False
-    ):
-        self.columns = list(columns)
-        self.once_per_line = once_per_line
-        telemetry_fields, lap_fields = packet_fields(c for c in columns if c not in PAIR_IDS)
-        self._fields = list(dict.fromkeys(["capture_id", *telemetry_fields, *lap_fields]))
-        packet_schema = stored_schema([*self._fields, "is_telemetry"])
-        self._packets = AppendTable(spark, f"{root}/packets", packet_schema)
-        self._sessions = AppendTable(spark, f"{root}/sessions", stored_schema(["session_uid"]))
-
-    def match(self, capture: DataFrame, load: int) -> DataFrame:
-        """Take in a load and return the pairs whose later packet is in it.
-
-        Any load may be repeated, but a new one needs a higher number than all before it.
-        """
-        if self._sessions.has_skipped(load):
-            raise ValueError(f"load {load} is new, but later loads have been matched without it")
-        decoded = frame_packets(capture, self._fields).where(F.col("is_telemetry") | is_on_lap())
-        packets = self._with_earlier_packets(self._packets.append(decoded, load), load)
-        return self._pairs(packets, load)
-
-    def _with_earlier_packets(self, packets: DataFrame, load: int) -> DataFrame:
-        """Index a load's sessions, and add the packets that earlier loads hold of them."""
-        sessions = self._sessions.append(packets.select("session_uid").distinct(), load).drop(LOAD)
-        index = self._sessions.read().where(F.col(LOAD) < load)
-        shared = index.join(sessions, "session_uid", "left_semi").select(LOAD).distinct()
-        earlier_loads = [row[LOAD] for row in shared.collect()]
-        if not earlier_loads:
-            return packets
-        earlier = self._packets.read(earlier_loads)
-        return packets.unionByName(join_lookup(earlier, sessions, ["session_uid"], "left_semi"))
-
-    def _pairs(self, packets: DataFrame, load: int) -> DataFrame:
-        hot = hot_frames(packets)
-        if self.once_per_line:
-            packets = packets.groupBy(*self._packets.columns).agg(F.min(LOAD).alias(LOAD))
-        telemetry, laps = (
-            side.withColumnsRenamed({"capture_id": f"{name}_capture_id", LOAD: f"{name}_load"})
-            for name, side in zip(("telemetry", "lap"), split_by_type(packets))
-        )
-        pairs = silver_frames(telemetry, laps, [*self.columns, "telemetry_load", "lap_load"], hot)
-        return pairs.where(F.greatest("telemetry_load", "lap_load") == load).select(*self.columns)
-
-
 class IncrementalSilver:
     """A silver table under `root` with one row per pair of capture ids, kept current by loads."""
 

@@ -32,7 +32,8 @@ def read_csv(
 
     Empty fields are null. A ragged row, or a file whose header differs, fails the read. Allowing
     line breaks in quoted fields ties each file to one task, so deliver large tables as many files
-    or turn `multi_line` off.
+    or turn `multi_line` off. In a file whose rows end in CR LF, Spark reads that pair as LF inside
+    values too.
     """
     return spark.read.options(**CSV_DIALECT).csv(
         path, schema, multiLine=multi_line, enforceSchema=False, mode="FAILFAST"

@@ -7,16 +7,23 @@ from laplake.sources.capture import capture_schema
 from laplake.sources.loads import LOAD, AppendTable
 from laplake.streaming.job import StreamJob
 
+# The ten minutes in which a line landed, counted from 1970.
+_LANDING_SLOT = "(landed_at - TIMESTAMP_NTZ '1970-01-01') div INTERVAL 10 MINUTES"
+
 
 class BronzeIngest(StreamJob):
-    """Appends each capture id to a bronze table exactly once, however late its copies come."""
+    """Appends each capture id to a bronze table exactly once, however late its copies come.
+
+    Copies are equal in every column, so an earlier one lies in the same landing slot. A batch is
+    checked only against the ids of its own slots, and Parquet's statistics skip all other files.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self._table = AppendTable(spark, f"{root}/rows", capture_schema().add("landed_day", "date"))
+        self._table = AppendTable(spark, f"{root}/rows", capture_schema().add("slot", "long"))
 
     def apply(self, capture: DataFrame, batch: int) -> None:
-        lines = capture.withColumn("landed_day", F.col("landed_at").cast("date")).persist()
+        lines = capture.withColumn("slot", F.expr(_LANDING_SLOT)).persist()
         try:
             self._table.append(self._unseen(lines, batch), batch)
         finally:
@@ -26,13 +33,12 @@ class BronzeIngest(StreamJob):
         return self._table.read().select(*capture_schema().names)
 
     def _unseen(self, lines: DataFrame, batch: int) -> DataFrame:
-        is_anonymous = F.col("capture_id").isNull() | F.col("landed_day").isNull()
-        days, anonymous = lines.agg(F.collect_set("landed_day"), F.count_if(is_anonymous)).first()
+        is_anonymous = F.col("capture_id").isNull() | F.col("slot").isNull()
+        slots, anonymous = lines.agg(F.collect_set("slot"), F.count_if(is_anonymous)).first()
         if anonymous:
             raise ValueError(f"{anonymous} lines have no capture_id or no landed_at")
-        # Copies are equal in every column, so an earlier one has the same landing day. Parquet's
-        # statistics let this filter skip the stored files of all other days.
-        on_these_days = F.col("landed_day").isin([F.expr(f"DATE '{day}'") for day in days])
-        stored = self._table.read().where((F.col(LOAD) < batch) & on_these_days)
-        known_ids = stored.select("capture_id").hint("merge")
+        if not slots:
+            return lines
+        nearby = f"{LOAD} < {batch} AND slot IN ({', '.join(map(str, slots))})"
+        known_ids = self._table.read().where(nearby).select("capture_id").hint("merge")
         return lines.dropDuplicates(["capture_id"]).join(known_ids, "capture_id", "left_anti")

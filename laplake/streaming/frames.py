@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType
 
 from laplake.frames.gold import gold_features, silver_inputs
+from laplake.frames.matching import FrameMatcher, stored_schema
 from laplake.frames.silver import SILVER_COLUMNS
 from laplake.models.features import FEATURES
 from laplake.models.linear import LinearModel
-from laplake.plans.incremental import FrameMatcher, stored_schema
 from laplake.sources.loads import LOAD, AppendTable
 from laplake.streaming.job import StreamJob
 

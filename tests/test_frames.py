@@ -5,6 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from laplake.frames import clean, explore, gold
+from laplake.frames.matching import SEGMENT_FRAMES, FrameMatcher
 from laplake.frames.silver import join_frames, silver_from_capture, split_by_type
 from laplake.packets.decoding import car_telemetry, frame_packets, lap_states
 from tests.support.packets import capture_of, lap_state, telemetry
@@ -105,3 +106,12 @@ def test_the_latest_lap_state_has_no_age_limit(spark):
     packets = frame_packets(capture_of(spark, sent), ["capture_id", *clean.CLEAN_KEYS, "lap_num"])
     rows = clean.with_latest_lap_state(*split_by_type(packets)).orderBy("overall_frame_id")
     assert [row[-2:] for row in rows.collect()] == [(None, None), (0, 1), (3_000_000_000, 1)]
+
+
+def test_a_load_meets_only_the_stored_packets_near_its_own_frames(spark, tmp_path):
+    matcher = FrameMatcher(spark, str(tmp_path), ["frame_id"])
+    long_session = [telemetry(frame=number * SEGMENT_FRAMES) for number in range(50)]
+    matcher.take_in(capture_of(spark, [*long_session, telemetry(session=2)]), 0)
+    late = capture_of(spark, [lap_state()])
+    assert matcher.take_in(late, 1).count() == 2
+    assert matcher.match(late, 1).collect() == [(0,)]
