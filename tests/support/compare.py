@@ -18,7 +18,8 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     """Run SQL in an in-process DuckDB over a data folder's tables."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
-            connection.read_parquet(str(path)).create_view(path.stem)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
