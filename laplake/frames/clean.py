@@ -47,7 +47,7 @@ def clean_frames(packets: DataFrame, columns: Sequence[str]) -> DataFrame:
     is_telemetry = F.col("is_telemetry")
     telemetry_is_sound = session_ms().isNotNull() & all_finite(TELEMETRY.float_names)
     lap_is_sound = is_on_lap() & all_finite(LAP_STATE.float_names)
-    judged = packets.withColumns(
+    checked = packets.withColumns(
         {
             "telemetry_capture_id": F.when(is_telemetry, F.col("capture_id")),
             "lap_capture_id": F.when(~is_telemetry, F.col("capture_id")),
@@ -62,7 +62,7 @@ def clean_frames(packets: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     both_sound = F.min_by("_sound", "telemetry_capture_id") & F.min_by("_sound", "lap_capture_id")
     values = [first_captured(name) for name in dict.fromkeys(columns) if name not in CLEAN_KEYS]
-    pairs = judged.groupBy(*CLEAN_KEYS).agg(both_sound.alias("_sound"), *values)
+    pairs = checked.groupBy(*CLEAN_KEYS).agg(both_sound.alias("_sound"), *values)
     return pairs.where("_sound").drop("_sound")
 
 

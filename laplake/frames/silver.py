@@ -42,8 +42,11 @@ _MAX_HOT_FRAMES = 10_000
 
 
 def is_on_lap() -> Column:
-    """Whether the car has crossed the start line. In Spark, -0.0 and NaN pass this test."""
-    return F.col("lap_distance_m") >= 0
+    """Whether the car has crossed the start line. Both zeros and NaN pass this test.
+
+    The bound is -0.0 because Parquet, unlike Spark, sorts it below 0.0 when it skips row groups.
+    """
+    return F.col("lap_distance_m") >= -0.0
 
 
 def join_frames(

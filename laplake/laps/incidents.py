@@ -55,7 +55,8 @@ def detect_incidents(frames: DataFrame, rules: IncidentRules = IncidentRules())
 
     An incident is a run of consecutive frames of one `kind`, the first that applies:
 
-    - `sensor_fault`: a channel reports an impossible value.
+    - `sensor_fault`: a channel reports an impossible value. Frames with NaN are no clean frames;
+      `range_failures` reports those.
     - `spin`: the car is far slower than is normal at that place, reverses, or steers far from the
       normal line. The pit lane, the safety car and a standing start excuse that.
     - `off_track`: the car has left the track but carries on.
@@ -65,13 +66,13 @@ def detect_incidents(frames: DataFrame, rules: IncidentRules = IncidentRules())
     Normal driving is learned per track from all its laps. A session on an unknown track is
     compared with its own laps. `game_flagged` tells whether the game had invalidated the lap.
     """
-    judged = materialize(_judge_frames(frames, rules))
+    checked = materialize(_check_frames(frames, rules))
     order = "overall_frame_id"
     invalid_from = F.min(F.when(F.col("lap_invalid") > 0, F.col(order)))
     unexplained = F.when((invalid_from > F.min(order)) & ~F.bool_or("is_off_track"), invalid_from)
     placed = join_lookup(
-        with_group_values(judged, LAP_KEYS, unexplained.alias("unexplained_frame")),
-        normal_driving(judged, rules),
+        with_group_values(checked, LAP_KEYS, unexplained.alias("unexplained_frame")),
+        normal_driving(checked, rules),
         _PLACE,
         "left",
     )
@@ -112,14 +113,14 @@ def detect_incidents(frames: DataFrame, rules: IncidentRules = IncidentRules())
     )
 
 
-def normal_driving(judged: DataFrame, rules: IncidentRules) -> DataFrame:
+def normal_driving(checked: DataFrame, rules: IncidentRules) -> DataFrame:
     """The median speed, its interquartile range and the median steering at each place.
 
     Each lap counts once per place, or a spinning car, which lingers, would set the norm. Rounding
     leaves at most 401 distinct values per channel, which bounds the exact percentiles' memory.
     """
     per_lap = (
-        judged.where("is_racing AND NOT is_off_track AND faulty_channel IS NULL")
+        checked.where("is_racing AND NOT is_off_track AND faulty_channel IS NULL")
         .groupBy(*_PLACE, *LAP_KEYS)
         .agg(
             F.rint(F.avg("speed")).cast("int").alias("speed"),
@@ -137,7 +138,7 @@ def normal_driving(judged: DataFrame, rules: IncidentRules) -> DataFrame:
     )
 
 
-def _judge_frames(frames: DataFrame, rules: IncidentRules) -> DataFrame:
+def _check_frames(frames: DataFrame, rules: IncidentRules) -> DataFrame:
     """Reduce each frame to its place and to the verdicts that need no other frame."""
     venue = F.coalesce(F.concat(F.lit("track "), F.col("track_m").cast("string")), "session_uid")
     distance = F.least(as_double("lap_distance_m"), F.coalesce("track_m", F.lit(LAST_MARK_M)))
@@ -163,7 +164,7 @@ def _faulty_channel() -> Column:
     """The first channel with an impossible value.
 
     If several tyre pressures are impossible at once, the packet has the contiguous layout and its
-    later fields were misread. That is no fault of the car, so those fields are then not judged.
+    later fields were misread. That is no fault of the car, so those fields are then not checked.
     """
     pressures = wheel_columns("tyre_pressure")
     is_misread = sum((~is_plausible([name])).cast("int") for name in pressures) > 1

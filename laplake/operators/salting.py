@@ -24,6 +24,7 @@ def salted_join(
     `hot` is broadcast, so the caller must bound it. It has one row per hot key, with `LEFT_SALTS`:
     into how many pieces to cut that key's left rows. Each piece meets a copy of the right rows. For
     an inner join it may also have `RIGHT_SALTS`, which does the same the other way around.
+    Salts are hashes of the rows, so both sides must give the same rows when a task is retried.
     """
     keys = list(keys)
     salts = [name for name in (LEFT_SALTS, RIGHT_SALTS) if name in hot.columns]

@@ -2,12 +2,14 @@
 
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from laplake.frames import clean, explore, gold
 from laplake.frames.matching import SEGMENT_FRAMES, FrameMatcher
-from laplake.frames.silver import join_frames, silver_from_capture, split_by_type
+from laplake.frames.silver import is_on_lap, join_frames, silver_from_capture, split_by_type
 from laplake.packets.decoding import car_telemetry, frame_packets, lap_states
+from laplake.sources.scratch import materialize
 from tests.support.packets import capture_of, lap_state, telemetry
 
 
@@ -30,6 +32,13 @@ def test_only_negative_distances_are_dropped(spark):
     assert sorted(kept.collect()) == [(1,), (2,), (3,)]
 
 
+@pytest.mark.parametrize("distance", [-0.0, math.nan])
+def test_odd_distances_also_pass_when_the_filter_reaches_parquet(spark, distance):
+    sent = [lap_state(distance=distance), lap_state(distance=-1)] * 99
+    laps = lap_states(capture_of(spark, sent))
+    assert materialize(laps.coalesce(1)).where(is_on_lap()).count() == 99
+
+
 def test_join_keys_are_a_parameter(spark):
     capture = capture_of(spark, [*frame(5, overall=5), *frame(5, overall=9)])
     sides = car_telemetry(capture), lap_states(capture)
