@@ -7,7 +7,8 @@ the session's time zone, don't wrap at 24 hours and never lose a millisecond to
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from laplake.functions.numbers import ColumnOrName, as_column, as_double, quotient
+from laplake.functions.columns import ColumnOrName, as_column
+from laplake.functions.numbers import as_double, quotient
 
 MAX_SESSION_SECONDS = 1e9
 

@@ -8,12 +8,7 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ColumnOrName = Column | str
-
-
-def as_column(value: ColumnOrName) -> Column:
-    """Accept a column or its name."""
-    return F.col(value) if isinstance(value, str) else value
+from laplake.functions.columns import ColumnOrName, as_column, quoted
 
 
 def as_double(value: ColumnOrName) -> Column:
@@ -58,4 +53,4 @@ def all_of(conditions: Iterable[Column]) -> Column:
 
 def all_finite(names: Iterable[str]) -> Column:
     """True where every named column is finite."""
-    return F.expr(" AND ".join(f"abs({name}) < double('inf')" for name in names) or "true")
+    return F.expr(" AND ".join(f"abs({quoted(name)}) < double('inf')" for name in names) or "true")

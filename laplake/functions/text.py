@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from laplake.functions.numbers import ColumnOrName
+from laplake.functions.columns import ColumnOrName
 
 # What the exports write for an absent value, once outer spaces are trimmed.
 PLACEHOLDERS = ("", "\\N")
@@ -53,11 +53,6 @@ def text_map(*names: str) -> Column:
     )
 
 
-def quoted(name: str) -> str:
-    """An identifier that Spark takes literally, dots and backticks included."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def _typed(value: ColumnOrName, pattern: str, data_type: str) -> Column:
     trimmed = F.trim(value)
     return F.when(trimmed.rlike(pattern), trimmed.try_cast(data_type))

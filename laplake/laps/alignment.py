@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laplake.frames.silver import LAP_KEYS
-from laplake.functions.numbers import ColumnOrName, quotient
+from laplake.functions.columns import ColumnOrName
+from laplake.functions.numbers import quotient
 from laplake.laps.timing import TIMING_INPUTS, lap_table, of_best_lap, timing_evidence
 
 ALIGNMENT_INPUTS = (*TIMING_INPUTS, "lap_ms", "speed")

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laplake.frames.silver import LAP_KEYS
-from laplake.functions.numbers import ColumnOrName, as_double, as_percent
+from laplake.functions.columns import ColumnOrName
+from laplake.functions.numbers import as_double, as_percent
 from laplake.laps.timing import TIMING_INPUTS, lap_table, of_best_lap
 
 # Longer than any track, so that one faulty distance can't stretch the grid without end.

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laplake.frames.silver import LAP_KEYS
-from laplake.functions.text import quoted
+from laplake.functions.columns import quoted
 from laplake.laps.timing import TIMING_INPUTS, valid_laps
 from laplake.sources.scratch import checkpoint
 

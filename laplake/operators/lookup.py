@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laplake.functions.text import quoted
+from laplake.functions.columns import quoted
 from laplake.operators.salting import LEFT_SALTS, salted_join, shuffle_tasks
 from laplake.sources.scratch import store_and_measure
 

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laplake.functions.text import quoted
+from laplake.functions.columns import quoted
 from laplake.sources.tables import literal_table
 
 MAX_GROUPS = 1000

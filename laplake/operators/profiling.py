@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
 from laplake.functions import text
+from laplake.functions.columns import quoted
 from laplake.functions.numbers import is_finite
 from laplake.sources.tables import literal_table, union_all
 
@@ -45,7 +46,7 @@ class _Cells:
             for column_no, column in enumerate(table.schema, 1):
                 if chosen(column):
                     names.append((len(names), table_name, column.name, column_no))
-                    values.append(f"CAST({text.quoted(column.name)} AS {value_type})")
+                    values.append(f"CAST({quoted(column.name)} AS {value_type})")
             if values:
                 cells = table.selectExpr(f"posexplode(array({', '.join(values)})) AS (pos, value)")
                 parts.append(cells.selectExpr(f"pos + {first_id} AS column_id", "value"))

@@ -1,6 +1,6 @@
 """Data-quality rules, stated as data and checked together in one job."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from typing import ClassVar
@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laplake.functions import text
+from laplake.functions.columns import quoted
 from laplake.sources.tables import literal_table, union_all
 
 
@@ -103,7 +104,7 @@ def _check_keys(tables: Mapping[str, DataFrame], rules: dict[int, Rule]) -> list
     return [
         _counts(
             tables[rule.table]
-            .groupBy(*map(text.quoted, rule.columns))
+            .groupBy(*map(quoted, rule.columns))
             .agg(F.lit(number).alias("rule_no"), F.count("*").alias("_copies")),
             F.col("_copies"),
             F.col("_copies") > 1,
@@ -139,7 +140,9 @@ def _check_references(tables: Mapping[str, DataFrame], rules: dict[int, Rule]) -
     return [_counts(looked_up, F.col("count"), F.expr("value IS NOT NULL AND found IS NULL"))]
 
 
-def _per_rule(tables: Mapping[str, DataFrame], rules: dict[int, Rule], fields) -> list[DataFrame]:
+def _per_rule(
+    tables: Mapping[str, DataFrame], rules: dict[int, Rule], fields: Callable[[Rule], list[Column]]
+) -> list[DataFrame]:
     """One scan per table that gives `rule_no` and the rule's fields for each row and rule."""
     entries: dict[str, list[Column]] = {}
     for number, rule in rules.items():
@@ -155,4 +158,4 @@ def _counts(rows: DataFrame, weight: Column, fails: Column) -> DataFrame:
 
 
 def _as_string(column: str) -> Column:
-    return F.col(text.quoted(column)).cast("string")
+    return F.col(quoted(column)).cast("string")

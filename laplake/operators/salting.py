@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laplake.functions.text import quoted
+from laplake.functions.columns import quoted
 
 LEFT_SALTS = "_left_salts"
 RIGHT_SALTS = "_right_salts"

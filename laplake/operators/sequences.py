@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from laplake.functions.numbers import ColumnOrName, as_column
+from laplake.functions.columns import ColumnOrName, as_column
 from laplake.sources.scratch import materialize
 
 BLOCK_BITS = 16

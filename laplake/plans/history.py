@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laplake.functions.text import quoted
+from laplake.functions.columns import quoted
 from laplake.history import gold, silver
 from laplake.history.catalog import LEGACY_TABLES, QUALITY_RULES, TABLE_CLASSES
 from laplake.operators import profiling

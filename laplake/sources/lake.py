@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laplake.functions.text import quoted
+from laplake.functions.columns import quoted
 from laplake.sources import files
 from laplake.sources.scratch import scratch_folder
 from laplake.sources.tables import literal_table
@@ -17,7 +17,8 @@ class Lake:
     """A catalog database whose tables lie under `root` in the storage format `fmt`.
 
     A table stored with a `folder` is external and lies in that folder of the root. One without is
-    managed: it lies in the database's own folder, and dropping it also drops its files.
+    managed: it lies in the database's own folder, and dropping it also drops its files. Two lakes
+    that share a database also share their table names, so give each root its own.
     """
 
     def __init__(
