@@ -31,6 +31,11 @@ def ms_to_seconds(ms: ColumnOrName) -> Column:
     return as_double(ms) / 1000
 
 
+def ms_per_metre(speed_kmh: ColumnOrName) -> Column:
+    """How long a metre takes at a given speed; null when standing still."""
+    return F.try_divide(F.lit(3600), speed_kmh)
+
+
 def lap_progress(distance_m: ColumnOrName, track_m: Column | float) -> Column:
     """The percentage of the lap covered. It passes 100 if the track is longer than stated."""
     return as_double(distance_m) / track_m * 100

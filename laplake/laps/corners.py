@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laplake.frames.silver import LAP_KEYS
-from laplake.functions.numbers import as_double
+from laplake.functions.numbers import as_double, ms_per_metre
 from laplake.laps.distance import resample
 from laplake.operators.lookup import join_lookup
 from laplake.packets.sensors import is_plausible
@@ -15,7 +15,6 @@ from laplake.sources.scratch import materialize
 CORNER_INPUTS = ("lap_num", "lap_ms", "lap_distance_m", "speed", "steer", "pit_status")
 
 _LONGEST_TRACK_M = 65_535
-_MS_PER_METRE_AT_1_KMH = 3600
 
 
 @dataclass(frozen=True)
@@ -62,7 +61,7 @@ def discover_corners(frames: DataFrame, rules: CornerRules = CornerRules()) -> D
     entry_m = F.greatest(F.min("cell"), F.lit(1)) * rules.cell_m
     exit_m = F.least((F.max("cell") + 1) * rules.cell_m, last_mark_m).cast("int")
     apex_m = F.min_by("cell", F.struct("speed", "cell")) * rules.cell_m + rules.cell_m // 2
-    pace = F.avg(_MS_PER_METRE_AT_1_KMH / F.greatest("speed", F.lit(1)))
+    pace = F.avg(ms_per_metre("speed"))
     corners = turns.groupBy("track_m", "turn").agg(
         F.when(F.max(side) > 0, "right").otherwise("left").alias("direction"),
         entry_m.alias("entry_m"),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laplake.frames.silver import LAP_KEYS
-from laplake.functions.numbers import as_double, as_percent
+from laplake.functions.numbers import as_double, as_percent, ms_per_metre
 from laplake.laps.distance import LAST_MARK_M
 from laplake.operators.lookup import join_lookup, with_group_values
 from laplake.operators.sequences import number_runs
@@ -25,6 +25,7 @@ INCIDENT_INPUTS = (
     *wheel_columns("wheel_surface"),
 )
 
+_ORDER = "overall_frame_id"
 _PLACE = ("venue", "cell")
 
 
@@ -53,26 +54,60 @@ class IncidentRules:
 def detect_incidents(frames: DataFrame, rules: IncidentRules = IncidentRules()) -> DataFrame:
     """One row per incident in clean frames that have a `track_m`, null where it is unknown.
 
-    An incident is a run of consecutive frames of one `kind`, the first that applies:
+    An incident is a run of consecutive abnormal frames. Its `kind` is:
 
-    - `sensor_fault`: a channel reports an impossible value. Frames with NaN are no clean frames;
+    - `sensor_fault`: a channel reports an impossible value. Frames with NaN aren't clean frames;
       `range_failures` reports those.
     - `spin`: the car is far slower than is normal at that place, reverses, or steers far from the
-      normal line. The pit lane, the safety car and a standing start excuse that.
+      normal line. The pit lane, the safety car and a standing start excuse that. Adjoining frames
+      off the track belong to the spin.
     - `off_track`: the car has left the track but carries on.
     - `unsampled`: the game invalidates a lap in which no frame is off the track, so the excursion
       fell between two frames. Only this kind relies on the game's flag.
 
     Normal driving is learned per track from all its laps. A session on an unknown track is
-    compared with its own laps. `game_flagged` tells whether the game had invalidated the lap.
+    compared with its own laps. `time_lost_ms` estimates by how much a spin or an excursion
+    lengthened the lap, and `game_flagged` tells whether the game had invalidated the lap.
     """
-    checked = materialize(_check_frames(frames, rules))
-    order = "overall_frame_id"
-    invalid_from = F.min(F.when(F.col("lap_invalid") > 0, F.col(order)))
-    unexplained = F.when((invalid_from > F.min(order)) & ~F.bool_or("is_off_track"), invalid_from)
+    labelled = _label_frames(materialize(_check_frames(frames, rules)), rules)
+    kind = (
+        F.when(F.col("cause") != "driving", F.col("cause"))
+        .when(F.bool_or("is_spinning"), "spin")
+        .otherwise("off_track")
+    )
+    duration = F.max("lap_ms") - F.min("lap_ms")
+    metres = as_double(F.max("lap_distance_m")) - F.min("lap_distance_m")
+    normal_ms = metres * F.avg(ms_per_metre("normal_speed"))
+    time_lost = F.when(F.col("cause") == "driving", duration - normal_ms)
+    return (
+        number_runs(labelled, LAP_KEYS, _ORDER, "cause", "incident_no")
+        .groupBy(*LAP_KEYS, "incident_no", "cause")
+        .agg(
+            kind.alias("kind"),
+            F.count("*").alias("frames"),
+            F.min(_ORDER).alias("first_overall_frame_id"),
+            F.max(_ORDER).alias("last_overall_frame_id"),
+            F.min_by("lap_distance_m", _ORDER).alias("start_m"),
+            F.max_by("lap_distance_m", _ORDER).alias("end_m"),
+            duration.alias("duration_ms"),
+            F.avg("speed").alias("mean_speed"),
+            F.avg("normal_speed").alias("normal_speed"),
+            time_lost.alias("time_lost_ms"),
+            F.min("faulty_channel").alias("faulty_channel"),
+            F.bool_or("is_off_track").alias("left_track"),
+            (F.max("lap_invalid") > 0).alias("game_flagged"),
+        )
+        .drop("cause")
+    )
+
+
+def _label_frames(checked: DataFrame, rules: IncidentRules) -> DataFrame:
+    """Compare each frame with normal driving, and give the abnormal ones a `cause`."""
+    invalid_from = F.min(F.when(F.col("lap_invalid") > 0, F.col(_ORDER)))
+    unexplained = F.when((invalid_from > F.min(_ORDER)) & ~F.bool_or("is_off_track"), invalid_from)
     placed = join_lookup(
         with_group_values(checked, LAP_KEYS, unexplained.alias("unexplained_frame")),
-        normal_driving(checked, rules),
+        _normal_driving(checked, rules),
         _PLACE,
         "left",
     )
@@ -82,38 +117,22 @@ def detect_incidents(frames: DataFrame, rules: IncidentRules = IncidentRules())
         shortfall > F.col("speed_spread") * rules.slow_spreads
     )
     is_sliding = F.abs(F.col("steer") - F.col("normal_steer")) > rules.steer_gap
-    kind = (
+    is_spinning = F.col("is_racing") & (is_slow | is_sliding | F.col("is_reversing"))
+    cause = (
         F.when(F.col("faulty_channel").isNotNull(), "sensor_fault")
-        .when(F.col("is_racing") & (is_slow | is_sliding | F.col("is_reversing")), "spin")
-        .when(F.col("is_off_track"), "off_track")
-        .when(F.col(order) == F.col("unexplained_frame"), "unsampled")
+        .when(is_spinning | F.col("is_off_track"), "driving")
+        .when(F.col(_ORDER) == F.col("unexplained_frame"), "unsampled")
     )
-    labelled = placed.select(
+    return placed.select(
         *LAP_KEYS,
-        *(order, "lap_ms", "lap_distance_m", "lap_invalid"),
+        *(_ORDER, "lap_ms", "lap_distance_m", "lap_invalid"),
         *("speed", "normal_speed", "faulty_channel", "is_off_track"),
-        kind.alias("kind"),
-    )
-    return (
-        number_runs(labelled, LAP_KEYS, order, "kind", "incident_no")
-        .groupBy(*LAP_KEYS, "incident_no", "kind")
-        .agg(
-            F.count("*").alias("frames"),
-            F.min(order).alias("first_overall_frame_id"),
-            F.max(order).alias("last_overall_frame_id"),
-            F.min_by("lap_distance_m", order).alias("start_m"),
-            F.max_by("lap_distance_m", order).alias("end_m"),
-            (F.max("lap_ms") - F.min("lap_ms")).alias("duration_ms"),
-            F.avg("speed").alias("mean_speed"),
-            F.avg("normal_speed").alias("normal_speed"),
-            F.min("faulty_channel").alias("faulty_channel"),
-            F.bool_or("is_off_track").alias("left_track"),
-            (F.max("lap_invalid") > 0).alias("game_flagged"),
-        )
+        is_spinning.alias("is_spinning"),
+        cause.alias("cause"),
     )
 
 
-def normal_driving(checked: DataFrame, rules: IncidentRules) -> DataFrame:
+def _normal_driving(checked: DataFrame, rules: IncidentRules) -> DataFrame:
     """The median speed, its interquartile range and the median steering at each place.
 
     Each lap counts once per place, or a spinning car, which lingers, would set the norm. Rounding

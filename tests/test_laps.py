@@ -115,6 +115,7 @@ def test_planted_incidents_are_found_and_excused_ones_are_not(spark):
     mishaps = {
         (1, 0): {"speed": 20},
         (2, 7): {"speed": 40, "surface": 4},
+        (2, 8): {"surface": 7},
         (3, 2): {"surface": 7},
         (3, 12): {"rpm": 65535},
         (4, 18): {"speed": 60, "pit": 1},
@@ -135,6 +136,10 @@ def test_planted_incidents_are_found_and_excused_ones_are_not(spark):
     planted += [(5, 7, "spin", None)]
     assert seen == [(session, *incident) for session in "23" for incident in planted]
 
+    # 100 m at 40 km/h instead of 300 take 7.8 seconds longer.
+    losses = [row.time_lost_ms for row in found.where("lap_num = 2").collect()]
+    assert losses == pytest.approx([7800, 7800], rel=0.15)
+
 
 def test_incidents_agree_with_the_games_own_verdict(spark, sample_dir):
     frames = defined(sample_dir, "clean_frame_rows").to_pandas().sort_values("overall_frame_id")
