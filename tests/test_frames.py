@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from laplake.frames import clean, explore, gold
+from laplake.frames import clean, explore, gold, queries
 from laplake.frames.matching import SEGMENT_FRAMES, FrameMatcher
 from laplake.frames.silver import is_on_lap, join_frames, silver_from_capture, split_by_type
 from laplake.packets.decoding import car_telemetry, frame_packets, lap_states
@@ -97,6 +97,13 @@ def test_sessions_sort_as_text_and_laps_and_seconds_as_numbers(spark):
     assert rows == [(str(session), lap, ms / 1000) for session, lap, ms in order]
 
 
+def test_ranked_queries_return_their_rows_in_order(spark, rough_dir):
+    places = [row.sort_rank for row in queries.gold_in_lap_order(spark, rough_dir).collect()]
+    assert places == sorted(places) and places[0] == 1
+    timelines = [row[:2] for row in queries.session_timeline(spark, rough_dir).collect()]
+    assert timelines == sorted(timelines)
+
+
 def test_no_later_packet_replaces_an_unsound_first_one(spark):
     sent = [telemetry(frame=1, steer=math.nan), *frame(1), *frame(2, speed=7), *frame(2, speed=8)]
     assert clean.clean_from_capture(capture_of(spark, sent), ["speed"]).collect() == [("1", 2, 7)]
