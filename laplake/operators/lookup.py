@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from laplake.functions.columns import quoted
 from laplake.operators.salting import LEFT_SALTS, salted_join, shuffle_tasks
-from laplake.sources.scratch import store_and_measure
+from laplake.sources.scratch import checkpoint, rereadable, store_and_measure
 
 _BYTES_PER_VALUE = 8
+_GROUP_ROWS = "_group_rows"
 _SIZE_UNITS = "bkmgtp"
 
 
@@ -23,31 +24,45 @@ def join_lookup(
     The lookup is computed and measured first. If it fits `spark.sql.autoBroadcastJoinThreshold`, it
     is broadcast and `rows` isn't shuffled. Otherwise a pass over the keys of `rows` finds the hot
     ones, and both sides are shuffled with each hot key salted over as many tasks as it needs.
+    Either way `rows` is computed once: unless it is a stored table, it is stored for that pass.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup can't be joined as {how!r}")
     lookup, size = store_and_measure(lookup, _bytes_in_memory(lookup))
-    if size <= _broadcast_limit(rows.sparkSession):
+    if size <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, _hot_keys(rows, keys), how)
+    return join_skewed(rows, lookup, keys, how)
+
+
+def join_skewed(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Shuffle and join two large tables, with the keys that are hot in `rows` salted."""
+    rows = rereadable(rows)
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias(_GROUP_ROWS))
+    return salted_join(rows, other, keys, _hot_keys(sizes, keys, rows.count()), how)
 
 
 def with_group_values(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Add each group's aggregates to its rows. Rows with a null key have no group and are left out.
 
     A window would do this by gathering every group in one task. Here groups are pre-aggregated
-    and joined back instead, so `rows` is read more than once and should be a stored table.
+    and joined back instead, so `rows` is read twice and should be a stored table.
     """
-    return join_lookup(rows, rows.groupBy(*keys).agg(*aggregates), keys)
+    groups = rows.groupBy(*keys).agg(*aggregates, F.count("*").alias(_GROUP_ROWS))
+    measures = F.struct(_bytes_in_memory(groups), F.coalesce(F.sum(_GROUP_ROWS), F.lit(0)))
+    groups, (size, total) = store_and_measure(groups, measures)
+    values = groups.drop(_GROUP_ROWS)
+    if size <= broadcast_limit(rows.sparkSession):
+        return rows.join(F.broadcast(values), list(keys))
+    return salted_join(rows, values, keys, _hot_keys(groups, keys, total))
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _hot_keys(sizes: DataFrame, keys: Sequence[str], total: int) -> DataFrame:
     """The keys with more than a quarter of a task's share of rows; so fewer than four per task."""
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    sizes, total = store_and_measure(sizes, F.expr("coalesce(sum(_rows), 1)"))
-    piece = math.ceil(total / (4 * shuffle_tasks(rows.sparkSession)))
-    hot = sizes.where(F.col("_rows") > piece)
-    return hot.select(*keys, F.ceil(F.col("_rows") / piece).alias(LEFT_SALTS))
+    piece = max(1, math.ceil(total / (4 * shuffle_tasks(sizes.sparkSession))))
+    hot = sizes.where(F.col(_GROUP_ROWS) > piece)
+    return checkpoint(hot.select(*keys, F.ceil(F.col(_GROUP_ROWS) / piece).alias(LEFT_SALTS)))
 
 
 def _bytes_in_memory(table: DataFrame) -> Column:
@@ -59,7 +74,8 @@ def _bytes_in_memory(table: DataFrame) -> Column:
     return F.expr(f"coalesce(sum({' + '.join(parts)}), 0)")
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session lets a join broadcast; negative if none."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.match(rf"(-?\d+)([{_SIZE_UNITS}]?)", setting).groups()
     return int(number) * 1024 ** _SIZE_UNITS.index(unit or "b")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -40,5 +41,8 @@ def side_by_side(
 ) -> dict[str, Result]:
     """Run a job for each name concurrently, so that small tables don't leave the cluster idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = {name: pool.submit(inheritable_thread_target(spark)(job), name) for name in names}
+        running = {
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(job), name)
+            for name in names
+        }
         return {name: future.result() for name, future in running.items()}

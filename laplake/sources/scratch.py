@@ -1,8 +1,12 @@
 """Intermediate tables in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -10,14 +14,39 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from laplake.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_running_writes: Counter[SparkSession] = Counter()
+_running_writes_lock = threading.Lock()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release the scratch folders, checkpoints and lakes made in the block when it ends.
+
+    DataFrames that rest on them can't be read afterwards, so write or collect results inside the
+    block. Whatever is made outside any scope lasts until the application ends.
+    """
+    with ExitStack() as releases:
+        releases.callback(_scope.reset, _scope.set(releases))
+        yield
+
+
+def on_release(action: Callable[[], object]) -> None:
+    """Run `action` when the current scope ends, if there is one."""
+    if releases := _scope.get():
+        releases.callback(action)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, empty shared folder. It is removed when the application ends."""
+    """Make a new, empty shared folder. It is removed when its scope or the application ends."""
     path = f"{_shared_root(spark)}/laplake-{label}-{uuid.uuid4().hex}"
     file_system, location = files.locate(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    on_release(lambda: file_system.cancelDeleteOnExit(location))
+    on_release(lambda: file_system.delete(location, True))
     return file_system.makeQualified(location).toString()
 
 
@@ -27,16 +56,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the table outlives lost executors, cuts the lineage, lets each reader prune
     columns and gives the planner a true size.
     """
-    spark = rows.sparkSession
+    return materialize_step(rows.sparkSession, lambda: rows)
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `step` returns, and release all scratch data that it made on the way."""
     path = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.parquet(path)
+    with scratch_scope():
+        rows = step()
+        with _shuffle_files_released(spark):
+            rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but without columnar storage, which makes it quicker for summaries."""
-    _shared_root(rows.sparkSession)
-    return rows.checkpoint()
+    spark = rows.sparkSession
+    _shared_root(spark)
+    stored = rows.checkpoint()
+    if _scope.get():
+        made = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+        file_system, location = files.locate(spark, made)
+        on_release(lambda: file_system.delete(location, True))
+    return stored
 
 
 def store_and_measure(
@@ -48,6 +90,37 @@ def store_and_measure(
     return stored, observation.get["measure"]
 
 
+def rereadable(rows: DataFrame) -> DataFrame:
+    """`rows` if it only filters and projects a stored table, or else a materialized copy."""
+    node = rows._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() in ("Project", "Filter"):
+        node = node.child()
+    is_stored = node.nodeName() in ("LogicalRelation", "LogicalRDD", "LocalRelation", "Range")
+    return rows if is_stored else materialize(rows)
+
+
+@contextmanager
+def _shuffle_files_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a write's shuffle files as it ends, unless the session has its own choice.
+
+    Nothing reads them again, yet they would stay until the JVM happens to collect its garbage.
+    """
+    with _running_writes_lock:
+        ours = spark in _running_writes or spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is None
+        if ours:
+            _running_writes[spark] += 1
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if ours:
+            with _running_writes_lock:
+                _running_writes[spark] -= 1
+                if not _running_writes[spark]:
+                    del _running_writes[spark]
+                    spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
+
+
 def _shared_root(spark: SparkSession) -> str:
     """The shared folder. Only a local session that names none gets a temporary one."""
     context = spark.sparkContext
@@ -55,5 +128,12 @@ def _shared_root(spark: SparkSession) -> str:
     if not context.getCheckpointDir():
         if not root and context.master.split("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="laplake-"))
+        context.setCheckpointDir(root or _temporary_root(spark))
     return root or context.getCheckpointDir()
+
+
+def _temporary_root(spark: SparkSession) -> str:
+    path = f"file://{tempfile.mkdtemp(prefix='laplake-')}"
+    file_system, location = files.locate(spark, path)
+    file_system.deleteOnExit(location)
+    return path
