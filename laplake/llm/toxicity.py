@@ -14,22 +14,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laplake.llm.arrays import (
-    GOLDEN,
-    Ragged,
-    bounded_slices,
-    contiguous,
-    lists_of,
-    mix,
-    offsets_of,
-    ranges,
-    row_sums,
-    struct_of,
-)
-from laplake.llm.documents import vectorized, whole_text, with_fields
+from laplake.llm.arrays import GOLDEN, Ragged, distinct, mix, offsets_of, ranges, row_sums, struct_of
+from laplake.llm.documents import text_batches, vectorized, whole_text, with_fields
 from laplake.llm.labels import draw, texts_by_id
 from laplake.llm.words import ALPHANUMERIC, split_words
-from laplake.sources.scratch import checkpoint
+from laplake.sources.scratch import materialize, scratch_scope
 
 NGRAM_SIZES = (3, 4, 5)
 _PIECE_BYTES = 2 << 20
@@ -40,18 +29,19 @@ _WORD_START, _WORD_END = ord("<"), ord(">")
 class Training:
     """How a model is trained.
 
-    Of each label, at most `max_per_label` whole documents with `max_bytes_per_label` of text in all
-    are drawn. `sparsity` pulls the vectors of subwords that say little to zero.
+    At most `max_per_label` whole documents of each label are drawn. A subword is trained if the
+    G-test of its presence against the label reaches `min_evidence`, and at most the `max_subwords`
+    best are. The others keep the zero vector, since they could only learn noise.
     """
 
-    max_per_label: int = 2500
-    max_bytes_per_label: int = 6 << 20
-    buckets: int = 1 << 20
-    dimensions: int = 8
-    epochs: int = 120
+    max_per_label: int = 4000
+    max_subwords: int = 8192
+    min_evidence: float = 15.0
+    buckets: int = 1 << 22
+    dimensions: int = 16
+    epochs: int = 300
     learning_rate: float = 0.3
-    sparsity: float = 1e-5
-    decay: float = 1e-6
+    decay: float = 1e-5
 
 
 @dataclass(frozen=True)
@@ -98,24 +88,23 @@ def fit_toxicity(
     Unless both labels occur, there is nothing to learn and no document is found toxic.
     """
     training = training or Training()
-    labelled = _draw_examples(docs, labels, training)
-    bag = vectorized(_bag_of_words, "words array<binary>, shares array<float>", "text")
-    bags = texts_by_id(docs, labelled["doc_id"]).select("doc_id", bag.alias("bag"))
-    bags = bags.select("doc_id", "bag.*").toArrow().sort_by("doc_id")
-
-    vocabulary = contiguous(bags["words"]).flatten().dictionary_encode()
-    shares = Ragged.from_lists(bags["shares"])
-    words = Ragged(vocabulary.indices.to_numpy(), shares.offsets)
-    sizes = pc.binary_length(vocabulary.dictionary).to_numpy()
-    parts = [
-        subwords(vocabulary.dictionary[part], training.buckets)
-        for part in [slice(0), *bounded_slices(sizes, 1 << 18)]
-    ]
-    bag_of_word = Ragged.from_lengths(
-        np.concatenate([part.values for part in parts]),
-        np.concatenate([part.lengths for part in parts]),
-    )
-    return _train(words, shares.values, bag_of_word, labelled["label"].to_numpy(), training)
+    labels = labels.select(F.col("doc_id").cast("long"), F.col("label").cast("int")).dropna()
+    with scratch_scope():
+        present = docs.select(F.col("doc_id").cast("long")).distinct()
+        labels = materialize(labels.distinct().join(present, "doc_id", "left_semi"))
+        drawn = pa.concat_tables(
+            draw(labels.where(F.col("label") == label), training.max_per_label) for label in (0, 1)
+        )
+        sample = docs.sparkSession.createDataFrame(drawn, labels.schema)
+        sample = materialize(texts_by_id(docs, drawn["doc_id"]).join(F.broadcast(sample), "doc_id"))
+        used = _telling_subwords(sample, np.bincount(drawn["label"], minlength=2), training)
+
+        def bags(texts: pa.Array) -> pa.Array:
+            return _subword_shares(texts, used, training.buckets)
+
+        bag = vectorized(bags, "rows array<int>, shares array<float>", "text").alias("bag")
+        examples = sample.select("doc_id", "label", bag).select("doc_id", "label", "bag.*").toArrow()
+    return _train(examples.sort_by([("doc_id", "ascending"), ("label", "ascending")]), used, training)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, toxic_from: float = 0.5) -> DataFrame:
@@ -124,16 +113,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, toxic_from: float = 0.
     The score depends on the whole text alone. A text that is null or has no words has the zero
     vector, and scores as the softmax's biases say.
     """
-    # The mean and the softmax's layer are both linear, so tasks need only one number per bucket.
+    # The mean and the softmax's layer are both linear, so tasks need only one number per subword.
     leanings = model.embeddings @ (model.weights[:, 1] - model.weights[:, 0])
     buckets, used, bias = model.buckets, model.used, float(model.biases[1] - model.biases[0])
 
     def judge(texts: pa.Array) -> pa.Array:
-        table = np.zeros(buckets)
-        table[used] = leanings
         vocabulary, words = _numbered_words(texts)
-        bags = subwords(vocabulary, buckets)
-        of_word = row_sums(table[bags.values], bags.offsets) / bags.lengths
+        rows, sizes = _trained_subwords(vocabulary, used, buckets)
+        of_word = row_sums(leanings[rows.values], rows.offsets) / sizes
         lead = bias + row_sums(of_word[words.values], words.offsets) / words.lengths.clip(min=1)
         score = np.exp(-np.logaddexp(0, -lead))
         return struct_of(score=score, predicted=(score >= toxic_from).astype(np.int32))
@@ -148,67 +135,92 @@ def _numbered_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
     return encoded.dictionary, Ragged(encoded.indices.to_numpy(), offsets)
 
 
-def _bag_of_words(texts: pa.Array) -> pa.Array:
-    """Each text's distinct words, sorted, with their shares of the text."""
+def _trained_subwords(words: pa.Array, used: np.ndarray, buckets: int) -> tuple[Ragged, np.ndarray]:
+    """For each word, its rows of the embedding table, and how many subwords it has in all."""
+    is_used = np.zeros(buckets, bool)
+    is_used[used] = True
+    bags = subwords(words, buckets)
+    trained = bags.where(is_used[bags.values])
+    return Ragged(np.searchsorted(used, trained.values), trained.offsets), bags.lengths
+
+
+def _subword_shares(texts: pa.Array, used: np.ndarray, buckets: int) -> pa.Array:
+    """Each text as `rows` of the embedding table, with their `shares` in its mean vector."""
     vocabulary, words = _numbered_words(texts)
-    order = pc.sort_indices(vocabulary).to_numpy()
-    ranks = np.argsort(order)[words.values]
-    pairs, counts = np.unique(words.row_numbers() << 32 | ranks, return_counts=True)
-    rows = pairs >> 32
-    shares = Ragged.from_rows((counts / words.lengths[rows]).astype("f4"), rows, len(words))
-    listed = lists_of(vocabulary.take(order[pairs & 0xFFFFFFFF]), shares.offsets)
-    return struct_of(words=listed, shares=shares.to_lists())
-
-
-def _draw_examples(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
-    """The `doc_id` and `label` of the sample, in order of id."""
-    size = F.max(F.coalesce(F.octet_length("text"), F.lit(0))).alias("size")
-    sizes = docs.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(size)
-    sizes = sizes.where(F.col("size") <= training.max_bytes_per_label)
-    labelled = checkpoint(labels.select("doc_id", "label").join(sizes, "doc_id"))
-    parts = []
-    for label in (0, 1):
-        drawn = draw(labelled.where(F.col("label") == label), training.max_per_label)
-        parts.append(drawn.filter(np.cumsum(drawn["size"]) <= training.max_bytes_per_label))
-    return pa.concat_tables(parts).sort_by("doc_id")
-
-
-def _train(
-    words: Ragged, shares: np.ndarray, bags: Ragged, labels: np.ndarray, training: Training
-) -> ToxicityModel:
-    """Full-batch Adam on the cross-entropy, through the softmax's layer into the embeddings."""
-    per_label = np.bincount(labels, minlength=2)
+    rows, sizes = _trained_subwords(vocabulary, used, buckets)
+    rows, text = rows.take(words.values), words.row_numbers()
+    shares = np.repeat(1 / (sizes[words.values] * words.lengths[text]), rows.lengths)
+    pairs, number = np.unique(np.repeat(text, rows.lengths) << 32 | rows.values, return_inverse=True)
+    rows = Ragged.from_rows(pairs.astype(np.int32), pairs >> 32, len(words))
+    shares = Ragged(np.bincount(number, shares).astype(np.float32), rows.offsets)
+    return struct_of(rows=rows.to_lists(), shares=shares.to_lists())
+
+
+def _presence(texts: pa.Array, buckets: int) -> np.ndarray:
+    """The buckets of all texts, each once for every text that has it."""
+    vocabulary, words = _numbered_words(texts)
+    pairs = distinct(words.row_numbers() << 32 | words.values)
+    bags = subwords(vocabulary, buckets).take(pairs & 0xFFFFFFFF)
+    return distinct(np.repeat(pairs >> 32, bags.lengths) << 32 | bags.values) & 0xFFFFFFFF
+
+
+def _telling_subwords(sample: DataFrame, per_label: np.ndarray, training: Training) -> np.ndarray:
+    """The sorted buckets whose presence in a text says most about its label."""
     if not per_label.all():
-        nothing = np.zeros((0, training.dimensions))
-        weights, never = np.zeros((training.dimensions, 2)), np.array([20.0, -20.0])
-        return ToxicityModel(training.buckets, np.zeros(0, int), nothing, weights, never)
-
-    is_used = np.bincount(bags.values, minlength=training.buckets) > 0
-    used, rows = np.flatnonzero(is_used), (np.cumsum(is_used) - 1)[bags.values]
-    word_numbers, bag_sizes, text_sizes = words.values.astype(np.intp), bags.lengths, words.lengths
-    random = np.random.default_rng(0)
-    embeddings = np.zeros((len(used), training.dimensions), np.float32)
-    weights = random.normal(size=(training.dimensions, 2)).astype(np.float32)
-    biases = np.zeros(2, np.float32)
-    steps = [_Adam(parameter, training.learning_rate) for parameter in (embeddings, weights, biases)]
-    signs = np.array([-1, 1], np.float32)
-
-    for _ in range(training.epochs):
-        # With two classes only the logits' difference matters, so one column crosses the bags.
-        direction = weights @ signs
-        of_word = row_sums((embeddings @ direction)[rows], bags.offsets) / bag_sizes
-        lead = row_sums(of_word[word_numbers] * shares, words.offsets) + biases @ signs
-        error = (np.exp(-np.logaddexp(0, -lead)) - labels) / (2 * per_label[labels])
-        at_word = np.bincount(word_numbers, np.repeat(error, text_sizes) * shares, len(bags))
-        at_row = np.bincount(rows, np.repeat(at_word / bag_sizes, bag_sizes), len(used))
-        at_row = at_row.astype(np.float32)
+        return np.empty(0, np.int64)
+
+    def count(batches):
+        counts = np.zeros((2, training.buckets), np.int32)
+        for batch in text_batches(batches):
+            for label in (0, 1):
+                texts = batch["text"].filter(pc.equal(batch["label"], label))
+                np.add.at(counts[label], _presence(texts, training.buckets), np.int32(1))
+        seen = np.flatnonzero(counts.any(axis=0))
+        yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
+
+    def spread(first, second):
+        """Twice the log-likelihood that two counts lose against a sure outcome."""
+        terms = [n * F.log(F.greatest(n, F.lit(1))) for n in (first + second, first, second)]
+        return 2 * (terms[0] - terms[1] - terms[2])
+
+    clean, toxic, totals = F.sum("clean"), F.sum("toxic"), [F.lit(int(n)) for n in per_label]
+    evidence = spread(*totals) - spread(clean, toxic) - spread(totals[0] - clean, totals[1] - toxic)
+    best = (
+        sample.mapInArrow(count, "bucket long, clean int, toxic int")
+        .groupBy("bucket")
+        .agg(evidence.alias("evidence"))
+        .where(F.col("evidence") >= training.min_evidence)
+        .orderBy(F.desc("evidence"), "bucket")
+        .limit(training.max_subwords)
+    )
+    return np.sort(best.toArrow()["bucket"].to_numpy())
 
-        steps[1].descend(np.outer(at_row @ embeddings, signs) + training.decay * weights)
-        steps[2].descend(error.sum() * signs)
-        rates = steps[0].descend(np.outer(at_row, direction))
-        embeddings -= embeddings.clip(-training.sparsity * rates, training.sparsity * rates)
-    kept = embeddings.any(axis=1)
-    return ToxicityModel(training.buckets, used[kept], embeddings[kept], weights, biases)
+
+def _train(examples: pa.Table, used: np.ndarray, training: Training) -> ToxicityModel:
+    """Full-batch Adam on the cross-entropy, through the softmax's layer into the embeddings."""
+    embeddings = np.zeros((len(used), training.dimensions))
+    weights = np.random.default_rng(0).normal(size=(training.dimensions, 2))
+    biases = np.array([1.0, -1.0])
+    steps = [_Adam(values, training.learning_rate) for values in (embeddings, weights, biases)]
+    rows, shares = Ragged.from_lists(examples["rows"]), Ragged.from_lists(examples["shares"]).values
+    labels = examples["label"].to_numpy()
+    importance = 0.5 / np.bincount(labels)[labels]
+
+    # With two classes only the difference of the logits matters, so one column crosses the bags.
+    signs = np.array([-1.0, 1.0])
+    for _ in range(training.epochs if len(used) else 0):
+        direction = weights @ signs
+        lead = row_sums((embeddings @ direction)[rows.values] * shares, rows.offsets)
+        error = (np.exp(-np.logaddexp(0, -lead - biases @ signs)) - labels) * importance
+        at_row = np.bincount(rows.values, np.repeat(error, rows.lengths) * shares, len(used))
+        gradients = (
+            np.outer(at_row, direction) + training.decay * embeddings,
+            np.outer(at_row @ embeddings, signs) + training.decay * weights,
+            error.sum() * signs,
+        )
+        for step, gradient in zip(steps, gradients, strict=True):
+            step.descend(gradient)
+    return ToxicityModel(training.buckets, used, embeddings, weights, biases)
 
 
 class _Adam:
@@ -218,14 +230,9 @@ class _Adam:
         self.values, self.rate, self.steps = values, rate, 0
         self.mean, self.square = np.zeros_like(values), np.zeros_like(values)
 
-    def descend(self, gradient: np.ndarray) -> np.ndarray:
-        """Take a step, and return the rate that each value had in it."""
+    def descend(self, gradient: np.ndarray) -> None:
         self.steps += 1
         self.mean += 0.1 * (gradient - self.mean)
         self.square += 0.01 * (gradient**2 - self.square)
-        rates = self.rate / (np.sqrt(self.square / (1 - 0.99**self.steps)) + EPSILON)
-        self.values -= rates * self.mean / (1 - 0.9**self.steps)
-        return rates
-
-
-EPSILON = 1e-4
+        scale = np.sqrt(self.square / (1 - 0.99**self.steps)) + 1e-8
+        self.values -= self.rate * self.mean / (1 - 0.9**self.steps) / scale
