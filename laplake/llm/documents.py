@@ -86,7 +86,8 @@ def with_findings(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]
     key, found = unused_name(), unused_name()
     record = F.struct(*findings.drop("key").columns)
     findings = findings.select(F.col("key").alias(key), record.alias(found))
-    return join_lookup(docs.withColumn(key, row_key()), findings, [key], "left").drop(key), found
+    hidden = docs.withColumn(key, row_key()).toDF(*(unused_name() for _ in docs.columns), key)
+    return join_lookup(hidden, findings, [key], "left").drop(key).toDF(*docs.columns, found), found
 
 
 def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -110,6 +110,7 @@ def preference_pairs(labels: DataFrame, max_per_label: int = 10_000, rivals: int
 
     At most `max_per_label` documents of each label take part, each against `rivals` others.
     """
+    labels = labels.select(F.col("doc_id").cast("long"), "label").dropna()
     losers, winners = (
         draw(labels.where(F.col("label") == label).select("doc_id"), max_per_label)[0].to_numpy()
         for label in (0, 1)
