@@ -33,12 +33,15 @@ def settings(spark):
 
     def change(values: dict[str, str]) -> None:
         for name, value in values.items():
-            before.setdefault(name, spark.conf.get(name))
+            before.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield change
     for name, value in before.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
@@ -50,13 +53,13 @@ def lake(spark):
 @pytest.fixture(scope="session")
 def sample_dir():
     """Realistic tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
     """Realistic tables with enough sessions to test a model on unseen ones."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -69,3 +72,9 @@ def rough_dir(tmp_path_factory):
 def empty_dir(tmp_path_factory):
     """All tables, without any rows."""
     return write_rough_tables(tmp_path_factory.mktemp("empty"), empty=True)
+
+
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
