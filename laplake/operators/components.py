@@ -5,27 +5,36 @@ Components in MapReduce and Beyond" (2014). The number of passes grows with the
 longest chain, and no task needs a whole component or a whole neighbour list.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laplake.operators.lookup import join_lookup, with_group_values
-from laplake.sources.scratch import checkpoint
+from laplake.sources.scratch import checkpoint, store_and_measure
+
+LINKS_PER_TASK = 1 << 19
 
 
-def component_roots(edges: DataFrame, left: str, right: str) -> DataFrame:
+def component_roots(
+    edges: DataFrame, left: str, right: str, links_per_task: int = LINKS_PER_TASK
+) -> DataFrame:
     """Pair each linked `node` with the `root`, the smallest id, of its component.
 
-    Roots themselves get no row. Ids are integers.
+    Roots themselves get no row. Ids are integers. Before each pass the links are counted and dealt
+    to tasks of `links_per_task`, which collapse the chains among their own links.
     """
     links = edges.select(
         F.greatest(left, right).cast("long").alias("node"),
         F.least(left, right).cast("long").alias("root"),
     )
     while True:
-        links = checkpoint(_shorten_locally(links.where("node != root").distinct()))
-        if _only_stars(links):
+        links, count = store_and_measure(links.where("node != root").distinct(), F.count("*"))
+        tasks = max(1, math.ceil(count / links_per_task))
+        links = checkpoint(_shorten_locally(links.repartition(tasks)))
+        if tasks == 1 or _only_stars(links):
             return links
         links = _small_star(checkpoint(_large_star(links)))
 
@@ -55,20 +64,20 @@ def _only_stars(links: DataFrame) -> bool:
 
 
 def _shorten_locally(links: DataFrame) -> DataFrame:
-    """Collapse the chains that lie within one Arrow batch, which saves whole passes."""
+    """Collapse the chains that lie within one partition, which saves whole passes."""
 
     def collapse(batches):
-        for batch in batches:
-            ends = np.stack([batch["node"].to_numpy(), batch["root"].to_numpy()])
-            ids, places = np.unique(ends, return_inverse=True)
-            upper, lower = places.reshape(ends.shape)
-            root = np.arange(len(ids))
-            while (root[upper] != root[lower]).any():
-                first, second = root[upper], root[lower]
-                np.minimum.at(root, np.maximum(first, second), np.minimum(first, second))
-                while (root != root[root]).any():
-                    root = root[root]
-            linked = ids != ids[root]
-            yield pa.record_batch({"node": ids[linked], "root": ids[root][linked]})
+        parts = [np.stack([batch["node"].to_numpy(), batch["root"].to_numpy()]) for batch in batches]
+        ends = np.hstack([np.empty((2, 0), np.int64), *parts])
+        ids, places = np.unique(ends, return_inverse=True)
+        upper, lower = places.reshape(ends.shape)
+        root = np.arange(len(ids))
+        while (root[upper] != root[lower]).any():
+            first, second = root[upper], root[lower]
+            np.minimum.at(root, np.maximum(first, second), np.minimum(first, second))
+            while (root != root[root]).any():
+                root = root[root]
+        linked = ids != ids[root]
+        yield pa.record_batch({"node": ids[linked], "root": ids[root][linked]})
 
     return links.mapInArrow(collapse, "node long, root long")

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from laplake.functions.columns import quoted
 from laplake.operators.salting import LEFT_SALTS, salted_join, shuffle_tasks
-from laplake.sources.scratch import checkpoint, rereadable, store_and_measure
+from laplake.sources.scratch import rereadable, store_and_measure
 
 _BYTES_PER_VALUE = 8
 _GROUP_ROWS = "_group_rows"
+_SAMPLED_PER_TASK = 200
 _SIZE_UNITS = "bkmgtp"
 
 
@@ -22,9 +23,9 @@ def join_lookup(
     """Join `rows` with a table that has few rows per key, such as one per session or lap.
 
     The lookup is computed and measured first. If it fits `spark.sql.autoBroadcastJoinThreshold`, it
-    is broadcast and `rows` isn't shuffled. Otherwise a pass over the keys of `rows` finds the hot
+    is broadcast and `rows` isn't shuffled. Otherwise a sample of the keys of `rows` finds the hot
     ones, and both sides are shuffled with each hot key salted over as many tasks as it needs.
-    Either way `rows` is computed once: unless it is a stored table, it is stored for that pass.
+    Either way `rows` is computed once: unless it is a stored table, it is stored for that sample.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup can't be joined as {how!r}")
@@ -37,10 +38,16 @@ def join_lookup(
 def join_skewed(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Shuffle and join two large tables, with the keys that are hot in `rows` salted."""
+    """Shuffle and join two large tables, with the keys that are hot in `rows` salted.
+
+    A sample finds those keys. It only decides how the join is spread, never which rows it gives.
+    """
     rows = rereadable(rows)
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias(_GROUP_ROWS))
-    return salted_join(rows, other, keys, _hot_keys(sizes, keys, rows.count()), how)
+    total = rows.count()
+    drawn = min(total, _SAMPLED_PER_TASK * shuffle_tasks(rows.sparkSession))
+    sample = rows.select(*keys).sample(drawn / max(1, total), seed=0)
+    sizes = sample.groupBy(*keys).agg(F.count("*").alias(_GROUP_ROWS))
+    return salted_join(rows, other, keys, _hot_keys(sizes, keys, drawn), how)
 
 
 def with_group_values(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -62,7 +69,8 @@ def _hot_keys(sizes: DataFrame, keys: Sequence[str], total: int) -> DataFrame:
     """The keys with more than a quarter of a task's share of rows; so fewer than four per task."""
     piece = max(1, math.ceil(total / (4 * shuffle_tasks(sizes.sparkSession))))
     hot = sizes.where(F.col(_GROUP_ROWS) > piece)
-    return checkpoint(hot.select(*keys, F.ceil(F.col(_GROUP_ROWS) / piece).alias(LEFT_SALTS)))
+    hot = hot.select(*keys, F.ceil(F.col(_GROUP_ROWS) / piece).alias(LEFT_SALTS))
+    return sizes.sparkSession.createDataFrame(hot.toArrow(), hot.schema)
 
 
 def _bytes_in_memory(table: DataFrame) -> Column:

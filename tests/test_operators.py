@@ -123,16 +123,15 @@ def test_quantiles_equal_the_built_in(series, hot_group_rows):
     assert_same_rows(exact_quantiles(series, ["key"], "value", fractions, hot_group_rows), expected)
 
 
-@pytest.mark.parametrize("batch_size", ["1", "10000"])
-def test_components_of_chains_stars_and_cycles(spark, settings, batch_size):
-    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_size})
+@pytest.mark.parametrize("links_per_task", [20, 10_000])
+def test_components_of_chains_stars_and_cycles(spark, links_per_task):
     shuffled = random.Random(3).sample(range(100, 200), 100)
     chains = [list(range(-20, 40)), shuffled, [300, 301, 302, 300]]
     edges = [pair for chain in chains for pair in zip(chain, chain[1:])]
     edges += [(999, leaf) for leaf in range(400, 450)] + [(500, 500), (301, 300)]
     groups = [*chains, [999, *range(400, 450)]]
     expected = {(node, min(group)) for group in groups for node in group if node != min(group)}
-    roots = component_roots(literal_table(spark, edges, "a long, b long"), "a", "b")
+    roots = component_roots(literal_table(spark, edges, "a long, b long"), "a", "b", links_per_task)
     assert sorted(roots.collect()) == sorted(expected)
 
 
