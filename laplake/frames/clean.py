@@ -12,19 +12,23 @@ from pyspark.sql import functions as F
 from laplake.frames.silver import is_on_lap
 from laplake.functions.clocks import session_ms
 from laplake.functions.numbers import all_finite
+from laplake.operators.lookup import join_skewed
 from laplake.operators.sequences import with_earlier, with_previous
 from laplake.packets.decoding import frame_packets
 from laplake.packets.layouts import LAP_STATE, TELEMETRY
 
 CLEAN_KEYS = ("session_uid", "overall_frame_id")
-REWIND_INPUTS = ("frame_id", "session_ms", "lap_num", "lap_distance_m", "speed")
+_REWOUND = ("frame_id", "session_ms", "lap_num", "lap_distance_m", "speed")
+REWIND_INPUTS = (*CLEAN_KEYS, "capture_id", "session_time_s", "frame_id", *_REWOUND[2:])
 
 _DERIVED = ("telemetry_capture_id", "lap_capture_id", "session_ms")
 
 
-def clean_from_capture(capture: DataFrame, columns: Sequence[str]) -> DataFrame:
+def clean_from_capture(
+    capture: DataFrame, columns: Sequence[str], keep_sensor_faults: bool = False
+) -> DataFrame:
     """Clean frames with their keys and the given columns, from one pass over a capture."""
-    return clean_frames(frame_packets(capture, clean_inputs(columns)), columns)
+    return clean_frames(frame_packets(capture, clean_inputs(columns)), columns, keep_sensor_faults)
 
 
 def clean_inputs(columns: Sequence[str]) -> list[str]:
@@ -34,18 +38,22 @@ def clean_inputs(columns: Sequence[str]) -> list[str]:
     return list(dict.fromkeys([*CLEAN_KEYS, "capture_id", *checked, *copied]))
 
 
-def clean_frames(packets: DataFrame, columns: Sequence[str]) -> DataFrame:
+def clean_frames(
+    packets: DataFrame, columns: Sequence[str], keep_sensor_faults: bool = False
+) -> DataFrame:
     """Pair each frame's first-captured telemetry packet with its first-captured lap packet.
 
     The pair is kept if its session time is usable, all its floats are finite and the car is past
     the start line. `columns` are packet fields (the header is the telemetry packet's),
-    `session_ms`, `telemetry_capture_id` or `lap_capture_id`.
+    `session_ms`, `telemetry_capture_id` or `lap_capture_id`. With `keep_sensor_faults`, the
+    telemetry packet's floats needn't be finite.
 
     This is an aggregation rather than a join, so a frame's two packets and any number of copies
     are already merged before the shuffle.
     """
     is_telemetry = F.col("is_telemetry")
-    telemetry_is_sound = session_ms().isNotNull() & all_finite(TELEMETRY.float_names)
+    sensors = () if keep_sensor_faults else TELEMETRY.float_names
+    telemetry_is_sound = session_ms().isNotNull() & all_finite(sensors)
     lap_is_sound = is_on_lap() & all_finite(LAP_STATE.float_names)
     checked = packets.withColumns(
         {
@@ -76,18 +84,34 @@ def without_rewinds(frames: DataFrame) -> DataFrame:
     return marked.where("_lowest_later IS NULL OR _lowest_later > frame_id").drop("_lowest_later")
 
 
-def rewinds(frames: DataFrame) -> DataFrame:
-    """One row per step at which a session's frame number fails to advance, with what it undid.
+def rewinds(packets: DataFrame) -> DataFrame:
+    """One row per rewind in `frame_packets` with `REWIND_INPUTS`, with what it undid.
 
-    `frames` are clean frames with `REWIND_INPUTS`. The row is that of the first frame afterwards,
-    and the `from_` columns are those of the last frame before.
+    A rewind sets the frame number back while the overall one runs on, so their difference jumps by
+    `undone_frames`. Any one header shows that, however sparse the sampling, and also before the
+    start line. The row is that of the first frame heard afterwards, and the `from_` columns are
+    those of the last one before; values of a lost packet are null. `undone_ms` is how far the
+    session clock fell between the two, and is negative if it ran further in the gap than it was
+    set back. Several rewinds within one gap appear as one.
     """
-    before = {f"from_{name}": name for name in REWIND_INPUTS}
+
+    def first_captured(name: str) -> Column:
+        return F.min_by(name, F.when(F.col(name).isNotNull(), F.col("capture_id"))).alias(name)
+
+    timed = packets.withColumn("session_ms", session_ms())
+    frames = timed.groupBy(*CLEAN_KEYS).agg(*map(first_captured, _REWOUND))
+    behind = F.col("overall_frame_id") - F.col("frame_id")
+    before = {f"from_{name}": name for name in _REWOUND}
     return (
-        with_previous(frames, ["session_uid"], "overall_frame_id", **before)
-        .where(F.col("frame_id") <= F.col("from_frame_id"))
-        .select(*CLEAN_KEYS, *before, *REWIND_INPUTS)
-        .withColumn("undone_ms", F.col("from_session_ms") - F.col("session_ms"))
+        with_previous(frames, ["session_uid"], "overall_frame_id", was_behind=behind, **before)
+        .where(behind > F.col("was_behind"))
+        .select(
+            *CLEAN_KEYS,
+            *before,
+            *_REWOUND,
+            (F.col("from_session_ms") - F.col("session_ms")).alias("undone_ms"),
+            (behind - F.col("was_behind")).alias("undone_frames"),
+        )
     )
 
 
@@ -95,7 +119,7 @@ def with_latest_lap_state(telemetry: DataFrame, laps: DataFrame) -> DataFrame:
     """Attach to each telemetry row the newest lap state at or before its overall frame.
 
     `frames_behind` tells how old that state is. The as-of search runs over distinct frames, and
-    telemetry is joined on afterwards, so many packets on one frame don't pile up in a window.
+    telemetry is joined on afterwards, salted, so many packets on one frame don't pile up in a task.
     `telemetry` is read twice, so it should be a stored table.
     """
     fields = [name for name in laps.columns if name in LAP_STATE.names]
@@ -109,7 +133,7 @@ def with_latest_lap_state(telemetry: DataFrame, laps: DataFrame) -> DataFrame:
     states = with_earlier(frames, ["session_uid"], "overall_frame_id", F.max, own, "_earlier")
     states = states.select(*CLEAN_KEYS, F.coalesce(own, "_earlier").alias("_state"))
     frames_behind = F.col("overall_frame_id") - F.col("_state.overall_frame_id")
-    return telemetry.join(states.hint("merge"), ["overall_frame_id", "session_uid"], "left").select(
+    return join_skewed(telemetry, states, ["overall_frame_id", "session_uid"], "left").select(
         *telemetry.columns,
         frames_behind.alias("frames_behind"),
         *(f"_state.{name}" for name in fields),

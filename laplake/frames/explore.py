@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from laplake.frames.gold import gold_features, silver_inputs, with_lap_target
 from laplake.frames.silver import LAP_KEYS
 from laplake.functions.clocks import clock, second_clock, session_ms
-from laplake.functions.numbers import quotient
+from laplake.functions.numbers import ms_to_seconds, quotient
 from laplake.operators.ranking import sort_and_rank
 
 LAP_ORDER = (*LAP_KEYS, "lap_s")
+_TIMELINE_VALUES = ("lap_num", "lap_clock", "speed", "throttle_pct", "brake_pct", "target_lap_s")
+TIMELINE_INPUTS = tuple(silver_inputs(["session_time_s", *_TIMELINE_VALUES]))
 
 
 def in_lap_order(rows: DataFrame) -> DataFrame:
@@ -18,16 +21,18 @@ def in_lap_order(rows: DataFrame) -> DataFrame:
     return spread.orderBy(*LAP_ORDER, "_source").drop("_source")
 
 
-def ranked_in_lap_order(rows: DataFrame) -> DataFrame:
-    """Rows in lap order, each with `sort_rank`, its place in the whole table."""
-    return sort_and_rank(rows, [], LAP_ORDER, "sort_rank")
+def ranked_in_lap_order(silver: DataFrame) -> DataFrame:
+    """Stored silver rows in lap order, with `lap_s`, their label and their place `sort_rank`."""
+    timed = silver.withColumn("lap_s", ms_to_seconds("lap_ms"))
+    return sort_and_rank(timed, [], LAP_ORDER, "sort_rank", with_lap_target)
 
 
-def session_timelines(frames: DataFrame) -> DataFrame:
-    """Each session's rows in order of session time, with `timeline_rank` and `session_clock`."""
-    timed = frames.withColumn("_ms", session_ms())
-    ranked = sort_and_rank(timed, ["session_uid"], ["_ms"], "timeline_rank")
-    return ranked.withColumn("session_clock", clock("_ms")).drop("_ms")
+def session_timelines(silver: DataFrame) -> DataFrame:
+    """Each session's stored silver rows in order of session time, as ranked gold features."""
+    timed = silver.select(*TIMELINE_INPUTS).withColumn("_ms", session_ms())
+    ranked = sort_and_rank(timed, ["session_uid"], ["_ms"], "timeline_rank", with_lap_target)
+    columns = ["session_uid", "timeline_rank", "session_clock", *_TIMELINE_VALUES]
+    return gold_features(ranked.withColumn("session_clock", clock("_ms")), columns)
 
 
 def laps_per_session(silver: DataFrame) -> DataFrame:

@@ -106,9 +106,12 @@ def with_lap_target(frames: DataFrame) -> DataFrame:
     return with_group_values(frames, LAP_KEYS, ms_to_seconds(F.max("lap_ms")).alias("target_lap_s"))
 
 
-def for_session(rows: DataFrame, session_uid: str | int) -> DataFrame:
-    """Keep one session. Ids are compared as text, since large neighbours are equal as numbers."""
-    return rows.where(F.col("session_uid") == str(session_uid))
+def for_session(rows: DataFrame, session_uid: str | int | None) -> DataFrame:
+    """Keep one session, or all if none is named.
+
+    Ids are compared as text, since large neighbours are equal as numbers.
+    """
+    return rows if session_uid is None else rows.where(F.col("session_uid") == str(session_uid))
 
 
 def for_lap(rows: DataFrame, lap_num: int) -> DataFrame:

@@ -32,9 +32,11 @@ def laps_per_session(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.laps_per_session(_counted_silver(spark, data_dir, LAP_KEYS))
 
 
-def samples_per_second(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sampling rate along every lap."""
-    rows = _counted_silver(spark, data_dir, [*LAP_KEYS, "lap_ms"])
+def samples_per_second(
+    spark: SparkSession, data_dir: str, session_uid: str | None = None
+) -> DataFrame:
+    """The sampling rate along every lap, of one session or of all."""
+    rows = gold.for_session(_counted_silver(spark, data_dir, [*LAP_KEYS, "lap_ms"]), session_uid)
     return explore.samples_per_second(rows, weight="copies")
 
 
@@ -48,16 +50,16 @@ def gold_in_lap_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """All gold rows in order of session, lap and lap time, with each row's place."""
     columns = [*explore.LAP_ORDER, "lap_clock", "speed", "target_lap_s"]
     rows = materialize(_silver(spark, data_dir, gold.silver_inputs(columns)))
-    ranked = explore.ranked_in_lap_order(gold.sortable_frames(rows))
+    ranked = explore.ranked_in_lap_order(rows)
     return gold.gold_features(ranked, ["sort_rank", *columns])
 
 
-def session_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each session's gold rows along the session clock, across its laps."""
-    values = ["lap_num", "lap_clock", "speed", "throttle_pct", "brake_pct", "target_lap_s"]
-    rows = materialize(_silver(spark, data_dir, gold.silver_inputs(["session_time_s", *values])))
-    ranked = explore.session_timelines(gold.with_lap_target(rows))
-    return gold.gold_features(ranked, ["session_uid", "timeline_rank", "session_clock", *values])
+def session_timeline(
+    spark: SparkSession, data_dir: str, session_uid: str | None = None
+) -> DataFrame:
+    """Gold rows along the session clock, across laps, of one session or of each."""
+    rows = gold.for_session(_silver(spark, data_dir, explore.TIMELINE_INPUTS), session_uid)
+    return explore.session_timelines(materialize(rows))
 
 
 def silver_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,8 +102,7 @@ def frames_without_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rewind_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rewind: where the player gave up, where they went back to, and the time undone."""
-    capture = packet_capture(spark, data_dir)
-    return clean.rewinds(clean.clean_from_capture(capture, clean.REWIND_INPUTS))
+    return clean.rewinds(_packets(spark, data_dir, clean.REWIND_INPUTS))
 
 
 def telemetry_with_latest_lap_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from laplake.frames.silver import LAP_KEYS
 from laplake.functions.columns import ColumnOrName
 from laplake.functions.numbers import quotient
 from laplake.laps.timing import TIMING_INPUTS, lap_table, of_best_lap, timing_evidence
+from laplake.operators.salting import shuffle_tasks
 
 ALIGNMENT_INPUTS = (*TIMING_INPUTS, "lap_ms", "speed")
 
@@ -29,6 +30,8 @@ def trace_alignment(frames: DataFrame) -> DataFrame:
         lap_table(seconds, trace.alias("trace"))
         .withColumns(best)
         .where(F.col("lap_time_ms").isNotNull() & F.col("best_lap_num").isNotNull())
+        # The window left a session's laps together, but each comparison deserves its own place.
+        .repartition(shuffle_tasks(frames.sparkSession), *LAP_KEYS, "best_lap_num")
         .select(
             *LAP_KEYS,
             "best_lap_num",

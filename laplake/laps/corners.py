@@ -9,12 +9,19 @@ from laplake.frames.silver import LAP_KEYS
 from laplake.functions.numbers import as_double, ms_per_metre
 from laplake.laps.distance import resample
 from laplake.operators.lookup import join_lookup
+from laplake.packets.layouts import LONGEST_TRACK_M
 from laplake.packets.sensors import is_plausible
-from laplake.sources.scratch import materialize
+from laplake.sources.scratch import checkpoint, materialize
 
-CORNER_INPUTS = ("lap_num", "lap_ms", "lap_distance_m", "speed", "steer", "pit_status")
-
-_LONGEST_TRACK_M = 65_535
+CORNER_INPUTS = (
+    "lap_num",
+    "lap_ms",
+    "last_lap_ms",
+    "lap_distance_m",
+    "speed",
+    "steer",
+    "pit_status",
+)
 
 
 @dataclass(frozen=True)
@@ -41,9 +48,11 @@ def discover_corners(frames: DataFrame, rules: CornerRules = CornerRules()) -> D
     """One row per track and corner, numbered from the start line, from `racing_frames`.
 
     The apex is where the typical speed is lowest, and `typical_ms` is the time through the corner
-    at typical speed. A corner across the start line appears as the first and the last corner.
+    at typical speed. A corner that crosses the start line or begins on it is the last one, and its
+    marks run on past the length of the track.
     """
-    along_track = Window.partitionBy("track_m").orderBy("cell")
+    track = Window.partitionBy("track_m")
+    along_track = track.orderBy("cell")
     side = F.signum("steer")
     gap_m = (F.col("cell") - F.lag("cell").over(along_track) - 1) * rules.cell_m
     is_turning = F.abs("steer") >= rules.edge_steer
@@ -53,14 +62,30 @@ def discover_corners(frames: DataFrame, rules: CornerRules = CornerRules()) -> D
         _track_profile(frames, rules.cell_m)
         .withColumn("starts", F.when(continues, 0).otherwise(1))
         .withColumn("turn", F.sum("starts").over(along_track))
+        .withColumn("first_cell", F.min("cell").over(track))
+        .withColumn("last_cell", F.max("cell").over(track))
         .where(is_turning)
     )
 
-    # The last mark must be one that laps can pass, and no lap has a frame before mark 0.
-    last_mark_m = (F.ceil(F.col("track_m") / rules.cell_m) - 1) * rules.cell_m
-    entry_m = F.greatest(F.min("cell"), F.lit(1)) * rules.cell_m
-    exit_m = F.least((F.max("cell") + 1) * rules.cell_m, last_mark_m).cast("int")
-    apex_m = F.min_by("cell", F.struct("speed", "cell")) * rules.cell_m + rules.cell_m // 2
+    # A turn from the start line on is moved behind the track's end, and joins one that leads there.
+    ends = F.struct("cell", "turn", side.alias("side"))
+    first, last = F.min(ends).over(track), F.max(ends).over(track)
+    gap_at_line_m = F.col("track_m") + (first["cell"] - last["cell"] - 1) * rules.cell_m
+    turns_at_both_ends = (first["cell"] == F.col("first_cell")) & (last["cell"] == F.col("last_cell"))
+    joins = turns_at_both_ends & (first["side"] == last["side"]) & (gap_at_line_m <= rules.max_gap_m)
+    is_first_of_several = (F.col("turn") == first["turn"]) & (first["turn"] < last["turn"])
+    moves = is_first_of_several & (joins | (first["cell"] == 0))
+    turns = turns.withColumns(
+        {
+            "from_m": F.col("cell") * rules.cell_m + F.when(moves, F.col("track_m")).otherwise(0),
+            "turn": F.when(moves, last["turn"] + (~joins).cast("int")).otherwise(F.col("turn")),
+        }
+    )
+
+    # Entry and exit lie on the grid of marks, and no lap has a frame before mark 0.
+    entry_m = F.greatest(F.floor(F.min("from_m") / rules.cell_m), F.lit(1)).cast("int") * rules.cell_m
+    exit_m = (F.ceil(F.max("from_m") / rules.cell_m) + 1).cast("int") * rules.cell_m
+    apex_m = F.min_by("from_m", F.struct("speed", "from_m")) + rules.cell_m // 2
     pace = F.avg(ms_per_metre("speed"))
     corners = turns.groupBy("track_m", "turn").agg(
         F.when(F.max(side) > 0, "right").otherwise("left").alias("direction"),
@@ -83,10 +108,22 @@ def time_corners(
     """One row per lap and corner that the lap was recorded on both sides of.
 
     Times and speeds are interpolated by distance. `longest_gap_m` is the longest stretch without a
-    frame that this relied on, for judging how exact the row is. `frames` are `racing_frames`.
+    frame that this relied on. If it is longer than the corner, `spans_dropout` is set: the row's
+    figures are then estimates, not measurements. `frames` are stored `racing_frames`.
     """
+    corners = checkpoint(corners)
+    past_the_line = corners.where("exit_m >= track_m").select("track_m")
+    continued = join_lookup(frames.where("last_lap_ms > 0"), past_the_line, ["track_m"], "left_semi")
+    as_end_of_previous_lap = continued.withColumns(
+        {
+            "lap_num": F.col("lap_num") - 1,
+            "lap_ms": F.col("lap_ms") + F.col("last_lap_ms"),
+            "lap_distance_m": as_double("lap_distance_m") + F.col("track_m"),
+        }
+    )
+    frames = frames.unionByName(as_end_of_previous_lap)
     channels = {"elapsed_ms": "lap_ms", "speed": "speed"}
-    traces = resample(frames, channels, rules.cell_m, _LONGEST_TRACK_M, ["track_m"])
+    traces = resample(frames, channels, rules.cell_m, 2 * LONGEST_TRACK_M, ["track_m"])
     mark_m = F.explode(F.sequence("entry_m", "exit_m", F.lit(rules.cell_m)))
     inside = join_lookup(traces, corners.withColumn("mark_m", mark_m), ["track_m", "mark_m"])
 
@@ -104,6 +141,7 @@ def time_corners(
         )
         .where(F.col("corner_ms").isNotNull())
         .withColumn("loss_ms", F.col("corner_ms") - F.col("typical_ms"))
+        .withColumn("spans_dropout", F.col("longest_gap_m") > F.col("exit_m") - F.col("entry_m"))
     )
 
 

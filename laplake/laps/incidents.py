@@ -1,18 +1,18 @@
 """Find the moments that make a lap a poor training example: spins, excursions, sensor faults."""
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laplake.frames.silver import LAP_KEYS
 from laplake.functions.numbers import as_double, as_percent, ms_per_metre
-from laplake.laps.distance import LAST_MARK_M
 from laplake.operators.lookup import join_lookup, with_group_values
-from laplake.operators.sequences import number_runs
-from laplake.packets.layouts import wheel_columns
+from laplake.operators.sequences import with_earlier, with_previous
+from laplake.packets.layouts import LONGEST_TRACK_M, wheel_columns
 from laplake.packets.sensors import PLAUSIBLE_RANGES, is_plausible
-from laplake.sources.scratch import materialize
+from laplake.sources.scratch import checkpoint, materialize
 
 INCIDENT_INPUTS = (
     "lap_num",
@@ -36,7 +36,7 @@ class IncidentRules:
     cell_m: int = 25
     """The resolution at which normal driving is learned."""
     min_laps: int = 3
-    """A place needs this many laps before anything there is called abnormal."""
+    """With this many laps at a place their median is normal; with fewer, the fastest of them."""
     slow_share: float = 0.55
     """Abnormally slow is below this share of the place's median speed..."""
     slow_spreads: float = 2.0
@@ -56,53 +56,87 @@ def detect_incidents(frames: DataFrame, rules: IncidentRules = IncidentRules())
 
     An incident is a run of consecutive abnormal frames. Its `kind` is:
 
-    - `sensor_fault`: a channel reports an impossible value. Frames with NaN aren't clean frames;
-      `range_failures` reports those.
+    - `sensor_fault`: a channel reports an impossible value, or NaN if the frames were cleaned with
+      `keep_sensor_faults`. Such frames don't interrupt a spin around them.
     - `spin`: the car is far slower than is normal at that place, reverses, or steers far from the
       normal line. The pit lane, the safety car and a standing start excuse that. Adjoining frames
       off the track belong to the spin.
     - `off_track`: the car has left the track but carries on.
     - `unsampled`: the game invalidates a lap in which no frame is off the track, so the excursion
       fell between two frames. Only this kind relies on the game's flag.
+    - `not_judged`: all of a lap's frames at places that no other lap was recorded at. A spin there
+      would go unnoticed.
 
     Normal driving is learned per track from all its laps. A session on an unknown track is
-    compared with its own laps. `time_lost_ms` estimates by how much a spin or an excursion
-    lengthened the lap, and `game_flagged` tells whether the game had invalidated the lap.
+    compared with its own laps. `time_lost_ms` is how much longer than normal the car took from the
+    last frame before a spin or an excursion to the first one after; a short cut can gain time.
+    `game_flagged` tells whether the game had invalidated the lap.
     """
-    labelled = _label_frames(materialize(_check_frames(frames, rules)), rules)
-    kind = (
-        F.when(F.col("cause") != "driving", F.col("cause"))
-        .when(F.bool_or("is_spinning"), "spin")
-        .otherwise("off_track")
+    labelled = materialize(_label_frames(materialize(_check_frames(frames, rules)), rules))
+    is_faulty = F.col("faulty_channel").isNotNull()
+    is_wild = F.col("is_spinning") | F.col("is_off_track")
+    parts = {
+        "driving": _runs(labelled.where(is_wild | ~is_faulty), is_wild),
+        "sensor_fault": _runs(labelled, is_faulty),
+        "unsampled": labelled.where("is_unsampled"),
+        "not_judged": labelled.where("is_unjudged"),
+    }
+    members = reduce(
+        lambda left, right: left.unionByName(right, allowMissingColumns=True),
+        (part.withColumn("cause", F.lit(cause)) for cause, part in parts.items()),
     )
-    duration = F.max("lap_ms") - F.min("lap_ms")
-    metres = as_double(F.max("lap_distance_m")) - F.min("lap_distance_m")
-    normal_ms = metres * F.avg(ms_per_metre("normal_speed"))
-    time_lost = F.when(F.col("cause") == "driving", duration - normal_ms)
-    return (
-        number_runs(labelled, LAP_KEYS, _ORDER, "cause", "incident_no")
-        .groupBy(*LAP_KEYS, "incident_no", "cause")
-        .agg(
-            kind.alias("kind"),
-            F.count("*").alias("frames"),
-            F.min(_ORDER).alias("first_overall_frame_id"),
-            F.max(_ORDER).alias("last_overall_frame_id"),
-            F.min_by("lap_distance_m", _ORDER).alias("start_m"),
-            F.max_by("lap_distance_m", _ORDER).alias("end_m"),
-            duration.alias("duration_ms"),
-            F.avg("speed").alias("mean_speed"),
-            F.avg("normal_speed").alias("normal_speed"),
-            time_lost.alias("time_lost_ms"),
-            F.min("faulty_channel").alias("faulty_channel"),
-            F.bool_or("is_off_track").alias("left_track"),
-            (F.max("lap_invalid") > 0).alias("game_flagged"),
+
+    def own(name: str) -> Column:
+        return F.when(~F.col("follows_run").eqNullSafe(True), F.col(name))
+
+    is_driving = F.col("cause") == "driving"
+    kind = F.when(~is_driving, F.col("cause")).when(F.bool_or(own("is_spinning")), "spin")
+    found = members.groupBy(*LAP_KEYS, "cause", "run").agg(
+        kind.otherwise("off_track").alias("kind"),
+        F.count(own(_ORDER)).alias("frames"),
+        F.min(own(_ORDER)).alias("first_overall_frame_id"),
+        F.max(own(_ORDER)).alias("last_overall_frame_id"),
+        F.min_by("lap_distance_m", own(_ORDER)).alias("start_m"),
+        F.max_by("lap_distance_m", own(_ORDER)).alias("end_m"),
+        (F.max(own("lap_ms")) - F.min(own("lap_ms"))).alias("duration_ms"),
+        F.avg(own("speed")).alias("mean_speed"),
+        F.avg(own("normal_speed")).alias("normal_speed"),
+        F.when(is_driving, F.sum("step_loss_ms")).alias("time_lost_ms"),
+        F.when(~is_driving, F.min(own("faulty_channel"))).alias("faulty_channel"),
+        F.bool_or(own("is_off_track")).alias("left_track"),
+        (F.max(own("lap_invalid")) > 0).alias("game_flagged"),
+    )
+    # Incidents of different causes can begin on one frame.
+    cause_no = F.array_position(F.lit([*parts]), F.col("cause"))
+    place = F.col("first_overall_frame_id") * len(parts) + cause_no
+    counted = with_earlier(checkpoint(found), LAP_KEYS, place, F.sum, F.lit(1), "earlier")
+    number = (F.coalesce("earlier", F.lit(0)) + 1).cast("int").alias("incident_no")
+    return counted.select(*LAP_KEYS, number, *found.drop(*LAP_KEYS, "cause", "run").columns)
+
+
+def _runs(frames: DataFrame, is_abnormal: Column) -> DataFrame:
+    """The abnormal frames and the one after each run of them, with the `run`'s first frame number.
+
+    `step_loss_ms` is the time lost since the frame before, unless a rewind lies between.
+    """
+    before = {"was_abnormal": is_abnormal, "previous_delay_ms": "delay_ms", "previous_ms": "lap_ms"}
+    was_abnormal = F.col("was_abnormal").eqNullSafe(True)
+    members = materialize(
+        with_previous(frames, LAP_KEYS, _ORDER, **before)
+        .where(is_abnormal | was_abnormal)
+        .select(
+            *frames.columns,
+            F.when(~was_abnormal, F.col(_ORDER)).alias("opens"),
+            (~is_abnormal).alias("follows_run"),
+            F.expr("if(lap_ms >= previous_ms, delay_ms - previous_delay_ms, NULL) AS step_loss_ms"),
         )
-        .drop("cause")
     )
+    opened = with_earlier(members, LAP_KEYS, _ORDER, F.max, "opens", "opened")
+    return opened.withColumn("run", F.coalesce("opens", "opened"))
 
 
 def _label_frames(checked: DataFrame, rules: IncidentRules) -> DataFrame:
-    """Compare each frame with normal driving, and give the abnormal ones a `cause`."""
+    """Compare each frame with normal driving. `delay_ms` is how far it is behind a normal lap."""
     invalid_from = F.min(F.when(F.col("lap_invalid") > 0, F.col(_ORDER)))
     unexplained = F.when((invalid_from > F.min(_ORDER)) & ~F.bool_or("is_off_track"), invalid_from)
     placed = join_lookup(
@@ -117,23 +151,24 @@ def _label_frames(checked: DataFrame, rules: IncidentRules) -> DataFrame:
         shortfall > F.col("speed_spread") * rules.slow_spreads
     )
     is_sliding = F.abs(F.col("steer") - F.col("normal_steer")) > rules.steer_gap
-    is_spinning = F.col("is_racing") & (is_slow | is_sliding | F.col("is_reversing"))
-    cause = (
-        F.when(F.col("faulty_channel").isNotNull(), "sensor_fault")
-        .when(is_spinning | F.col("is_off_track"), "driving")
-        .when(F.col(_ORDER) == F.col("unexplained_frame"), "unsampled")
-    )
+    is_compared = F.coalesce("laps", F.lit(0)) > 1
+    is_tested = F.col("is_racing") & F.col("faulty_channel").isNull()
+    is_spinning = is_tested & (is_compared & (is_slow | is_sliding) | F.col("is_reversing"))
+    into_cell_m = as_double("lap_distance_m") - (F.col("cell") + 0.5) * rules.cell_m
+    normal_ms = F.col("normal_ms") + into_cell_m * ms_per_metre("normal_speed")
     return placed.select(
         *LAP_KEYS,
         *(_ORDER, "lap_ms", "lap_distance_m", "lap_invalid"),
         *("speed", "normal_speed", "faulty_channel", "is_off_track"),
         is_spinning.alias("is_spinning"),
-        cause.alias("cause"),
+        (is_tested & ~is_compared & ~F.col("is_off_track")).alias("is_unjudged"),
+        F.col(_ORDER).eqNullSafe(F.col("unexplained_frame")).alias("is_unsampled"),
+        (F.col("lap_ms") - normal_ms).alias("delay_ms"),
     )
 
 
 def _normal_driving(checked: DataFrame, rules: IncidentRules) -> DataFrame:
-    """The median speed, its interquartile range and the median steering at each place.
+    """At each place: its laps, normal speed, its spread, normal steering and a normal lap's clock.
 
     Each lap counts once per place, or a spinning car, which lingers, would set the norm. Rounding
     leaves at most 401 distinct values per channel, which bounds the exact percentiles' memory.
@@ -146,21 +181,26 @@ def _normal_driving(checked: DataFrame, rules: IncidentRules) -> DataFrame:
             F.rint(F.avg(as_percent("steer"))).cast("int").alias("steer_pct"),
         )
     )
+    has_many, fastest = F.count("*") >= rules.min_laps, F.max(F.struct("speed", "steer_pct"))
+    lower, median, upper = (F.percentile("speed", [0.25, 0.5, 0.75])[i] for i in range(3))
+    steer_pct = F.when(has_many, F.median("steer_pct")).otherwise(fastest["steer_pct"])
     places = per_lap.groupBy(*_PLACE).agg(
         F.count("*").alias("laps"),
-        F.percentile("speed", [0.25, 0.5, 0.75]).alias("speeds"),
-        (F.median("steer_pct") / 100).alias("normal_steer"),
-    )
-    lower, median, upper = (F.col("speeds")[i] for i in range(3))
-    return places.where(F.col("laps") >= rules.min_laps).select(
-        *_PLACE, median.alias("normal_speed"), (upper - lower).alias("speed_spread"), "normal_steer"
+        F.when(has_many, median).otherwise(fastest["speed"]).alias("normal_speed"),
+        F.when(has_many, upper - lower).otherwise(0).alias("speed_spread"),
+        (steer_pct / 100).alias("normal_steer"),
     )
+    along_track = Window.partitionBy("venue").orderBy("cell")
+    step_m = (F.col("cell") - F.lag("cell").over(along_track)) * rules.cell_m
+    step_speed = (F.col("normal_speed") + F.lag("normal_speed").over(along_track)) / 2
+    stepped = places.withColumn("normal_ms", F.coalesce(step_m * ms_per_metre(step_speed), F.lit(0)))
+    return stepped.withColumn("normal_ms", F.sum("normal_ms").over(along_track))
 
 
 def _check_frames(frames: DataFrame, rules: IncidentRules) -> DataFrame:
     """Reduce each frame to its place and to the verdicts that need no other frame."""
     venue = F.coalesce(F.concat(F.lit("track "), F.col("track_m").cast("string")), "session_uid")
-    distance = F.least(as_double("lap_distance_m"), F.coalesce("track_m", F.lit(LAST_MARK_M)))
+    distance = F.least(as_double("lap_distance_m"), F.coalesce("track_m", F.lit(LONGEST_TRACK_M)))
     is_starting = (F.col("lap_num") <= 1) & (distance < rules.start_m)
     is_racing = (F.col("pit_status") == 0) & (F.col("safety_car_delta") == 0) & ~is_starting
     wheels_off = sum(

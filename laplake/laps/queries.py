@@ -107,14 +107,18 @@ def speed_seasonal_decomposition(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def track_corner_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every lap's time and speeds through the corners learned for its track."""
+    """Every lap's time and speeds through the corners learned for its track.
+
+    A track is known by its length, so sessions that never report one have no corners and no rows.
+    """
     frames = _final_frames(spark, data_dir, corners.CORNER_INPUTS)
     return corners.corner_report(tracks.with_track(frames, _tracks(spark, data_dir)))
 
 
 def driving_incident_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spins, excursions and sensor faults of every lap."""
-    frames = _frames(spark, data_dir, incidents.INCIDENT_INPUTS)
+    capture = packet_capture(spark, data_dir)
+    frames = clean.clean_from_capture(capture, incidents.INCIDENT_INPUTS, keep_sensor_faults=True)
     return incidents.detect_incidents(tracks.with_track(frames, _tracks(spark, data_dir), "left"))
 
 

@@ -7,7 +7,9 @@ from laplake.frames.clean import CLEAN_KEYS
 from laplake.frames.gold import gold_from_capture
 from laplake.frames.silver import LAP_KEYS
 from laplake.functions.numbers import all_finite, as_percent, quotient
+from laplake.operators.lookup import join_skewed
 from laplake.operators.sequences import with_previous
+from laplake.sources.scratch import materialize_step
 
 FEATURES = (
     "speed",
@@ -35,8 +37,10 @@ def examples(gold: DataFrame) -> DataFrame:
 
 
 def examples_from_capture(capture: DataFrame) -> DataFrame:
-    """Examples straight from a capture."""
-    return examples(gold_from_capture(capture, EXAMPLE_COLUMNS))
+    """Examples straight from a capture, stored once because every model makes several passes."""
+    return materialize_step(
+        capture.sparkSession, lambda: examples(gold_from_capture(capture, EXAMPLE_COLUMNS))
+    )
 
 
 def fold() -> Column:
@@ -89,8 +93,10 @@ def rolling_features(frames: DataFrame, window_ms: int = 5000) -> DataFrame:
         as_percent(F.greatest(*parts(F.max, "brake"))).alias("max_brake_pct"),
     ).where("is_own")
 
-    stepped = with_previous(frames, LAP_KEYS, "overall_frame_id", previous_speed="speed")
-    return stepped.join(windows.hint("merge"), ["lap_ms", *LAP_KEYS]).select(
+    # A lap clock that has frozen is one key of this join.
+    own = frames.select(*CLEAN_KEYS, "lap_num", "lap_ms", "speed")
+    described = join_skewed(own, windows, ["lap_ms", *LAP_KEYS])
+    return with_previous(described, LAP_KEYS, "overall_frame_id", previous_speed="speed").select(
         *CLEAN_KEYS,
         "lap_num",
         F.col("frames").alias("window_frames"),

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from laplake.functions.numbers import as_double
 from laplake.models.features import FEATURES, LABEL, is_held_out
 from laplake.models.linear import example_moments, intercept_for, pooled, solve
+from laplake.packets.layouts import LONGEST_TRACK_M
 from laplake.sources import files
 
 BAND_M = 500
-BANDS = 16
 
 # Each band's weights are pulled towards the overall fit as if by this many rows.
 _PRIOR_ROWS = 50
@@ -25,7 +25,7 @@ _PRIOR_ROWS = 50
 
 @dataclass(frozen=True)
 class BandedModel:
-    """Per band, an intercept followed by the feature weights; no bands if it is untrained."""
+    """Per band up to the furthest trained one, an intercept followed by the feature weights."""
 
     bands: list[list[float]]
     ranges: dict[str, list[float]]
@@ -40,7 +40,7 @@ class BandedModel:
         if not self.bands:
             return F.lit(None).cast("double")
         table = F.from_json(F.lit(json.dumps(self.bands)), "array<array<double>>")
-        line = F.get(table, _band())
+        line = F.get(table, F.least(_band(), F.lit(len(self.bands) - 1)))
         terms = (
             line[place] * self._clamped(name, as_double(name))
             for place, name in enumerate(FEATURES, 1)
@@ -69,7 +69,7 @@ def fit_banded(examples: DataFrame) -> BandedModel:
     overall = pooled(by_band.values())
     overall_weights = solve(overall)
     bands = []
-    for number in range(BANDS):
+    for number in range(max(by_band) + 1):
         moments = by_band.get(number, overall)
         weights = solve(moments, _PRIOR_ROWS / moments.count, overall_weights)
         bands.append([intercept_for(moments, weights), *weights.tolist()])
@@ -97,5 +97,6 @@ def held_out_errors(scored: DataFrame, model: BandedModel) -> DataFrame:
 
 
 def _band() -> Column:
-    place = as_double("lap_distance_m") / BAND_M
-    return F.least(F.greatest(place, F.lit(0)), F.lit(BANDS - 1)).cast("int")
+    """Only faulty distances, beyond the longest track that a packet can state, share a band."""
+    metres = F.least(F.greatest(as_double("lap_distance_m"), F.lit(0)), F.lit(LONGEST_TRACK_M))
+    return (metres / BAND_M).cast("int")

@@ -17,7 +17,6 @@ TRAITS = ("mean_speed", "mean_throttle", "mean_brake", "mean_abs_steer")
 
 # A grouping is final once no more than this share of the points would still change cluster.
 _UNSETTLED_SHARE = 0.002
-_MAX_STEPS = 200
 
 Centres = list[list[float]]
 
@@ -30,12 +29,16 @@ def lap_traits(frames: DataFrame) -> DataFrame:
 
 
 def with_clusters(
-    rows: DataFrame, columns: Sequence[str] = TRAITS, clusters: int = 4, seed: int = 0
+    rows: DataFrame,
+    columns: Sequence[str] = TRAITS,
+    clusters: int = 4,
+    seed: int = 0,
+    max_steps: int = 200,
 ) -> DataFrame:
     """Add `cluster_no`, a k-means grouping of the standardised columns.
 
     Clusters are numbered from 1 in order of their centres' first column. There are fewer only if
-    there are fewer distinct points.
+    there are fewer distinct points. A grouping that hasn't settled after `max_steps` is an error.
     """
     rows = checkpoint(rows)
     point = _standardised(rows, [F.col(quoted(name)) for name in columns])
@@ -44,7 +47,8 @@ def with_clusters(
     if len(centres) > clusters:
         vectors = points.select(array_to_vector(F.col("point")).alias("features"))
         model = KMeans(k=clusters, maxIter=100, tol=1e-3, seed=seed).fit(vectors)
-        centres = _settle(points, [centre.tolist() for centre in model.clusterCenters()], clusters)
+        centres = [centre.tolist() for centre in model.clusterCenters()]
+        centres = _settle(points, centres, clusters, max_steps)
     return rows.withColumn("cluster_no", _nearest(point, centres))
 
 
@@ -58,7 +62,7 @@ def _standardised(rows: DataFrame, columns: Sequence[Column]) -> Column:
     return F.array(*scores)
 
 
-def _settle(points: DataFrame, centres: Centres, clusters: int) -> Centres:
+def _settle(points: DataFrame, centres: Centres, clusters: int, max_steps: int) -> Centres:
     """Go on from MLlib's centres until no cluster is empty and the grouping is stable.
 
     MLlib stops when centres move by little, which is too early if outliers have squeezed the other
@@ -66,7 +70,7 @@ def _settle(points: DataFrame, centres: Centres, clusters: int) -> Centres:
     """
     point = F.col("point")
     mean = F.array(*(F.avg(point[i]) for i in range(len(centres[0]))))
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         centres = sorted(centres)
         grouped = points.withColumn("cluster_no", _nearest(point, centres))
         means = [row[1] for row in sorted(grouped.groupBy("cluster_no").agg(mean).collect())]
@@ -78,7 +82,7 @@ def _settle(points: DataFrame, centres: Centres, clusters: int) -> Centres:
             if grouped.agg(F.avg(moves)).first()[0] <= _UNSETTLED_SHARE:
                 return centres
         centres = means
-    raise RuntimeError(f"k-means did not settle in {_MAX_STEPS} steps")
+    raise RuntimeError(f"k-means did not settle in {max_steps} steps")
 
 
 def _squared_distances(point: Column, centres: Centres) -> Column:

@@ -38,11 +38,16 @@ class Moments:
         )
 
 
-def grouped_moments(rows: DataFrame, columns: Sequence[str], group: Column) -> dict[int, Moments]:
-    """The moments of finite `columns` for each value of `group`, a small integer such as a fold."""
+def grouped_moments(
+    rows: DataFrame, columns: Sequence[str], group: Column, max_groups: int = MAX_GROUPS
+) -> dict[int, Moments]:
+    """The moments of finite `columns` for each value of `group`, a small integer such as a fold.
+
+    They are held in memory, so more than `max_groups` groups are an error.
+    """
     upper = np.triu_indices(len(columns))
     moments = {}
-    for row in _scatter_table(rows, columns, group).collect():
+    for row in _scatter_table(rows, columns, group, max_groups).collect():
         scatter = np.zeros((len(columns), len(columns)))
         scatter[upper] = scatter.T[upper] = row.scatter
         moments[row.group] = Moments(
@@ -69,7 +74,9 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _scatter_table(rows: DataFrame, columns: Sequence[str], group: Column) -> DataFrame:
+def _scatter_table(
+    rows: DataFrame, columns: Sequence[str], group: Column, max_groups: int = 1
+) -> DataFrame:
     """One row per group, with the upper triangle of its scatter matrix.
 
     A first pass finds the means and a second multiplies deviations from them, because sums of raw
@@ -89,9 +96,9 @@ def _scatter_table(rows: DataFrame, columns: Sequence[str], group: Column) -> Da
         per_column("min({x})").alias("low"),
         per_column("max({x})").alias("high"),
     )
-    groups = first_pass.take(MAX_GROUPS + 1)
-    if len(groups) > MAX_GROUPS:
-        raise ValueError(f"moments are held in memory and allow at most {MAX_GROUPS} groups")
+    groups = first_pass.take(max_groups + 1)
+    if len(groups) > max_groups:
+        raise ValueError(f"moments are held in memory and allow at most {max_groups} groups")
     centres = F.broadcast(literal_table(rows.sparkSession, groups, first_pass.schema))
 
     products = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(xs, 2))

@@ -1,67 +1,99 @@
 """Exact ranks over a whole table, or over groups of any size, without a single-task window."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from laplake.functions.numbers import all_of
 from laplake.operators.salting import shuffle_tasks
-from laplake.sources.scratch import materialize
+from laplake.sources.scratch import rereadable
+
+_SAMPLED_PER_RANGE = 100
 
 
 def sort_and_rank(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    widen: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Sort by `keys` and `order`, and add each row's rank among the rows with the same keys.
 
     The rank is 1 plus the number of strictly earlier rows, with nulls first. No keys means one
-    ranking over the whole table.
+    ranking over the whole table. `widen` may add columns, but no rows, just before the sort.
 
-    Rows are cut into evenly filled ranges of the sort order, which may split a group or even a
-    tie. Each range is ranked by itself and then shifted by what the ranges before it hold.
+    Bounds from a sample cut the sort order into evenly filled ranges, which may split a group or
+    even a tie. One pass over the sort columns counts what each range holds, so that the rows are
+    shuffled only once: each range is ranked by itself and shifted by the ranges before it.
     """
     # With a stated count, adaptive execution can't merge the well-compressed ranges of a tie again.
     range_count = shuffle_tasks(rows.sparkSession)
     sort_columns = [*keys, *order]
-    # Range bounds are sampled and can differ between runs of a plan, so the outcome is stored.
-    ranged = materialize(
-        rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(range_count, *sort_columns, "_source")
-        .select(*rows.columns, F.spark_partition_id().alias("_range"))
-    )
+    # A stored table is split alike on every read, so its partition can break ties.
+    place = F.struct(*sort_columns, F.spark_partition_id().alias("_source"))
+    placed = rereadable(rows).withColumn("_place", place)
+    bounds = _range_bounds(placed.select("_place"), range_count)
+    ranged = placed.withColumn("_range", _bounds_below(bounds, range_count)).drop("_place")
 
-    def same_as_last(columns):
-        return all_of(F.col(column).eqNullSafe(F.col("_last")[column]) for column in columns)
+    def same_as(bound: Column, columns: Sequence[str]) -> Column:
+        return all_of(F.col(column).eqNullSafe(bound[column]) for column in columns)
 
-    # From here to `carried`, every table has at most one row per range.
-    lasts = ranged.groupBy("_range").agg(F.max(F.struct(*sort_columns)).alias("_last"))
-    tails = (
-        ranged.join(F.broadcast(lasts), "_range")
-        .where(same_as_last(keys))
-        .groupBy("_range")
-        .agg(F.count("*").alias("_rows"), F.count_if(same_as_last(order)).alias("_ties"))
-        .join(F.broadcast(lasts), "_range")
+    # `carried` has a row per range that ends within a group: how much of that group came so far.
+    upper, lower = F.get(bounds, "_range"), F.get(bounds, F.col("_range") - 1)
+    tails = ranged.where(same_as(upper, keys)).select(
+        "_range", F.lit(1).alias("_rows"), same_as(upper, order).cast("int").alias("_ties")
     )
+    every_range = rows.sparkSession.range(0, range_count, 1, 1).selectExpr("int(id)", "0", "0")
     by_range = Window.orderBy("_range")
-    carried = tails.select(
-        F.lead("_range").over(by_range).alias("_range"),
-        "_last",
-        F.sum("_rows").over(by_range.partitionBy([f"_last.{key}" for key in keys])).alias("_rows"),
-        F.sum("_ties").over(by_range.partitionBy("_last")).alias("_ties"),
+    carried = (
+        tails.union(every_range)
+        .groupBy("_range")
+        .agg(F.sum("_rows").alias("_rows"), F.sum("_ties").alias("_ties"))
+        .select(
+            (F.col("_range") + 1).alias("_range"),
+            *(
+                F.sum(count).over(by_range.partitionBy([upper[c] for c in columns])).alias(count)
+                for count, columns in (("_rows", keys), ("_ties", sort_columns))
+            ),
+        )
     )
 
     shift = (
-        F.when(F.col("_last").isNull() | ~same_as_last(keys), 0)
-        .when(same_as_last(order), F.col("_rows") - F.col("_ties"))
+        F.when((F.col("_range") == 0) | ~same_as(lower, keys), 0)
+        .when(same_as(lower, order), F.col("_rows") - F.col("_ties"))
         .otherwise(F.col("_rows"))
     )
+    wide = widen(ranged)
     in_range = Window.partitionBy("_range", *keys).orderBy(*order)
     return (
-        ranged.join(F.broadcast(carried), "_range", "left")
-        .select(*ranged.columns, shift.alias("_shift"))
+        wide.join(F.broadcast(carried), "_range", "left")
+        .select(*wide.columns, shift.alias("_shift"))
         .repartitionById(range_count, "_range")
         .withColumn(name, F.col("_shift") + F.rank().over(in_range))
         .sortWithinPartitions("_range", *sort_columns)
-        .select(*rows.columns, name)
+        .drop("_range", "_shift")
     )
+
+
+def _range_bounds(places: DataFrame, range_count: int) -> Column:
+    """A constant, sorted array of the places at which the ranges after the first begin."""
+    share = min(1.0, _SAMPLED_PER_RANGE * range_count / max(1, places.count()))
+    tiled = places.sample(share, seed=0).withColumn(
+        "_tile", F.ntile(range_count).over(Window.partitionBy(F.lit(0)).orderBy("_place"))
+    )
+    firsts = tiled.where("_tile > 1").groupBy("_tile").agg(F.min("_place").alias("_place"))
+    listed = firsts.agg(F.to_json(F.collect_list("_place"))).first()[0]
+    return F.sort_array(F.from_json(F.lit(listed), ArrayType(places.schema["_place"].dataType)))
+
+
+def _bounds_below(bounds: Column, range_count: int) -> Column:
+    """A binary search for the number of bounds that don't exceed the row's place."""
+    steps = F.lit([1 << bit for bit in reversed(range(range_count.bit_length()))])
+
+    def advance(found: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, found + step - 1) <= F.col("_place"), found + step).otherwise(found)
+
+    return F.aggregate(steps, F.lit(0), advance)

@@ -18,6 +18,8 @@ KINDS: dict[str, tuple[np.dtype, DataType]] = {
 }
 
 WHEELS = (1, 2, 3, 4)
+# A track's length in metres is sent in 16 bits.
+LONGEST_TRACK_M = 65_535
 MAX_CARS = 22
 
 

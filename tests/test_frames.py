@@ -116,6 +116,21 @@ def test_a_rewind_undoes_frames_many_blocks_earlier(spark):
     assert sorted(row.overall_frame_id for row in kept.collect()) == [0, 400_000, 500_000]
 
 
+def test_rewinds_are_found_despite_gaps_the_start_line_and_lost_packets(spark):
+    sent = frame(100, time=10, distance=500)
+    sent += frame(150, overall=200, time=15, distance=700)
+    sent += frame(10, overall=210, time=1, distance=-30)
+    sent += frame(100, overall=300, time=10, distance=500)
+    sent += [telemetry(1, 60, 310, 6, speed=90), *frame(70, overall=320), *frame(5, session=2)]
+    found = clean.rewinds(frame_packets(capture_of(spark, sent + sent), clean.REWIND_INPUTS))
+    columns = ["overall_frame_id", "undone_frames", "undone_ms", "from_lap_distance_m"]
+    assert sorted(found.select(*columns, "lap_distance_m", "speed").collect()) == [
+        (200, 50, -5000, 500, 700, 200),
+        (210, 150, 14_000, 700, -30, 200),
+        (310, 50, 4000, 500, None, 90),
+    ]
+
+
 def test_the_latest_lap_state_has_no_age_limit(spark):
     sent = [lap_state(frame=5, lap=1), lap_state(frame=5, lap=2)]
     sent += [telemetry(frame=number) for number in (4, 5, 3_000_000_005)]

@@ -33,14 +33,17 @@ def plain_warp_cost(first, second):
     return best[len(first) - 1, len(second) - 1]
 
 
-def drive(session, laps, track_m=TRACK_M, mishap=lambda lap, metres: {}):
+def drive(
+    session, laps, track_m=TRACK_M, mishap=lambda lap, metres: {}, bends=BENDS, lap_m=TRACK_M
+):
     """Packets of noisy laps. `mishap` gives the telemetry fields, or `pit`, to override."""
     chance, frames = random.Random(session), count()
+    lap_ms = 0
     yield session_setting(session, track_m)
     for lap in range(1, laps + 1):
-        metres, lap_ms = chance.uniform(0, 5), 0
-        while metres < TRACK_M:
-            steer = sum(peak * math.exp(-(((metres - at) / 50) ** 2)) for at, peak in BENDS.items())
+        metres, last_lap_ms, lap_ms = chance.uniform(0, 5), lap_ms, 0
+        while metres < lap_m:
+            steer = sum(peak * math.exp(-(((metres - at) / 50) ** 2)) for at, peak in bends.items())
             car = {
                 "speed": round(300 - 330 * abs(steer) + chance.gauss(0, 4)),
                 "steer": steer + chance.gauss(0, 0.01),
@@ -48,14 +51,15 @@ def drive(session, laps, track_m=TRACK_M, mishap=lambda lap, metres: {}):
             }
             number, pit = next(frames), car.pop("pit", 0)
             yield header(6, session, number) + telemetry_record(**car)
-            yield lap_state(session, number, lap=lap, lap_ms=lap_ms, distance=metres, pit=pit)
+            clocks = {"lap_ms": lap_ms, "last_lap_ms": last_lap_ms}
+            yield lap_state(session, number, lap=lap, distance=metres, pit=pit, **clocks)
             step = chance.uniform(8, 16)
             metres, lap_ms = metres + step, lap_ms + round(step * 3600 / min(car["speed"], 330))
 
 
 def frames_on_tracks(spark, packets, columns):
     capture = capture_of(spark, packets)
-    frames = clean_from_capture(capture, columns)
+    frames = clean_from_capture(capture, columns, keep_sensor_faults=True)
     return tracks.with_track(frames, tracks.track_lengths(capture), "left")
 
 
@@ -101,6 +105,20 @@ def test_planted_corners_are_found_and_timed(spark):
     assert worst.corner_ms == pytest.approx((worst.exit_m - worst.entry_m) * 3600 / 50, rel=0.01)
 
 
+def test_a_corner_across_the_start_line_is_one_corner_and_dropouts_are_flagged(spark):
+    def dropout(lap, metres):
+        return {"pit": 1} if lap == 2 and 600 < metres < 1400 else {}
+
+    sent = drive(1, 4, bends={0: 0.5, 1000: -0.4, TRACK_M: 0.5}, mishap=dropout)
+    report = corners.corner_report(frames_on_tracks(spark, sent, corners.CORNER_INPUTS)).toPandas()
+    middle, at_line = (report[report.corner_no == n].sort_values("lap_num") for n in (1, 2))
+    assert middle.spans_dropout.tolist() == [False, True, False, False] and len(report) == 7
+    assert at_line.lap_num.tolist() == [1, 2, 3] and not at_line.spans_dropout.any()
+    marks = at_line.iloc[0][["entry_m", "apex_m", "exit_m"]].tolist()
+    assert marks == pytest.approx([TRACK_M - 80, TRACK_M, TRACK_M + 80], abs=20)
+    assert at_line.corner_ms.tolist() == pytest.approx(at_line.typical_ms.tolist(), rel=0.15)
+
+
 def test_corners_hold_on_realistic_laps(spark, sample_dir):
     report = queries.track_corner_discovery(spark, sample_dir).toPandas()
     assert not report.duplicated(["session_uid", "lap_num", "corner_no"]).any()
@@ -141,6 +159,38 @@ def test_planted_incidents_are_found_and_excused_ones_are_not(spark):
     assert losses == pytest.approx([7800, 7800], rel=0.15)
 
 
+def test_faulty_brief_and_rarely_driven_cases(spark):
+    once = iter([{"speed": 30}])
+
+    def eventful(lap, metres):
+        if lap == 2 and 700 <= metres < 800:
+            return {"speed": 40, "rpm": 65535 if 740 <= metres < 760 else 9000}
+        if lap == 3 and 1800 <= metres < 1820:
+            return {"throttle": math.nan}
+        return next(once, {}) if lap == 4 and metres > 700 else {}
+
+    def late_spin(lap, metres):
+        return {"speed": 40} if lap == 2 and 11_000 <= metres < 11_100 else {}
+
+    sent = [*drive(1, 5, mishap=eventful), *drive(3, 1, track_m=0)]
+    sent += drive(2, 2, track_m=0, mishap=late_spin, bends={10_500: 0.7}, lap_m=11_500)
+    found = incidents.detect_incidents(frames_on_tracks(spark, sent, incidents.INCIDENT_INPUTS))
+    rows = found.orderBy("session_uid", "lap_num", "incident_no").collect()
+    assert [(row.session_uid, row.lap_num, row.kind, row.faulty_channel) for row in rows] == [
+        ("1", 2, "spin", None),
+        ("1", 2, "sensor_fault", "rpm"),
+        ("1", 3, "sensor_fault", "throttle"),
+        ("1", 4, "spin", None),
+        ("2", 2, "not_judged", None),
+        ("2", 2, "spin", None),
+        ("3", 1, "not_judged", None),
+    ]
+    # One step of 8 to 16 m at 30 km/h instead of 300 takes 0.86 to 1.73 seconds longer.
+    assert rows[3].frames == 1 and 800 < rows[3].time_lost_ms < 1800
+    # Only the standing start of lap 1 leaves lap 2 with nothing to compare.
+    assert rows[4].end_m < 200 and rows[5].start_m == pytest.approx(11_000, abs=16)
+
+
 def test_incidents_agree_with_the_games_own_verdict(spark, sample_dir):
     frames = defined(sample_dir, "clean_frame_rows").to_pandas().sort_values("overall_frame_id")
     steps = frames.groupby(["session_uid", "lap_num"])[["lap_invalid", "lap_ms"]].diff()
@@ -149,10 +199,12 @@ def test_incidents_agree_with_the_games_own_verdict(spark, sample_dir):
     def laps(rows):
         return set(zip(rows.session_uid, rows.lap_num))
 
-    assert laps(frames[steps.lap_invalid > 0]) <= laps(found[found.kind != "sensor_fault"])
+    flagged = laps(frames[steps.lap_invalid > 0])
+    assert flagged <= laps(found[found.kind.isin(["spin", "off_track", "unsampled"])])
 
     # Spins and excursions are found without the game's flag, so for them it is an independent
     # check. An excursion takes about a second, and can't be seen where frames are further apart.
     seen = laps(found[found.kind.isin(["spin", "off_track"])])
     visible = laps(frames[(steps.lap_invalid > 0) & (steps.lap_ms <= 1000)])
     assert set() < visible <= seen <= laps(frames[frames.lap_invalid > 0])
+    assert len(seen & flagged) >= 0.85 * len(flagged)
