@@ -16,20 +16,13 @@ TABLE_CLASSES = {
     "driver_standings": "transactional",
 }
 
-# History tables from before the lake had layers. A reset drops whichever of them still exist.
+# History tables from before the lake had layers: every export, and the names of retired ones.
 LEGACY_TABLES = (
-    "circuits",
+    *TABLE_CLASSES,
     "constructor_results",
     "constructor_standings",
-    "constructors",
-    "driver_standings",
-    "drivers",
-    "lap_times",
-    "pit_stops",
     "qualifying",
-    "races",
     "results",
-    "seasons",
     "sprint_results",
     "status",
 )

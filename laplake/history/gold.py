@@ -1,12 +1,13 @@
-"""Race performance: each result beside the pace and the pit stops behind it."""
+"""Each result beside the pace and the pit stops behind it, and the teams' championships."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from laplake.functions.text import as_integer
+from laplake.functions.text import as_integer, as_text
 from laplake.history.silver import ENTRY_KEYS
 from laplake.operators.lookup import join_lookup
 from laplake.operators.quantiles import exact_quantiles
+from laplake.sources.scratch import checkpoint
 
 
 def race_performance(results: DataFrame, laps: DataFrame, pit_stops: DataFrame) -> DataFrame:
@@ -37,3 +38,51 @@ def race_performance(results: DataFrame, laps: DataFrame, pit_stops: DataFrame)
             "stops",
         )
     )
+
+
+def constructor_standings(
+    results: DataFrame, races: DataFrame, constructors: DataFrame
+) -> DataFrame:
+    """Each team's points, wins and place after every round, from its first result of the season.
+
+    `results` are current results. Races of a season with the same number are one round, and a team
+    that misses a round keeps its points. More wins break a tie; teams that are still tied share a
+    place. Results are summed per team and round first, so no window holds more than a season's
+    rounds or a round's teams.
+    """
+    season_round, team = ["season_id", "round_no"], ["season_id", "constructor_id"]
+    races = races.select("race_id", "season_id", as_integer("round_no").alias("round_no")).dropna()
+    scores = checkpoint(
+        join_lookup(results.dropna(subset="constructor_id"), races.distinct(), ["race_id"])
+        .groupBy(*team, "round_no")
+        .agg(F.sum("points").alias("points"), F.count_if(F.expr("finish_position = 1")).alias("wins"))
+    )
+    entered = scores.groupBy(*team).agg(F.min("round_no").alias("first_round"))
+    rounds = join_lookup(entered, races.select(*season_round).distinct(), ["season_id"])
+
+    so_far = Window.partitionBy(*team).orderBy("round_no")
+    points, wins = F.coalesce("points", F.lit(0)), F.coalesce("wins", F.lit(0))
+    table = Window.partitionBy(*season_round).orderBy(F.desc("season_points"), F.desc("season_wins"))
+    standings = (
+        rounds.where("round_no >= first_round")
+        .join(scores, [*team, "round_no"], "left")
+        .select(
+            *team,
+            "round_no",
+            points.alias("round_points"),
+            F.sum(points).over(so_far).alias("season_points"),
+            F.sum(wins).over(so_far).alias("season_wins"),
+        )
+        .withColumn("standing", F.rank().over(table))
+    )
+    name = as_text("constructor_name").alias("constructor_name")
+    names = constructors.select("constructor_id", name).distinct()
+    return join_lookup(standings, names, ["constructor_id"], "left").select(
+        *season_round,
+        "constructor_id",
+        "constructor_name",
+        F.col("round_points").cast("double"),
+        F.col("season_points").cast("double"),
+        "season_wins",
+        "standing",
+    )

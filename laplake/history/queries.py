@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laplake.history import audits, identity, silver
+from laplake.history import audits, identity, overtakes, ratings, silver
 from laplake.history.catalog import QUALITY_RULES, TABLE_CLASSES
 from laplake.operators import profiling
 from laplake.operators.keys import near_keys
@@ -75,6 +75,24 @@ def race_performance_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.store_race_performance(Lake.scratch(spark), results, laps, tables["pit_stops"])
 
 
+def constructor_standings_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table of the teams' points and places after every round."""
+    tables = _tables(spark, data_dir, ["race_results", "races", "constructors"])
+    return jobs.store_constructor_standings(Lake.scratch(spark), tables)
+
+
+def race_overtakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who passed whom on each lap, on the track or through a pit stop."""
+    tables = _tables(spark, data_dir, ["lap_times", "pit_stops"])
+    return overtakes.overtakes(silver.typed_laps(tables["lap_times"]), tables["pit_stops"])
+
+
+def driver_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All drivers on one scale of strength that allows for whom they raced."""
+    results = silver.current_results(read_table(spark, data_dir, "race_results"))
+    return ratings.driver_strengths(results)
+
+
 def results_lap_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results whose lap count or total time the lap times don't bear out."""
     tables = _tables(spark, data_dir, ["race_results", "lap_times"])

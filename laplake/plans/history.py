@@ -38,15 +38,16 @@ def reset_and_load(
 
 
 def load_exports(
-    lake: Lake, source_dir: str, classes: Mapping[str, str] = TABLE_CLASSES
+    lake: Lake, source_dir: str, classes: Mapping[str, str] = TABLE_CLASSES, multi_line: bool = True
 ) -> DataFrame:
     """Store each `<name>.csv` unchanged under its class's bronze folder, and list what was stored.
 
-    The inventory has one row per table with its columns, rows, null cells and characters.
+    The inventory has one row per table with its columns, rows, null cells and characters. If no
+    value holds a line break, turn `multi_line` off so that many tasks can read one file.
     """
 
     def load(name: str) -> DataFrame:
-        export = read_csv(lake.spark, f"{source_dir}/{name}.csv")
+        export = read_csv(lake.spark, f"{source_dir}/{name}.csv", multi_line=multi_line)
         return _store_bronze(lake, export, name, classes[name])
 
     return _inventory(side_by_side(lake.spark, load, classes), classes)
@@ -99,9 +100,16 @@ def store_race_performance(
     return lake.replace(gold.race_performance(results, laps, pit_stops), "gold_race_performance")
 
 
-def refresh_history(lake: Lake, source_dir: str) -> DataFrame:
+def store_constructor_standings(lake: Lake, tables: Tables) -> DataFrame:
+    """Store the teams' championships, round by round, as `gold_constructor_standings`."""
+    results = silver.current_results(tables["race_results"])
+    standings = gold.constructor_standings(results, tables["races"], tables["constructors"])
+    return lake.replace(standings, "gold_constructor_standings")
+
+
+def refresh_history(lake: Lake, source_dir: str, multi_line: bool = True) -> DataFrame:
     """Rebuild all history tables and reports from a folder of exports; returns the inventory."""
-    inventory = load_exports(lake, source_dir)
+    inventory = load_exports(lake, source_dir, multi_line=multi_line)
     tables = bronze_tables(lake)
     store_column_profile(lake, tables)
     store_data_dictionary(lake, tables)
@@ -109,6 +117,7 @@ def refresh_history(lake: Lake, source_dir: str) -> DataFrame:
     laps = promote_lap_times(lake, tables["lap_times"])
     results = promote_race_results(lake, tables)
     store_race_performance(lake, results, laps, tables["pit_stops"])
+    store_constructor_standings(lake, tables)
     return inventory
 
 

@@ -3,10 +3,11 @@
 import csv
 from collections import Counter
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from laplake.history import identity, queries
+from laplake.history import identity, queries, ratings
 from laplake.history.catalog import TABLE_CLASSES
 from laplake.plans import history
 from laplake.sources.tables import literal_table, read_table
@@ -22,6 +23,7 @@ def write_csv(path, names, rows, line_end="\n"):
 def test_an_export_is_stored_unchanged_and_replaced_on_a_rerun(spark, lake, tmp_path):
     path = tmp_path / "circuits.csv"
     lake.replace(spark.range(1), "results")
+    lake.replace(spark.range(1), "finish_statuses")
     write_csv(path, ["id"], [["stale"]])
     history.reset_and_load(lake, str(path), "circuits")
 
@@ -30,7 +32,7 @@ def test_an_export_is_stored_unchanged_and_replaced_on_a_rerun(spark, lake, tmp_
     stored = history.reset_and_load(lake, str(path), "circuits")
     assert stored.collect() == [tuple(value or None for value in row) for row in rows]
     assert lake.describe("bronze_circuits").collect()[-1] == (3, "long name", "string")
-    assert not lake.has("results")
+    assert not lake.has("results") and not lake.has("finish_statuses")
 
 
 def test_exports_land_in_the_folder_of_their_class(lake, tmp_path):
@@ -128,3 +130,26 @@ def test_driver_clusters_equal_brute_force(spark, request, folder):
     sizes = Counter(master.values())
     expected = sorted((own, root, sizes[root]) for own, root in master.items())
     assert sorted(queries.duplicate_driver_clusters(spark, data_dir).collect()) == expected
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "rough_dir", "empty_dir"])
+def test_driver_strengths_equal_a_newton_fit_of_all_duels(spark, request, monkeypatch, folder):
+    data_dir = request.getfixturevalue(folder)
+    if folder == "rough_dir":
+        monkeypatch.setattr(ratings, "_CARS_PER_BLOCK", 3)
+    results = defined(data_dir, "current_results").to_pandas().query("finish_position >= 1")
+    duels = results.merge(results, on="race_id").query("finish_position_x < finish_position_y")
+    ids, numbers = np.unique([duels.driver_id_x, duels.driver_id_y], return_inverse=True)
+    wins = np.zeros((len(ids), len(ids)))
+    np.add.at(wins, tuple(numbers.reshape(2, -1)), 1)
+
+    met, logs = wins + wins.T, np.zeros(len(ids))
+    for _ in range(30):
+        chance, anchored = 1 / (1 + np.exp(logs - logs[:, None])), 1 / (1 + np.exp(-logs))
+        stiffness = met * chance * (1 - chance)
+        curvature = np.diag(stiffness.sum(axis=1) + 2 * anchored * (1 - anchored)) - stiffness
+        logs += np.linalg.solve(curvature, (wins - met * chance).sum(axis=1) + 1 - 2 * anchored)
+
+    rated = sorted(queries.driver_strength_ratings(spark, data_dir).collect())
+    assert [row[:3] for row in rated] == list(zip(ids, met.sum(axis=1), wins.sum(axis=1)))
+    assert [row.strength for row in rated] == pytest.approx(np.exp(logs), rel=0.01)
