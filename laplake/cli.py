@@ -17,11 +17,11 @@ from laplake.models import queries as model_queries
 from laplake.models.features import examples, is_held_out
 from laplake.models.linear import fit_linear
 from laplake.packets import queries as packet_queries
-from laplake.plans import history, telemetry
+from laplake.plans import history, migration, stored, telemetry
 from laplake.plans import queries as plan_queries
 from laplake.session import start_session
 from laplake.sources.capture import stream_capture
-from laplake.sources.lake import DEFAULT_DATABASE, Lake
+from laplake.sources.lake import Lake
 from laplake.streaming.bronze import BronzeIngest
 from laplake.streaming.frames import LapTimeScoring, SilverStream
 from laplake.streaming.rigs import PacketRate, RigActivity
@@ -46,6 +46,15 @@ STREAM_JOBS = {
     "rig-activity": RigActivity,
 }
 
+STORED_VIEWS = {
+    "laps": stored.lap_overview,
+    "laps-per-session": stored.laps_per_session,
+    "compact": stored.compact_features,
+    "timeline": stored.timeline,
+    "samples-per-second": stored.samples_per_second,
+    "lap": stored.lap_slice,
+}
+
 
 def named_queries(
     modules: Sequence[ModuleType] = QUERY_MODULES,
@@ -69,6 +78,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     if options.command == "stream" and (options.job == "scoring") != bool(options.model):
         parser.error("--model is required for the scoring job, and only for it")
+    if options.command == "explore" and (options.view == "lap") == (options.lap is None):
+        parser.error("--lap is required for the view lap, and only for it")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("laplake").setLevel(logging.INFO)
     options.run(start_session(options.master), options)
@@ -83,23 +94,40 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
         options.database,
         options.track_m,
         options.strict,
+        locations=dict(options.location),
     )
     telemetry.reconcile(lake).orderBy("bronze_packets", ascending=False).show(truncate=False)
 
 
 def _history(spark: SparkSession, options: argparse.Namespace) -> None:
-    lake = Lake(spark, options.root, options.format, options.database)
-    history.refresh_history(lake, options.exports).show(truncate=False)
+    lake = Lake(spark, *_lake_settings(options))
+    history.refresh_history(lake, options.exports, not options.single_line).show(truncate=False)
+
+
+def _explore(spark: SparkSession, options: argparse.Namespace) -> None:
+    lake = stored.open_lake(spark, *_lake_settings(options))
+    lap = [] if options.lap is None else [options.lap]
+    _deliver(STORED_VIEWS[options.view](lake, *lap, options.session), options.output)
+
+
+def _migrate(spark: SparkSession, options: argparse.Namespace) -> None:
+    old = stored.open_lake(spark, *_lake_settings(options))
+    locations = {layer: getattr(options, layer) for layer in migration.LAYERS}
+    new = migration.migrate(old, locations, options.to_format)
+    migration.compare_lakes(old, new).groupBy("layer").sum().show()
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
-    gold = Lake(spark, options.root, options.format, options.database).attach(telemetry.GOLD)
+    gold = Lake(spark, *_lake_settings(options)).attach(telemetry.GOLD)
     fit_linear(examples(gold).where(~is_held_out())).save(spark, options.model)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    job = STREAM_JOBS[options.job](spark, options.root, *filter(None, [options.model]))
-    capture = stream_capture(spark, options.capture, files_per_batch=options.files_per_batch)
+    model = filter(None, [options.model])
+    job = STREAM_JOBS[options.job](spark, options.root, *model, fmt=options.format)
+    capture = stream_capture(
+        spark, options.capture, files_per_batch=options.files_per_batch, strict=options.strict
+    )
     if options.every:
         job.start(capture, options.every).awaitTermination()
     else:
@@ -107,13 +135,20 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    result = named_queries()[options.name](spark, options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
+    _deliver(named_queries()[options.name](spark, options.data_dir), options.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show()
 
 
+def _lake_settings(options: argparse.Namespace) -> tuple:
+    return options.root, options.format, options.database, dict(options.location)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("laplake", description=laplake.__doc__)
     parser.add_argument("--master", help="Spark master; by default the one set by spark-submit")
@@ -127,7 +162,15 @@ def _parser() -> argparse.ArgumentParser:
     lake = argparse.ArgumentParser(add_help=False)
     lake.add_argument("root", help="the lake's root folder")
     lake.add_argument("--format", default="parquet", help="storage format of the tables")
-    lake.add_argument("--database", default=DEFAULT_DATABASE, help="database of the tables")
+    lake.add_argument("--database", help="database of the tables; by default named after the root")
+    lake.add_argument(
+        "--location",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("LAYER", "FOLDER"),
+        help="keep bronze, silver or gold outside the root",
+    )
 
     refresh = command("refresh", _refresh, "build bronze, silver and gold from a capture", lake)
     refresh.add_argument("capture", help="folder or glob of JSON-lines files")
@@ -136,6 +179,20 @@ def _parser() -> argparse.ArgumentParser:
 
     exports = command("history", _history, "build the history tables and their reports", lake)
     exports.add_argument("exports", help="folder with one <table>.csv per history table")
+    exports.add_argument(
+        "--single-line", action="store_true", help="no value has a line break, so split large files"
+    )
+
+    explore = command("explore", _explore, "look at a stored lake without rebuilding it", lake)
+    explore.add_argument("view", choices=STORED_VIEWS)
+    explore.add_argument("--session", help="only this session")
+    explore.add_argument("--lap", type=int, help="the lap number for the view lap")
+    explore.add_argument("--output", help="new folder to write the result to")
+
+    migrate = command("migrate", _migrate, "copy a lake to a location per layer", lake)
+    for layer in migration.LAYERS:
+        migrate.add_argument(layer, help=f"new location of {layer}")
+    migrate.add_argument("--to-format", default="parquet", help="storage format of the copy")
 
     train = command("train", _train, "fit the linear lap-time model on a lake's gold table", lake)
     train.add_argument("model", help="file to store the model in")
@@ -146,6 +203,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("capture", help="folder in which JSON-lines files arrive")
     stream.add_argument("--every", help="keep running, with this trigger interval")
     stream.add_argument("--files-per-batch", type=int, help="the most files in one batch")
+    stream.add_argument("--format", default="parquet", help="storage format of the tables")
+    stream.add_argument("--strict", action="store_true", help="fail on a line that isn't JSON")
     stream.add_argument("--model", help="stored model for the scoring job")
 
     query = command("query", _query, "run a ready-made query over a folder of Parquet tables")

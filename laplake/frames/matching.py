@@ -11,7 +11,8 @@ from laplake.functions.numbers import quotient
 from laplake.operators.lookup import join_lookup
 from laplake.packets.decoding import frame_packets
 from laplake.packets.layouts import HEADER, LAP_STATE, TELEMETRY
-from laplake.sources.loads import LOAD, AppendTable
+from laplake.sources.loads import LOAD, AppendTable, KeyIndex, loads_of
+from laplake.sources.scratch import checkpoint
 
 PAIR_IDS = ("telemetry_capture_id", "lap_capture_id")
 
@@ -41,15 +42,20 @@ class FrameMatcher:
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, columns: Sequence[str], once_per_line: bool = False
+        self,
+        spark: SparkSession,
+        root: str,
+        columns: Sequence[str],
+        once_per_line: bool = False,
+        fmt: str = "parquet",
     ):
         self.columns = list(columns)
         self.once_per_line = once_per_line
         telemetry_fields, lap_fields = packet_fields(c for c in columns if c not in PAIR_IDS)
         self._fields = list(dict.fromkeys(["capture_id", *telemetry_fields, *lap_fields]))
         packet_schema = stored_schema([*self._fields, "is_telemetry", "segment"])
-        self._packets = AppendTable(spark, f"{root}/packets", packet_schema)
-        self._index = AppendTable(spark, f"{root}/segments", stored_schema(_SEGMENT))
+        self._packets = AppendTable(spark, f"{root}/packets", packet_schema, fmt)
+        self._index = KeyIndex(spark, f"{root}/segments", stored_schema(_SEGMENT), fmt)
 
     def match(self, capture: DataFrame, load: int) -> DataFrame:
         """Take in a load and return the pairs whose later packet is in it.
@@ -69,7 +75,8 @@ class FrameMatcher:
 
     def take_in(self, capture: DataFrame, load: int) -> DataFrame:
         """Store a load's packets, and return them with the earlier packets of their segments."""
-        if self._index.has_skipped(load):
+        last = self._index.last_load()
+        if last is not None and load < last and not self._packets.has(load):
             raise ValueError(f"load {load} is new, but later loads have been matched without it")
         decoded = (
             frame_packets(capture, self._fields)
@@ -77,11 +84,12 @@ class FrameMatcher:
             .withColumn("segment", quotient("frame_id", SEGMENT_FRAMES))
         )
         packets = self._packets.append(decoded, load)
-        segments = self._index.append(packets.select(_SEGMENT).distinct(), load).drop(LOAD)
-
-        shared = self._index.read().where(F.col(LOAD) < load).join(segments, _SEGMENT, "left_semi")
-        earlier_loads = [row[LOAD] for row in shared.select(LOAD).distinct().collect()]
-        if not earlier_loads:
+        segments = checkpoint(packets.select(_SEGMENT).distinct())
+        earlier_loads = []
+        if last is not None:
+            earlier_loads = loads_of(self._index.entries_for(segments).where(F.col(LOAD) < load))
+        self._index.add(segments, load)
+        if earlier_loads == []:
             return packets
-        earlier = self._packets.read(earlier_loads)
+        earlier = self._packets.read(earlier_loads).where(F.col(LOAD) < load)
         return packets.unionByName(join_lookup(earlier, segments, _SEGMENT, "left_semi"))

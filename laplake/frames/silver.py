@@ -36,9 +36,10 @@ SILVER_COLUMNS = (
 )
 
 # A frame gets one more salt for about every 5,000 packets of one type.
-_PROBE_SHARE = 0.001
+PROBE_SHARE = 0.001
 _SAMPLED_PER_SALT = 5
 _MAX_HOT_FRAMES = 10_000
+_STRETCH_BITS = 16
 
 
 def is_on_lap() -> Column:
@@ -73,10 +74,14 @@ def hot_frames(rows: DataFrame) -> DataFrame | None:
     nothing. The sample only decides how the join is spread, never which rows it returns, and a
     frame beyond the first `_MAX_HOT_FRAMES` has too small a share of the rows to matter.
     """
-    sample = rows.sample(_PROBE_SHARE, seed=0)
+    return hot_frames_of_sample(rows.sample(PROBE_SHARE, seed=0))
+
+
+def hot_frames_of_sample(sample: DataFrame) -> DataFrame | None:
+    """Like `hot_frames`, from `PROBE_SHARE` of the rows that another pass has already drawn."""
     if "is_telemetry" not in sample.columns:
         sample = frame_packets(sample, FRAME_KEYS)
-    most = 4 * shuffle_tasks(rows.sparkSession)
+    most = 4 * shuffle_tasks(sample.sparkSession)
 
     def salts(is_side: str) -> Column:
         return F.expr(f"least(count_if({is_side}) div {_SAMPLED_PER_SALT} + 1, {most})")
@@ -86,7 +91,7 @@ def hot_frames(rows: DataFrame) -> DataFrame | None:
         salts("is_telemetry").alias(LEFT_SALTS), salts("NOT is_telemetry").alias(RIGHT_SALTS)
     )
     hottest = frames.where(tasks > 1).orderBy(tasks.desc()).take(_MAX_HOT_FRAMES)
-    return literal_table(rows.sparkSession, hottest, frames.schema) if hottest else None
+    return literal_table(sample.sparkSession, hottest, frames.schema) if hottest else None
 
 
 def silver_frames(
@@ -123,6 +128,19 @@ def silver_from_capture(capture: DataFrame, columns: Sequence[str] = SILVER_COLU
     return silver_frames(*decoded_sides(capture, columns), columns, hot_frames(capture))
 
 
+def clustered_by_session(silver: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """Lay rows out for storing, so that a reader of one session skips the others' files and pages.
+
+    A large session is cut into stretches of frames, and the rows of a `hot` frame stay spread.
+    """
+    columns, piece = silver.columns, F.shiftright("frame_id", _STRETCH_BITS)
+    if hot is not None:
+        silver = silver.join(F.broadcast(hot), list(FRAME_KEYS), "left")
+        piece = F.when(F.col(LEFT_SALTS).isNull(), piece).otherwise(F.spark_partition_id())
+    pieces = silver.select(*columns, piece.alias("_piece")).hint("rebalance", "session_uid", "_piece")
+    return pieces.drop("_piece").sortWithinPartitions("session_uid", "frame_id")
+
+
 def decoded_sides(capture: DataFrame, columns: Iterable[str]) -> tuple[DataFrame, DataFrame]:
     """A capture's telemetry and lap states, decoded just as far as these silver columns need."""
     telemetry_fields, lap_fields = packet_fields(columns)

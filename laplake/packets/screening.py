@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laplake.packets.layouts import HEADER, LAP_STATE, TELEMETRY
+from laplake.sources.capture import TORN_LINE
 
 _TYPE_OFFSET = HEADER["packet_id"].offset
 _TYPE_BYTE = f"substring(packet, {_TYPE_OFFSET + 1}, 1)"
@@ -53,9 +54,14 @@ def good_packets(capture: DataFrame, packet_ids: Iterable[int] | None = None) ->
 
 
 def bad_packets(capture: DataFrame) -> DataFrame:
-    """The rows that aren't good packets, with their `reason` and, if cut short, `byte_count`."""
+    """The rows that aren't good packets, with their `reason` and, if cut short, `byte_count`.
+
+    A torn line of a capture file has the reason `not_json`.
+    """
     byte_count = F.when(F.col("reason").startswith("short"), F.octet_length("packet"))
     rejected = screen(capture).where("reason IS NOT NULL")
+    if TORN_LINE in capture.columns:
+        rejected = rejected.withColumn("reason", F.expr(f"nvl2({TORN_LINE}, 'not_json', reason)"))
     return rejected.select(*capture.columns, "reason", byte_count.alias("byte_count"))
 
 

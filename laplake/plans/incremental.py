@@ -11,7 +11,8 @@ from laplake.frames.silver import LAP_KEYS, SILVER_COLUMNS, hot_frames, packet_f
 from laplake.functions.numbers import ms_to_seconds
 from laplake.operators.lookup import with_group_values
 from laplake.packets.decoding import car_telemetry, lap_states
-from laplake.sources.loads import LOAD, AppendTable, UpsertTable
+from laplake.sources.loads import LOAD, AppendTable, UpsertTable, split_by_load
+from laplake.sources.scratch import scratch_scope
 
 _GOLD_SCHEMA = """
     session_uid string, lap_num int, speed int, throttle_pct double, steer float, brake_pct double,
@@ -23,13 +24,20 @@ _GOLD_SCHEMA = """
 class IncrementalSilver:
     """A silver table under `root` with one row per pair of capture ids, kept current by loads."""
 
-    def __init__(self, spark: SparkSession, root: str, columns: Sequence[str] = SILVER_COLUMNS):
-        self._matcher = FrameMatcher(spark, root, [*PAIR_IDS, *columns], once_per_line=True)
-        self._table = AppendTable(spark, f"{root}/rows", stored_schema(self._matcher.columns))
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        columns: Sequence[str] = SILVER_COLUMNS,
+        fmt: str = "parquet",
+    ):
+        self._matcher = FrameMatcher(spark, root, [*PAIR_IDS, *columns], once_per_line=True, fmt=fmt)
+        self._table = AppendTable(spark, f"{root}/rows", stored_schema(self._matcher.columns), fmt)
 
     def apply(self, capture: DataFrame, load: int) -> None:
         """Add the pairs that a load of capture rows completes. Repeating it changes nothing."""
-        self._table.append(self._matcher.match(capture, load), load)
+        with scratch_scope():
+            self._table.append(self._matcher.match(capture, load), load)
 
     def read(self) -> DataFrame:
         """The stored pairs, each with the `load` that completed it."""
@@ -39,9 +47,11 @@ class IncrementalSilver:
 class IncrementalGold:
     """A gold table under `root` whose laps are relabelled as later frames arrive."""
 
-    def __init__(self, spark: SparkSession, root: str, track_m: float = DEFAULT_TRACK_M):
+    def __init__(
+        self, spark: SparkSession, root: str, track_m: float = DEFAULT_TRACK_M, fmt: str = "parquet"
+    ):
         self.track_m = track_m
-        self._table = UpsertTable(spark, root, _GOLD_SCHEMA, LAP_KEYS, partition_by=LOAD)
+        self._table = UpsertTable(spark, root, _GOLD_SCHEMA, LAP_KEYS, fmt)
 
     def apply(self, silver: DataFrame, load: int) -> None:
         """Add a load of stored silver rows. Repeating it changes nothing."""
@@ -68,8 +78,7 @@ def load_week(load: Column) -> Column:
 
 def weekly_loads(capture: DataFrame) -> Iterator[tuple[DataFrame, int]]:
     """Cut a stored capture into its calendar weeks of landing, in order, to backfill a table."""
-    for load in sorted(row[0] for row in capture.select(week_load()).distinct().collect()):
-        yield capture.where(week_load() == load), load
+    return split_by_load(capture.withColumn(LOAD, week_load()))
 
 
 def silver_by_week(capture: DataFrame) -> DataFrame:
@@ -87,6 +96,6 @@ def silver_by_week(capture: DataFrame) -> DataFrame:
 
 
 def _relabel(rows: DataFrame) -> DataFrame:
-    """Raise each label to its lap's highest. Stored labels already cover a lap's unread rows."""
+    """Raise each label to its lap's highest."""
     highest = with_group_values(rows, LAP_KEYS, F.max("target_lap_s").alias("highest"))
     return highest.withColumn("target_lap_s", F.col("highest")).drop("highest")

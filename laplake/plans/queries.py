@@ -1,25 +1,18 @@
 """Ready-made runs of the telemetry jobs on a data folder.
 
-Unless they are given a lake, they store their tables in a scratch one.
+Unless they are given a lake, they store their tables in a scratch one. Of a given lake, the
+queries that only look at silver or gold use the tables that it already has.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laplake.frames.gold import (
-    DEFAULT_TRACK_M,
-    GOLD_COLUMNS,
-    SESSION_COLUMNS,
-    for_lap,
-    silver_inputs,
-)
-from laplake.frames.silver import LAP_KEYS, SILVER_COLUMNS
-from laplake.plans import incremental, telemetry
+from laplake.frames.gold import DEFAULT_TRACK_M
+from laplake.frames.silver import LAP_KEYS
+from laplake.plans import incremental, stored, telemetry
 from laplake.sources.lake import Lake
-from laplake.sources.loads import LOAD
-from laplake.sources.scratch import materialize, scratch_folder
+from laplake.sources.loads import LOAD, split_by_load
+from laplake.sources.scratch import scratch_folder
 from laplake.sources.tables import packet_capture
 
 # The long session that is studied for seasonality unless the caller names another.
@@ -31,31 +24,36 @@ def capture_quarantine(
 ) -> DataFrame:
     """The stored table of captured rows that can't be decoded, each with the reason."""
     lake = lake or Lake.scratch(spark)
-    capture = packet_capture(spark, data_dir).select("capture_id", "rig_id", "payload")
-    telemetry.quarantine(lake, capture, strict)
-    return lake.table(telemetry.QUARANTINE)
+    telemetry.quarantine(lake, packet_capture(spark, data_dir), strict)
+    return lake.table(telemetry.QUARANTINE).drop("captured_at", "landed_at")
 
 
 def silver_to_gold(
     spark: SparkSession, data_dir: str, track_m: float = DEFAULT_TRACK_M, lake: Lake | None = None
 ) -> DataFrame:
     """The stored gold table: every matched frame's features, labelled with its lap's time."""
-    return telemetry.build_gold(_lake_with_silver(spark, data_dir, lake, GOLD_COLUMNS), track_m)
+    return telemetry.build_gold(_lake_with_silver(spark, data_dir, lake), track_m)
 
 
 def gold_lap_slice(
     spark: SparkSession, data_dir: str, lap_num: int = 9, lake: Lake | None = None
 ) -> DataFrame:
     """One lap number of the stored gold table, across all sessions."""
-    return for_lap(silver_to_gold(spark, data_dir, lake=lake), lap_num)
+    return stored.lap_slice(_lake_with_gold(spark, data_dir, lake), lap_num)
 
 
 def session_features(
     spark: SparkSession, data_dir: str, session_uid: str = STUDY_SESSION, lake: Lake | None = None
 ) -> DataFrame:
     """One session's gold features and session clock, from a view over stored silver."""
-    lake = _lake_with_silver(spark, data_dir, lake, SESSION_COLUMNS)
-    return telemetry.publish_session(lake, session_uid)
+    return telemetry.publish_session(_lake_with_silver(spark, data_dir, lake), session_uid)
+
+
+def stored_lake_exploration(
+    spark: SparkSession, data_dir: str, session_uid: str | None = None, lake: Lake | None = None
+) -> DataFrame:
+    """Each lap's label, place on the session clock and sampling rate, from the stored tables."""
+    return stored.lap_overview(_lake_with_gold(spark, data_dir, lake), session_uid)
 
 
 def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,10 +68,9 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The laps of a gold table backfilled week by week. Each must end with a single label."""
-    silver = materialize(incremental.silver_by_week(packet_capture(spark, data_dir)))
     gold = incremental.IncrementalGold(spark, scratch_folder(spark, "gold"))
-    for load in sorted(row[LOAD] for row in silver.select(LOAD).distinct().collect()):
-        gold.apply(silver.where(F.col(LOAD) == load), load)
+    for silver, load in split_by_load(incremental.silver_by_week(packet_capture(spark, data_dir))):
+        gold.apply(silver, load)
     return (
         gold.read()
         .groupBy(*LAP_KEYS)
@@ -87,11 +84,15 @@ def gold_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _lake_with_silver(
-    spark: SparkSession, data_dir: str, lake: Lake | None, gold_columns: Sequence[str]
-) -> Lake:
-    """Store silver in full in the caller's lake, or just the needed columns in a scratch one."""
-    columns = SILVER_COLUMNS if lake else silver_inputs(gold_columns)
+def _lake_with_silver(spark: SparkSession, data_dir: str, lake: Lake | None) -> Lake:
     lake = lake or Lake.scratch(spark)
-    telemetry.build_silver(lake, packet_capture(spark, data_dir), columns)
+    if not lake.has(telemetry.SILVER):
+        telemetry.build_silver(lake, packet_capture(spark, data_dir))
+    return lake
+
+
+def _lake_with_gold(spark: SparkSession, data_dir: str, lake: Lake | None) -> Lake:
+    lake = _lake_with_silver(spark, data_dir, lake)
+    if not lake.has(telemetry.GOLD):
+        telemetry.build_gold(lake)
     return lake

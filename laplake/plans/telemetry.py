@@ -1,21 +1,22 @@
 """Jobs that take a packet capture from JSON-lines files through bronze and silver to gold."""
 
 import logging
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laplake.frames import gold
+from laplake.frames import gold, silver
 from laplake.frames.explore import in_lap_order
 from laplake.frames.gold import DEFAULT_TRACK_M
-from laplake.frames.silver import SILVER_COLUMNS, silver_from_capture
 from laplake.packets.decoding import packet_headers
 from laplake.packets.layouts import LAP_STATE, TELEMETRY
-from laplake.packets.screening import bad_packets, good_packets
+from laplake.packets.screening import bad_packets, good_packets, screen
 from laplake.sources import files
 from laplake.sources.capture import read_capture
-from laplake.sources.lake import DEFAULT_DATABASE, Lake, publish_view
+from laplake.sources.lake import Lake, publish_view
+from laplake.sources.scratch import checkpoint, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -58,31 +59,40 @@ def quarantine(lake: Lake, capture: DataFrame, strict: bool = False) -> DataFram
 
     In strict mode any bad row fails the load, after the quarantine has been stored for inspection.
     """
-    rejected = lake.replace(bad_packets(capture), QUARANTINE, FOLDERS[QUARANTINE])
-    if strict and not rejected.isEmpty():
-        reasons = dict(rejected.groupBy("reason").count().orderBy("reason").collect())
-        raise BadPacketsError(f"the capture has bad rows, see table {QUARANTINE}: {reasons}")
+    _store_bad_rows(lake, capture, strict)
     return good_packets(capture).select(*capture.columns)
 
 
-def build_silver(
-    lake: Lake, capture: DataFrame, columns: Sequence[str] = SILVER_COLUMNS
-) -> DataFrame:
-    """Decode and match the capture's good packets, and store the pairs."""
-    return lake.replace(silver_from_capture(capture, columns), SILVER, FOLDERS[SILVER])
+def quarantine_and_sample(lake: Lake, capture: DataFrame, strict: bool = False) -> DataFrame:
+    """Like `quarantine`, but return the sample that `build_silver` needs, drawn in the same pass."""
+    screened = screen(capture).withColumn("_drawn", F.rand(0) < silver.PROBE_SHARE)
+    kept = checkpoint(screened.where("_drawn OR reason IS NOT NULL").drop("packet", "reason"))
+    _store_bad_rows(lake, kept.drop("_drawn"), strict)
+    return kept.where("_drawn").drop("_drawn")
+
+
+def build_silver(lake: Lake, capture: DataFrame, sample: DataFrame | None = None) -> DataFrame:
+    """Decode and match the capture's good packets, and store the pairs, clustered by session."""
+    hot = silver.hot_frames(capture) if sample is None else silver.hot_frames_of_sample(sample)
+    pairs = silver.silver_frames(*silver.decoded_sides(capture, silver.SILVER_COLUMNS), hot=hot)
+    return lake.replace(silver.clustered_by_session(pairs, hot), SILVER, FOLDERS[SILVER])
 
 
 def load_silver(lake: Lake, capture_path: str, strict: bool = False) -> DataFrame:
     """Take capture files as far as silver. Going through bronze parses the JSON only once."""
     bronze = load_bronze(lake, capture_path)
-    quarantine(lake, bronze, strict)
-    return build_silver(lake, bronze)
+    with scratch_scope():
+        return build_silver(lake, bronze, quarantine_and_sample(lake, bronze, strict))
 
 
 def build_gold(lake: Lake, track_m: float = DEFAULT_TRACK_M) -> DataFrame:
-    """Derive gold from stored silver. Its order lets readers of one session skip most files."""
-    frames = gold.sortable_frames(lake.table(SILVER).select(*gold.silver_inputs()))
-    return lake.replace(gold.gold_features(in_lap_order(frames), track_m=track_m), GOLD)
+    """Derive gold from stored silver.
+
+    Its order lets readers of one session skip most files, and readers of one lap most pages.
+    """
+    with scratch_scope():
+        frames = gold.sortable_frames(lake.table(SILVER).select(*gold.silver_inputs()))
+        return lake.replace(gold.gold_features(in_lap_order(frames), track_m=track_m), GOLD)
 
 
 def publish_session(
@@ -98,30 +108,38 @@ def refresh(
     capture_path: str,
     root: str,
     fmt: str = "parquet",
-    database: str = DEFAULT_DATABASE,
+    database: str | None = None,
     track_m: float = DEFAULT_TRACK_M,
     strict: bool = False,
     stop_after: str = GOLD,
+    locations: Mapping[str, str] | None = None,
 ) -> Lake:
     """Bring bronze, quarantine, silver and gold up to date, each from the stored layer before it.
 
     A finished table records which capture files and settings it was built from. A later run keeps
-    it if they are unchanged, so a stopped run resumes at the first table it didn't finish.
+    it if they are unchanged, so a stopped run resumes at the first table it didn't finish. If
+    files have only been added, bronze loads just those.
     """
     if stop_after not in FOLDERS:
         raise ValueError(f"stop_after must be one of {', '.join(FOLDERS)}")
-    lake = Lake(spark, root, fmt, database)
-    source = _fingerprint(spark, capture_path)
+    lake = Lake(spark, root, fmt, database, locations)
+    source, sample = _fingerprint(spark, capture_path), None
+
+    def screen_bronze(_recorded: str) -> None:
+        nonlocal sample
+        sample = quarantine_and_sample(lake, lake.table(BRONZE), strict)
+
     steps = [
-        (BRONZE, source, lambda: load_bronze(lake, capture_path)),
-        (QUARANTINE, f"{source} {strict=}", lambda: quarantine(lake, lake.table(BRONZE), strict)),
-        (SILVER, source, lambda: build_silver(lake, lake.table(BRONZE))),
-        (GOLD, f"{source} track_m={float(track_m)}", lambda: build_gold(lake, track_m)),
+        (BRONZE, source, lambda recorded: _update_bronze(lake, capture_path, recorded, source)),
+        (QUARANTINE, f"{source} {strict=}", screen_bronze),
+        (SILVER, source, lambda _: build_silver(lake, lake.table(BRONZE), sample)),
+        (GOLD, f"{source} track_m={float(track_m)}", lambda _: build_gold(lake, track_m)),
     ]
-    for name, inputs, build in steps:
-        _build_unless_current(lake, name, inputs, build)
-        if name == stop_after:
-            break
+    with scratch_scope():
+        for name, inputs, build in steps:
+            build_unless_current(lake, name, inputs, build)
+            if name == stop_after:
+                break
     return lake
 
 
@@ -151,23 +169,50 @@ def reconcile(lake: Lake) -> DataFrame:
     return layers.fillna(0, ["silver_rows", "gold_rows", "gold_laps"])
 
 
-def _build_unless_current(lake: Lake, name: str, inputs: str, build: Callable[[], object]) -> None:
+def build_unless_current(lake: Lake, name: str, inputs: str, build: Callable[[str], object]) -> None:
+    """Call `build` with what the table was last built from, unless that is the same as `inputs`."""
     marker = f"{lake.location(name, FOLDERS[name])}/_built_from"
-    stamp = f"{inputs} format={lake.fmt}"
-    recorded = files.read_text(lake.spark, marker)
-    if recorded == stamp:
+    in_format = f" format={lake.fmt}"
+    recorded = files.read_text(lake.spark, marker) or ""
+    if recorded == inputs + in_format:
         logger.info("%s is up to date", name)
         lake.attach(name, FOLDERS[name])
         return
     logger.info("building %s", name)
     if recorded:
         files.write_text(lake.spark, marker, "")
-    build()
-    files.write_text(lake.spark, marker, stamp)
+    build(recorded.removesuffix(in_format))
+    files.write_text(lake.spark, marker, inputs + in_format)
+
+
+def _store_bad_rows(lake: Lake, capture: DataFrame, strict: bool) -> None:
+    rejected = lake.replace(bad_packets(capture), QUARANTINE, FOLDERS[QUARANTINE])
+    if strict and not rejected.isEmpty():
+        reasons = dict(rejected.groupBy("reason").count().orderBy("reason").collect())
+        raise BadPacketsError(f"the capture has bad rows, see table {QUARANTINE}: {reasons}")
+
+
+def _update_bronze(lake: Lake, path: str, loaded: str, present: str) -> None:
+    """Take bronze from one fingerprint of the files to another."""
+    since, until = _newest(loaded), _newest(present)
+    if loaded and _fingerprint(lake.spark, path, since) == loaded:
+        lake.attach(BRONZE, FOLDERS[BRONZE])
+        added = read_capture(lake.spark, path, changed_in=(since, until))
+        lake.append(added, BRONZE, FOLDERS[BRONZE], f"until-{until}")
+    else:
+        lake.replace(read_capture(lake.spark, path, changed_in=(-1, until)), BRONZE, FOLDERS[BRONZE])
+
+
+def _fingerprint(spark: SparkSession, path: str, until: int = 2**62) -> str:
+    """A digest of the names, sizes and times of the files changed by then. No content is read."""
+    changed = F.unix_millis("modificationTime")
+    listing = spark.read.format("binaryFile").load(path).where(changed <= until)
+    digest = F.bit_xor(F.xxhash64("path", "length", changed))
+    return "files={} digest={} newest={}".format(
+        *listing.agg(F.count("*"), digest, F.max(changed)).first()
+    )
 
 
-def _fingerprint(spark: SparkSession, path: str) -> str:
-    """A digest of the files' names, sizes and change times. Their content isn't read."""
-    listing = spark.read.format("binaryFile").load(path)
-    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return "files={} digest={}".format(*listing.agg(F.count("*"), digest).first())
+def _newest(fingerprint: str) -> int:
+    found = re.search(r"newest=(\d+)", fingerprint)
+    return int(found[1]) if found else -1

@@ -1,10 +1,12 @@
 """Readers for packet captures: JSON-lines files with one base64 packet per line."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 # The name under which capture files hold the packet.
 PAYLOAD_FIELD = "string"
+TORN_LINE = "torn_line"
 
 
 def capture_schema(payload_field: str = "payload") -> StructType:
@@ -20,14 +22,25 @@ def capture_schema(payload_field: str = "payload") -> StructType:
     )
 
 
-def read_capture(spark: SparkSession, path: str, payload_field: str = PAYLOAD_FIELD) -> DataFrame:
+def read_capture(
+    spark: SparkSession,
+    path: str,
+    payload_field: str = PAYLOAD_FIELD,
+    strict: bool = False,
+    changed_in: tuple[int, int] | None = None,
+) -> DataFrame:
     """Read a file, folder or glob of capture files.
 
-    Absent fields are null and any payload is accepted, but a line that isn't JSON fails the read:
-    it could only be kept as an empty row, which would hide the loss.
+    Absent fields are null and any payload is accepted. A line that isn't such JSON is kept as it
+    stands in `torn_line`, with all other columns null; in `strict` mode it fails the read.
+    `changed_in` reads only the files last changed after its first and up to its second time, in
+    milliseconds since 1970.
     """
-    lines = spark.read.json(path, capture_schema(payload_field), mode="FAILFAST")
-    return lines.withColumnRenamed(payload_field, "payload")
+    lines = _json_lines(spark.read, path, payload_field, strict)
+    if changed_in:
+        changed = F.unix_millis("_metadata.file_modification_time")
+        lines = lines.where(changed.between(changed_in[0] + 1, changed_in[1]))
+    return _capture_columns(lines, payload_field)
 
 
 def stream_capture(
@@ -35,10 +48,23 @@ def stream_capture(
     path: str,
     payload_field: str = PAYLOAD_FIELD,
     files_per_batch: int | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """Follow capture files as they arrive, with the same columns as `read_capture`."""
+    """Follow capture files as they arrive, with the same columns and modes as `read_capture`."""
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    lines = reader.json(path, capture_schema(payload_field), mode="FAILFAST")
-    return lines.withColumnRenamed(payload_field, "payload")
+    return _capture_columns(_json_lines(reader, path, payload_field, strict), payload_field)
+
+
+def _json_lines(reader, path: str, payload_field: str, strict: bool) -> DataFrame:
+    schema = capture_schema(payload_field).add(TORN_LINE, StringType())
+    mode = "FAILFAST" if strict else "PERMISSIVE"
+    return reader.json(path, schema, mode=mode, columnNameOfCorruptRecord=TORN_LINE)
+
+
+def _capture_columns(lines: DataFrame, payload_field: str) -> DataFrame:
+    """Spark keeps the fields that it could read from a torn line, but they can't be trusted."""
+    names = zip(capture_schema(payload_field).names, capture_schema().names, strict=True)
+    is_whole = F.col(TORN_LINE).isNull()
+    return lines.select(*(F.when(is_whole, F.col(old)).alias(new) for old, new in names), TORN_LINE)

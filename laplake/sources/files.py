@@ -9,6 +9,21 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system, so that two spellings of it are equal."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def move_data_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the files that Spark wrote to one folder into another on the same file system."""
+    file_system, pattern = locate(spark, f"{source}/part-*")
+    for status in file_system.globStatus(pattern) or ():
+        file = status.getPath()
+        if not file_system.rename(file, locate(spark, f"{target}/{file.getName()}")[1]):
+            raise OSError(f"could not move {file.toString()} to {target}")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     file_system, location = locate(spark, path)

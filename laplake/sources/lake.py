@@ -1,43 +1,63 @@
 """Named tables under one lake root, and session views."""
 
-import uuid
-from collections.abc import Iterable, Sequence
+import hashlib
+from collections.abc import Iterable, Mapping, Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 from laplake.functions.columns import quoted
 from laplake.sources import files
-from laplake.sources.scratch import scratch_folder
+from laplake.sources.scratch import on_release, scratch_folder
 from laplake.sources.tables import literal_table
 
-DEFAULT_DATABASE = "laplake"
+# Parquet skips whole pages by their ranges, so a page should hold less than a densely sampled lap.
+PAGE_ROWS = 1000
 
 
 class Lake:
     """A catalog database whose tables lie under `root` in the storage format `fmt`.
 
     A table stored with a `folder` is external and lies in that folder of the root. One without is
-    managed: it lies in the database's own folder, and dropping it also drops its files. Two lakes
-    that share a database also share their table names, so give each root its own.
+    managed: it lies in the database's own folder, and dropping it also drops its files.
+
+    `locations` moves layers elsewhere. A folder's first part is its layer, such as `bronze` or
+    `silver`; the quarantine goes with bronze, and `gold` is where managed tables lie.
+
+    By default the database is named after its folder, so two lakes never share tables. A database
+    that already lies elsewhere is refused.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, fmt: str = "parquet", database: str = DEFAULT_DATABASE
+        self,
+        spark: SparkSession,
+        root: str,
+        fmt: str = "parquet",
+        database: str | None = None,
+        locations: Mapping[str, str] | None = None,
     ):
-        file_system, location = files.locate(spark, root)
         self.spark = spark
-        self.root = file_system.makeQualified(location).toString()
+        self.root = files.qualified(spark, root)
         self.fmt = fmt
-        self.database = database
-        spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {{folder}}",
-            folder=f"{self.root}/managed",
-        )
+        self.locations = {name: files.qualified(spark, at) for name, at in (locations or {}).items()}
+        if "bronze" in self.locations:
+            self.locations.setdefault("quarantine", f"{self.locations['bronze']}/quarantine")
+        self._managed = self.locations.get("gold", f"{self.root}/managed")
+        self.database = database or f"laplake_{hashlib.sha256(self._managed.encode()).hexdigest()[:16]}"
+
+        database = quoted(self.database)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {{at}}", at=self._managed)
+        actual = dict(spark.sql(f"DESCRIBE DATABASE {database}").collect())["Location"]
+        if files.qualified(spark, unquote(actual)) != self._managed:
+            raise ValueError(f"database {self.database} lies in {actual}, not in {self._managed}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
-        """A new lake that lasts as long as the application and touches no existing table."""
-        return cls(spark, scratch_folder(spark, "lake"), database=f"laplake_{uuid.uuid4().hex}")
+        """A new lake that lasts as long as its scratch scope and touches no existing table."""
+        lake = cls(spark, scratch_folder(spark, "lake"))
+        on_release(lambda: spark.sql(f"DROP DATABASE IF EXISTS {quoted(lake.database)} CASCADE"))
+        return lake
 
     def table(self, name: str) -> DataFrame:
         """Read a table by name."""
@@ -49,10 +69,10 @@ class Lake:
 
     def location(self, name: str, folder: str | None = None) -> str:
         """Where a table's files lie."""
-        if folder:
-            return f"{self.root}/{folder}"
-        details = self.spark.sql(f"DESCRIBE DATABASE {quoted(self.database)}").collect()
-        return f"{dict(details)['Location']}/{name.lower()}"
+        if not folder:
+            return f"{self._managed}/{name.lower()}"
+        layer, slash, rest = folder.partition("/")
+        return self.locations.get(layer, f"{self.root}/{layer}") + slash + rest
 
     def replace(
         self,
@@ -62,24 +82,44 @@ class Lake:
         partition_by: Sequence[str] = (),
     ) -> DataFrame:
         """Store `rows` as the table's whole content and return the table, read back by name."""
-        writer = rows.write.format(self.fmt).mode("overwrite")
+        writer = self._writer(rows)
         if partition_by:
             writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
-        location = self.location(name, folder)
-        # A catalog that isn't persistent forgets a managed table but keeps its files, and Spark
-        # then refuses to create the table there unless it is given the path.
-        if folder or (files.exists(self.spark, location) and not self.has(name)):
-            writer = writer.option("path", location)
+        if folder:
+            writer = writer.option("path", self.location(name, folder))
+        elif not self.has(name) and files.exists(self.spark, self.location(name)):
+            self._adopt(name, rows.schema)
         writer.saveAsTable(self._qualified(name))
         return self.table(name)
 
+    def append(self, rows: DataFrame, name: str, folder: str | None, load: str) -> DataFrame:
+        """Add a named load to an unpartitioned table once, however often this is stopped and redone.
+
+        The rows are written to a hidden folder, and only moved into the table when all are there.
+        """
+        location = self.location(name, folder)
+        staged = f"{location}/_loads/{load}"
+        if not self.has_load(name, folder, load):
+            self._writer(rows.select(*map(quoted, self.table(name).columns))).save(staged)
+            files.write_text(self.spark, f"{staged}/_complete", "")
+        files.move_data_files(self.spark, staged, location)
+        self.spark.catalog.refreshTable(self._qualified(name))
+        return self.table(name)
+
+    def has_load(self, name: str, folder: str | None, load: str) -> bool:
+        """Whether `append` has all rows of this load, so that repeating it won't compute them."""
+        return files.exists(self.spark, f"{self.location(name, folder)}/_loads/{load}/_complete")
+
     def attach(self, name: str, folder: str | None = None) -> DataFrame:
         """Make files that an earlier run stored readable by name, and return the table."""
+        location = self.location(name, folder)
         if folder:
             self.drop([name])
-        if not self.has(name):
-            location = self.location(name, folder)
             self.spark.catalog.createTable(self._qualified(name), location, self.fmt)
+        elif self.has(name):
+            self.spark.catalog.refreshTable(self._qualified(name))
+        else:
+            self._adopt(name, self.spark.read.format(self.fmt).load(location).schema)
         return self.table(name)
 
     def drop(self, names: Iterable[str]) -> None:
@@ -94,6 +134,25 @@ class Lake:
             self.spark, columns, "column_no int, column_name string, data_type string"
         )
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        writer = rows.write.format(self.fmt).mode("overwrite")
+        return writer.option("parquet.page.row.count.limit", PAGE_ROWS)
+
+    def _adopt(self, name: str, schema: StructType) -> None:
+        """Register a managed table over files that a catalog without persistence has forgotten.
+
+        Spark won't create a managed table in a folder that has files, and makes it external if it
+        is given the path. So the table is created in a new folder and then pointed at its own.
+        """
+        move_database = f"ALTER DATABASE {quoted(self.database)} SET LOCATION {{at}}"
+        self.spark.sql(move_database, at=scratch_folder(self.spark, "catalog"))
+        try:
+            self.spark.catalog.createTable(self._qualified(name), source=self.fmt, schema=schema)
+        finally:
+            self.spark.sql(move_database, at=self._managed)
+        move_table = f"ALTER TABLE {self._qualified(name)} SET LOCATION {{at}}"
+        self.spark.sql(move_table, at=self.location(name))
+
     def _qualified(self, name: str) -> str:
         return f"{quoted(self.database)}.{quoted(name)}"
 

@@ -1,121 +1,190 @@
-"""Parquet tables that change by numbered loads, such as weekly deliveries or stream batches.
+"""Tables that change by numbered loads, such as weekly deliveries or stream batches.
 
-After a stop, the interrupted load is simply applied again under the same number.
+Each load only adds a folder, so its cost follows its own size. After a stop, the interrupted load
+is simply applied again under the same number.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+import json
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from laplake.operators.lookup import join_lookup
 from laplake.sources import files
+from laplake.sources.scratch import checkpoint, scratch_folder, scratch_scope
 
 LOAD = "load"
 
+_VERSION = "version"
+_MERGED_AT_ONCE = 8
+_MAX_LISTED_VALUES = 1000
+
+
+def split_by_load(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """Cut rows into their `load`s, in order, with a single pass."""
+    folder = f"{scratch_folder(rows.sparkSession, 'loads')}/rows"
+    rows.write.partitionBy(LOAD).parquet(folder)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    for load in sorted(row[LOAD] for row in stored.select(LOAD).distinct().collect()):
+        yield stored.where(F.col(LOAD) == load).drop(LOAD), load
+
 
 class AppendTable:
     """A table in which each load owns one partition, so repeating a load can't add rows."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        fmt: str = "parquet",
+        load_column: str = LOAD,
+    ):
         self.spark = spark
         self.path = path
+        self.fmt = fmt
+        self.load_column = load_column
         self.columns = schema.names
-        self.schema = StructType([*schema.fields, StructField(LOAD, LongType())])
+        self.schema = StructType([*schema.fields, StructField(load_column, LongType())])
 
     def append(self, rows: DataFrame, load: int) -> DataFrame:
         """Store a load's rows and return them as stored."""
-        rows.select(*self.columns).write.mode("overwrite").parquet(self._folder(load))
+        rows.select(*self.columns).write.save(self._folder(load), self.fmt, "overwrite")
         return self.read([load])
 
     def read(self, loads: Iterable[int] | None = None) -> DataFrame:
-        """The rows of all loads, or of the given ones, each with its `load` number."""
-        reader = self.spark.read.schema(self.schema)
+        """The rows of all loads, or of the given ones, each with its load's number."""
+        reader = self.spark.read.schema(self.schema).format(self.fmt)
         if not files.exists(self.spark, self.path):
-            return reader.parquet()
-        folders = [self.path] if loads is None else map(self._folder, loads)
-        return reader.option("basePath", self.path).parquet(*folders)
+            return reader.load([])
+        folders = [self.path] if loads is None else list(map(self._folder, loads))
+        return reader.option("basePath", self.path).load(folders)
 
-    def has_skipped(self, load: int) -> bool:
-        """Whether the table lacks this load although it has rows of a later one."""
-        if files.exists(self.spark, self._folder(load)):
-            return False
-        return not self.read().where(F.col(LOAD) > load).isEmpty()
+    def has(self, load: int) -> bool:
+        """Whether this load has been begun."""
+        return files.exists(self.spark, self._folder(load))
 
     def _folder(self, load: int) -> str:
-        return f"{self.path}/{LOAD}={load}"
+        return f"{self.path}/{self.load_column}={load}"
+
+
+class KeyIndex:
+    """Tells which loads hold a key, from a number of folders that hardly grows with the loads.
+
+    Whenever eight folders cover equally many loads, they are written again as one, sorted by key.
+    A small file names the current folders. There are two such files, written in turn, so that a stop
+    always leaves a whole one.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: StructType, fmt: str = "parquet"):
+        self.spark = spark
+        self.keys = keys.names
+        schema = StructType([*keys.fields, StructField(LOAD, LongType())])
+        self._folders = AppendTable(spark, path, schema, fmt, "through")
+        self._heads = [f"{path}/_head_{turn}" for turn in range(2)]
+
+    def last_load(self) -> int | None:
+        """The highest load that has been added."""
+        _, folders = self._head()
+        return folders[-1] if folders else None
+
+    def add(self, rows: DataFrame, load: int) -> None:
+        """Record the keys of a load's rows, unless this load or a later one has been added."""
+        added, folders = self._head()
+        if folders and load <= folders[-1]:
+            return
+        kept, count = len(folders), added + 1
+        while count % _MERGED_AT_ONCE == 0:
+            kept, count = kept - _MERGED_AT_ONCE + 1, count // _MERGED_AT_ONCE
+        entries = rows.select(*self.keys).distinct().withColumn(LOAD, F.lit(load).cast("long"))
+        if merged := folders[kept:]:
+            entries = entries.union(self._folders.read(merged).drop("through")).orderBy(*self.keys)
+        self._folders.append(entries, load)
+        head = json.dumps({"added": added + 1, "folders": [*folders[:kept], load]})
+        files.write_text(self.spark, self._heads[added % 2], head)
+
+    def read(self) -> DataFrame:
+        """Every key with each `load` that holds it."""
+        return self._folders.read(self._head()[1]).drop("through")
+
+    def entries_for(self, rows: DataFrame) -> DataFrame:
+        """The entries for the keys of stored `rows`. Null keys match each other."""
+        added, _ = self._head()
+        entries, first = self.read(), F.col(self.keys[0])
+        if added >= _MERGED_AT_ONCE:
+            # A short list of values reaches the scan, which then skips most of the sorted files.
+            if (values := _listed(rows, self.keys[0])) is not None:
+                entries = entries.where(first.isin(values) | first.isNull())
+        wanted = rows.select(self.key()).distinct()
+        return entries.select("*", self.key()).join(wanted, "_key", "left_semi").drop("_key")
+
+    def key(self) -> Column:
+        """All key columns as one value, which can be joined on even if it holds nulls."""
+        return F.struct(*self.keys).alias("_key")
+
+    def _head(self) -> tuple[int, list[int]]:
+        texts = (files.read_text(self.spark, path) or "" for path in self._heads)
+        heads = (json.loads(text) for text in texts if text.endswith("}"))
+        return max(((head["added"], head["folders"]) for head in heads), default=(0, []))
+
+
+def loads_of(entries: DataFrame) -> list[int] | None:
+    """The loads of index entries, for `AppendTable.read`. Very many are simply read as all."""
+    return _listed(entries, LOAD)
 
 
 class UpsertTable:
-    """A table in which a load rewrites only the partitions that its `keys` reach.
+    """A table in which a load replaces the rows of just the `keys` that it changes.
 
-    Replacing Parquet partitions isn't atomic, so their new content is staged first. A stop before
-    staging is complete leaves the table untouched; after that, the next merge finishes the copy.
+    The load's folder gets all new rows of those keys, and an index says which folder is a key's
+    newest. Replaced rows stay in their files but aren't read. A load counts once it is in the index,
+    so a reader never sees half of one.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        schema: StructType | str,
-        keys: Sequence[str],
-        partition_by: str,
+        self, spark: SparkSession, root: str, schema: str, keys: Sequence[str], fmt: str = "parquet"
     ):
-        self.spark = spark
-        self.schema = schema
-        self.keys = list(keys)
-        self.partition_by = partition_by
-        self.path = f"{root}/rows"
-        self._staged = f"{root}/staged"
-        self._applied = f"{root}/applied"
+        columns = StructType.fromDDL(schema)
+        self._rows = AppendTable(spark, f"{root}/rows", columns, fmt, _VERSION)
+        self._index = KeyIndex(spark, f"{root}/keys", StructType([columns[k] for k in keys]), fmt)
 
     def read(self) -> DataFrame:
-        """The stored rows."""
-        folders = [self.path] if files.exists(self.spark, self.path) else []
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        """The current rows."""
+        return self._rows_at(self._newest(self._index.read()), None)
 
     def merge(
         self, changes: DataFrame, load: int, combine: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Apply a load once.
+        """Apply a load once. A new load needs a higher number than all before it.
 
-        `combine` gets the changes together with every stored row of the partitions they reach,
-        and returns those partitions' new rows. It must leave rows without changes as they are, and
-        must not empty a stored partition. `changes` is read several times, so it should be stored.
+        `combine` gets the changes together with the current rows of their keys, and returns those
+        keys' new rows. `changes` is read several times, so it should be stored.
         """
-        self._publish_staged()
-        if files.exists(self.spark, f"{self._applied}/{load}"):
-            return
-        merged = combine(self._reached_by(changes).unionByName(changes))
-        merged.write.mode("overwrite").parquet(self._staged)
-        files.write_text(self.spark, f"{self._staged}/_load", str(load))
-        self._publish_staged()
-
-    def _reached_by(self, changes: DataFrame) -> DataFrame:
-        """All stored rows of the partitions that receive a change or hold a changed key."""
-        stored = self.read()
-        if not files.exists(self.spark, self.path):
-            return stored
-        partition = F.col(self.partition_by).cast("string")
-        reached = changes.select(partition)
-        if self.partition_by not in self.keys:
-            stored_keys = stored.select(*self.keys, self.partition_by)
-            changed_keys = changes.select(*self.keys).distinct()
-            holders = join_lookup(stored_keys, changed_keys, self.keys, "left_semi")
-            reached = reached.union(holders.select(partition))
-        return stored.where(partition.isin([row[0] for row in reached.distinct().collect()]))
-
-    def _publish_staged(self) -> None:
-        load = files.read_text(self.spark, f"{self._staged}/_load")
-        if not load or files.exists(self.spark, f"{self._applied}/{load}"):
+        last = self._index.last_load()
+        if last is not None and load <= last:
+            if not self._rows.has(load):
+                raise ValueError(f"load {load} is new, but later loads have been merged without it")
             return
-        (
-            self.spark.read.schema(self.schema)
-            .parquet(self._staged)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.partition_by)
-            .parquet(self.path)
-        )
-        files.write_text(self.spark, f"{self._applied}/{load}", "")
+        with scratch_scope():
+            rows = changes
+            if last is not None:
+                newest = checkpoint(self._newest(self._index.entries_for(changes)))
+                rows = self._rows_at(newest, loads_of(newest)).unionByName(changes)
+            self._rows.append(combine(rows), load)
+            self._index.add(changes, load)
+
+    def _newest(self, entries: DataFrame) -> DataFrame:
+        return entries.groupBy(self._index.key()).agg(F.max(LOAD).alias(LOAD))
+
+    def _rows_at(self, newest: DataFrame, loads: list[int] | None) -> DataFrame:
+        stored = self._rows.read(loads).select("*", self._index.key())
+        wanted = newest.withColumnRenamed(LOAD, _VERSION)
+        return join_lookup(stored, wanted, ["_key", _VERSION], "left_semi").select(self._rows.columns)
+
+
+def _listed(rows: DataFrame, column: str) -> list | None:
+    """A column's distinct values, or None if they are too many to list."""
+    found = rows.select(column).distinct().take(_MAX_LISTED_VALUES + 1)
+    return [row[0] for row in found] if len(found) <= _MAX_LISTED_VALUES else None

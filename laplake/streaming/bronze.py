@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from laplake.sources.capture import capture_schema
-from laplake.sources.loads import LOAD, AppendTable
+from laplake.sources.loads import LOAD, AppendTable, KeyIndex, loads_of
+from laplake.sources.scratch import rereadable, store_and_measure
 from laplake.streaming.job import StreamJob
 
 # The ten minutes in which a line landed, counted from 1970.
@@ -15,30 +17,28 @@ class BronzeIngest(StreamJob):
     """Appends each capture id to a bronze table exactly once, however late its copies come.
 
     Copies are equal in every column, so an earlier one lies in the same landing slot. A batch is
-    checked only against the ids of its own slots, and Parquet's statistics skip all other files.
+    checked only against the batches that an index names for its own slots.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self._table = AppendTable(spark, f"{root}/rows", capture_schema().add("slot", "long"))
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+        super().__init__(spark, root, fmt)
+        self._table = AppendTable(spark, f"{root}/rows", capture_schema(), fmt)
+        self._index = KeyIndex(spark, f"{root}/slots", StructType.fromDDL("slot long"), fmt)
 
     def apply(self, capture: DataFrame, batch: int) -> None:
-        lines = capture.withColumn("slot", F.expr(_LANDING_SLOT)).persist()
-        try:
-            self._table.append(self._unseen(lines, batch), batch)
-        finally:
-            lines.unpersist()
-
-    def read(self) -> DataFrame:
-        return self._table.read().select(*capture_schema().names)
-
-    def _unseen(self, lines: DataFrame, batch: int) -> DataFrame:
+        lines = rereadable(capture).withColumn("slot", F.expr(_LANDING_SLOT))
         is_anonymous = F.col("capture_id").isNull() | F.col("slot").isNull()
-        slots, anonymous = lines.agg(F.collect_set("slot"), F.count_if(is_anonymous)).first()
+        slots = lines.groupBy("slot").agg(F.count_if(is_anonymous).alias("anonymous"))
+        slots, anonymous = store_and_measure(slots, F.sum("anonymous"))
         if anonymous:
             raise ValueError(f"{anonymous} lines have no capture_id or no landed_at")
-        if not slots:
-            return lines
-        nearby = f"{LOAD} < {batch} AND slot IN ({', '.join(map(str, slots))})"
-        known_ids = self._table.read().where(nearby).select("capture_id").hint("merge")
-        return lines.dropDuplicates(["capture_id"]).join(known_ids, "capture_id", "left_anti")
+
+        is_earlier = F.col(LOAD) < batch
+        nearby = self._table.read(loads_of(self._index.entries_for(slots).where(is_earlier)))
+        known_ids = nearby.where(is_earlier).select("capture_id").hint("merge")
+        unseen = lines.dropDuplicates(["capture_id"]).join(known_ids, "capture_id", "left_anti")
+        self._table.append(unseen, batch)
+        self._index.add(slots, batch)
+
+    def read(self) -> DataFrame:
+        return self._table.read().drop(LOAD)

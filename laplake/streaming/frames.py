@@ -17,10 +17,16 @@ from laplake.streaming.job import StreamJob
 class SilverStream(StreamJob):
     """Appends each silver row as soon as its second packet arrives. Bad payloads are skipped."""
 
-    def __init__(self, spark: SparkSession, root: str, columns: Sequence[str] = SILVER_COLUMNS):
-        super().__init__(spark, root)
-        self._matcher = FrameMatcher(spark, root, columns)
-        self._table = AppendTable(spark, f"{root}/rows", stored_schema(columns))
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        columns: Sequence[str] = SILVER_COLUMNS,
+        fmt: str = "parquet",
+    ):
+        super().__init__(spark, root, fmt)
+        self._matcher = FrameMatcher(spark, root, columns, fmt=fmt)
+        self._table = AppendTable(spark, f"{root}/rows", stored_schema(columns), fmt)
 
     def apply(self, capture: DataFrame, batch: int) -> None:
         self._table.append(self._matcher.match(capture, batch), batch)
@@ -34,13 +40,13 @@ class LapTimeScoring(StreamJob):
 
     SHOWN = ("session_uid", "frame_id", "lap_num", "lap_ms", "speed")
 
-    def __init__(self, spark: SparkSession, root: str, model_path: str):
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, model_path: str, fmt: str = "parquet"):
+        super().__init__(spark, root, fmt)
         self.model = LinearModel.load(spark, model_path)
         self._columns = list(dict.fromkeys([*self.SHOWN, *FEATURES]))
-        self._matcher = FrameMatcher(spark, root, silver_inputs(self._columns))
+        self._matcher = FrameMatcher(spark, root, silver_inputs(self._columns), fmt=fmt)
         schema = stored_schema(self.SHOWN).add("predicted_lap_s", DoubleType())
-        self._table = AppendTable(spark, f"{root}/rows", schema)
+        self._table = AppendTable(spark, f"{root}/rows", schema, fmt)
 
     def apply(self, capture: DataFrame, batch: int) -> None:
         features = gold_features(self._matcher.match(capture, batch), self._columns)

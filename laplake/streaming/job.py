@@ -2,21 +2,29 @@
 
 Packets can land days late and none may be dropped, so no watermark could ever release state.
 Spark's state store would then grow without end and keep a hot key in one partition. The jobs hold
-their state in their own Parquet tables instead, and apply each batch as a numbered load.
+their state in their own tables instead, and apply each batch as a numbered load.
 """
 
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from laplake.sources.capture import TORN_LINE
+from laplake.sources.loads import AppendTable
+from laplake.sources.scratch import materialize, scratch_scope, store_and_measure
 
 
 class StreamJob(ABC):
     """A job over a stream of capture rows. Starting it again on the same root resumes it."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
         self.spark = spark
         self.root = root
+        torn_schema = StructType.fromDDL(f"{TORN_LINE} string, reason string")
+        self._quarantine = AppendTable(spark, f"{root}/quarantine", torn_schema, fmt)
 
     @abstractmethod
     def apply(self, capture: DataFrame, batch: int) -> None:
@@ -26,6 +34,10 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's result so far."""
 
+    def quarantined(self) -> DataFrame:
+        """The lines that weren't JSON and were set aside, each with the `load` that it came in."""
+        return self._quarantine.read()
+
     def start(self, capture: DataFrame, every: str = "1 minute") -> StreamingQuery:
         """Follow a streaming capture until stopped."""
         return self._writer(capture).trigger(processingTime=every).start()
@@ -36,4 +48,14 @@ class StreamJob(ABC):
 
     def _writer(self, capture: DataFrame):
         writer = capture.writeStream.option("checkpointLocation", f"{self.root}/checkpoint")
-        return writer.foreachBatch(self.apply)
+        return writer.foreachBatch(self._take)
+
+    def _take(self, capture: DataFrame, batch: int) -> None:
+        with scratch_scope():
+            if TORN_LINE in capture.columns:
+                capture, torn_count = store_and_measure(capture, F.count(TORN_LINE), materialize)
+                if torn_count:
+                    torn = capture.selectExpr(TORN_LINE, "'not_json' AS reason").dropna()
+                    self._quarantine.append(torn, batch)
+                capture = capture.where(f"{TORN_LINE} IS NULL").drop(TORN_LINE)
+            self.apply(capture, batch)

@@ -1,4 +1,4 @@
-"""Live monitors of the recording rigs. Their tables are partitioned by day of capture."""
+"""Live monitors of the recording rigs."""
 
 import datetime
 from collections.abc import Sequence
@@ -18,14 +18,16 @@ class PacketRate(StreamJob):
 
     SCHEMA = """
         rig_id long, minute_start timestamp_ntz, line_count long, telemetry_packets long,
-        lap_packets long, bad_lines long, late_lines long, day date
+        lap_packets long, bad_lines long, late_lines long
     """
-    KEYS = ("rig_id", "minute_start", "day")
+    KEYS = ("rig_id", "minute_start")
 
-    def __init__(self, spark: SparkSession, root: str, late_after_s: int = 600):
-        super().__init__(spark, root)
+    def __init__(
+        self, spark: SparkSession, root: str, late_after_s: int = 600, fmt: str = "parquet"
+    ):
+        super().__init__(spark, root, fmt)
         self.late_after = datetime.timedelta(seconds=late_after_s)
-        self._table = UpsertTable(spark, root, self.SCHEMA, self.KEYS, "day")
+        self._table = UpsertTable(spark, root, self.SCHEMA, self.KEYS, fmt)
 
     def apply(self, capture: DataFrame, batch: int) -> None:
         is_good = F.col("reason").isNull()
@@ -40,12 +42,11 @@ class PacketRate(StreamJob):
                 F.count_if(~is_good).alias("bad_lines"),
                 F.count_if(is_late).alias("late_lines"),
             )
-            .withColumn("day", F.col("minute_start").cast("date"))
         )
         self._table.merge(checkpoint(changes), batch, self._combine)
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("day")
+        return self._table.read()
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         counts = [name for name in rows.columns if name not in self.KEYS]
@@ -56,7 +57,7 @@ class RigActivity(StreamJob):
     """Keeps each rig's unbroken recording periods. A late line can extend one or join two.
 
     Periods are stored cut at midnight, so a rig that never stops still has bounded groups and a
-    batch rewrites only its own days. `read` joins the pieces again.
+    batch rewrites only its own rigs' days. `read` joins the pieces again.
     """
 
     SCHEMA = """
@@ -64,11 +65,11 @@ class RigActivity(StreamJob):
     """
     KEYS = ("rig_id", "day")
 
-    def __init__(self, spark: SparkSession, root: str, max_gap_s: int = 10):
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, max_gap_s: int = 10, fmt: str = "parquet"):
+        super().__init__(spark, root, fmt)
         self.max_gap_s = max_gap_s
         self._max_gap = F.lit(datetime.timedelta(seconds=max_gap_s))
-        self._table = UpsertTable(spark, root, self.SCHEMA, self.KEYS, "day")
+        self._table = UpsertTable(spark, root, self.SCHEMA, self.KEYS, fmt)
 
     def apply(self, capture: DataFrame, batch: int) -> None:
         # Lines within one slot as long as the gap always share a period.

@@ -12,23 +12,18 @@ from laplake.sources.loads import UpsertTable
 from laplake.sources.scratch import checkpoint
 from laplake.streaming.job import StreamJob
 
-# A row stays in the partition of the batches during which it first appeared. Live sessions are
-# recent, so a batch rewrites the newest cohorts and leaves finished sessions alone.
-BATCHES_PER_COHORT = 20
-
 
 class LapTargets(StreamJob):
     """Keeps each lap's packet count and largest clock, and whether a later lap has begun."""
 
     SCHEMA = """
-        session_uid string, lap_num int, packets long, target_lap_s double, is_closed boolean,
-        cohort int
+        session_uid string, lap_num int, packets long, target_lap_s double, is_closed boolean
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+        super().__init__(spark, root, fmt)
         # Keyed by session, because a new lap also closes the session's earlier ones.
-        self._table = UpsertTable(spark, root, self.SCHEMA, ["session_uid"], "cohort")
+        self._table = UpsertTable(spark, root, self.SCHEMA, ["session_uid"], fmt)
 
     def apply(self, capture: DataFrame, batch: int) -> None:
         changes = (
@@ -39,23 +34,21 @@ class LapTargets(StreamJob):
                 F.count("*").alias("packets"),
                 ms_to_seconds(F.max("lap_ms")).alias("target_lap_s"),
             )
-            .withColumns({"is_closed": F.lit(False), "cohort": _cohort(batch)})
+            .withColumn("is_closed", F.lit(False))
         )
         self._table.merge(checkpoint(changes), batch, self._combine)
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("cohort")
+        return self._table.read()
 
     @staticmethod
     def _combine(rows: DataFrame) -> DataFrame:
         laps = rows.groupBy(*LAP_KEYS).agg(
             F.sum("packets").alias("packets"),
             F.max("target_lap_s").alias("target_lap_s"),
-            F.bool_or("is_closed").alias("is_closed"),
-            F.min("cohort").alias("cohort"),
         )
         is_followed = F.col("lap_num") < F.max("lap_num").over(Window.partitionBy("session_uid"))
-        return laps.withColumn("is_closed", F.col("is_closed") | is_followed)
+        return laps.withColumn("is_closed", is_followed)
 
 
 class SessionState(StreamJob):
@@ -64,15 +57,14 @@ class SessionState(StreamJob):
     SCHEMA = """
         session_uid string,
         telemetry_frame long, speed int, gear int, engine_temp int, telemetry_capture_id long,
-        lap_frame long, lap_num int, lap_ms long, car_position int, lap_capture_id long,
-        cohort int
+        lap_frame long, lap_num int, lap_ms long, car_position int, lap_capture_id long
     """
     TELEMETRY_CHANNELS = ("speed", "gear", "engine_temp")
     LAP_CHANNELS = ("lap_num", "lap_ms", "car_position")
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
-        self._table = UpsertTable(spark, root, self.SCHEMA, ["session_uid"], "cohort")
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+        super().__init__(spark, root, fmt)
+        self._table = UpsertTable(spark, root, self.SCHEMA, ["session_uid"], fmt)
 
     def apply(self, capture: DataFrame, batch: int) -> None:
         channels = [*self.TELEMETRY_CHANNELS, *self.LAP_CHANNELS]
@@ -86,11 +78,11 @@ class SessionState(StreamJob):
             "if(is_telemetry, NULL, capture_id) AS lap_capture_id",
             *channels,
         )
-        changes = self._combine(states.withColumn("cohort", _cohort(batch)))
+        changes = self._combine(states)
         self._table.merge(checkpoint(changes), batch, self._combine)
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("cohort", "telemetry_capture_id", "lap_capture_id")
+        return self._table.read().drop("telemetry_capture_id", "lap_capture_id")
 
     def _combine(self, states: DataFrame) -> DataFrame:
         def newest(side: str, channels: Sequence[str]) -> Column:
@@ -102,10 +94,5 @@ class SessionState(StreamJob):
         sessions = states.groupBy("session_uid").agg(
             newest("telemetry", self.TELEMETRY_CHANNELS),
             newest("lap", self.LAP_CHANNELS),
-            F.min("cohort").alias("cohort"),
         )
-        return sessions.select("session_uid", "telemetry.*", "lap.*", "cohort").drop("order")
-
-
-def _cohort(batch: int) -> Column:
-    return F.lit(batch // BATCHES_PER_COHORT)
+        return sessions.select("session_uid", "telemetry.*", "lap.*").drop("order")

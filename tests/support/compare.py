@@ -2,13 +2,15 @@
 
 import contextlib
 import io
+import uuid
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laplake.definitions import sql_definition
@@ -69,3 +71,20 @@ def largest_share(rows: DataFrame) -> float:
     """The share of the rows that the fullest partition holds."""
     sizes = [row[1] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
+
+
+def stage_totals(spark: SparkSession, job: Callable[[], object]) -> list[tuple[int, int]]:
+    """The rows read from files and the rows shuffled by each stage of all that `job` runs."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        job()
+    finally:
+        context.removeJobTag(tag)
+    scala = context._jsc.sc()
+    scala.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, scala.statusTracker().getJobIdsForTag(tag))
+    # Spark soon forgets the stages that it skipped.
+    known = filter(context.statusTracker().getStageInfo, {n for job in jobs for n in job.stageIds})
+    stages = map(scala.statusStore().lastStageAttempt, known)
+    return [(stage.inputRecords(), stage.shuffleWriteRecords()) for stage in stages]

@@ -2,7 +2,7 @@
 
 import pytest
 
-from laplake.cli import main, named_queries
+from laplake.cli import STORED_VIEWS, main, named_queries
 from tests.support.packets import lap_state, line, telemetry, write_lines
 
 
@@ -17,11 +17,15 @@ def test_a_query_result_can_be_stored(spark, rough_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "result")).first().packets > 0
 
 
-def test_refresh_train_and_score(spark, lake, tmp_path):
+def test_refresh_explore_train_and_score(spark, lake, tmp_path):
     inbox, model, scores = (str(tmp_path / name) for name in ("inbox", "model.json", "scores"))
     lines = [line(1, telemetry()), line(2, lap_state(lap_ms=1500))]
     write_lines(tmp_path / "inbox" / "a.json", lines)
     main(["refresh", lake.root, inbox, "--database", lake.database])
+    for view in STORED_VIEWS:
+        lap = ["--lap", "1"] if view == "lap" else []
+        main(["explore", lake.root, view, *lap, "--session", "1", "--output", str(tmp_path / view)])
+        assert spark.read.parquet(str(tmp_path / view)).count() == 1
     main(["train", lake.root, model, "--database", lake.database])
     main(["stream", "scoring", scores, inbox, "--model", model])
     assert spark.read.parquet(f"{scores}/rows").first().predicted_lap_s == 1.5

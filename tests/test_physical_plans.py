@@ -6,8 +6,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from laplake.cli import named_queries
-from laplake.frames.silver import silver_from_capture
-from tests.support.compare import final_plan, largest_share
+from laplake.frames.clean import with_latest_lap_state
+from laplake.frames.gold import silver_inputs
+from laplake.frames.silver import clustered_by_session, silver_from_capture
+from laplake.models.features import rolling_features
+from laplake.operators.lookup import join_lookup
+from laplake.operators.ranking import sort_and_rank
+from laplake.plans import stored
+from laplake.plans import telemetry as jobs
+from laplake.sources.scratch import materialize
+from laplake.sources.tables import packet_capture
+from tests.support.compare import final_plan, largest_share, stage_totals
 from tests.support.packets import capture_of, encoded, lap_state, telemetry
 
 QUERIES = named_queries()
@@ -60,3 +69,64 @@ def test_a_frame_with_very_many_copies_is_spread(spark, settings, build):
     silver = silver_from_capture(capture_of(spark, sent).select("payload").union(copies), ["speed"])
     assert silver.count() == 200_050
     assert largest_share(silver) < 0.3
+
+
+@pytest.mark.parametrize("name", ["lap_progress_by_track", "track_progress_profile"])
+def test_a_lookup_too_large_to_broadcast_costs_no_further_scans(spark, settings, rough_dir, name):
+    lines, scans = packet_capture(spark, rough_dir).count(), []
+    for limit in ("10MB", "-1"):
+        settings({"spark.sql.autoBroadcastJoinThreshold": limit})
+        stages = stage_totals(spark, lambda: QUERIES[name](spark, rough_dir).collect())
+        scans.append(sum(read == lines for read, _ in stages))
+    assert 0 < scans[1] <= scans[0]
+
+
+def test_chained_lookups_compute_their_input_once(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = spark.range(0, 100, 1, 2).mapInArrow(counted, "id long")
+    for name in "abc":
+        rows = join_lookup(rows, spark.range(100).withColumn(name, F.lit(1)), ["id"])
+    assert rows.count() == computed.value == 100
+
+
+def test_a_frame_heard_very_often_and_a_frozen_lap_clock_are_salted(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(20_000).selectExpr("id", "'1' AS session_uid", "if(id % 2 = 0, 0, id) AS hot")
+    heard = rows.toDF("capture_id", "session_uid", "overall_frame_id")
+    assert largest_share(with_latest_lap_state(heard, heard.withColumn("lap_num", F.lit(1)))) < 0.3
+
+    channels = dict.fromkeys(["lap_num", "speed", "throttle", "brake"], F.lit(1))
+    frames = rows.toDF("overall_frame_id", "session_uid", "lap_ms").withColumns(channels)
+    assert re.search(r"hashpartitioning\(lap_ms.*_left_salts", final_plan(rolling_features(frames)))
+
+
+def test_ranking_shuffles_the_rows_once(spark):
+    rows = materialize(spark.range(50_000).selectExpr("id % 3 AS key", "hash(id) AS value"))
+    stages = stage_totals(spark, lambda: sort_and_rank(rows, ["key"], ["value"], "rank").toArrow())
+    assert 50_000 <= sum(shuffled for _, shuffled in stages) < 52_000
+
+
+def test_the_quarantine_pass_also_probes_for_hot_frames(spark, lake, rough_dir):
+    capture = packet_capture(spark, rough_dir)
+    stages = stage_totals(
+        spark, lambda: jobs.build_silver(lake, capture, jobs.quarantine_and_sample(lake, capture))
+    )
+    assert [read for read, _ in stages].count(capture.count()) == 3
+
+
+def test_one_session_or_lap_reads_a_small_part_of_its_table(spark, lake):
+    rows = spark.range(400_000).selectExpr(
+        "string(id % 10) AS session_uid", "id div 10 AS frame_id", "int(id div 40000) AS lap_num"
+    )
+    others = {name: F.col("frame_id") for name in silver_inputs() if name not in rows.columns}
+    lake.replace(clustered_by_session(rows.withColumns(others)), jobs.SILVER, "silver/frames")
+    jobs.build_gold(lake)
+    for view in (stored.laps_per_session(lake, "7"), stored.lap_slice(lake, 7)):
+        assert 40_000 <= sum(read for read, _ in stage_totals(spark, view.toArrow)) < 60_000

@@ -1,13 +1,16 @@
 """The telemetry jobs: full refreshes, restarts and weekly loads."""
 
 import datetime
+import os
 
 import pytest
 
 from laplake.frames.gold import GOLD_COLUMNS, gold_from_capture
-from laplake.frames.silver import silver_from_capture
-from laplake.plans import incremental, telemetry
+from laplake.frames.silver import SILVER_COLUMNS, silver_from_capture
+from laplake.plans import incremental, migration, queries, stored, telemetry
 from laplake.plans.telemetry import BRONZE, FOLDERS, GOLD, QUARANTINE, SILVER
+from laplake.sources import files
+from laplake.sources.lake import Lake
 from tests.support import packets
 from tests.support.compare import assert_same_rows
 from tests.support.packets import capture_of, lap_state, line, write_lines
@@ -30,8 +33,8 @@ def refresh(spark, lake, tmp_path):
     write_lines(tmp_path / "b.json", LINES[3:])
 
     def run(database=lake.database, **options):
-        files = f"{tmp_path}/*.json"
-        return telemetry.refresh(spark, files, lake.root, database=database, **options)
+        glob = f"{tmp_path}/*.json"
+        return telemetry.refresh(spark, glob, lake.root, database=database, **options)
 
     return run
 
@@ -43,7 +46,7 @@ def stored_files(lake, names=FOLDERS):
 @pytest.mark.parametrize("fmt", ["parquet", "orc"])
 def test_a_refresh_builds_every_layer(spark, refresh, fmt):
     lake = refresh(fmt=fmt)
-    assert_same_rows(lake.table(BRONZE), capture_of(spark, LINES))
+    assert_same_rows(lake.table(BRONZE).drop("torn_line"), capture_of(spark, LINES))
     assert_same_rows(lake.table(GOLD), gold_from_capture(capture_of(spark, LINES)))
     assert lake.table(QUARANTINE).select("payload", "reason").collect() == [("junk!", "not_base64")]
     assert sorted(telemetry.reconcile(lake).collect()) == [
@@ -71,6 +74,104 @@ def test_a_refresh_notices_new_files_and_settings(refresh, tmp_path):
     assert refresh().table(GOLD).count() == 3
 
 
+def test_gold_stays_managed_through_rebuilds_after_a_restart(spark, refresh):
+    restarted = f"{refresh().database}_again"
+    for track_m in (5793, 400, 800):
+        lake = refresh(restarted, track_m=track_m)
+        assert spark.catalog.getTable(f"{restarted}.{GOLD}").tableType == "MANAGED"
+        assert lake.table(GOLD).first().lap_progress_pct == pytest.approx(100 * 100 / track_m)
+
+
+def test_two_roots_keep_their_own_gold(spark, tmp_path):
+    lakes = []
+    for name, lines in (("a", LINES[:2]), ("b", LINES)):
+        write_lines(tmp_path / f"{name}.json", lines)
+        lakes.append(telemetry.refresh(spark, f"{tmp_path}/{name}.json", f"{tmp_path}/{name}"))
+    assert [lake.table(GOLD).count() for lake in lakes] == [1, 2]
+
+
+def test_bronze_loads_only_added_files_and_reloads_changed_ones(refresh, tmp_path):
+    loaded = stored_files(refresh(stop_after=BRONZE), [BRONZE])[BRONZE]
+    write_lines(tmp_path / "c.json", LINES[:2])
+    lake = refresh(stop_after=BRONZE)
+    assert set(loaded) < set(lake.table(BRONZE).inputFiles()) and lake.table(BRONZE).count() == 8
+
+    write_lines(tmp_path / "a.json", LINES[:1])
+    assert refresh(stop_after=BRONZE).table(BRONZE).count() == 6
+    write_lines(tmp_path / "backdated.json", LINES[:1])
+    os.utime(tmp_path / "backdated.json", (1000, 1000))
+    assert refresh(stop_after=BRONZE).table(BRONZE).count() == 7
+
+
+def test_a_torn_line_is_quarantined_as_it_stands(refresh, tmp_path):
+    # The cut-off line is made up for the test.
+    (tmp_path / "c.json").write_text('{"capture_id": 9, "str')
+    lake = refresh()
+    torn = lake.table(QUARANTINE).where("reason = 'not_json'").select("torn_line")
+    assert torn.collect() == [('{"capture_id": 9, "str',)] and lake.table(GOLD).count() == 2
+    with pytest.raises(telemetry.BadPacketsError, match="not_json"):
+        refresh(strict=True)
+
+
+def test_ready_made_queries_store_whole_tables_and_reuse_them(spark, lake, rough_dir, monkeypatch):
+    monkeypatch.setattr(Lake, "scratch", lambda _: lake)
+    queries.capture_quarantine(spark, rough_dir)
+    queries.silver_to_gold(spark, rough_dir)
+    assert lake.table(SILVER).columns == list(SILVER_COLUMNS) and len(SILVER_COLUMNS) == 54
+    assert "landed_at" in lake.table(QUARANTINE).columns
+
+    built = stored_files(lake, [SILVER, GOLD])
+    opened = stored.open_lake(spark, lake.root, database=f"{lake.database}_again")
+    for query in (queries.gold_lap_slice, queries.session_features):
+        query(spark, "/no/such/capture", lake=opened).collect()
+    laps = stored.lap_overview(opened)
+    session = laps.first().session_uid
+    assert_same_rows(stored.lap_overview(opened, session), laps.where(laps.session_uid == session))
+    assert stored.timeline(opened, "unknown").collect() == []
+    assert stored_files(opened, built) == built
+
+
+def test_a_stopped_move_and_load_end_like_one_build(spark, lake, tmp_path, monkeypatch):
+    write_lines(tmp_path / "a.json", LINES[:3])
+    old = telemetry.refresh(spark, f"{tmp_path}/a.json", lake.root)
+    before = stored_files(old)
+    locations = {layer: str(tmp_path / layer) for layer in migration.LAYERS}
+    move_data_files = files.move_data_files
+
+    def move_and_load():
+        new = migration.migrate(old, locations, "orc")
+        migration.load_more(new, capture_of(spark, LINES[3:]), "rest")
+        return new
+
+    def stop_after_bronze(session, source, target):
+        move_data_files(session, source, target)
+        if target.endswith("bronze/capture"):
+            raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "move_data_files", stop_after_bronze)
+        move_and_load()
+    new = move_and_load()
+
+    whole = capture_of(spark, LINES)
+    assert_same_rows(new.table(BRONZE).drop("torn_line"), whole)
+    assert_same_rows(new.table(SILVER), silver_from_capture(whole))
+    assert_same_rows(new.table(GOLD), gold_from_capture(whole))
+    assert new.table(QUARANTINE).count() == 1 and stored_files(old) == before
+    for name, layer in zip(FOLDERS, ["bronze", "bronze", "silver", "gold"]):
+        assert all(locations[layer] in f and f.endswith(".orc") for f in stored_files(new)[name])
+
+
+def test_a_bad_copy_or_an_overlapping_location_stops_a_move(refresh, tmp_path, monkeypatch):
+    old, replace = refresh(stop_after=BRONZE), Lake.replace
+    locations = {layer: str(tmp_path / layer) for layer in migration.LAYERS}
+    with pytest.raises(ValueError, match="overlaps"):
+        migration.migrate(old, {**locations, "bronze": f"{old.root}/bronze"}, "orc")
+    monkeypatch.setattr(Lake, "replace", lambda new, rows, *at: replace(new, rows.limit(5), *at))
+    with pytest.raises(migration.CopyMismatchError):
+        migration.migrate(old, locations, "orc")
+
+
 def test_strict_mode_fails_on_any_bad_row(spark, lake, refresh):
     with pytest.raises(telemetry.BadPacketsError, match="not_base64"):
         refresh(strict=True)
@@ -108,6 +209,7 @@ def test_later_frames_relabel_their_whole_lap(spark, tmp_path):
     final = [(1, 5), (1, 5), (2, 3), (2, 3)]
     assert load(3, (2, 3000)) == final
     assert load(2, (1, 5000)) == final
+    assert spark.read.parquet(f"{tmp_path}/rows").where("version = 3").count() == 2
 
 
 def test_weeks_run_from_monday_to_sunday(spark):
@@ -115,4 +217,4 @@ def test_weeks_run_from_monday_to_sunday(spark):
     times = [monday - datetime.timedelta(microseconds=1), monday, monday + datetime.timedelta(6.9)]
     capture = capture_of(spark, [line(i, None, landed_at=time) for i, time in enumerate(times)])
     weeks = [rows.select("capture_id").collect() for rows, _ in incremental.weekly_loads(capture)]
-    assert weeks == [[(0,)], [(1,), (2,)]]
+    assert list(map(sorted, weeks)) == [[(0,)], [(1,), (2,)]]

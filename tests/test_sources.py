@@ -2,6 +2,7 @@
 
 import datetime
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,8 +11,14 @@ from pyspark.sql.types import StructType
 from laplake.sources import files
 from laplake.sources.capture import read_capture
 from laplake.sources.lake import Lake, preview
-from laplake.sources.loads import AppendTable, UpsertTable
-from laplake.sources.scratch import CHECKPOINT_SETTING, materialize
+from laplake.sources.loads import AppendTable, KeyIndex, UpsertTable
+from laplake.sources.scratch import (
+    CHECKPOINT_SETTING,
+    checkpoint,
+    materialize,
+    materialize_step,
+    scratch_scope,
+)
 from laplake.sources.tables import literal_table
 
 TOTALS = "key string, total long, part int"
@@ -26,16 +33,18 @@ def test_capture_lines_need_only_a_payload(spark, tmp_path):
     (tmp_path / "a.json").write_text("\n".join(map(json.dumps, lines)))
     (tmp_path / "notes.txt").write_text("not part of the capture")
     assert read_capture(spark, f"{tmp_path}/*.json", payload_field="data").collect() == [
-        (None, None, None, None, "QQ=="),
-        (1, None, datetime.datetime(2025, 3, 9, 2, 30, 0, 1), None, None),
+        (None, None, None, None, "QQ==", None),
+        (1, None, datetime.datetime(2025, 3, 9, 2, 30, 0, 1), None, None, None),
     ]
 
 
-def test_a_line_that_is_not_json_fails_the_read(spark, tmp_path):
-    # The cut-off line is made up for the test.
-    (tmp_path / "a.json").write_text('{"string": "QQ')
+def test_a_line_that_is_not_json_is_kept_or_fails_a_strict_read(spark, tmp_path):
+    # The cut-off line and the mistyped one are made up for the test.
+    torn = ['{"capture_id": 1, "string": "QQ', '{"capture_id": "x", "string": "QQ=="}']
+    (tmp_path / "a.json").write_text("\n".join(torn))
+    assert read_capture(spark, str(tmp_path)).collect() == [(*[None] * 5, text) for text in torn]
     with pytest.raises(Exception, match="MALFORMED"):
-        read_capture(spark, str(tmp_path)).collect()
+        read_capture(spark, str(tmp_path), strict=True).collect()
 
 
 @pytest.mark.parametrize("folder", [None, "silver/numbers"], ids=["managed", "external"])
@@ -53,7 +62,37 @@ def test_replacing_a_table_leaves_no_old_rows(spark, lake, settings, folder):
 def test_a_new_catalog_can_take_over_a_lakes_files(spark, lake):
     lake.replace(spark.range(3), "numbers")
     successor = Lake(spark, lake.root, database=f"{lake.database}_again")
-    assert successor.replace(spark.range(2), "numbers").count() == 2
+    for size in (2, 5):
+        assert successor.replace(spark.range(size), "numbers").count() == size
+        assert spark.catalog.getTable(f"{successor.database}.numbers").tableType == "MANAGED"
+
+
+def test_a_database_of_another_root_is_refused(spark, lake, tmp_path):
+    with pytest.raises(ValueError, match="lies in"):
+        Lake(spark, str(tmp_path), database=lake.database)
+    assert Lake(spark, f"{tmp_path}/a b/").database == Lake(spark, f"file:{tmp_path}/a b").database
+
+
+def test_a_scope_releases_its_folders_checkpoints_and_databases(spark):
+    def on_disk(rows):
+        return [files.exists(spark, file) for file in rows.inputFiles()]
+
+    with scratch_scope():
+        lake, inner = Lake.scratch(spark), materialize(spark.range(3))
+        checkpoints = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+        before = set(checkpoints.glob("rdd-*"))
+        table = lake.replace(checkpoint(inner), "numbers")
+        assert all(on_disk(inner) + on_disk(table))
+    assert not any(on_disk(inner)) and not files.exists(spark, lake.root)
+    assert set(checkpoints.glob("rdd-*")) <= before
+    assert not spark.catalog.databaseExists(lake.database)
+
+    def step():
+        nonlocal inner
+        inner = materialize(spark.range(3))
+        return inner
+
+    assert materialize_step(spark, step).count() == 3 and not any(on_disk(inner))
 
 
 def test_preview_is_repeatable_with_an_order(spark):
@@ -76,33 +115,43 @@ def test_appending_a_load_again_replaces_it(spark, tmp_path):
     assert sorted(table.read().collect()) == [(0, 1), (0, 2), (1, 1)]
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_reaches(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), TOTALS, ["key"], "part")
-    table.merge(literal_table(spark, [("a", 1, 1), ("b", 1, 1), ("c", 1, 2)], TOTALS), 0, add_up)
-    untouched = [file for file in table.read().inputFiles() if "part=2" in file]
+@pytest.mark.parametrize("fmt", ["parquet", "orc"])
+def test_an_upsert_writes_only_the_keys_that_it_changes(spark, tmp_path, fmt):
+    table = UpsertTable(spark, str(tmp_path), TOTALS, ["key"], fmt)
+    table.merge(literal_table(spark, [("a", 1, 1), ("b", 1, 1), (None, 1, 2)], TOTALS), 0, add_up)
     for _ in range(2):
-        table.merge(literal_table(spark, [("a", 10, 3), ("d", 10, 3)], TOTALS), 1, add_up)
-    assert sorted(table.read().collect()) == [("a", 11, 1), ("b", 1, 1), ("c", 1, 2), ("d", 10, 3)]
-    assert set(untouched) < set(table.read().inputFiles())
+        changes = literal_table(spark, [("a", 10, 3), ("d", 10, 3), (None, 1, 3)], TOTALS)
+        table.merge(changes, 2, add_up)
+    expected = [("a", 11, 1), ("b", 1, 1), ("d", 10, 3), (None, 2, 2)]
+    assert table.read().orderBy(F.asc_nulls_last("key")).collect() == expected
+    assert spark.read.format(fmt).load(str(tmp_path / "rows")).count() == 6
+    with pytest.raises(ValueError, match="later loads"):
+        table.merge(changes, 1, add_up)
 
 
-@pytest.mark.parametrize("stop_at", ["_load", "applied/1"])
-def test_an_upsert_survives_a_stop(spark, tmp_path, monkeypatch, stop_at):
-    table = UpsertTable(spark, str(tmp_path), TOTALS, ["key"], "part")
+@pytest.mark.parametrize("written", [0, 10], ids=["before_the_index", "within_the_index"])
+def test_an_upsert_survives_a_stop(spark, tmp_path, monkeypatch, written):
+    table = UpsertTable(spark, str(tmp_path), TOTALS, ["key"])
     table.merge(literal_table(spark, [("a", 1, 1), ("b", 1, 1)], TOTALS), 0, add_up)
     changes = literal_table(spark, [("a", 10, 1)], TOTALS)
     write_text = files.write_text
 
     def stop(session, path, text):
-        if path.endswith(stop_at):
-            raise InterruptedError
-        write_text(session, path, text)
+        write_text(session, path, text[:written])
+        raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(files, "write_text", stop)
         table.merge(changes, 1, add_up)
-    if stop_at == "applied/1":
-        # The worst moment: the old partition is gone and the new one isn't in place yet.
-        changes.drop("part").limit(0).write.mode("overwrite").parquet(f"{table.path}/part=1")
+    assert sorted(table.read().collect()) == [("a", 1, 1), ("b", 1, 1)]
     table.merge(changes, 1, add_up)
     assert sorted(table.read().collect()) == [("a", 11, 1), ("b", 1, 1)]
+
+
+def test_an_old_index_is_read_from_as_few_folders_as_a_young_one(spark, tmp_path):
+    index = KeyIndex(spark, str(tmp_path), StructType.fromDDL("id long"))
+    for load in range(17):
+        index.add(spark.range(load, load + 2, 1, 1), 7 * load)
+    assert len({Path(file).parent for file in index.read().inputFiles()}) == 3
+    found = index.entries_for(literal_table(spark, [(0,), (8,), (16,), (99,)], "id long"))
+    assert sorted(found.collect()) == [(0, 0), (8, 49), (8, 56), (16, 105), (16, 112)]

@@ -80,9 +80,7 @@ def test_frames_are_scored_with_the_stored_model(spark, deliver, tmp_path):
     assert sorted(scored.select("frame_id", "predicted_lap_s").collect()) == [(1, 100), (2, None)]
 
 
-def test_a_late_packet_updates_a_closed_lap(deliver, monkeypatch):
-    monkeypatch.setattr(sessions, "BATCHES_PER_COHORT", 1)
-
+def test_a_late_packet_updates_a_closed_lap(deliver):
     def laps_after(*packets):
         return sorted(deliver(sessions.LapTargets, [line(0, p) for p in packets]).collect())
 
@@ -137,3 +135,16 @@ def test_a_job_can_follow_a_folder(spark, tmp_path):
     finally:
         running.stop()
     assert job.read().count() == 2
+
+
+def test_a_torn_line_is_set_aside_unless_the_stream_is_strict(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    write_lines(inbox / "a.json", [line(1, telemetry()), line(2, lap_state())])
+    # The cut-off line is made up for the test.
+    (inbox / "b.json").write_text('{"capture_id": 3, "str')
+    job = SilverStream(spark, str(tmp_path / "job"), fmt="orc")
+    with pytest.raises(StreamingQueryException, match="MALFORMED"):
+        job.catch_up(stream_capture(spark, str(inbox), strict=True))
+    job.catch_up(stream_capture(spark, str(inbox)))
+    assert job.quarantined().collect() == [('{"capture_id": 3, "str', "not_json", 0)]
+    assert job.read().count() == 1 and not list((tmp_path / "job").rglob("*.parquet"))
