@@ -136,7 +136,7 @@ def locate(needles: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
-    """Cut a sequence into stretches whose sizes add up to `limit` at most, or that hold one item."""
+    """Cut a sequence into stretches of one item, or whose sizes add up to `limit` at most."""
     totals = offsets_of(sizes)
     start = 0
     while start < len(sizes):

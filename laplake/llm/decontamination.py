@@ -58,7 +58,7 @@ def find_contamination(
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. Every
     `window_words` consecutive words of a `benchmark` item (`item_id`, `text`) are a window; a
-    shorter item, or any item if `window_words` is None, is one window. A window occurs in an equally
+    shorter item, or any item if `window_words` is None, is one window. It occurs in an equally
     long stretch that has at least `min_containment` of its shingles in their places: by default,
     word for word. `hit_words` numbers, from 0, the words in such stretches, and `item_ids` lists
     the items that they come from; both are sorted.

@@ -16,7 +16,7 @@ _TILE_MARKS = (1 << 61, 1 << 62)
 
 def distinct_contents(profiles: DataFrame) -> DataFrame:
     """From a row per document, a stored row per `digest`: `node`, `copies` and the first `key`."""
-    contents = profiles.groupBy("digest").agg(_first_key().alias("key"), F.count("*").alias("copies"))
+    contents = profiles.groupBy("digest").agg(_first_key().alias("key"), F.expr("count(*) copies"))
     return materialize(contents.withColumn("node", F.monotonically_increasing_id()))
 
 
@@ -42,7 +42,8 @@ def split_by_size(
         F.count("*").alias("members"),
     )
     large = sizes.where("slices > 1 AND members > 2").drop("members")
-    large, (count, open_count) = store_and_measure(large, F.expr("struct(count(*), count_if(open))"))
+    counts = F.expr("struct(count(*), count_if(open))")
+    large, (count, open_count) = store_and_measure(large, counts)
     small = join_lookup(members, large, ["region"], "left_anti") if count else members
     if not open_count:
         return small, None

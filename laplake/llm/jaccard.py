@@ -74,7 +74,7 @@ def drop_near_duplicates(
 
     def first_keys() -> DataFrame:
         joined = _join(docs, shingle_words, min_similarity, False, REGION_BYTES)
-        return joined.where("key = first_key").select("key")
+        return joined.where("key = first_key").select("key").distinct()
 
     key, place = unused_name(), unused_name()
     whole_row = F.xxhash64(F.struct(docs["*"]).cast("string"))
@@ -195,7 +195,7 @@ def _join_regions(
 
 
 def _cut(members: DataFrame, level: int, similarity: Fraction, count_links: bool) -> DataFrame:
-    """Replace regions by their Voronoi cells. `root` is the cell's pivot, if the member links to it."""
+    """Replace regions by their cells. `root` is the cell's pivot, if the member links to it."""
     guest_mark, settled_mark = 1 << 2 * level, 0 if count_links else 2 << 2 * level
 
     def assign(rows: pa.Table, candidates: pa.Table) -> pa.Table:

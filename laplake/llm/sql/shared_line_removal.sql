@@ -1,5 +1,6 @@
 WITH docs AS MATERIALIZED (
-    SELECT row_number() OVER () AS row_no, doc_id, string_split(coalesce(text, ''), chr(10)) AS lines
+    SELECT row_number() OVER () AS row_no, doc_id,
+        string_split(coalesce(text, ''), chr(10)) AS lines
     FROM documents
 ), lines AS (
     SELECT row_no, doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM docs

@@ -64,7 +64,7 @@ def remove_repeated_passages(
     No occurrence is spared. `removed_spans` lists the maximal removed runs as `start` and exclusive
     `end`, and `kept_bytes` joins what is left; a cut can fall inside a character.
 
-    A null text is empty, and a text shorter than `min_bytes` is always kept. Every row is a document
+    A null text is empty, and one shorter than `min_bytes` is always kept. Every row is a document
     of its own, so repeated rows remove each other, whatever their ids.
     """
     if min_bytes < 1:
@@ -113,7 +113,9 @@ def find_segments(texts: Ragged, window: int, gram: int) -> Ragged:
     return Ragged.from_rows(segments, rows[run], len(texts))
 
 
-def tied_suffixes(data: np.ndarray, starts: np.ndarray, groups: np.ndarray, depth: int) -> np.ndarray:
+def tied_suffixes(
+    data: np.ndarray, starts: np.ndarray, groups: np.ndarray, depth: int
+) -> np.ndarray:
     """Radix sort each group's suffixes through `depth` bytes, and return the starts of the ties.
 
     A digit is eight bytes. Each pass orders only the groups whose next digits differ, and sets
@@ -258,7 +260,7 @@ def _sort(segments: pa.Table, window: int) -> pa.Table:
     anchors[number] = segments["anchor"].to_numpy()
     counts, copied = texts.lengths - window + 1, np.bincount(number) > 1
 
-    # Every window of a copied segment is a tie, so an anchor with no other segments needs no passes.
+    # Every window of a copied segment is a tie, so an anchor with no other kind needs no passes.
     undecided = np.where(np.isin(anchors, anchors[~copied]), counts, 0)
     starts = ranges(texts.offsets[:-1], undecided)
     repeated = np.zeros(len(texts.values) + 1, bool)

@@ -14,7 +14,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laplake.llm.arrays import GOLDEN, Ragged, distinct, mix, offsets_of, ranges, row_sums, struct_of
+from laplake.llm.arrays import (
+    GOLDEN,
+    Ragged,
+    distinct,
+    mix,
+    offsets_of,
+    ranges,
+    row_sums,
+    struct_of,
+)
 from laplake.llm.documents import text_batches, vectorized, whole_text, with_fields
 from laplake.llm.labels import draw, texts_by_id
 from laplake.llm.words import ALPHANUMERIC, split_words
@@ -103,8 +112,9 @@ def fit_toxicity(
             return _subword_shares(texts, used, training.buckets)
 
         bag = vectorized(bags, "rows array<int>, shares array<float>", "text").alias("bag")
-        examples = sample.select("doc_id", "label", bag).select("doc_id", "label", "bag.*").toArrow()
-    return _train(examples.sort_by([("doc_id", "ascending"), ("label", "ascending")]), used, training)
+        examples = sample.select("doc_id", "label", bag).select("doc_id", "label", "bag.*")
+        examples = examples.toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")])
+    return _train(examples, used, training)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, toxic_from: float = 0.5) -> DataFrame:
@@ -150,7 +160,8 @@ def _subword_shares(texts: pa.Array, used: np.ndarray, buckets: int) -> pa.Array
     rows, sizes = _trained_subwords(vocabulary, used, buckets)
     rows, text = rows.take(words.values), words.row_numbers()
     shares = np.repeat(1 / (sizes[words.values] * words.lengths[text]), rows.lengths)
-    pairs, number = np.unique(np.repeat(text, rows.lengths) << 32 | rows.values, return_inverse=True)
+    pairs = np.repeat(text, rows.lengths) << 32 | rows.values
+    pairs, number = np.unique(pairs, return_inverse=True)
     rows = Ragged.from_rows(pairs.astype(np.int32), pairs >> 32, len(words))
     shares = Ragged(np.bincount(number, shares).astype(np.float32), rows.offsets)
     return struct_of(rows=rows.to_lists(), shares=shares.to_lists())

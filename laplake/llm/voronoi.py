@@ -60,7 +60,7 @@ def choose_pivots(candidates: Ragged, similarity: Fraction) -> np.ndarray:
 def assign_cells(
     distances: np.ndarray, similarity: Fraction
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """From the distances to the pivots, every stay in a cell: the set, the cell, and if as guest."""
+    """From the distances to the pivots, each stay in a cell: the set, the cell, and if as guest."""
     radius = float(1 - similarity)
     # The outer cell acts as a pivot at this distance from everything. Disjoint sets stay there.
     horizon = max(radius, 1 - 2 * radius)
@@ -81,7 +81,8 @@ def find_links(
     if len(sets) > LEAF_SETS and guest_mark < _LAST_LOCAL_MARK:
         shuffled = np.argsort(mix(np.arange(len(sets), dtype=np.uint64) + guest_mark))
         candidates = sets.take(shuffled[: min(PIVOT_CANDIDATES, len(sets) // 4)])
-        distances, _ = compare(sets, candidates.take(choose_pivots(candidates, similarity)), similarity)
+        pivots = candidates.take(choose_pivots(candidates, similarity))
+        distances, _ = compare(sets, pivots, similarity)
         member, cell, guest = assign_cells(distances, similarity)
         if (np.bincount(cell) ** 2).sum() < len(sets) ** 2:
             for number in distinct(cell):

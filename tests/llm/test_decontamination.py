@@ -43,7 +43,8 @@ def test_hits_equal_brute_force(spark, width, containment, block_bytes):
     rng = random.Random(1)
     passages = [words(rng, size, 12) for size in (1, 2, 3, 9, 10, 11, 25, 25)]
     items = [(number, " ".join(passage)) for number, passage in enumerate(passages)]
-    items += [(20, None), (21, "..."), (22, items[6][1]), items[5], (None, "Größe 😀"), (3, "ONE id")]
+    items += [(20, None), (21, "..."), (22, items[6][1]), items[5]]
+    items += [(None, "Größe 😀"), (3, "ONE id")]
     rows = ODD_ROWS[:-1]
     for doc_id in range(40):
         leak = edited(rng, rng.choice(passages), rng.randrange(2))[rng.randrange(2) :]

@@ -42,7 +42,8 @@ def families(rng):
     for _ in range(120):
         drifting = drifting[(step := rng.randint(1, 5)) :] + words(rng, step)
         texts.append(drifting)
-    texts += [words(rng, rng.randrange(1, 40)) for _ in range(20)] + [["Two", "words"], ["two", "WORDS"]]
+    texts += [words(rng, rng.randrange(1, 40)) for _ in range(20)]
+    texts += [["Two", "words"], ["two", "WORDS"]]
     rng.shuffle(texts)
     return [(doc_id, " ".join(text)) for doc_id, text in enumerate(texts)]
 

@@ -19,7 +19,9 @@ def by_brute_force(rows):
         for line in (text or "").split("\n"):
             holders[key(line)].add(doc_id)
     keepers = {
-        line: max(ids - {None}) for line, ids in holders.items() if len(line) >= 40 and len(ids) >= 5
+        line: max(ids - {None})
+        for line, ids in holders.items()
+        if len(line) >= 40 and len(ids) >= 5
     }
     for doc_id, text in rows:
         lines = (text or "").split("\n")

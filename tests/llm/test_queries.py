@@ -31,7 +31,8 @@ def test_repeated_passages_equal_brute_force(spark, sample_dir, rows):
     expected = []
     for doc_id, spans, kept in test_suffix_dedup.by_brute_force(rows, 200):
         removed = sum(end - start for start, end in spans)
-        expected.append((doc_id, len(kept) + removed, removed, len(spans), sha256(kept).hexdigest()))
+        kept_digest = sha256(kept).hexdigest()
+        expected.append((doc_id, len(kept) + removed, removed, len(spans), kept_digest))
     assert unordered(queries.repeated_passage_removal(spark, sample_dir)) == unordered(expected)
 
 
@@ -46,7 +47,8 @@ def test_secret_spans_equal_python_matches_and_leave_prose_alone(spark, sample_d
 
 
 def test_tokens_and_their_histogram_equal_the_library(spark, sample_dir, rows):
-    library = tokenizers.Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{bpe.DEFAULT_TOKENIZER}")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.DEFAULT_TOKENIZER)
+    library = tokenizers.Tokenizer.from_file(path)
     expected = []
     for doc_id, text in rows:
         ids = library.encode(text, add_special_tokens=False).ids

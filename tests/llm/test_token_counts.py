@@ -15,7 +15,8 @@ def histogram_of(spark, lengths):
 
 def test_totals_quantiles_and_truncation_equal_brute_force(spark):
     rng = random.Random(11)
-    given = [None, 0, 65_535, 65_536, 10**9, *[7] * 100, *(rng.randrange(200_000) for _ in range(95))]
+    given = [None, 0, 65_535, 65_536, 10**9, *[7] * 100]
+    given += [rng.randrange(200_000) for _ in range(95)]
     lengths = sorted(length or 0 for length in given)
     histogram = histogram_of(spark, given)
 
@@ -35,7 +36,8 @@ def test_totals_quantiles_and_truncation_equal_brute_force(spark):
     assert unordered(truncation_report(histogram, limits)) == unordered(report)
 
     percents = [0, 1, 7, 51, 55, 99, 100]
-    quantiles = [(p / 100, lengths[max(0, math.ceil(p * len(lengths) / 100) - 1)]) for p in percents]
+    places = [max(0, math.ceil(p * len(lengths) / 100) - 1) for p in percents]
+    quantiles = [(p / 100, lengths[place]) for p, place in zip(percents, places, strict=True)]
     assert unordered(length_quantiles(histogram, [p / 100 for p in percents])) == quantiles
 
 

@@ -19,7 +19,8 @@ def labels_of(spark, rows):
 
 
 def test_a_word_is_itself_and_its_character_ngrams():
-    one, short, long, longer = map(set, subwords(pa.array(["a", "äö", "häßlich", "häßliche"]), 1 << 22))
+    bags = subwords(pa.array(["a", "äö", "häßlich", "häßliche"]), 1 << 22)
+    one, short, long, longer = map(set, bags)
     assert [len(bag) for bag in (one, short, long)] == [2, 4, 1 + 7 + 6 + 5]
     assert len(long & longer) == 6 + 5 + 4
 
