@@ -137,7 +137,8 @@ def clustered_by_session(silver: DataFrame, hot: DataFrame | None = None) -> Dat
     if hot is not None:
         silver = silver.join(F.broadcast(hot), list(FRAME_KEYS), "left")
         piece = F.when(F.col(LEFT_SALTS).isNull(), piece).otherwise(F.spark_partition_id())
-    pieces = silver.select(*columns, piece.alias("_piece")).hint("rebalance", "session_uid", "_piece")
+    pieces = silver.select(*columns, piece.alias("_piece"))
+    pieces = pieces.hint("rebalance", "session_uid", "_piece")
     return pieces.drop("_piece").sortWithinPartitions("session_uid", "frame_id")
 
 

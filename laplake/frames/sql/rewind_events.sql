@@ -7,7 +7,8 @@ WITH packets AS (
     FROM lap_packets
 ), frames AS (
     SELECT session_uid, overall_frame_id,
-        arg_min(COLUMNS(['frame_id', 'session_ms', 'lap_num', 'lap_distance_m', 'speed']), capture_id)
+        arg_min(COLUMNS(['frame_id', 'session_ms', 'lap_num', 'lap_distance_m', 'speed']),
+            capture_id)
     FROM packets
     GROUP BY session_uid, overall_frame_id
 )

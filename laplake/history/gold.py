@@ -55,14 +55,15 @@ def constructor_standings(
     scores = checkpoint(
         join_lookup(results.dropna(subset="constructor_id"), races.distinct(), ["race_id"])
         .groupBy(*team, "round_no")
-        .agg(F.sum("points").alias("points"), F.count_if(F.expr("finish_position = 1")).alias("wins"))
+        .agg(F.sum("points").alias("points"), F.expr("count_if(finish_position = 1) AS wins"))
     )
     entered = scores.groupBy(*team).agg(F.min("round_no").alias("first_round"))
     rounds = join_lookup(entered, races.select(*season_round).distinct(), ["season_id"])
 
     so_far = Window.partitionBy(*team).orderBy("round_no")
     points, wins = F.coalesce("points", F.lit(0)), F.coalesce("wins", F.lit(0))
-    table = Window.partitionBy(*season_round).orderBy(F.desc("season_points"), F.desc("season_wins"))
+    best_first = F.desc("season_points"), F.desc("season_wins")
+    table = Window.partitionBy(*season_round).orderBy(*best_first)
     standings = (
         rounds.where("round_no >= first_round")
         .join(scores, [*team, "round_no"], "left")

@@ -1,8 +1,8 @@
 """Bradley-Terry strengths of drivers, from who finished ahead of whom.
 
 A driver of strength a beats one of strength b with probability a / (a + b). As in any model with a
-weight per feature, the weights are broadcast, tasks sum the likelihood's slope over their races, and
-L-BFGS takes the next step. Duels exist only inside a task and are never stored or shuffled.
+weight per feature, the weights are broadcast, tasks sum the likelihood's slope over their races,
+and L-BFGS takes the next step. Duels exist only inside a task and are never stored or shuffled.
 """
 
 from collections import deque
@@ -53,7 +53,7 @@ def driver_strengths(
 
 
 def _heats(finishers: DataFrame) -> DataFrame:
-    """Rows of `cars` and their `rivals`. A very large field is cut into blocks that meet in turn."""
+    """Rows of `cars` and their `rivals`. A huge field is cut into blocks that meet in turn."""
     blocks = F.ceil(F.count("*") / _CARS_PER_BLOCK).alias("blocks")
     blocked = (
         with_group_values(finishers, ["race_id"], blocks)
@@ -84,7 +84,8 @@ def _duel_sums(heats: DataFrame, ids: np.ndarray) -> Callable[[np.ndarray], dict
                 return zip(np.split(numbers, cuts), np.split(places, cuts), strict=True)
 
             for batch in batches:
-                for (car, place), (rival, rival_place) in zip(*map(sides, batch.columns), strict=True):
+                meetings = zip(*map(sides, batch.columns), strict=True)
+                for (car, place), (rival, rival_place) in meetings:
                     surprise = np.logaddexp(0, weights[rival] - weights[car, None])
                     won, met = place[:, None] < rival_place, place[:, None] != rival_place
                     chance = np.exp(-surprise) * met

@@ -18,7 +18,8 @@ WITH numbered AS (
 SELECT season_id, round_no, constructor_id,
     nullif(nullif(trim(constructor_name, ' '), ''), '\N') AS constructor_name,
     in_round::DOUBLE AS round_points, in_season::DOUBLE AS season_points, season_wins,
-    (rank() OVER (PARTITION BY season_id, round_no ORDER BY in_season DESC, season_wins DESC))::INTEGER
-        AS standing
+    (rank() OVER (PARTITION BY season_id, round_no
+        ORDER BY in_season DESC, season_wins DESC))::INTEGER AS standing
 FROM totals
-LEFT JOIN (SELECT DISTINCT constructor_id, constructor_name FROM constructors) USING (constructor_id)
+LEFT JOIN (SELECT DISTINCT constructor_id, constructor_name FROM constructors)
+    USING (constructor_id)

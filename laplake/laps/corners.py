@@ -71,8 +71,8 @@ def discover_corners(frames: DataFrame, rules: CornerRules = CornerRules()) -> D
     ends = F.struct("cell", "turn", side.alias("side"))
     first, last = F.min(ends).over(track), F.max(ends).over(track)
     gap_at_line_m = F.col("track_m") + (first["cell"] - last["cell"] - 1) * rules.cell_m
-    turns_at_both_ends = (first["cell"] == F.col("first_cell")) & (last["cell"] == F.col("last_cell"))
-    joins = turns_at_both_ends & (first["side"] == last["side"]) & (gap_at_line_m <= rules.max_gap_m)
+    at_both_ends = (first["cell"] == F.col("first_cell")) & (last["cell"] == F.col("last_cell"))
+    joins = at_both_ends & (first["side"] == last["side"]) & (gap_at_line_m <= rules.max_gap_m)
     is_first_of_several = (F.col("turn") == first["turn"]) & (first["turn"] < last["turn"])
     moves = is_first_of_several & (joins | (first["cell"] == 0))
     turns = turns.withColumns(
@@ -83,7 +83,8 @@ def discover_corners(frames: DataFrame, rules: CornerRules = CornerRules()) -> D
     )
 
     # Entry and exit lie on the grid of marks, and no lap has a frame before mark 0.
-    entry_m = F.greatest(F.floor(F.min("from_m") / rules.cell_m), F.lit(1)).cast("int") * rules.cell_m
+    entry_mark = F.greatest(F.floor(F.min("from_m") / rules.cell_m), F.lit(1))
+    entry_m = entry_mark.cast("int") * rules.cell_m
     exit_m = (F.ceil(F.max("from_m") / rules.cell_m) + 1).cast("int") * rules.cell_m
     apex_m = F.min_by("from_m", F.struct("speed", "from_m")) + rules.cell_m // 2
     pace = F.avg(ms_per_metre("speed"))
@@ -113,7 +114,8 @@ def time_corners(
     """
     corners = checkpoint(corners)
     past_the_line = corners.where("exit_m >= track_m").select("track_m")
-    continued = join_lookup(frames.where("last_lap_ms > 0"), past_the_line, ["track_m"], "left_semi")
+    following = frames.where("last_lap_ms > 0")
+    continued = join_lookup(following, past_the_line, ["track_m"], "left_semi")
     as_end_of_previous_lap = continued.withColumns(
         {
             "lap_num": F.col("lap_num") - 1,

@@ -193,7 +193,8 @@ def _normal_driving(checked: DataFrame, rules: IncidentRules) -> DataFrame:
     along_track = Window.partitionBy("venue").orderBy("cell")
     step_m = (F.col("cell") - F.lag("cell").over(along_track)) * rules.cell_m
     step_speed = (F.col("normal_speed") + F.lag("normal_speed").over(along_track)) / 2
-    stepped = places.withColumn("normal_ms", F.coalesce(step_m * ms_per_metre(step_speed), F.lit(0)))
+    step_ms = F.coalesce(step_m * ms_per_metre(step_speed), F.lit(0))
+    stepped = places.withColumn("normal_ms", step_ms)
     return stepped.withColumn("normal_ms", F.sum("normal_ms").over(along_track))
 
 

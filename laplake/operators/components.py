@@ -67,7 +67,7 @@ def _shorten_locally(links: DataFrame) -> DataFrame:
     """Collapse the chains that lie within one partition, which saves whole passes."""
 
     def collapse(batches):
-        parts = [np.stack([batch["node"].to_numpy(), batch["root"].to_numpy()]) for batch in batches]
+        parts = [np.stack([batch["node"], batch["root"]]) for batch in batches]
         ends = np.hstack([np.empty((2, 0), np.int64), *parts])
         ids, places = np.unique(ends, return_inverse=True)
         upper, lower = places.reshape(ends.shape)

@@ -94,6 +94,7 @@ def _bounds_below(bounds: Column, range_count: int) -> Column:
     steps = F.lit([1 << bit for bit in reversed(range(range_count.bit_length()))])
 
     def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(bounds, found + step - 1) <= F.col("_place"), found + step).otherwise(found)
+        is_reached = F.get(bounds, found + step - 1) <= F.col("_place")
+        return F.when(is_reached, found + step).otherwise(found)
 
     return F.aggregate(steps, F.lit(0), advance)

@@ -31,7 +31,8 @@ class IncrementalSilver:
         columns: Sequence[str] = SILVER_COLUMNS,
         fmt: str = "parquet",
     ):
-        self._matcher = FrameMatcher(spark, root, [*PAIR_IDS, *columns], once_per_line=True, fmt=fmt)
+        columns = [*PAIR_IDS, *columns]
+        self._matcher = FrameMatcher(spark, root, columns, once_per_line=True, fmt=fmt)
         self._table = AppendTable(spark, f"{root}/rows", stored_schema(self._matcher.columns), fmt)
 
     def apply(self, capture: DataFrame, load: int) -> None:

@@ -64,7 +64,7 @@ def quarantine(lake: Lake, capture: DataFrame, strict: bool = False) -> DataFram
 
 
 def quarantine_and_sample(lake: Lake, capture: DataFrame, strict: bool = False) -> DataFrame:
-    """Like `quarantine`, but return the sample that `build_silver` needs, drawn in the same pass."""
+    """Like `quarantine`, but return the sample for `build_silver`, drawn in the same pass."""
     screened = screen(capture).withColumn("_drawn", F.rand(0) < silver.PROBE_SHARE)
     kept = checkpoint(screened.where("_drawn OR reason IS NOT NULL").drop("packet", "reason"))
     _store_bad_rows(lake, kept.drop("_drawn"), strict)
@@ -137,7 +137,7 @@ def refresh(
     ]
     with scratch_scope():
         for name, inputs, build in steps:
-            build_unless_current(lake, name, inputs, build)
+            _build_unless_current(lake, name, inputs, build)
             if name == stop_after:
                 break
     return lake
@@ -169,7 +169,9 @@ def reconcile(lake: Lake) -> DataFrame:
     return layers.fillna(0, ["silver_rows", "gold_rows", "gold_laps"])
 
 
-def build_unless_current(lake: Lake, name: str, inputs: str, build: Callable[[str], object]) -> None:
+def _build_unless_current(
+    lake: Lake, name: str, inputs: str, build: Callable[[str], object]
+) -> None:
     """Call `build` with what the table was last built from, unless that is the same as `inputs`."""
     marker = f"{lake.location(name, FOLDERS[name])}/_built_from"
     in_format = f" format={lake.fmt}"
@@ -200,7 +202,8 @@ def _update_bronze(lake: Lake, path: str, loaded: str, present: str) -> None:
         added = read_capture(lake.spark, path, changed_in=(since, until))
         lake.append(added, BRONZE, FOLDERS[BRONZE], f"until-{until}")
     else:
-        lake.replace(read_capture(lake.spark, path, changed_in=(-1, until)), BRONZE, FOLDERS[BRONZE])
+        everything = read_capture(lake.spark, path, changed_in=(-1, until))
+        lake.replace(everything, BRONZE, FOLDERS[BRONZE])
 
 
 def _fingerprint(spark: SparkSession, path: str, until: int = 2**62) -> str:

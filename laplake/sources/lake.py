@@ -40,11 +40,14 @@ class Lake:
         self.spark = spark
         self.root = files.qualified(spark, root)
         self.fmt = fmt
-        self.locations = {name: files.qualified(spark, at) for name, at in (locations or {}).items()}
+        self.locations = {
+            layer: files.qualified(spark, path) for layer, path in (locations or {}).items()
+        }
         if "bronze" in self.locations:
             self.locations.setdefault("quarantine", f"{self.locations['bronze']}/quarantine")
         self._managed = self.locations.get("gold", f"{self.root}/managed")
-        self.database = database or f"laplake_{hashlib.sha256(self._managed.encode()).hexdigest()[:16]}"
+        digest = hashlib.sha256(self._managed.encode()).hexdigest()
+        self.database = database or f"laplake_{digest[:16]}"
 
         database = quoted(self.database)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {{at}}", at=self._managed)
@@ -93,7 +96,7 @@ class Lake:
         return self.table(name)
 
     def append(self, rows: DataFrame, name: str, folder: str | None, load: str) -> DataFrame:
-        """Add a named load to an unpartitioned table once, however often this is stopped and redone.
+        """Add a named load to an unpartitioned table once, even if this is stopped and repeated.
 
         The rows are written to a hidden folder, and only moved into the table when all are there.
         """

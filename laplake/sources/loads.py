@@ -74,7 +74,7 @@ class KeyIndex:
     """Tells which loads hold a key, from a number of folders that hardly grows with the loads.
 
     Whenever eight folders cover equally many loads, they are written again as one, sorted by key.
-    A small file names the current folders. There are two such files, written in turn, so that a stop
+    A small file names the current folders. There are two such files, written in turn, so a stop
     always leaves a whole one.
     """
 
@@ -139,7 +139,7 @@ class UpsertTable:
     """A table in which a load replaces the rows of just the `keys` that it changes.
 
     The load's folder gets all new rows of those keys, and an index says which folder is a key's
-    newest. Replaced rows stay in their files but aren't read. A load counts once it is in the index,
+    newest. Replaced rows stay in their files but are skipped. A load counts once it is indexed,
     so a reader never sees half of one.
     """
 
@@ -181,7 +181,8 @@ class UpsertTable:
     def _rows_at(self, newest: DataFrame, loads: list[int] | None) -> DataFrame:
         stored = self._rows.read(loads).select("*", self._index.key())
         wanted = newest.withColumnRenamed(LOAD, _VERSION)
-        return join_lookup(stored, wanted, ["_key", _VERSION], "left_semi").select(self._rows.columns)
+        current = join_lookup(stored, wanted, ["_key", _VERSION], "left_semi")
+        return current.select(self._rows.columns)
 
 
 def _listed(rows: DataFrame, column: str) -> list | None:

@@ -38,7 +38,10 @@ EXPECTED = {
         "true",
         [(2, 1000, 100 / 5.5, 11000), (3, 3500, 350 / 5.5, 11000), (4, 1000, 100 / 5.5, 11000)],
     ),
-    "sector_times": ("true", [(1, 6000, 1000, 3000, 2000, 3000), (2, 4000, 2000, 1000, 1000, 3000)]),
+    "sector_times": (
+        "true",
+        [(1, 6000, 1000, 3000, 2000, 3000), (2, 4000, 2000, 1000, 1000, 3000)],
+    ),
     "fastest_laps": ("true", [(100, 1, 2, 4000, "00:00:04.000")]),
     "stint_pace_trend": ("true", [(0, 2, 1, 5000, -2000, 92.5)]),
     "lap_distance_resample": (
@@ -86,8 +89,9 @@ def test_lap_query(results, name):
 def test_standings_are_checked_against_the_season_so_far(spark):
     scored = [(1, 5, 10), (2, 5, 8), (3, 5, 25)]
     published = [(1, 1, 5, "10.00"), (2, 2, 5, "10"), (3, 3, 5, "0"), (4, 2, 6, "n/a")]
+    schema = "standing_id long, race_id long, driver_id long, points string"
     wrong = audits.wrong_standings(
-        literal_table(spark, published, "standing_id long, race_id long, driver_id long, points string"),
+        literal_table(spark, published, schema),
         literal_table(spark, scored, "race_id long, driver_id long, points decimal(18,9)"),
         literal_table(spark, *RACES),
     )
@@ -97,7 +101,8 @@ def test_standings_are_checked_against_the_season_so_far(spark):
 def test_a_stop_is_an_outlier_only_beyond_its_fence(spark):
     # The quartiles are 100 and 110, so the fences lie at 70 and 140.
     rows = [(1, driver, "1", str(ms)) for driver, ms in enumerate([70, 100, 105, 110, 141])]
-    stops = literal_table(spark, rows * 2, "race_id long, driver_id long, stop_no string, stop_ms string")
+    schema = "race_id long, driver_id long, stop_no string, stop_ms string"
+    stops = literal_table(spark, rows * 2, schema)
     assert audits.pit_stop_outliers(stops).collect() == [(1, 4, "1", 141, 100, 110)]
 
 
@@ -123,8 +128,9 @@ def test_a_stop_hands_places_to_those_behind(spark):
         for lap, order in orders.items()
         for place, driver in enumerate(order, 1)
     ]
+    schema = "race_id long, driver_id long, lap int, track_position int, lap_ms int"
     passes = overtakes.overtakes(
-        literal_table(spark, rows, "race_id long, driver_id long, lap int, track_position int, lap_ms int"),
+        literal_table(spark, rows, schema),
         literal_table(spark, [(9, 1, "02")] * 2, "race_id long, driver_id long, lap string"),
     )
     assert sorted(passes.collect()) == [

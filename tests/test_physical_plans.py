@@ -98,7 +98,7 @@ def test_chained_lookups_compute_their_input_once(spark, settings):
 
 def test_a_frame_heard_very_often_and_a_frozen_lap_clock_are_salted(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    rows = spark.range(20_000).selectExpr("id", "'1' AS session_uid", "if(id % 2 = 0, 0, id) AS hot")
+    rows = spark.range(20_000).selectExpr("id", "'1'", "if(id % 2 = 0, 0, id)")
     heard = rows.toDF("capture_id", "session_uid", "overall_frame_id")
     assert largest_share(with_latest_lap_state(heard, heard.withColumn("lap_num", F.lit(1)))) < 0.3
 
