@@ -2,8 +2,8 @@
 
 The encoding of a string is the encoding of a shorter prefix plus one last token, and only one token
 can be that last one: the token that ends the string and that the merges would keep apart from the
-last token before it. So a trie node needs a single token as its state, and words that share a prefix
-share its states.
+last token before it. So a trie node needs a single token as its state, and words that share a
+prefix share its states.
 
 Spark gathers the corpus's distinct words and sorts them, so that each task walks whole subtrees.
 The encodings of the most widespread words are broadcast, and a task walks a trie of its own for the
@@ -23,8 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laplake.functions.columns import ColumnOrName
-from laplake.llm.arrays import Ragged, contiguous, hash_rows, lists_of, locate, row_sums
-from laplake.llm.documents import text_batches, vectorized, whole_text
+from laplake.llm.arrays import Ragged, contiguous, hash_rows, lists_of, locate, row_sums, struct_of
+from laplake.llm.documents import text_batches, vectorized, whole_text, with_fields
 from laplake.llm.pretokenizer import BYTE_CHARS, SPECIAL_MARK, Pretokenizer
 from laplake.sources import files
 from laplake.sources.scratch import materialize, scratch_scope
@@ -32,7 +32,7 @@ from laplake.sources.scratch import materialize, scratch_scope
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 SHARED_WORDS = 500_000
 _LONGEST_SHARED_WORD = 32
-_PIECE_BYTES = 4 << 20
+_PIECE_BYTES = 2 << 20
 _REMEMBERED_PAIRS = 300_000
 _NEVER = 1 << 62
 
@@ -51,13 +51,30 @@ class Tokenizer:
         specials = {token["content"]: token["id"] for token in definition["added_tokens"]}
         self.pretokenizer = Pretokenizer(definition)
         self.trie = WordTrie(model, specials)
-        self.decodes_bytes = bool(decoder)
+        self.decoder = Decoder(model["vocab"], specials, to_bytes=bool(decoder))
 
-        spell = Pretokenizer.to_bytes if self.decodes_bytes else str.encode
-        spelled = {id_: spell(token) for token, id_ in model["vocab"].items()}
+
+class Decoder:
+    """Spells ids as the bytes that their tokens stand for, or else as tokens joined by spaces."""
+
+    def __init__(self, vocabulary: dict[str, int], specials: dict[str, int], to_bytes: bool):
+        self.to_bytes = to_bytes
+        spell = Pretokenizer.to_bytes if to_bytes else str.encode
+        spelled = {id_: spell(token) for token, id_ in vocabulary.items()}
         spelled |= {id_: token.encode() for token, id_ in specials.items()}
         self.spellings = pa.array([spelled.get(id_) for id_ in range(max(spelled) + 1)])
 
+    def decode(self, lists: pa.Array) -> pa.Array:
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        tokens = self.spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(self.spellings))))
+        rows = Ragged.from_lengths(ids, lists.value_lengths().fill_null(0).to_numpy())
+        rows = rows.where(tokens.is_valid().to_numpy(zero_copy_only=False))
+        tokens = lists_of(tokens.drop_null(), rows.offsets)
+        if not self.to_bytes:
+            return pc.binary_join(tokens, b" ").cast(pa.string())
+        texts = pc.binary_join(tokens, b"").to_pylist()
+        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+
 
 class WordTrie:
     """Encodes words by propagating last-token states down their trie."""
@@ -214,6 +231,23 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, shared_words: int = SHARED_WOR
     return docs.withColumn("ids", ids)
 
 
+def round_trip(
+    docs: DataFrame, tokenizer: Tokenizer, shared_words: int = SHARED_WORDS
+) -> DataFrame:
+    """Add `ids` as `encode` does, and the text that they are `decoded` to.
+
+    This takes one Python worker per task, where `decode` after `encode` would take two.
+    """
+    encoder, decoder = _encoder(docs, tokenizer, shared_words), tokenizer.decoder
+
+    def both_ways(texts: pa.Array) -> pa.Array:
+        ids = encoder.encode(texts)
+        return struct_of(ids=ids, decoded=decoder.decode(ids))
+
+    returns = "ids array<int>, decoded string"
+    return with_fields(docs, vectorized(both_ways, returns, whole_text(), piece_bytes=_PIECE_BYTES))
+
+
 def count_tokens(
     docs: DataFrame, tokenizer: Tokenizer, shared_words: int = SHARED_WORDS
 ) -> DataFrame:
@@ -229,20 +263,7 @@ def decode(ids: ColumnOrName, tokenizer: Tokenizer) -> Column:
     A tokenizer without a decoder gives its tokens as they stand, joined by spaces. Null and
     unknown ids are skipped, and a null array gives the empty text.
     """
-    spellings, decodes_bytes = tokenizer.spellings, tokenizer.decodes_bytes
-
-    def spell(lists: pa.Array) -> pa.Array:
-        numbers = lists.flatten().fill_null(-1).to_numpy()
-        tokens = spellings.take(pa.array(numbers, mask=(numbers < 0) | (numbers >= len(spellings))))
-        rows = Ragged.from_lengths(numbers, lists.value_lengths().fill_null(0).to_numpy())
-        rows = rows.where(tokens.is_valid().to_numpy(zero_copy_only=False))
-        tokens = lists_of(tokens.drop_null(), rows.offsets)
-        if not decodes_bytes:
-            return pc.binary_join(tokens, b" ").cast(pa.string())
-        texts = pc.binary_join(tokens, b"").to_pylist()
-        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
-
-    return vectorized(spell, "string", ids)
+    return vectorized(tokenizer.decoder.decode, "string", ids)
 
 
 def _encoder(docs: DataFrame, tokenizer: Tokenizer, shared_words: int) -> Encoder:

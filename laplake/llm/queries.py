@@ -94,12 +94,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its token ids and the text that they decode to."""
-    tokenizer = bpe.load_tokenizer(spark)
-    return bpe.encode(_documents(spark, data_dir), tokenizer).select(
+    return bpe.round_trip(_documents(spark, data_dir), bpe.load_tokenizer(spark)).select(
         "doc_id",
         _size("ids").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", tokenizer), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
