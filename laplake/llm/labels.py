@@ -27,7 +27,11 @@ def training_labels(labels: DataFrame, column: str) -> DataFrame:
 
 def draw(rows: DataFrame, count: int) -> pa.Table:
     """At most `count` narrow rows, chosen and ordered by hash: the same for any partitioning."""
-    return rows.orderBy(F.xxhash64(*rows.columns), *rows.columns).limit(count).toArrow()
+    lot = F.xxhash64(*rows.columns)
+    # Lots far too high to be drawn are dropped first, or every task would offer `count` rows.
+    share = min(1.0, (2 * count + 100) / max(1, rows.count()))
+    hopeful = rows.where(lot / 2.0**64 + 0.5 <= share)
+    return hopeful.orderBy(lot, *rows.columns).limit(count).toArrow()
 
 
 def texts_by_id(docs: DataFrame, ids: pa.Array) -> DataFrame:

@@ -21,6 +21,7 @@ from laplake.llm.documents import vectorized, whole_text, with_fields, with_own_
 from laplake.llm.labels import draw, texts_by_id
 from laplake.llm.words import NOT_SPACE, as_sets, shingle_hashes, translate, word_hashes
 from laplake.operators.lookup import join_lookup
+from laplake.sources.scratch import rereadable, scratch_scope
 
 # Kinds of bytes whose shares of a text are features. A byte has the first kind that matches.
 BYTE_KINDS = {
@@ -199,8 +200,10 @@ def fit_threshold(
 
 def fit_quality(docs: DataFrame, labels: DataFrame, max_per_label: int = 10_000) -> QualityModel:
     """Rank by preferences drawn from `labels` (`doc_id`, `label`), and cut as they suggest."""
-    ranker = fit_ranker(docs, preference_pairs(labels, max_per_label))
-    return fit_threshold(docs, ranker, labels=labels)
+    with scratch_scope():
+        labels = rereadable(labels.select("doc_id", "label"))
+        ranker = fit_ranker(docs, preference_pairs(labels, max_per_label))
+        return fit_threshold(docs, ranker, labels=labels)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, accept_from: float = 0.3) -> DataFrame:

@@ -33,7 +33,8 @@ def documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 
 def with_clashes(docs: DataFrame, *names: str) -> DataFrame:
-    """Add columns with awkward names, names that the operators use inside, and the given ones."""
+    """Add a map, awkward names, names that the operators use inside, and the given ones."""
+    docs = docs.withColumn("tags", F.create_map(F.lit("topic"), F.lit("racing")))
     awkward = ("a.b", "key", "hashes", "node", "label", "start", "_left_salts", *names)
     return docs.withColumns({name: F.lit("mine") for name in awkward})
 
