@@ -1,5 +1,6 @@
 """A shuffle join that spreads known hot keys over many tasks."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,8 @@ def salted_join(
 
     def prepared(side: DataFrame, own_salt: str) -> DataFrame:
         # The partition id spreads identical rows, and unlike a random salt it survives a retry.
-        row_hash = F.xxhash64(*map(quoted, side.columns), F.spark_partition_id())
+        hashable = [name for name, kind in side.dtypes if not re.search("map<|variant", kind)]
+        row_hash = F.xxhash64(*map(quoted, hashable), F.spark_partition_id())
         side = side.join(F.broadcast(hot), keys, "left")
         for salt in salts:
             pieces = F.coalesce(salt, F.lit(1))
