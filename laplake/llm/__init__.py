@@ -2,7 +2,8 @@
 
 They take a DataFrame of documents with an integer `doc_id` and a `text`. Unless an operator says
 otherwise, every row is a document, also when its id is null or repeated; a null text counts as
-empty; other columns pass through; and a column that the operator adds replaces one of that name.
+empty; a text of any length is read whole; an empty table gives an empty result; other columns pass
+through; and a column that the operator adds replaces one of that name.
 """
 
 import sys

@@ -225,6 +225,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, shared_words: int = SHARED_WOR
     A special token's string in a text becomes that token. A null or empty text has no ids. At most
     `shared_words` words are broadcast, and none if it is 0, which saves a pass over the documents
     but repeats work in every task; the ids are the same.
+    Long texts are read whole, no rows give no rows, and the added columns replace namesakes.
     """
     encoder = _encoder(docs, tokenizer, shared_words)
     ids = vectorized(encoder.encode, "array<int>", whole_text(), piece_bytes=_PIECE_BYTES)

@@ -65,6 +65,7 @@ def find_contamination(
 
     A null or empty text has no words, on either side. An item without an id hits words but isn't
     listed, and a repeated id is listed once. An empty benchmark hits nothing.
+    Long texts are read whole, no rows give no rows, and the added columns replace namesakes.
 
     The benchmark is broadcast in measured blocks of at most `block_bytes` of text (or one item).
     Each block costs two passes over the documents, and a single block shuffles none of them.

@@ -49,6 +49,7 @@ def jaccard_join(
 
     A text that is null or has no words links with nothing. Repeated rows are copies and link with
     each other. A null id names no component, unless all of the component's ids are null.
+    Long texts are read whole, no rows give no rows, and other columns are ignored.
 
     Exact copies cost no comparisons. Counting links compares all pairs in a group of near copies,
     spread over tasks. Without `count_links` there is no `n_links`, and two documents that link

@@ -53,6 +53,7 @@ def remove_shared_lines(
 
     A null or empty text is one empty line and stays as it is. Rows that share an id count as one
     document, and so do all rows without an id, which rank below any id. Every row is returned.
+    Long texts are read whole, no rows give no rows, and the added columns replace namesakes.
 
     An index that fits `spark.sql.autoBroadcastJoinThreshold` goes to the documents, which then stay
     where they are. Otherwise their probes go to the shards, and line numbers come back.

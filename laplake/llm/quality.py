@@ -211,6 +211,7 @@ def score_quality(docs: DataFrame, model: QualityModel, accept_from: float = 0.3
 
     The score is logistic in the strength, and shifted to be `accept_from` at the model's cut. It
     depends on the text alone; a null text scores as the empty one does.
+    Long texts are read whole, no rows give no rows, and the added columns replace namesakes.
     """
     shift = math.log(accept_from / (1 - accept_from)) - model.cut
 

@@ -66,6 +66,7 @@ def remove_repeated_passages(
 
     A null text is empty, and one shorter than `min_bytes` is always kept. Every row is a document
     of its own, so repeated rows remove each other, whatever their ids.
+    Long texts are read whole, no rows give no rows, and the added columns replace namesakes.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")

@@ -122,6 +122,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, toxic_from: float = 0.
 
     The score depends on the whole text alone. A text that is null or has no words has the zero
     vector, and scores as the softmax's biases say.
+    Long texts are read whole, no rows give no rows, and the added columns replace namesakes.
     """
     # The mean and the softmax's layer are both linear, so tasks need only one number per subword.
     leanings = model.embeddings @ (model.weights[:, 1] - model.weights[:, 0])
