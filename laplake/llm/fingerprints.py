@@ -128,12 +128,18 @@ def likeness(left: ColumnOrName, right: ColumnOrName) -> Column:
 
     It is 1 for equal texts and near 0 for unrelated ones.
     """
+    return shared_bands(left, right, 1) / FINGERPRINT_BYTES
 
-    def agree(ours: pa.Array, theirs: pa.Array) -> pa.Array:
-        missing = pc.or_(ours.is_null(), theirs.is_null()).to_numpy(zero_copy_only=False)
-        return pa.array((_samples(ours) == _samples(theirs)).mean(axis=1), mask=missing)
 
-    return vectorized(agree, "double", left, right)
+def shared_bands(left: ColumnOrName, right: ColumnOrName, band_samples: int = 8) -> Column:
+    """On how many whole bands two fingerprints agree; one makes them candidates. Null for null."""
+    left, right = as_column(left), as_column(right)
+
+    def agree(start: Column) -> Column:
+        return F.substring(left, start, band_samples) == F.substring(right, start, band_samples)
+
+    starts = F.sequence(F.lit(1), F.lit(FINGERPRINT_BYTES), F.lit(band_samples))
+    return F.when(left.isNotNull() & right.isNotNull(), F.size(F.filter(starts, agree)))
 
 
 def edit_classes(
@@ -151,6 +157,7 @@ def edit_classes(
 
     Equal texts always link, empty and null ones too. A null id names no class, unless all of the
     class's ids are null.
+    Long texts are read whole, no rows give no rows, and other columns are ignored.
     """
     if SAMPLES_PER_WALK % band_samples:
         raise ValueError(f"band_samples must divide {SAMPLES_PER_WALK}")
@@ -171,7 +178,7 @@ def edit_classes(
             for start in range(0, FINGERPRINT_BYTES, band_samples)
         ]
         regions = islands(prints.select("node", F.explode(F.array(*bands)).alias("token")))
-        members = texts_of(docs, prints.join(regions, "node")).drop("key")
+        members = texts_of(docs, prints.join(regions, "node")).drop("key").dropDuplicates(["node"])
         members = materialize(members.withColumn("marks", F.lit(0).cast("long")))
         cost = F.octet_length("text") + _BYTES_PER_MEMBER
         ready, large = split_by_size(members, cost, region_bytes)
@@ -208,20 +215,17 @@ def edit_distance(left: str, right: str) -> int:
     return len(right) + rises.bit_count() - falls.bit_count()
 
 
-def _samples(fingerprints: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    filled = fingerprints.fill_null(bytes(FINGERPRINT_BYTES))
-    return Ragged.from_binary(filled).values.reshape(-1, FINGERPRINT_BYTES)
-
-
 def _verified_roots(region: pa.Table, max_edit_share: float, band_samples: int) -> np.ndarray:
     """Verify a region's candidates, except those that links already connect."""
     texts, marks = region["text"].to_pylist(), region["marks"].to_numpy()
     lengths = np.array([len(text) for text in texts])
-    bands = _samples(region["fingerprint"]).view(f"S{band_samples}")
+    samples = Ragged.from_binary(region["fingerprint"]).values
+    bands = samples.reshape(-1, FINGERPRINT_BYTES).view(f"S{band_samples}")
     roots = np.arange(len(texts))
     for one, text in enumerate(texts):
         allowed = max_edit_share * np.maximum(lengths[:one], lengths[one])
-        possible = (np.abs(lengths[:one] - lengths[one]) <= allowed) & (marks[:one] & marks[one] == 0)
+        possible = np.abs(lengths[:one] - lengths[one]) <= allowed
+        possible &= (marks[:one] & marks[one]) == 0
         others = np.flatnonzero(possible)
         for other in others[(bands[others] == bands[one]).any(axis=1)].tolist():
             if roots[other] != roots[one] and edit_distance(text, texts[other]) <= allowed[other]:

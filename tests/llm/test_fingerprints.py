@@ -57,6 +57,11 @@ def test_likeness_falls_with_the_edits_anywhere_in_the_text(spark):
     assert near["ending"] == pytest.approx(0.75, abs=0.1)
     assert printed.select(likeness("a", F.lit(None).cast("binary"))).first()[0] is None
 
+    bands = printed.groupBy("kind").agg(F.collect_set(fingerprints.shared_bands("a", "b") > 0))
+    is_candidate = dict(bands.collect())
+    assert is_candidate["equal"] == is_candidate["few"] == [True]
+    assert is_candidate["unrelated"] == [False]
+
 
 def test_edit_distance_equals_sparks(spark):
     rng = random.Random(19)
