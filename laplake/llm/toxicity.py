@@ -1,9 +1,13 @@
 """Score toxicity with averaged subword embeddings and a linear softmax.
 
-A word is a bag of subwords: itself and its character n-grams, hashed into a table of vectors. A
-word's vector is their mean and a document's the mean of its words', so a misspelling that was never
-seen still shares most vectors with the word that it hides. The table and the softmax are trained
-together. See Joulin et al., "Bag of Tricks for Efficient Text Classification" (2017).
+A word is a bag of subwords: itself and its character n-grams, hashed into a table of vectors, so a
+misspelling that was never seen still shares most vectors with the word that it hides. The table and
+the softmax are trained together. See Joulin et al., "Bag of Tricks for Efficient Text
+Classification" (2017).
+
+A document's vector is a weighted mean over the subwords of its distinct words. Subwords that the
+table lacks are skipped, so harmless pages hardly dilute an insult. A subword's weight grows only
+with the logarithm of its count, which damps the n-grams that harmless words share with insults.
 """
 
 from dataclasses import dataclass
@@ -30,6 +34,8 @@ from laplake.llm.words import ALPHANUMERIC, split_words
 from laplake.sources.scratch import materialize, scratch_scope
 
 NGRAM_SIZES = (3, 4, 5)
+# Each mean gives this weight to the zero vector, or one stray n-gram could decide it.
+_BLANK_WEIGHT = 160
 _PIECE_BYTES = 2 << 20
 _WORD_START, _WORD_END = ord("<"), ord(">")
 
@@ -40,7 +46,7 @@ class Training:
 
     At most `max_per_label` whole documents of each label are drawn. A subword is trained if the
     G-test of its presence against the label reaches `min_evidence`, and at most the `max_subwords`
-    best are. The others keep the zero vector, since they could only learn noise.
+    best are. The others get no vector, since they could only learn noise.
     """
 
     max_per_label: int = 4000
@@ -55,7 +61,7 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """`embeddings` has a row for each of the `used` buckets; all others have the zero vector."""
+    """`embeddings` has a row for each of the `used` buckets; all others have no vector."""
 
     buckets: int
     used: np.ndarray
@@ -109,7 +115,9 @@ def fit_toxicity(
         used = _telling_subwords(sample, np.bincount(drawn["label"], minlength=2), training)
 
         def bags(texts: pa.Array) -> pa.Array:
-            return _subword_shares(texts, used, training.buckets)
+            rows, shares = _subword_shares(texts, used, training.buckets)
+            shares = Ragged(shares.astype(np.float32), rows.offsets)
+            return struct_of(rows=rows.to_lists(), shares=shares.to_lists())
 
         bag = vectorized(bags, "rows array<int>, shares array<float>", "text").alias("bag")
         examples = sample.select("doc_id", "label", bag).select("doc_id", "label", "bag.*")
@@ -129,10 +137,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, toxic_from: float = 0.
     buckets, used, bias = model.buckets, model.used, float(model.biases[1] - model.biases[0])
 
     def judge(texts: pa.Array) -> pa.Array:
-        vocabulary, words = _numbered_words(texts)
-        rows, sizes = _trained_subwords(vocabulary, used, buckets)
-        of_word = row_sums(leanings[rows.values], rows.offsets) / sizes
-        lead = bias + row_sums(of_word[words.values], words.offsets) / words.lengths.clip(min=1)
+        rows, shares = _subword_shares(texts, used, buckets)
+        lead = bias + row_sums(leanings[rows.values] * shares, rows.offsets)
         score = np.exp(-np.logaddexp(0, -lead))
         return struct_of(score=score, predicted=(score >= toxic_from).astype(np.int32))
 
@@ -140,40 +146,35 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, toxic_from: float = 0.
     return with_fields(docs, vectorized(judge, returns, whole_text(), piece_bytes=_PIECE_BYTES))
 
 
-def _numbered_words(texts: pa.Array) -> tuple[pa.Array, Ragged]:
+def _distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The words of all texts, and the numbers of each text and word that occur together."""
     words, offsets = split_words(pc.utf8_lower(texts), ALPHANUMERIC)
     encoded = words.to_binary().dictionary_encode()
-    return encoded.dictionary, Ragged(encoded.indices.to_numpy(), offsets)
+    words = Ragged(encoded.indices.to_numpy(), offsets)
+    pairs = distinct(words.row_numbers() << 32 | words.values)
+    return encoded.dictionary, pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _trained_subwords(words: pa.Array, used: np.ndarray, buckets: int) -> tuple[Ragged, np.ndarray]:
-    """For each word, its rows of the embedding table, and how many subwords it has in all."""
+def _subword_shares(texts: pa.Array, used: np.ndarray, buckets: int) -> tuple[Ragged, np.ndarray]:
+    """Each text as rows of the embedding table, and the share of each in its mean vector."""
+    vocabulary, text, word = _distinct_words(texts)
     is_used = np.zeros(buckets, bool)
     is_used[used] = True
-    bags = subwords(words, buckets)
-    trained = bags.where(is_used[bags.values])
-    return Ragged(np.searchsorted(used, trained.values), trained.offsets), bags.lengths
-
-
-def _subword_shares(texts: pa.Array, used: np.ndarray, buckets: int) -> pa.Array:
-    """Each text as `rows` of the embedding table, with their `shares` in its mean vector."""
-    vocabulary, words = _numbered_words(texts)
-    rows, sizes = _trained_subwords(vocabulary, used, buckets)
-    rows, text = rows.take(words.values), words.row_numbers()
-    shares = np.repeat(1 / (sizes[words.values] * words.lengths[text]), rows.lengths)
-    pairs = np.repeat(text, rows.lengths) << 32 | rows.values
-    pairs, number = np.unique(pairs, return_inverse=True)
-    rows = Ragged.from_rows(pairs.astype(np.int32), pairs >> 32, len(words))
-    shares = Ragged(np.bincount(number, shares).astype(np.float32), rows.offsets)
-    return struct_of(rows=rows.to_lists(), shares=shares.to_lists())
+    bags = subwords(vocabulary, buckets)
+    bags = bags.where(is_used[bags.values])
+    bags = Ragged(np.searchsorted(used, bags.values), bags.offsets).take(word)
+    pairs, counts = np.unique(np.repeat(text, bags.lengths) << 32 | bags.values, return_counts=True)
+    rows = Ragged.from_rows(pairs.astype(np.int32), pairs >> 32, len(texts))
+    weights = 1 + np.log(counts)
+    totals = _BLANK_WEIGHT + row_sums(weights, rows.offsets)
+    return rows, weights / np.repeat(totals, rows.lengths)
 
 
 def _presence(texts: pa.Array, buckets: int) -> np.ndarray:
     """The buckets of all texts, each once for every text that has it."""
-    vocabulary, words = _numbered_words(texts)
-    pairs = distinct(words.row_numbers() << 32 | words.values)
-    bags = subwords(vocabulary, buckets).take(pairs & 0xFFFFFFFF)
-    return distinct(np.repeat(pairs >> 32, bags.lengths) << 32 | bags.values) & 0xFFFFFFFF
+    vocabulary, text, word = _distinct_words(texts)
+    bags = subwords(vocabulary, buckets).take(word)
+    return distinct(np.repeat(text, bags.lengths) << 32 | bags.values) & 0xFFFFFFFF
 
 
 def _telling_subwords(sample: DataFrame, per_label: np.ndarray, training: Training) -> np.ndarray:

@@ -43,6 +43,21 @@ def test_unseen_misspellings_are_toxic_and_odd_rows_are_not(spark):
     assert sorted(row.doc_id for row in scored if row.predicted) == list(range(0, 500, 4))
 
 
+def test_neither_padding_nor_repeating_words_hides_an_insult(spark):
+    rng = random.Random(22)
+    remarks = [INSULTS, ["", ""], HARMLESS, ["", ""]]
+    rows = [(n, " ".join([prose(rng, 60), *rng.sample(remarks[n % 4], 2)])) for n in range(400)]
+    labels = labels_of(spark, [(n, int(n % 4 == 0)) for n in range(400)])
+    model = fit_toxicity(documents(spark, rows), labels)
+
+    insult, padding = "worthless pathetic numbskull", prose(rng, 20_000)
+    texts = [padding, f"{padding} {insult}", f"{insult} quick", insult + " quick" * 500]
+    scored = score_toxicity(documents(spark, list(enumerate(texts))), model)
+    clean, padded, once, repeated = scored.orderBy("doc_id").collect()
+    assert (clean.predicted, padded.predicted, once.predicted) == (0, 1, 1)
+    assert repeated.score == once.score
+
+
 @pytest.mark.parametrize("rows", [[], ODD_ROWS[:-1]], ids=["empty", "one_label"])
 def test_without_both_labels_nothing_is_toxic(spark, rows):
     docs = documents(spark, rows)
