@@ -7,9 +7,11 @@ Chakraborty, Goldenberg and Koucky, "Streaming Algorithms for Embedding and Comp
 in the Low Distance Regime" (2016).
 
 A fingerprint samples the outputs of several walks at shared places. Texts that agree on a whole
-band of samples are candidates for near duplicates, and their edit distance decides.
+band of samples are candidates for near duplicates, and their edit distance decides. Scattered edits
+or an early insertion can keep walks out of step for good, so `anchors` adds further candidates.
 """
 
+import math
 import os
 
 import numpy as np
@@ -19,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laplake.functions.columns import ColumnOrName, as_column
+from laplake.llm.anchors import alike_links, anchor_rows, anchors, are_alike
 from laplake.llm.arrays import GOLDEN, Ragged, bounded_slices, distinct, mix, offsets_of
 from laplake.llm.documents import row_key, texts_of, vectorized
 from laplake.llm.groups import distinct_contents, islands, split_by_size, tiles, with_components
@@ -31,6 +34,7 @@ REGION_BYTES = 8 << 20
 
 _BYTES_PER_MEMBER = 2048
 _BLOCK_CHARS = 128
+_RUN_CHARS = 4
 # Texts are walked side by side, so the more of them the fewer NumPy calls per character.
 _PIECE_BYTES = 64 << 20
 _CHARS_AT_ONCE = 4 << 20
@@ -150,10 +154,11 @@ def edit_classes(
 ) -> DataFrame:
     """One row per document: `doc_id`, `fingerprint`, and the `class_id` of its near duplicates.
 
-    Two texts link if their fingerprints agree on a band of `band_samples` and their edit distance
-    is at most `max_edit_share` of the longer one. `class_id` is the smallest id that links reach.
-    Every link is verified, but a pair whose walks never fall back into step is missed; that is the
-    likelier the more edits it has. Wider bands suit larger corpora.
+    Two texts are candidates if their fingerprints agree on a band of `band_samples`, or their
+    anchors on a band and on a sixth of all. They link if their edit distance is at most
+    `max_edit_share` of the longer one. `class_id` is the smallest id that links reach. Every link
+    is verified, but candidates are sampled: a pair can be missed if its edits are so many and so
+    evenly spread that they leave few runs of eight characters whole.
 
     Equal texts always link, empty and null ones too. A null id names no class, unless all of the
     class's ids are null.
@@ -161,8 +166,16 @@ def edit_classes(
     """
     if SAMPLES_PER_WALK % band_samples:
         raise ValueError(f"band_samples must divide {SAMPLES_PER_WALK}")
-    digest = F.unhex(F.md5(F.coalesce("text", F.lit("")))).alias("digest")
-    profiles = materialize(docs.select(row_key(), digest, fingerprint().alias("fingerprint")))
+    spark, text = docs.sparkSession, F.coalesce("text", F.lit(""))
+    profiles = materialize(
+        docs.select(
+            row_key(),
+            F.unhex(F.md5(text)).alias("digest"),
+            F.length(text).alias("length"),
+            fingerprint().alias("fingerprint"),
+            anchors(text).alias("anchors"),
+        )
+    )
     contents = distinct_contents(profiles)
 
     def verify(region: pa.Table) -> pa.Table:
@@ -170,14 +183,22 @@ def edit_classes(
         roots = _verified_roots(region, max_edit_share, band_samples)
         return pa.table({"node": nodes, "root": nodes[roots]}).filter(nodes != nodes[roots])
 
-    def links() -> DataFrame:
-        prints = profiles.select("digest", "fingerprint").distinct().join(contents, "digest")
-        prints = materialize(prints.select("key", "node", "fingerprint"))
+    def candidate_regions(prints: DataFrame) -> DataFrame:
+        sampled = prints.select("node", "length", "anchors")
+        alike = materialize_step(
+            spark, lambda: alike_links(sampled, max_edit_share, region_bytes).distinct()
+        )
+        ends = alike.select(F.explode(F.array("node", "root")), F.xxhash64("root"))
         bands = [
             F.xxhash64(F.lit(start), F.substring("fingerprint", start + 1, band_samples))
             for start in range(0, FINGERPRINT_BYTES, band_samples)
         ]
-        regions = islands(prints.select("node", F.explode(F.array(*bands)).alias("token")))
+        return islands(prints.select("node", F.explode(F.array(*bands)).alias("token")).union(ends))
+
+    def links() -> DataFrame:
+        prints = profiles.drop("key").distinct().join(contents, "digest")
+        prints = materialize(prints.select("key", "node", "length", "fingerprint", "anchors"))
+        regions = materialize_step(spark, lambda: candidate_regions(prints))
         members = texts_of(docs, prints.join(regions, "node")).drop("key").dropDuplicates(["node"])
         members = materialize(members.withColumn("marks", F.lit(0).cast("long")))
         cost = F.octet_length("text") + _BYTES_PER_MEMBER
@@ -186,33 +207,63 @@ def edit_classes(
             ready = ready.unionByName(tiles(large.drop("slices"), cost, region_bytes))
         return ready.groupBy("region").applyInArrow(verify, "node long, root long")
 
-    classes = with_components(profiles, contents, materialize_step(docs.sparkSession, links))
+    classes = with_components(profiles, contents, materialize_step(spark, links))
     return classes.select("key.doc_id", "fingerprint", F.col("first_key.doc_id").alias("class_id"))
 
 
-def edit_distance(left: str, right: str) -> int:
+def edit_distance(left: str, right: str, limit: float = math.inf) -> int:
     """The Levenshtein distance, with a column of the table held as the bits of two integers.
 
+    Once the distance is sure to exceed `limit`, a lower bound above that is returned instead.
     See Myers, "A Fast Bit-Vector Algorithm for Approximate String Matching" (1999).
     """
     for _ in range(2):
         shared = len(os.path.commonprefix([left, right]))
         left, right = left[shared:][::-1], right[shared:][::-1]
+    limit, surplus = math.floor(min(limit, len(left) + len(right))), len(left) - len(right)
+    if abs(surplus) > limit or not left or not right:
+        return abs(surplus)
     points = np.frombuffer(left.encode("utf-32-le"), "<u4")
     places = {
         char: int.from_bytes(np.packbits(points == ord(char), bitorder="little"), "little")
         for char in set(right)
     }
-    rises = everywhere = (1 << len(left)) - 1
-    falls = 0
-    for char in right:
-        match = places[char] | falls
-        level = (((match & rises) + rises) ^ rises) | match
-        gains = (falls | everywhere ^ (level | rises)) << 1 | 1
-        losses = (rises & level) << 1
-        falls = gains & level & everywhere
-        rises = (losses | everywhere ^ (gains | level)) & everywhere
-    return len(right) + rises.bit_count() - falls.bit_count()
+    rises = falls = top = bottom = at_top = 0
+
+    def distance_at(row: int) -> int:
+        above = (1 << row - top) - 1
+        return at_top + (rises & above).bit_count() - (falls & above).bit_count()
+
+    for start in range(0, len(right), _BLOCK_CHARS):
+        # Only the rows that a path of at most `limit` edits can cross are held.
+        block, first = right[start : start + _BLOCK_CHARS], max(0, start - (limit - surplus) // 2)
+        last = min(len(left), start + len(block) + (limit + surplus) // 2)
+        at_top, everywhere = distance_at(first), (1 << last - first) - 1
+        rises = (rises | -1 << bottom - top) >> first - top & everywhere
+        falls, top, bottom = falls >> first - top, first, last
+        matches = {char: places[char] >> top & everywhere for char in set(block)}
+        for char in block:
+            match = matches[char] | falls
+            level = (((match & rises) + rises) ^ rises) | match
+            gains = (falls | everywhere ^ (level | rises)) << 1 | 1
+            losses = (rises & level) << 1
+            falls = gains & level & everywhere
+            rises = (losses | everywhere ^ (gains | level)) & everywhere
+        at_top += len(block)
+        # Distances never fall along the diagonal that ends in the result.
+        if (row := start + len(block) + surplus) > 0 and distance_at(row) > limit:
+            return limit + 1
+    return distance_at(len(left))
+
+
+def _run_counts(text: str, bins: int) -> np.ndarray:
+    """How many short runs of characters hash to each bin. An edit spoils `_RUN_CHARS` at most."""
+    points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    runs = np.zeros(max(0, len(points) - _RUN_CHARS + 1), np.uint64)
+    for shift in range(_RUN_CHARS):
+        runs = (runs + points[shift : shift + len(runs)]) * GOLDEN
+    counts = np.bincount(((runs >> 32) * np.uint64(bins) >> 32).view(np.int64), minlength=bins)
+    return np.minimum(counts, 255).astype(np.uint8)
 
 
 def _verified_roots(region: pa.Table, max_edit_share: float, band_samples: int) -> np.ndarray:
@@ -221,13 +272,24 @@ def _verified_roots(region: pa.Table, max_edit_share: float, band_samples: int)
     lengths = np.array([len(text) for text in texts])
     samples = Ragged.from_binary(region["fingerprint"]).values
     bands = samples.reshape(-1, FINGERPRINT_BYTES).view(f"S{band_samples}")
+    anchored = anchor_rows(region["anchors"])
+    bins = 4 * int(lengths.mean()) + 1
+    counts = np.array([_run_counts(text, bins) for text in texts])
+    runs = counts.sum(axis=1, dtype=np.uint32)
     roots = np.arange(len(texts))
     for one, text in enumerate(texts):
         allowed = max_edit_share * np.maximum(lengths[:one], lengths[one])
         possible = np.abs(lengths[:one] - lengths[one]) <= allowed
         possible &= (marks[:one] & marks[one]) == 0
         others = np.flatnonzero(possible)
-        for other in others[(bands[others] == bands[one]).any(axis=1)].tolist():
-            if roots[other] != roots[one] and edit_distance(text, texts[other]) <= allowed[other]:
+        banded = (bands[others] == bands[one]).any(axis=1)
+        others = others[banded | are_alike(anchored[others], anchored[one])]
+        common = np.minimum(counts[others], counts[one]).sum(axis=1, dtype=np.uint32)
+        spoiled = np.maximum(runs[others], runs[one]) - common
+        others = others[spoiled <= _RUN_CHARS * allowed[others]]
+        while len(others):
+            other, others = others[0], others[1:]
+            if edit_distance(text, texts[other], allowed[other]) <= allowed[other]:
                 roots[roots == roots[one]] = roots[other]
+                others = others[roots[others] != roots[one]]
     return roots

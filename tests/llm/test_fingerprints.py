@@ -86,3 +86,48 @@ def test_mistyped_copies_share_a_class_and_half_equal_texts_do_not(spark, region
 
 def test_an_empty_table(spark):
     assert edit_classes(documents(spark, [])).collect() == []
+
+
+def reworded(rng, text, share):
+    words = text.split(" ")
+    for at in rng.sample(range(len(words)), round(share * len(words))):
+        words[at] = rng.choice(["", rng.choice(words), f"{words[at]} {rng.choice(words)}"])
+    return " ".join(filter(None, words))
+
+
+def test_nine_in_ten_near_copies_are_found_wherever_their_edits_lie(spark):
+    # The texts and their corrupted copies are made up for the test.
+    rng, pairs = random.Random(21), []
+    edits = {
+        "words": lambda text, share: reworded(rng, text, share),
+        "opening": lambda text, share: prose(rng, 100)[: int(share * len(text))] + text,
+        "both": lambda text, share: prose(rng, 2) + reworded(rng, text, share),
+        "letters": lambda text, share: mistyped(rng, text, int(share * len(text))),
+    }
+    for kind, edit in edits.items():
+        for _ in range(100):
+            text = prose(rng, rng.randrange(20, 300))
+            pairs.append((2 * len(pairs), kind, text, edit(text, rng.uniform(0.04, 0.11))))
+    table = literal_table(spark, pairs, "id long, kind string, a string, b string")
+    is_near = F.levenshtein("a", "b") <= 0.1 * F.greatest(F.length("a"), F.length("b"))
+    truth = table.select("id", "kind", is_near).collect()
+
+    rows = [row for n, _, a, b in pairs for row in [(n, a), (n + 1, b)]]
+    classes = dict(edit_classes(documents(spark, rows)).select("doc_id", "class_id").collect())
+    assert all(classes[n] == n and (near or classes[n + 1] == n + 1) for n, _, near in truth)
+    recall = {
+        kind: np.mean([classes[n + 1] == n for n, own, near in truth if near and own == kind])
+        for kind in edits
+    }
+    assert all(share >= 0.9 for share in recall.values()), recall
+
+
+def test_a_limit_changes_only_the_distances_above_it():
+    rng = random.Random(22)
+    for _ in range(200):
+        text = prose(rng, rng.randrange(30, 100))
+        other = mistyped(rng, text, rng.randrange(60))[rng.randrange(80) :]
+        distance = edit_distance(text, other)
+        for pair in [(text, other), (other, text)]:
+            assert edit_distance(*pair, limit=distance) == distance
+            assert distance // 2 - 1 < edit_distance(*pair, limit=distance // 2 - 1) <= distance
