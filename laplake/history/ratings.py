@@ -1,59 +1,51 @@
 """Bradley-Terry strengths of drivers, from who finished ahead of whom.
 
-A driver of strength a beats one of strength b with probability a / (a + b). As in any model with a
-weight per feature, the weights are broadcast, tasks sum the likelihood's slope over their races,
-and L-BFGS takes the next step. Duels exist only inside a task and are never stored or shuffled.
+A driver of strength a beats one of strength b with probability a / (a + b). The model is a stored
+table with a row per driver. Each step joins it to the races, tasks sum the likelihood's slope, and
+L-BFGS finds the next step from the loss and some dot products, which are all that is collected.
+Duels exist only inside a task and are never stored or shuffled.
 """
 
-from collections import deque
-from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laplake.operators.lookup import with_group_values
-from laplake.sources.scratch import checkpoint, materialize, scratch_scope, store_and_measure
+from laplake.sources.scratch import materialize, materialize_step, store_and_measure
 
 _CARS_PER_BLOCK = 512
 _DUELS_PER_TASK = 1 << 20
 _REMEMBERED_STEPS = 20
+_STEPS_ON_DISK = 10
 
 
 def driver_strengths(
-    results: DataFrame,
-    tolerance: float = 0.005,
-    max_drivers: int = 10_000_000,
-    max_steps: int = 2000,
+    results: DataFrame, tolerance: float = 0.005, *, max_steps: int = 2000
 ) -> DataFrame:
     """One row per driver with a duel in the current `results`: `duels`, `wins` and `strength`.
 
     Two finishers of a race with different positions are a duel. In the fit, everyone also has one
     win and one loss against a strength of 1, so that even the unbeaten have a finite strength. Each
-    is within the share `tolerance` of its maximum-likelihood value. The model holds a few numbers
-    per driver in memory, so more than `max_drivers` are an error.
+    is within the share `tolerance` of its maximum-likelihood value.
     """
-    with scratch_scope():
+
+    def rated() -> DataFrame:
         finishers = results.where("finish_position >= 1")
         finishers = materialize(finishers.select("race_id", "driver_id", "finish_position"))
-        drivers = finishers.select("driver_id").distinct().limit(max_drivers + 1).toArrow()
-        if len(drivers) > max_drivers:
-            raise ValueError(f"there are more than {max_drivers} drivers to rate")
-        ids = np.sort(drivers["driver_id"].to_numpy())
-        sums_at = _duel_sums(_heats(finishers), ids)
+        model = _Fit(finishers, tolerance).most_likely(max_steps)
+        return model.select("driver_id", "duels", "wins", F.exp("log").alias("strength"))
+
+    return materialize_step(results.sparkSession, rated)
 
-        start = sums_at(np.zeros(len(ids)))
-        # Between equals every duel is even, so the first sums also count the duels and wins.
-        duels = np.rint(4 * start["curvature"]).astype(np.int64)
-        wins = np.rint(duels / 2 - start["slope"]).astype(np.int64)
-        strength = np.exp(_most_likely(sums_at, start, tolerance, max_steps))
-    rated = pa.table({"driver_id": ids, "duels": duels, "wins": wins, "strength": strength})
-    return results.sparkSession.createDataFrame(rated).where("duels > 0")
 
+def _heats(finishers: DataFrame) -> tuple[DataFrame, int]:
+    """A row per car and per rival of each `heat`, and the tasks that their duels fill.
 
-def _heats(finishers: DataFrame) -> DataFrame:
-    """Rows of `cars` and their `rivals`. A huge field is cut into blocks that meet in turn."""
+    A huge field is cut into blocks that meet in turn.
+    """
     blocks = F.ceil(F.count("*") / _CARS_PER_BLOCK).alias("blocks")
     blocked = (
         with_group_values(finishers, ["race_id"], blocks)
@@ -63,81 +55,145 @@ def _heats(finishers: DataFrame) -> DataFrame:
     )
     heats = blocked.join(blocked.withColumnRenamed("cars", "rivals"), "race_id").drop("race_id")
     heats, duels = store_and_measure(heats, F.expr("coalesce(sum(size(cars) * size(rivals)), 0)"))
-    return checkpoint(heats.repartition(duels // _DUELS_PER_TASK + 1))
-
-
-def _duel_sums(heats: DataFrame, ids: np.ndarray) -> Callable[[np.ndarray], dict]:
-    """A function from log-strengths to each driver's loss, slope and curvature over their duels."""
-    context, names = heats.sparkSession.sparkContext, ("loss", "slope", "curvature")
-
-    def sums_at(logs: np.ndarray) -> dict[str, np.ndarray]:
-        model = context.broadcast((ids, logs))
-
-        def add_up(batches):
-            known, weights = model.value
-            totals = np.zeros((len(known), len(names)))
-
-            def sides(lists: pa.ListArray):
-                drivers, places = (field.to_numpy() for field in lists.flatten().flatten())
-                cuts = np.cumsum(lists.value_lengths().to_numpy())[:-1]
-                numbers = np.searchsorted(known, drivers)
-                return zip(np.split(numbers, cuts), np.split(places, cuts), strict=True)
-
-            for batch in batches:
-                meetings = zip(*map(sides, batch.columns), strict=True)
-                for (car, place), (rival, rival_place) in meetings:
-                    surprise = np.logaddexp(0, weights[rival] - weights[car, None])
-                    won, met = place[:, None] < rival_place, place[:, None] != rival_place
-                    chance = np.exp(-surprise) * met
-                    terms = (surprise * won, chance - won, chance * (1 - chance))
-                    totals[car] += np.stack(terms, axis=1).sum(axis=2)
-            seen = np.flatnonzero(totals.any(axis=1))
-            yield pa.record_batch([seen, *totals[seen].T], ["driver", *names])
-
-        parts = heats.mapInArrow(add_up, "driver long, loss double, slope double, curvature double")
-        summed = parts.groupBy("driver").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
-        model.destroy()
-        number = summed["driver"].to_numpy()
-        return {name: np.bincount(number, summed[name].to_numpy(), len(ids)) for name in names}
-
-    return sums_at
-
-
-def _most_likely(
-    sums_at: Callable[[np.ndarray], dict], sums: dict, tolerance: float, max_steps: int
-) -> np.ndarray:
-    """The log-strengths, by L-BFGS that is scaled with each driver's own curvature."""
-
-    def with_anchors(logs: np.ndarray, sums: dict) -> tuple[float, np.ndarray, np.ndarray]:
-        loss = (sums["loss"] + np.logaddexp(0, logs) + np.logaddexp(0, -logs)).sum()
-        lean = np.tanh(logs / 2)
-        return loss, sums["slope"] + lean, (1 - lean**2) / 2
-
-    logs, history = np.zeros(len(sums["loss"])), deque(maxlen=_REMEMBERED_STEPS)
-    loss, slope, anchoring = with_anchors(logs, sums)
-    for _ in range(max_steps):
-        # Duels only stiffen the model, so slope over anchoring bounds the distance that is left.
-        if (np.abs(slope) <= tolerance * anchoring).all():
-            return logs
-        step = -_scaled(slope, sums["curvature"] + anchoring, history)
-        while True:
-            sums = sums_at(logs + step)
-            new_loss, new_slope, anchoring = with_anchors(logs + step, sums)
-            if new_loss <= loss * (1 + 1e-12):
-                break
-            step /= 2
-        history.append((step, new_slope - slope))
-        logs, loss, slope = logs + step, new_loss, new_slope
-    raise RuntimeError(f"the strengths did not settle in {max_steps} steps")
-
-
-def _scaled(slope: np.ndarray, curvature: np.ndarray, history: deque) -> np.ndarray:
-    """The slope divided by the curvature that the remembered steps have met."""
-    shares = []
-    for step, change in reversed(history):
-        shares.append(step @ slope / (step @ change))
-        slope = slope - shares[-1] * change
-    scaled = slope / curvature
-    for step, change in history:
-        scaled = scaled + step * (shares.pop() - change @ scaled / (step @ change))
-    return scaled
+    sides = heats.withColumn("heat", F.monotonically_increasing_id()).selectExpr(
+        "heat", "stack(2, false, cars, true, rivals) AS (is_rival, side)"
+    )
+    seats = materialize(sides.select("heat", "is_rival", F.inline("side")))
+    return seats, duels // _DUELS_PER_TASK + 1
+
+
+def _duel_sums(seats: DataFrame, tasks: int) -> DataFrame:
+    """Each driver's loss, slope and curvature over their duels, at the seats' `log` strengths."""
+
+    def sides(lists: pa.ListArray):
+        cuts = np.cumsum(lists.value_lengths().to_numpy())[:-1]
+        _, *fields = lists.flatten().flatten()
+        return zip(*(np.split(field.to_numpy(), cuts) for field in fields), strict=True)
+
+    def add_up(batches):
+        for batch in filter(len, batches):
+            sums, meetings = [], zip(*map(sides, batch.columns), strict=True)
+            for (place, log), (rival_place, rival_log) in meetings:
+                surprise = np.logaddexp(0, rival_log - log[:, None])
+                won, met = place[:, None] < rival_place, place[:, None] != rival_place
+                chance = np.exp(-surprise) * met
+                terms = (surprise * won, chance - won, chance * (1 - chance))
+                sums.append(np.stack(terms).sum(axis=2))
+            ids = batch["cars"].flatten().field("driver_id").cast(pa.int64())
+            yield pa.record_batch([ids, *np.hstack(sums)], ["driver_id", *names])
+
+    names, seat = ("loss", "slope", "curvature"), F.struct("driver_id", "finish_position", "log")
+    cars = F.collect_list(F.when(~F.col("is_rival"), seat)).alias("cars")
+    rivals = F.collect_list(F.when(F.col("is_rival"), seat)).alias("rivals")
+    heats = seats.repartition(tasks, "heat").groupBy("heat").agg(cars, rivals).drop("heat")
+    parts = heats.mapInArrow(add_up, "driver_id long, loss double, slope double, curvature double")
+    return parts.groupBy("driver_id").agg(*(F.sum(name).alias(name) for name in names))
+
+
+class _Fit:
+    """L-BFGS that is scaled with each driver's own curvature.
+
+    A row of `model` has a driver's `log` strength, last `steps`, and the `changes` in their slope.
+    """
+
+    def __init__(self, finishers: DataFrame, tolerance: float):
+        self.tolerance = tolerance
+        self.seats, self.tasks = _heats(finishers)
+        # Between equals every duel is even, so the first sums also count the duels and wins.
+        start = _duel_sums(self.seats.withColumn("log", F.lit(0.0)), self.tasks).selectExpr(
+            "*",
+            "bigint(rint(4 * curvature)) AS duels",
+            "bigint(rint(2 * curvature - slope)) AS wins",
+            "0D AS log",
+            *(f"CAST(array() AS array<double>) AS {name}" for name in ("steps", "changes")),
+        )
+        self.model = materialize(_with_anchors(start.where("duels > 0")))
+        self.loss, self.unsettled, self.products = _totals(self.model, tolerance)
+
+    def most_likely(self, max_steps: int) -> DataFrame:
+        while self.unsettled:
+            if max_steps <= 0:
+                raise RuntimeError("the strengths did not settle in `max_steps` steps")
+            advance = partial(self._advance, min(max_steps, _STEPS_ON_DISK))
+            self.model = materialize_step(self.model.sparkSession, advance)
+            max_steps -= _STEPS_ON_DISK
+        return self.model
+
+    def _advance(self, steps: int) -> DataFrame:
+        while steps and self.unsettled:
+            step = -_scaled_slope(self.products)
+            while True:
+                model = materialize(self._moved(step))
+                loss, self.unsettled, self.products = _totals(model, self.tolerance)
+                if loss <= self.loss * (1 + 1e-12):
+                    break
+                step /= 2
+            self.model, self.loss, steps = model, loss, steps - 1
+        return self.model
+
+    def _moved(self, step: Column) -> DataFrame:
+        kept = ("driver_id", "duels", "wins", "steps", "changes", "step")
+        moved = self.model.withColumn("step", step)
+        moved = moved.selectExpr(*kept, "log + step AS log", "slope AS last_slope")
+        seats = self.seats.join(moved.select("driver_id", "log"), "driver_id")
+        moved = _with_anchors(moved.join(_duel_sums(seats, self.tasks), "driver_id"))
+        oldest = f"if(size(steps) < {_REMEMBERED_STEPS}, 1, 2)"
+        history = {
+            name: F.expr(f"slice(array_append({name}, {newest}), {oldest}, {_REMEMBERED_STEPS})")
+            for name, newest in [("steps", "step"), ("changes", "slope - last_slope")]
+        }
+        return moved.withColumns(history).drop("step", "last_slope")
+
+
+def _with_anchors(sums: DataFrame) -> DataFrame:
+    """Add everyone's win and loss against a strength of 1 to the sums."""
+    return sums.withColumn("anchoring", F.expr("(1 - pow(tanh(log / 2), 2)) / 2")).withColumns(
+        {
+            "loss": F.expr("loss + abs(log) + 2 * log1p(exp(-abs(log)))"),
+            "slope": F.expr("slope + tanh(log / 2)"),
+            "curvature": F.expr("curvature + anchoring"),
+        }
+    )
+
+
+def _totals(model: DataFrame, tolerance: float) -> tuple[float, float, np.ndarray]:
+    """The loss, the number of unsettled drivers, and the dot products for `_scaled_slope`."""
+
+    def add_up(batches):
+        for batch in filter(len, batches):
+            loss, slope, curvature, anchoring = (c.to_numpy() for c in batch.columns[:4])
+            steps, changes = (
+                c.flatten().to_numpy().reshape(len(batch), len(c[0])).T for c in batch.columns[4:]
+            )
+            products = np.vstack([steps, changes / curvature]) @ np.vstack([changes, slope]).T
+            # Duels only stiffen the model, so slope over anchoring bounds the distance left.
+            settled = np.abs(slope) <= tolerance * anchoring
+            values = np.append([loss.sum(), (~settled).sum()], products)
+            yield pa.record_batch({"cell": np.arange(len(values)), "value": values})
+
+    model = model.select("loss", "slope", "curvature", "anchoring", "steps", "changes")
+    cells = model.mapInArrow(add_up, "cell long, value double").groupBy("cell").sum("value")
+    loss, unsettled, *products = [value for _, value in sorted(cells.collect())] or (0, 0)
+    remembered = int(np.sqrt(len(products) / 2))
+    return loss, unsettled, np.reshape(products, (2, remembered, remembered + 1))
+
+
+def _scaled_slope(products: np.ndarray) -> Column:
+    """The slope divided by the curvature that the remembered steps have met.
+
+    `products` has the steps, then the changes over the curvature, times the changes and the slope.
+    On those, the two loops of L-BFGS are two triangular systems.
+    """
+
+    def blend(history: str, weights: np.ndarray) -> Column:
+        listed = ", ".join(f"{weight:.17e}D" for weight in weights)
+        terms = f"zip_with({history}, CAST(array({listed}) AS array<double>), (a, b) -> a * b)"
+        return F.expr(f"aggregate({terms}, 0D, (a, b) -> a + b)")
+
+    by_steps, by_changes = products
+    met = np.triu(by_steps[:, :-1])
+    shares = np.linalg.solve(met, by_steps[:, -1])
+    rest = by_changes[:, -1] - by_changes[:, :-1] @ shares
+    weights = np.linalg.solve(met.T, met.diagonal() * shares - rest)
+    scaled = (F.col("slope") - blend("changes", shares)) / F.col("curvature")
+    return scaled + blend("steps", weights)

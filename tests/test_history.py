@@ -153,3 +153,26 @@ def test_driver_strengths_equal_a_newton_fit_of_all_duels(spark, request, monkey
     rated = sorted(queries.driver_strength_ratings(spark, data_dir).collect())
     assert [row[:3] for row in rated] == list(zip(ids, met.sum(axis=1), wins.sum(axis=1)))
     assert [row.strength for row in rated] == pytest.approx(np.exp(logs), rel=0.01)
+
+
+def test_strengths_are_fitted_without_collecting_a_row_per_competitor(spark, monkeypatch):
+    results = spark.range(3000).selectExpr(
+        "id div 2 AS race_id", "id AS driver_id", "id % 2 + 1 AS finish_position"
+    )
+    sizes = []
+
+    def counted(fetch):
+        def run(rows):
+            sizes.append(len(fetched := fetch(rows)))
+            return fetched
+
+        return run
+
+    for name in ("collect", "toArrow", "toPandas"):
+        monkeypatch.setattr(type(results), name, counted(getattr(type(results), name)))
+    rated = ratings.driver_strengths(results)
+    assert max(sizes) < 1000
+    rated = sorted(rated.collect())
+    assert [row[:3] for row in rated] == [(n, 1, 1 - n % 2) for n in range(3000)]
+    # A winner's strength solves s^3 = s^2 + 2.
+    assert [row.strength for row in rated] == pytest.approx([1.6956, 1 / 1.6956] * 1500, rel=0.01)
