@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from laplake.llm import voronoi
+from laplake.llm import jaccard, voronoi
 from laplake.llm.arrays import Ragged
 from laplake.llm.jaccard import drop_near_duplicates, jaccard_join
 from tests.llm.corpus import ODD_ROWS, documents, edited, unordered, with_clashes, words
@@ -83,3 +83,26 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_an_empty_table(spark):
     assert jaccard_join(documents(spark, [])).collect() == []
+
+
+def chained_groups(rng, count):
+    """Groups of three near copies. Each has one phrase in common with the next group."""
+    phrases, texts = [words(rng, 5) for _ in range(count + 1)], []
+    for number in range(count):
+        original = words(rng, 120)
+        texts += [original, phrases[number] + original, original + phrases[number + 1]]
+    return [(doc_id, " ".join(text)) for doc_id, text in enumerate(texts)]
+
+
+def test_groups_that_chance_phrases_chain_are_not_compared_with_each_other(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "REGION_BYTES", 50_000)
+    monkeypatch.setattr(jaccard, "tiles", lambda *_: pytest.fail("unrelated groups were paired"))
+    kept = drop_near_duplicates(documents(spark, chained_groups(random.Random(9), 200)))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(0, 600, 3))
+
+
+def test_no_link_is_lost_when_families_are_guessed_badly(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_SHINGLES_PER_RUN", 100)
+    rows = families(random.Random(10))
+    joined = jaccard_join(documents(spark, rows), 4, 0.85, region_bytes=100_000)
+    assert unordered(joined) == unordered(by_brute_force(rows, 4, Fraction(85, 100)))
