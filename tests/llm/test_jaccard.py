@@ -11,6 +11,7 @@ from laplake.llm import jaccard, voronoi
 from laplake.llm.arrays import Ragged
 from laplake.llm.jaccard import drop_near_duplicates, jaccard_join
 from tests.llm.corpus import ODD_ROWS, documents, edited, unordered, with_clashes, words
+from tests.support.compare import stage_totals
 
 
 def linked_pairs(sets, similarity):
@@ -106,3 +107,15 @@ def test_no_link_is_lost_when_families_are_guessed_badly(spark, monkeypatch):
     rows = families(random.Random(10))
     joined = jaccard_join(documents(spark, rows), 4, 0.85, region_bytes=100_000)
     assert unordered(joined) == unordered(by_brute_force(rows, 4, Fraction(85, 100)))
+
+
+def test_the_tiles_of_a_large_group_are_not_shuffled_all_at_once(spark):
+    original = " ".join(words(random.Random(11), 16))
+    docs, found = documents(spark, [(n, f"{original} copy{n}") for n in range(200)]), []
+
+    def join():
+        found.extend(jaccard_join(docs, 4, 0.85, region_bytes=100_000).collect())
+
+    # Each document sits in nine tiles, which makes 1,800 seats.
+    assert max(shuffled for _, shuffled in stage_totals(spark, join)) < 1500
+    assert unordered(found) == unordered((n, 14, 0, 199) for n in range(200))
