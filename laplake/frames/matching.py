@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
-from laplake.frames.silver import hot_frames, is_on_lap, packet_fields, silver_frames, split_by_type
+from laplake.frames.silver import by_frame, is_on_lap, packet_fields, silver_frames, split_by_type
 from laplake.functions.numbers import quotient
 from laplake.operators.lookup import join_lookup
 from laplake.packets.decoding import frame_packets
@@ -62,16 +62,17 @@ class FrameMatcher:
 
         Any load may be repeated, but a new one needs a higher number than all before it.
         """
-        packets = self.take_in(capture, load)
-        hot = hot_frames(packets)
+        pairs = by_frame(self.take_in(capture, load), self._pairs)
+        return pairs.where(F.greatest("telemetry_load", "lap_load") == load).select(*self.columns)
+
+    def _pairs(self, packets: DataFrame, hot: DataFrame | None) -> DataFrame:
         if self.once_per_line:
             packets = packets.groupBy(*self._fields, "is_telemetry").agg(F.min(LOAD).alias(LOAD))
         telemetry, laps = (
             side.withColumnsRenamed({"capture_id": f"{name}_capture_id", LOAD: f"{name}_load"})
             for name, side in zip(("telemetry", "lap"), split_by_type(packets))
         )
-        pairs = silver_frames(telemetry, laps, [*self.columns, "telemetry_load", "lap_load"], hot)
-        return pairs.where(F.greatest("telemetry_load", "lap_load") == load).select(*self.columns)
+        return silver_frames(telemetry, laps, [*self.columns, "telemetry_load", "lap_load"], hot)
 
     def take_in(self, capture: DataFrame, load: int) -> DataFrame:
         """Store a load's packets, and return them with the earlier packets of their segments."""

@@ -4,13 +4,13 @@ The match is on the frame number, which repeats when a packet is captured twice
 rewinds. Such repeats multiply here; `laplake.frames.clean` has the once-per-frame alternative.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laplake.functions.clocks import session_clock
-from laplake.operators.salting import LEFT_SALTS, RIGHT_SALTS, salted_join, shuffle_tasks
+from laplake.operators.salting import LEFT_SALTS, RIGHT_SALTS, salted_join, shuffle_tasks, tasks_for
 from laplake.packets.decoding import car_telemetry, frame_packets, lap_states
 from laplake.packets.layouts import HEADER, LAP_STATE, TELEMETRY
 from laplake.sources.tables import literal_table
@@ -94,6 +94,23 @@ def hot_frames_of_sample(sample: DataFrame) -> DataFrame | None:
     return literal_table(sample.sparkSession, hottest, frames.schema) if hottest else None
 
 
+def by_frame(
+    packets: DataFrame, step: Callable[[DataFrame, DataFrame | None], DataFrame]
+) -> DataFrame:
+    """Apply a step that groups or joins within frames to stored `frame_packets`.
+
+    Whole frames are dealt to tasks of bounded size, so the step needs no shuffle of its own. Hot
+    frames don't fit a task. The step gets them in a second call, with their salts for None.
+    """
+    tasks = max(shuffle_tasks(packets.sparkSession), tasks_for(packets.count()))
+    hot = hot_frames(packets)
+    if hot is None:
+        return step(packets.repartition(tasks, *FRAME_KEYS), None)
+    usual = packets.join(F.broadcast(hot), list(FRAME_KEYS), "left_anti")
+    crowded = packets.join(F.broadcast(hot), list(FRAME_KEYS), "left_semi")
+    return step(usual.repartition(tasks, *FRAME_KEYS), None).unionByName(step(crowded, hot))
+
+
 def silver_frames(
     telemetry: DataFrame,
     laps: DataFrame,

@@ -1,5 +1,6 @@
 """A shuffle join that spreads known hot keys over many tasks."""
 
+import math
 import re
 from collections.abc import Sequence
 
@@ -10,6 +11,7 @@ from laplake.functions.columns import quoted
 
 LEFT_SALTS = "_left_salts"
 RIGHT_SALTS = "_right_salts"
+ROWS_PER_TASK = 250_000
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -17,6 +19,14 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(rows: int) -> int:
+    """The tasks that so many rows need, if each is to sort or group its share in little memory.
+
+    Spark sizes tasks by compressed bytes, which say little about rows that compress tenfold.
+    """
+    return math.ceil(rows / ROWS_PER_TASK)
+
+
 def salted_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], hot: DataFrame, how: str = "inner"
 ) -> DataFrame:

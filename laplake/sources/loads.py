@@ -6,31 +6,50 @@ is simply applied again under the same number.
 
 import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from laplake.operators.lookup import join_lookup
+from laplake.operators.salting import tasks_for
 from laplake.sources import files
-from laplake.sources.scratch import checkpoint, scratch_folder, scratch_scope
+from laplake.sources.scratch import checkpoint, rereadable, scratch_folder, scratch_scope
+from laplake.sources.tables import literal_table
 
 LOAD = "load"
 
 _VERSION = "version"
 _MERGED_AT_ONCE = 8
 _MAX_LISTED_VALUES = 1000
+# Neighbouring rows compress well together, so they are dealt out in runs.
+_RUN_BITS = 10
 
 
 def split_by_load(rows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
-    """Cut rows into their `load`s, in order, with a single pass."""
+    """Cut rows into their `load`s, in order. The rows are computed once."""
     folder = f"{scratch_folder(rows.sparkSession, 'loads')}/rows"
-    rows.write.partitionBy(LOAD).parquet(folder)
+    with scratch_scope():
+        rows = rereadable(rows)
+        sizes = dict(sorted(rows.groupBy(LOAD).count().collect()))
+        _in_pieces(rows, sizes).write.partitionBy(LOAD).parquet(folder)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
-    for load in sorted(row[LOAD] for row in stored.select(LOAD).distinct().collect()):
+    for load in sizes:
         yield stored.where(F.col(LOAD) == load).drop(LOAD), load
 
 
+def _in_pieces(rows: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """A task for each bounded piece of a load, since a partitioned write sorts all of its rows."""
+    pieces = list(map(tasks_for, sizes.values()))
+    shares = zip(sizes, pieces, accumulate(pieces), strict=True)
+    shares = literal_table(rows.sparkSession, shares, f"{LOAD} long, _pieces int, _end int")
+    run = F.hash(F.shiftright(F.monotonically_increasing_id(), _RUN_BITS))
+    dealt = rows.withColumn("_run", run).join(F.broadcast(shares), LOAD)
+    task = F.col("_end") - 1 - F.pmod("_run", "_pieces")
+    return dealt.repartitionById(max(1, sum(pieces)), task).drop("_run", "_pieces", "_end")
+
+
 class AppendTable:
     """A table in which each load owns one partition, so repeating a load can't add rows."""
 

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from laplake.cli import named_queries
 from laplake.frames.clean import with_latest_lap_state
 from laplake.frames.gold import silver_inputs
+from laplake.frames.matching import FrameMatcher
 from laplake.frames.silver import clustered_by_session, silver_from_capture
 from laplake.models.features import rolling_features
+from laplake.operators import salting
 from laplake.operators.lookup import join_lookup
 from laplake.operators.ranking import sort_and_rank
 from laplake.plans import stored
 from laplake.plans import telemetry as jobs
+from laplake.sources.loads import split_by_load
 from laplake.sources.scratch import materialize
 from laplake.sources.tables import packet_capture
 from tests.support.compare import final_plan, largest_share, stage_totals
@@ -130,3 +133,22 @@ def test_one_session_or_lap_reads_a_small_part_of_its_table(spark, lake):
     jobs.build_gold(lake)
     for view in (stored.laps_per_session(lake, "7"), stored.lap_slice(lake, 7)):
         assert 40_000 <= sum(read for read, _ in stage_totals(spark, view.toArrow)) < 60_000
+
+
+def test_a_large_load_is_cut_out_in_bounded_pieces(spark, monkeypatch):
+    monkeypatch.setattr(salting, "ROWS_PER_TASK", 20_000)
+    rows = spark.range(0, 200_000, 1, 1).selectExpr("id", "id % 2 AS load")
+    loads = list(split_by_load(rows))
+    assert [load for _, load in loads] == [0, 1]
+    for part, load in loads:
+        assert sorted(part.toArrow()["id"].to_pylist()) == list(range(load, 200_000, 2))
+        assert max(n for _, n in part.groupBy(F.input_file_name()).count().collect()) < 40_000
+
+
+def test_a_load_is_matched_in_as_many_tasks_as_its_packets_need(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(salting, "ROWS_PER_TASK", 20)
+    sent = [packet(frame=number) for number in range(200) for packet in (telemetry, lap_state)]
+    matcher = FrameMatcher(spark, str(tmp_path), ["frame_id"], once_per_line=True)
+    pairs = matcher.match(capture_of(spark, sent), 1)
+    assert sorted(row.frame_id for row in pairs.collect()) == list(range(200))
+    assert pairs.rdd.getNumPartitions() == 20
