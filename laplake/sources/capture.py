@@ -7,6 +7,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 # The name under which capture files hold the packet.
 PAYLOAD_FIELD = "string"
 TORN_LINE = "torn_line"
+# Spark's default, Snappy, has no entropy coding and leaves base64 payloads much larger.
+PARQUET_CODEC = "zstd"
 
 
 def capture_schema(payload_field: str = "payload") -> StructType:

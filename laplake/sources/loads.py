@@ -15,6 +15,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from laplake.operators.lookup import join_lookup
 from laplake.operators.salting import tasks_for
 from laplake.sources import files
+from laplake.sources.capture import PARQUET_CODEC
 from laplake.sources.scratch import checkpoint, rereadable, scratch_folder, scratch_scope
 from laplake.sources.tables import literal_table
 
@@ -70,7 +71,8 @@ class AppendTable:
 
     def append(self, rows: DataFrame, load: int) -> DataFrame:
         """Store a load's rows and return them as stored."""
-        rows.select(*self.columns).write.save(self._folder(load), self.fmt, "overwrite")
+        writer = rows.select(*self.columns).write.option("parquet.compression", PARQUET_CODEC)
+        writer.save(self._folder(load), self.fmt, "overwrite")
         return self.read([load])
 
     def read(self, loads: Iterable[int] | None = None) -> DataFrame:

@@ -50,22 +50,24 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table and return that table.
 
     Unlike a cache, the table outlives lost executors, cuts the lineage, lets each reader prune
     columns and gives the planner a true size.
     """
-    return materialize_step(rows.sparkSession, lambda: rows)
+    return materialize_step(rows.sparkSession, lambda: rows, compression)
 
 
-def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+def materialize_step(
+    spark: SparkSession, step: Callable[[], DataFrame], compression: str | None = None
+) -> DataFrame:
     """Materialize what `step` returns, and release all scratch data that it made on the way."""
     path = f"{scratch_folder(spark, 'table')}/rows"
     with scratch_scope():
         rows = step()
         with _shuffle_files_released(spark):
-            rows.write.parquet(path)
+            rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -6,13 +6,14 @@ their state in their own tables instead, and apply each batch as a numbered load
 """
 
 from abc import ABC, abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from laplake.sources.capture import TORN_LINE
+from laplake.sources.capture import PARQUET_CODEC, TORN_LINE
 from laplake.sources.loads import AppendTable
 from laplake.sources.scratch import materialize, scratch_scope, store_and_measure
 
@@ -53,7 +54,8 @@ class StreamJob(ABC):
     def _take(self, capture: DataFrame, batch: int) -> None:
         with scratch_scope():
             if TORN_LINE in capture.columns:
-                capture, torn_count = store_and_measure(capture, F.count(TORN_LINE), materialize)
+                store = partial(materialize, compression=PARQUET_CODEC)
+                capture, torn_count = store_and_measure(capture, F.count(TORN_LINE), store)
                 if torn_count:
                     torn = capture.selectExpr(TORN_LINE, "'not_json' AS reason").dropna()
                     self._quarantine.append(torn, batch)

@@ -148,3 +148,8 @@ def test_a_torn_line_is_set_aside_unless_the_stream_is_strict(spark, tmp_path):
     job.catch_up(stream_capture(spark, str(inbox)))
     assert job.quarantined().collect() == [('{"capture_id": 3, "str', "not_json", 0)]
     assert job.read().count() == 1 and not list((tmp_path / "job").rglob("*.parquet"))
+
+
+def test_bronze_payloads_are_stored_compactly(deliver):
+    paths = deliver(BronzeIngest, [line(1, telemetry())]).inputFiles()
+    assert paths and all(path.endswith(".zstd.parquet") for path in paths)
