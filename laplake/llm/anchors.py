@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from laplake.llm.arrays import GOLDEN, Ragged, mix, run_starts, unite
 from laplake.llm.documents import vectorized
-from laplake.llm.groups import split_by_size, tiles
+from laplake.llm.groups import length_stripes, split_by_size, tiles
 from laplake.operators.lookup import join_lookup
 from laplake.operators.salting import shuffle_tasks
 from laplake.sources.scratch import materialize, materialize_step
@@ -25,6 +25,10 @@ ANCHORS = BANDS * ANCHORS_PER_BAND
 MIN_SHARED_ANCHORS = ANCHORS // 6
 
 _BYTES_PER_SEAT = 512
+_PAIRS_AT_ONCE = 1 << 13
+_SHELVES_PER_STRIPE = 8
+# A stripe that fills so many tasks copies a text about as often as its buckets would.
+_MAX_STRIPE_TASKS = BANDS // 3
 _PADDING = "\0" * 7
 _POINTS = mix(np.arange(1, ANCHORS + 1, dtype=np.uint64) * GOLDEN)
 
@@ -77,8 +81,47 @@ def alike_links(sampled: DataFrame, max_edit_share: float, capacity: int) -> Dat
     """`node`-`root` links that connect all texts that share a band and are alike.
 
     `sampled` is a stored table of `node`, `length` and `anchors`. Texts whose lengths differ by
-    more than `max_edit_share` aren't linked. A task holds about `capacity` bytes at a time.
+    more than `max_edit_share` aren't linked. So texts go to stripes of similar length, whose tasks
+    form the buckets of all bands themselves. Only if a stripe is huge are buckets shuffled instead,
+    with the same result. A task holds up to `_SHELVES_PER_STRIPE` times `capacity` bytes.
     """
+    everyone = sampled.selectExpr("0L AS region", "node", "length")
+    stripes = length_stripes(everyone, max_edit_share).drop("length")
+    largest = stripes.groupBy("region").count().agg(F.max("count")).first()[0] or 0
+    cost, stripe_bytes = F.lit(_BYTES_PER_SEAT), _SHELVES_PER_STRIPE * capacity
+    if largest * _BYTES_PER_SEAT > _MAX_STRIPE_TASKS * stripe_bytes:
+        return _links_by_buckets(sampled, max_edit_share, capacity)
+
+    def screen(stripe: pa.Table) -> pa.Table:
+        stripe = stripe.sort_by("length")
+        nodes = stripe["node"].to_numpy()
+        roots = nodes[_stripe_roots(stripe, max_edit_share)]
+        return pa.table({"node": nodes, "root": roots}).filter(nodes != roots)
+
+    if largest * _BYTES_PER_SEAT > stripe_bytes:
+        stripes, large = split_by_size(materialize(stripes), cost, stripe_bytes)
+        if large is not None:
+            stripes = stripes.unionByName(tiles(large.drop("slices"), cost, stripe_bytes))
+    seated = stripes.join(sampled.hint("merge"), "node")
+    return seated.groupBy("region").applyInArrow(screen, "node long, root long")
+
+
+def _stripe_roots(stripe: pa.Table, max_edit_share: float) -> np.ndarray:
+    """Connect the alike texts that share one of their `band_tokens`. They are sorted by length."""
+    samples, logs = anchor_rows(stripe["anchors"]), np.log1p(stripe["length"].to_numpy())
+    rows, roots = np.arange(len(stripe)), np.arange(len(stripe))
+    for band in range(BANDS):
+        tokens = np.floor(2 * logs + band / BANDS).astype(np.int64)
+        for anchor in range(band * ANCHORS_PER_BAND, (band + 1) * ANCHORS_PER_BAND):
+            tokens = tokens << 8 | samples[:, anchor]
+        seats = np.sort(tokens << 32 | rows)
+        buckets = _buckets(seats & 0xFFFFFFFF, seats >> 32)
+        _unite_alike(roots, stripe, samples, buckets, max_edit_share)
+    return roots
+
+
+def _links_by_buckets(sampled: DataFrame, max_edit_share: float, capacity: int) -> DataFrame:
+    """Like `alike_links`, with a copy of a text's anchors for each bucket that it shares."""
     spark = sampled.sparkSession
 
     def seated() -> DataFrame:
@@ -94,9 +137,10 @@ def alike_links(sampled: DataFrame, max_edit_share: float, capacity: int) -> Dat
 
     def screen(shelf: pa.Table) -> pa.Table:
         shelf = shelf.sort_by([("region", "ascending"), ("length", "ascending")])
-        nodes = shelf["node"].to_numpy()
-        roots = nodes[_alike_roots(shelf, max_edit_share)]
-        return pa.table({"node": nodes, "root": roots}).filter(nodes != roots)
+        nodes, roots = shelf["node"].to_numpy(), np.arange(len(shelf))
+        buckets = _buckets(np.arange(len(shelf)), shelf["region"].to_numpy())
+        _unite_alike(roots, shelf, anchor_rows(shelf["anchors"]), buckets, max_edit_share)
+        return pa.table({"node": nodes, "root": nodes[roots]}).filter(nodes != nodes[roots])
 
     cost = F.lit(_BYTES_PER_SEAT)
     ready, large = split_by_size(materialize_step(spark, seated), cost, capacity)
@@ -108,19 +152,32 @@ def alike_links(sampled: DataFrame, max_edit_share: float, capacity: int) -> Dat
     return shelved.groupBy("shelf").applyInArrow(screen, "node long, root long")
 
 
-def _alike_roots(shelf: pa.Table, max_edit_share: float) -> np.ndarray:
-    """Connect the alike members of each bucket. They are sorted by `region` and `length`."""
-    regions, lengths, marks = (shelf[name].to_numpy() for name in ("region", "length", "marks"))
-    samples = anchor_rows(shelf["anchors"])
-    roots = np.arange(len(shelf))
-    short, gap = np.arange(len(shelf) - 1), 1
-    while len(short):
-        long = short + gap
+def _unite_alike(
+    roots: np.ndarray, texts: pa.Table, samples: np.ndarray, buckets: Ragged, max_edit_share: float
+) -> None:
+    """Connect the alike members of each bucket. It lists rows of `texts`, shortest first."""
+    lengths, marks = texts["length"].to_numpy(), texts["marks"].to_numpy()
+    buckets = buckets.take(np.flatnonzero(buckets.lengths > 1))
+    seats, bucket, starts = buckets.values, buckets.row_numbers(), buckets.offsets[:-1]
+    is_open = np.bitwise_and.reduceat(marks[seats], starts) == 0
+    places, gap = np.flatnonzero(is_open[bucket]), 1
+    while len(places):
+        if gap & gap - 1 == 0:
+            # Near copies meet in most bands, but are soon all connected.
+            is_open = np.logical_or.reduceat(roots[seats] != roots[seats[starts]][bucket], starts)
+            places = places[is_open[bucket[places]]]
+        places = places[places + gap < buckets.offsets[bucket[places] + 1]]
+        short, long = seats[places], seats[places + gap]
         in_reach = lengths[long] - lengths[short] <= max_edit_share * lengths[long]
-        in_reach &= regions[short] == regions[long]
-        is_open = in_reach & (roots[short] != roots[long]) & (marks[short] & marks[long] == 0)
-        left, right = short[is_open], long[is_open]
-        alike = are_alike(samples[left], samples[right])
-        unite(roots, left[alike], right[alike])
-        short, gap = short[in_reach & (long + 1 < len(shelf))], gap + 1
-    return roots
+        wanted = in_reach & (roots[short] != roots[long]) & (marks[short] & marks[long] == 0)
+        short, long = short[wanted], long[wanted]
+        for first in range(0, len(short), _PAIRS_AT_ONCE):
+            left, right = (side[first : first + _PAIRS_AT_ONCE] for side in (short, long))
+            alike = are_alike(samples[left], samples[right])
+            unite(roots, left[alike], right[alike])
+        places, gap = places[in_reach], gap + 1
+
+
+def _buckets(rows: np.ndarray, keys: np.ndarray) -> Ragged:
+    """The rows of each run of equal keys."""
+    return Ragged(rows, np.append(np.flatnonzero(run_starts(keys)), len(keys)))

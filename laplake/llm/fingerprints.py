@@ -24,7 +24,14 @@ from laplake.functions.columns import ColumnOrName, as_column
 from laplake.llm.anchors import alike_links, anchor_rows, anchors, are_alike
 from laplake.llm.arrays import GOLDEN, Ragged, bounded_slices, distinct, mix, offsets_of
 from laplake.llm.documents import row_key, texts_of, vectorized
-from laplake.llm.groups import distinct_contents, islands, split_by_size, tiles, with_components
+from laplake.llm.groups import (
+    distinct_contents,
+    islands,
+    length_stripes,
+    split_by_size,
+    tiles,
+    with_components,
+)
 from laplake.sources.scratch import materialize, materialize_step
 
 WALKS = 4
@@ -203,6 +210,11 @@ def edit_classes(
         members = materialize(members.withColumn("marks", F.lit(0).cast("long")))
         cost = F.octet_length("text") + _BYTES_PER_MEMBER
         ready, large = split_by_size(members, cost, region_bytes)
+        if large is not None:
+            # Shared lines chain texts of all lengths, but only similar lengths can link.
+            stripes = materialize(length_stripes(large.drop("slices"), max_edit_share))
+            small, large = split_by_size(stripes, cost, region_bytes)
+            ready = ready.unionByName(small)
         if large is not None:
             ready = ready.unionByName(tiles(large.drop("slices"), cost, region_bytes))
         return ready.groupBy("region").applyInArrow(verify, "node long, root long")

@@ -4,6 +4,8 @@ A search works on `node`s, one per distinct content, that are gathered in `regio
 a region has `marks`, a set of bits, and two members need no comparison if they share a mark.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,17 @@ def islands(tokens: DataFrame) -> DataFrame:
     return roots.select(ends, F.col("root").alias("region")).distinct()
 
 
+def length_stripes(members: DataFrame, max_share: float) -> DataFrame:
+    """Cut regions by `length`. Members that differ by at most `max_share` of the longer still meet.
+
+    Each member also visits the next shorter stripe, with a mark that keeps such guests apart.
+    """
+    width = 1e-9 - math.log1p(-min(max(max_share, 0.001), 1 - 1e-12))
+    stays = members.withColumn("marks", F.explode(F.expr("array(0L, 1L)")))
+    stripe = F.floor(F.log1p("length") / width) - F.col("marks")
+    return stays.withColumn("region", F.xxhash64("region", stripe))
+
+
 def split_by_size(
     members: DataFrame, cost: Column, capacity: int
 ) -> tuple[DataFrame, DataFrame | None]:
