@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from laplake.functions.columns import quoted
 from laplake.sources import files
+from laplake.sources.capture import PARQUET_CODEC
 from laplake.sources.scratch import on_release, scratch_folder
 from laplake.sources.tables import literal_table
 
@@ -139,6 +140,7 @@ class Lake:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = rows.write.format(self.fmt).mode("overwrite")
+        writer = writer.option("parquet.compression", PARQUET_CODEC)
         return writer.option("parquet.page.row.count.limit", PAGE_ROWS)
 
     def _adopt(self, name: str, schema: StructType) -> None:

@@ -218,3 +218,10 @@ def test_weeks_run_from_monday_to_sunday(spark):
     capture = capture_of(spark, [line(i, None, landed_at=time) for i, time in enumerate(times)])
     weeks = [rows.select("capture_id").collect() for rows, _ in incremental.weekly_loads(capture)]
     assert list(map(sorted, weeks)) == [[(0,)], [(1,), (2,)]]
+
+
+def test_a_refresh_stores_every_layer_compactly(lake, refresh):
+    refresh()
+    for name in FOLDERS:
+        paths = lake.table(name).inputFiles()
+        assert paths and all(path.endswith(".zstd.parquet") for path in paths)
