@@ -135,8 +135,9 @@ class _Fit:
         kept = ("driver_id", "duels", "wins", "steps", "changes", "step")
         moved = self.model.withColumn("step", step)
         moved = moved.selectExpr(*kept, "log + step AS log", "slope AS last_slope")
-        seats = self.seats.join(moved.select("driver_id", "log"), "driver_id")
-        moved = _with_anchors(moved.join(_duel_sums(seats, self.tasks), "driver_id"))
+        # A broadcast would take a whole table through the Spark driver in every step.
+        seats = self.seats.join(moved.select("driver_id", "log").hint("merge"), "driver_id")
+        moved = _with_anchors(moved.join(_duel_sums(seats, self.tasks).hint("merge"), "driver_id"))
         oldest = f"if(size(steps) < {_REMEMBERED_STEPS}, 1, 2)"
         history = {
             name: F.expr(f"slice(array_append({name}, {newest}), {oldest}, {_REMEMBERED_STEPS})")

@@ -11,7 +11,7 @@ from laplake.history import identity, queries, ratings
 from laplake.history.catalog import TABLE_CLASSES
 from laplake.plans import history
 from laplake.sources.tables import literal_table, read_table
-from tests.support.compare import assert_same_rows, defined
+from tests.support.compare import assert_same_rows, defined, final_plan
 from tests.support.rough import ODD_TEXTS
 
 
@@ -176,3 +176,18 @@ def test_strengths_are_fitted_without_collecting_a_row_per_competitor(spark, mon
     assert [row[:3] for row in rated] == [(n, 1, 1 - n % 2) for n in range(3000)]
     # A winner's strength solves s^3 = s^2 + 2.
     assert [row.strength for row in rated] == pytest.approx([1.6956, 1 / 1.6956] * 1500, rel=0.01)
+
+
+def test_no_step_of_the_ratings_broadcasts_a_table(spark, monkeypatch):
+    results = spark.range(20).selectExpr(
+        "id div 2 AS race_id", "id AS driver_id", "id % 2 + 1 AS finish_position"
+    )
+    plans, moved = [], ratings._Fit._moved
+
+    def recorded(fit, step):
+        plans.append(final_plan(model := moved(fit, step)))
+        return model
+
+    monkeypatch.setattr(ratings._Fit, "_moved", recorded)
+    assert ratings.driver_strengths(results).count() == 20
+    assert plans and not any("Broadcast" in plan for plan in plans)
