@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laplake.frames.silver import FRAME_KEYS, is_on_lap
+from laplake.frames.silver import FRAME_KEYS, by_frame, is_on_lap
+from laplake.sources.scratch import rereadable
 
 COVERAGE_INPUTS = (*FRAME_KEYS, "lap_distance_m")
 REPEAT_INPUTS = ("session_uid", "packet_id", "frame_id", "overall_frame_id", "capture_id")
@@ -33,6 +34,10 @@ def join_coverage(packets: DataFrame) -> DataFrame:
 
 def repeated_keys(packets: DataFrame) -> DataFrame:
     """The frames with several packets of one type, and the likeliest `cause`."""
+    return by_frame(rereadable(packets), lambda frames, _hot: _repeats(frames))
+
+
+def _repeats(packets: DataFrame) -> DataFrame:
     keys = ["session_uid", "packet_id", "frame_id"]
     # A capture id belongs to one overall frame, so its distinct counts add up across them.
     per_overall_frame = packets.groupBy(*keys, "overall_frame_id").agg(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from laplake.cli import named_queries
 from laplake.frames.clean import with_latest_lap_state
+from laplake.frames.coverage import repeated_keys
 from laplake.frames.gold import silver_inputs
 from laplake.frames.matching import FrameMatcher
 from laplake.frames.silver import clustered_by_session, silver_from_capture
@@ -152,3 +153,20 @@ def test_a_load_is_matched_in_as_many_tasks_as_its_packets_need(spark, monkeypat
     pairs = matcher.match(capture_of(spark, sent), 1)
     assert sorted(row.frame_id for row in pairs.collect()) == list(range(200))
     assert pairs.rdd.getNumPartitions() == 20
+
+
+def test_repeats_are_counted_in_bounded_tasks_beside_a_hot_frame(spark, monkeypatch):
+    monkeypatch.setattr(salting, "ROWS_PER_TASK", 5000)
+    packets = spark.range(100_000).selectExpr(
+        "least(id, 4000) AS capture_id",
+        "capture_id div 2 AS frame_id",
+        "frame_id AS overall_frame_id",
+        "'1' AS session_uid",
+        "6 AS packet_id",
+        "true AS is_telemetry",
+    )
+    repeats, found = repeated_keys(materialize(packets)), []
+    stages = stage_totals(spark, lambda: found.extend(repeats.collect()))
+    expected = [("1", 6, frame, 2, 2, 1, "heard_twice") for frame in range(2000)]
+    assert sorted(found) == [*expected, ("1", 6, 2000, 96_000, 1, 1, "stored_twice")]
+    assert sum(shuffled for _, shuffled in stages) < 5000 and largest_share(repeats) < 0.1
