@@ -2,15 +2,16 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from laplake.frames import silver
 from laplake.frames.explore import in_lap_order
 from laplake.frames.gold import DEFAULT_TRACK_M
 from laplake.operators.lookup import join_lookup
-from laplake.packets.decoding import frame_packets, packet_headers
-from laplake.packets.screening import bad_packets
+from laplake.packets.decoding import car_telemetry, frame_packets, lap_states
+from laplake.packets.layouts import HEADER
+from laplake.packets.screening import bad_packets, screen
 from laplake.plans.telemetry import BRONZE, FOLDERS, GOLD, QUARANTINE, SILVER, build_gold
 from laplake.sources import files
 from laplake.sources.lake import Lake
@@ -19,6 +20,8 @@ from laplake.sources.tables import union_all
 
 LAYERS = ("bronze", "silver", "gold")
 
+_STRETCH_BITS = 16
+
 
 class CopyMismatchError(RuntimeError):
     """A copied table doesn't equal its source."""
@@ -96,32 +99,43 @@ def _checksum(table: DataFrame) -> Row:
 
 
 def _completed_pairs(earlier: DataFrame, capture: DataFrame) -> DataFrame:
-    """The silver rows with a packet in `capture`. Only its own frames' packets are joined."""
-    fields = list(dict.fromkeys(sum(silver.packet_fields(silver.SILVER_COLUMNS), [])))
-    new = materialize(frame_packets(capture, fields))
-    frames = new.select(*silver.FRAME_KEYS).distinct()
-    partners = join_lookup(frame_packets(earlier, fields), frames, silver.FRAME_KEYS, "left_semi")
-    packets = new.withColumn("is_new", F.lit(True)).unionByName(
-        materialize(partners).withColumn("is_new", F.lit(False))
-    )
-    hot = silver.hot_frames(packets)
-    telemetry, laps = silver.split_by_type(packets)
-    laps = laps.withColumnRenamed("is_new", "lap_is_new")
+    """The silver rows with a packet in `capture`.
+
+    Only earlier packets from its own stretches of frames are joined. Headers tell which those are,
+    so each record is decoded just once, on its way into the join.
+    """
+    stretch = F.shiftright("frame_id", _STRETCH_BITS).alias("stretch")
+    stretches = frame_packets(capture, silver.FRAME_KEYS).select("session_uid", stretch).distinct()
+    known = frame_packets(earlier, [*silver.FRAME_KEYS, "payload"]).select("*", stretch)
+    partners = join_lookup(known, stretches, stretches.columns, "left_semi")
+    partners = materialize(partners.selectExpr("payload", "false AS is_new"))
+    lines = capture.selectExpr("payload", "true AS is_new").union(partners)
+    hot = silver.hot_frames(lines)
+    telemetry_fields, lap_fields = silver.packet_fields(silver.SILVER_COLUMNS)
+    telemetry = car_telemetry(lines, [*telemetry_fields, "is_new"])
+    laps = lap_states(lines, [*lap_fields, "is_new"]).withColumnRenamed("is_new", "lap_is_new")
     columns = [*silver.SILVER_COLUMNS, "is_new", "lap_is_new"]
     pairs = silver.silver_frames(telemetry, laps, columns, hot).where("is_new OR lap_is_new")
     return silver.clustered_by_session(pairs.select(*silver.SILVER_COLUMNS), hot)
 
 
 def _layer_totals(lake: Lake, prefix: str) -> DataFrame:
-    lines = lake.table(BRONZE).select("payload", F.length("payload").cast("long").alias("value"))
-    label_ms = F.round(F.col("target_lap_s") * 1000).cast("long").alias("value")
-    parts = [
-        ("bronze", packet_headers(lines, ["session_uid", "value"])),
-        ("bronze", bad_packets(lines).select(F.lit("unreadable").alias("session_uid"), "value")),
-        ("silver", lake.table(SILVER).select("session_uid", F.col("lap_ms").alias("value"))),
-        ("gold", lake.table(GOLD).select("session_uid", label_ms)),
-    ]
-    rows = union_all(part.withColumn("layer", F.lit(layer)) for layer, part in parts)
-    return rows.groupBy("layer", "session_uid").agg(
-        F.count("*").alias(f"{prefix}_rows"), F.sum("value").alias(f"{prefix}_total")
-    )
+    def totals(rows: DataFrame, session: Column, value: Column) -> DataFrame:
+        return rows.groupBy(session.alias("session_uid")).agg(
+            F.count("*").alias(f"{prefix}_rows"), F.sum(value).alias(f"{prefix}_total")
+        )
+
+    # Bronze is grouped by the bytes of the id, so just one id per session is turned into digits.
+    uid, session = HEADER["session_uid"], F.col("session_uid")
+    size = uid.end - uid.offset
+    raw = F.when(F.col("reason").isNull(), F.substring("packet", uid.offset + 1, size))
+    lines = totals(screen(lake.table(BRONZE).select("payload")), raw, F.length("payload"))
+    big_endian = F.concat(*(F.substring(session, place, 1) for place in range(size, 0, -1)))
+    digits = F.coalesce(F.conv(F.hex(big_endian), 16, 10), F.lit("unreadable"))
+    label_ms = F.round(F.col("target_lap_s") * 1000).cast("long")
+    parts = {
+        "bronze": lines.withColumn("session_uid", digits),
+        "silver": totals(lake.table(SILVER), session, F.col("lap_ms")),
+        "gold": totals(lake.table(GOLD), session, label_ms),
+    }
+    return union_all(part.withColumn("layer", F.lit(layer)) for layer, part in parts.items())

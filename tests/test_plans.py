@@ -12,7 +12,7 @@ from laplake.plans.telemetry import BRONZE, FOLDERS, GOLD, QUARANTINE, SILVER
 from laplake.sources import files
 from laplake.sources.lake import Lake
 from tests.support import packets
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, final_plan
 from tests.support.packets import capture_of, lap_state, line, write_lines
 
 # The junk payload is made up for the test.
@@ -225,3 +225,19 @@ def test_a_refresh_stores_every_layer_compactly(lake, refresh):
     for name in FOLDERS:
         paths = lake.table(name).inputFiles()
         assert paths and all(path.endswith(".zstd.parquet") for path in paths)
+
+
+def test_comparing_lakes_reads_each_table_once_and_without_python(spark, lake):
+    session = 2**64 - 2
+    sent = [packets.telemetry(session), lap_state(session, lap_ms=500, distance=100), None]
+    telemetry.build_silver(lake, lake.replace(capture_of(spark, sent), BRONZE, FOLDERS[BRONZE]))
+    telemetry.build_gold(lake)
+    compared = migration.compare_lakes(lake, lake)
+    assert sorted(compared.collect()) == [
+        ("bronze", str(session), 2, 2, 228, 228),
+        ("bronze", "unreadable", 1, 1, 0, 0),
+        ("gold", str(session), 1, 1, 500, 500),
+        ("silver", str(session), 1, 1, 500, 500),
+    ]
+    plan = final_plan(compared)
+    assert plan.count("FileScan") <= 6 and "MapInArrow" not in plan
