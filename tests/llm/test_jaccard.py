@@ -11,7 +11,6 @@ from laplake.llm import jaccard, voronoi
 from laplake.llm.arrays import Ragged
 from laplake.llm.jaccard import drop_near_duplicates, jaccard_join
 from tests.llm.corpus import ODD_ROWS, documents, edited, unordered, with_clashes, words
-from tests.support.compare import stage_totals
 
 
 def linked_pairs(sets, similarity):
@@ -109,13 +108,18 @@ def test_no_link_is_lost_when_families_are_guessed_badly(spark, monkeypatch):
     assert unordered(joined) == unordered(by_brute_force(rows, 4, Fraction(85, 100)))
 
 
-def test_the_tiles_of_a_large_group_are_not_shuffled_all_at_once(spark):
+def test_the_tiles_of_a_large_group_are_not_shuffled_all_at_once(spark, monkeypatch):
     original = " ".join(words(random.Random(11), 16))
-    docs, found = documents(spark, [(n, f"{original} copy{n}") for n in range(200)]), []
-
-    def join():
-        found.extend(jaccard_join(docs, 4, 0.85, region_bytes=100_000).collect())
-
-    # Each document sits in nine tiles, which makes 1,800 seats.
-    assert max(shuffled for _, shuffled in stage_totals(spark, join)) < 1500
+    docs = documents(spark, [(n, f"{original} copy{n}") for n in range(200)])
+    seats, cut = [], jaccard._waves
+
+    def counted(*arguments):
+        waves = cut(*arguments)
+        seats.extend(wave.count() for wave in waves)
+        return waves
+
+    monkeypatch.setattr(jaccard, "_waves", counted)
+    found = jaccard_join(docs, 4, 0.85, region_bytes=100_000)
+    # Each document sits in nine tiles.
+    assert sum(seats) == 1800 and max(seats) < 1500
     assert unordered(found) == unordered((n, 14, 0, 199) for n in range(200))
