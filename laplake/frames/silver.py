@@ -5,14 +5,32 @@ rewinds. Such repeats multiply here; `laplake.frames.clean` has the once-per-fra
 """
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laplake.functions.clocks import session_clock
-from laplake.operators.salting import LEFT_SALTS, RIGHT_SALTS, salted_join, shuffle_tasks, tasks_for
-from laplake.packets.decoding import car_telemetry, frame_packets, lap_states
+from laplake.operators.salting import (
+    LEFT_SALTS,
+    RIGHT_SALTS,
+    ROWS_PER_TASK,
+    TASK,
+    Deal,
+    merge_join,
+    salted_join,
+    shuffle_tasks,
+    tasks_for,
+)
+from laplake.packets.decoding import (
+    car_telemetry,
+    frame_packets,
+    lap_states,
+    packed_records,
+    unpacked_records,
+)
 from laplake.packets.layouts import HEADER, LAP_STATE, TELEMETRY
+from laplake.sources.scratch import checkpoint, scratch_scope
 from laplake.sources.tables import literal_table
 
 # The frame number comes first because sorting is much faster when the leading key varies.
@@ -39,7 +57,10 @@ SILVER_COLUMNS = (
 PROBE_SHARE = 0.001
 _SAMPLED_PER_SALT = 5
 _MAX_HOT_FRAMES = 10_000
+_MAX_CROWDED_STRETCHES = 10_000
 _STRETCH_BITS = 16
+_STRETCH_KEYS = ("session_uid", "_stretch")
+_STORED_ORDER = ("session_uid", "frame_id")
 
 
 def is_on_lap() -> Column:
@@ -55,16 +76,18 @@ def join_frames(
     laps: DataFrame,
     keys: Sequence[str] = FRAME_KEYS,
     hot: DataFrame | None = None,
+    deal: Deal | None = None,
 ) -> DataFrame:
     """Inner-join the two packet types. A column that both have is taken from telemetry.
 
     Both sides grow with the capture, so neither is broadcast. The keys spread even the largest
-    session over all tasks; `hot`, from `hot_frames`, also spreads single frames.
+    session over all tasks; `hot`, from `hot_frames`, also spreads single frames. With a `deal`,
+    the packets meet in the tasks that it chooses.
     """
     laps = laps.select([c for c in laps.columns if c in keys or c not in telemetry.columns])
     if hot is None:
-        return telemetry.join(laps.hint("merge"), list(keys))
-    return salted_join(telemetry, laps, keys, hot)
+        return merge_join(telemetry, laps, keys, deal=deal)
+    return salted_join(telemetry, laps, keys, hot, deal=deal)
 
 
 def hot_frames(rows: DataFrame) -> DataFrame | None:
@@ -116,9 +139,11 @@ def silver_frames(
     laps: DataFrame,
     columns: Sequence[str] = SILVER_COLUMNS,
     hot: DataFrame | None = None,
+    keys: Sequence[str] = FRAME_KEYS,
+    deal: Deal | None = None,
 ) -> DataFrame:
-    """Pair decoded telemetry with the decoded lap states that are past the start line."""
-    pairs = join_frames(telemetry, laps.where(is_on_lap()), hot=hot)
+    """Pair telemetry with the decoded lap states that are past the start line."""
+    pairs = join_frames(telemetry, laps.where(is_on_lap()), keys, hot, deal)
     if "session_clock" in columns:
         pairs = pairs.withColumn("session_clock", session_clock())
     return pairs.select(*columns)
@@ -145,18 +170,70 @@ def silver_from_capture(capture: DataFrame, columns: Sequence[str] = SILVER_COLU
     return silver_frames(*decoded_sides(capture, columns), columns, hot_frames(capture))
 
 
-def clustered_by_session(silver: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+def clustered_silver(
+    capture: DataFrame, sample: DataFrame | None = None, marked_by: str | None = None
+) -> DataFrame:
+    """A capture's silver rows, laid out for storing at the cost of a single shuffle.
+
+    The packets are clustered before they are matched, so the pairs arise where they belong.
+    `sample` is `PROBE_SHARE` of the capture, if another pass has drawn it. `marked_by` names a
+    boolean column of the capture, and keeps only the pairs with at least one marked packet.
+    """
+    if sample is None:
+        sample = capture.sample(PROBE_SHARE, seed=0)
+    with scratch_scope():
+        sampled = checkpoint(frame_packets(sample, FRAME_KEYS))
+        hot = hot_frames_of_sample(sampled)
+        cluster = partial(clustered_by_session, deal=stretch_deal(sampled))
+
+    telemetry_fields, lap_fields = packet_fields(SILVER_COLUMNS)
+    marks = {marked_by: "_lap_is_marked"} if marked_by else {}
+    telemetry = packed_records(capture, TELEMETRY, [*FRAME_KEYS, *marks])
+    laps = lap_states(capture, [*lap_fields, *marks]).withColumnsRenamed(marks)
+    columns = ["packet", *lap_fields, *marks, *marks.values()]
+    pairs = silver_frames(telemetry, laps, columns, hot, _STORED_ORDER, cluster)
+    if marked_by:
+        pairs = pairs.where(F.col(marked_by) | F.col(marks[marked_by]))
+    pairs = pairs.sortWithinPartitions(*_STORED_ORDER)
+    decoded = unpacked_records(pairs, TELEMETRY, [*telemetry_fields, *lap_fields])
+    return decoded.withColumn("session_clock", session_clock()).select(*SILVER_COLUMNS)
+
+
+def clustered_by_session(rows: DataFrame, deal: Deal | None = None) -> DataFrame:
     """Lay rows out for storing, so that a reader of one session skips the others' files and pages.
 
-    A large session is cut into stretches of frames, and the rows of a `hot` frame stay spread.
+    A large session is cut into stretches of frames. Tables that share a `stretch_deal` get the same
+    layout and can be joined where they lie; without one, Spark chooses the tasks.
     """
-    columns, piece = silver.columns, F.shiftright("frame_id", _STRETCH_BITS)
-    if hot is not None:
-        silver = silver.join(F.broadcast(hot), list(FRAME_KEYS), "left")
-        piece = F.when(F.col(LEFT_SALTS).isNull(), piece).otherwise(F.spark_partition_id())
-    pieces = silver.select(*columns, piece.alias("_piece"))
-    pieces = pieces.hint("rebalance", "session_uid", "_piece")
-    return pieces.drop("_piece").sortWithinPartitions("session_uid", "frame_id")
+    rows = _with_stretch(rows)
+    dealt = deal(rows) if deal else rows.hint("rebalance", *_STRETCH_KEYS)
+    return dealt.drop("_stretch").sortWithinPartitions(*_STORED_ORDER)
+
+
+def stretch_deal(sample: DataFrame) -> Deal:
+    """Deal stretches to tasks of bounded size, judging by `PROBE_SHARE` of the `frame_packets`.
+
+    A stretch with too many packets or pairs for one task is parted by frame, and a salted frame by
+    its salts. The sample only decides where rows go, never which ones meet.
+    """
+    spark = sample.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, tasks_for(sample.count() / PROBE_SHARE))
+    telemetry = F.count_if("is_telemetry") / PROBE_SHARE
+    laps = F.count_if(~F.col("is_telemetry")) / PROBE_SHARE
+    frames = sample.groupBy(*FRAME_KEYS).agg((telemetry + laps + telemetry * laps).alias("rows"))
+    pieces = F.ceil(F.sum("rows") / ROWS_PER_TASK).alias("_pieces")
+    stretches = _with_stretch(frames).groupBy(*_STRETCH_KEYS).agg(pieces)
+    fullest = stretches.where("_pieces > 1").orderBy(F.desc("_pieces")).take(_MAX_CROWDED_STRETCHES)
+    crowded = literal_table(spark, fullest, stretches.schema)
+
+    def deal(rows: DataFrame) -> DataFrame:
+        salts = [name for name in (LEFT_SALTS, RIGHT_SALTS) if name in rows.columns]
+        piece = F.pmod(F.xxhash64("frame_id"), F.coalesce("_pieces", F.lit(1)))
+        task = F.pmod(F.hash(*_STRETCH_KEYS, piece, *(rows[s].cast("long") for s in salts)), tasks)
+        parted = rows.join(F.broadcast(crowded), list(_STRETCH_KEYS), "left")
+        return parted.select(*rows.columns, task.alias(TASK)).repartitionById(tasks, TASK)
+
+    return deal
 
 
 def decoded_sides(capture: DataFrame, columns: Iterable[str]) -> tuple[DataFrame, DataFrame]:
@@ -182,3 +259,7 @@ def split_by_type(packets: DataFrame) -> tuple[DataFrame, DataFrame]:
         packets.where(is_telemetry).drop("is_telemetry", *LAP_STATE.names),
         packets.where(~is_telemetry).drop("is_telemetry", *TELEMETRY.names),
     )
+
+
+def _with_stretch(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_stretch", F.shiftright("frame_id", _STRETCH_BITS))

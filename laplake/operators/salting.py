@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,15 +11,18 @@ from laplake.functions.columns import quoted
 
 LEFT_SALTS = "_left_salts"
 RIGHT_SALTS = "_right_salts"
+TASK = "_task"
 ROWS_PER_TASK = 250_000
 
+Deal = Callable[[DataFrame], DataFrame]
+
 
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of partitions that a shuffle writes."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def tasks_for(rows: int) -> int:
+def tasks_for(rows: float) -> int:
     """The tasks that so many rows need, if each is to sort or group its share in little memory.
 
     Spark sizes tasks by compressed bytes, which say little about rows that compress tenfold.
@@ -27,8 +30,30 @@ def tasks_for(rows: int) -> int:
     return math.ceil(rows / ROWS_PER_TASK)
 
 
+def merge_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    deal: Deal | None = None,
+) -> DataFrame:
+    """A sort-merge join on `keys`, in the tasks that `deal` chooses if it is given.
+
+    `deal` adds `TASK` to a side, equal for equal keys, and shuffles by it with `repartitionById`.
+    The join then needs no shuffle of its own.
+    """
+    if deal is None:
+        return left.join(right.hint("merge"), list(keys), how)
+    return merge_join(deal(left), deal(right), [*keys, TASK], how).drop(TASK)
+
+
 def salted_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], hot: DataFrame, how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    hot: DataFrame,
+    how: str = "inner",
+    deal: Deal | None = None,
 ) -> DataFrame:
     """Join on `keys`, with the same rows as a plain join whatever `hot` says.
 
@@ -36,6 +61,7 @@ def salted_join(
     into how many pieces to cut that key's left rows. Each piece meets a copy of the right rows. For
     an inner join it may also have `RIGHT_SALTS`, which does the same the other way around.
     Salts are hashes of the rows, so both sides must give the same rows when a task is retried.
+    `deal` is that of `merge_join`, and gets the sides with their salts.
     """
     keys = list(keys)
     salts = [name for name in (LEFT_SALTS, RIGHT_SALTS) if name in hot.columns]
@@ -56,4 +82,4 @@ def salted_join(
         return side
 
     left, right = prepared(left, LEFT_SALTS), prepared(right, RIGHT_SALTS)
-    return left.join(right.hint("merge"), [*keys, *salts], how).drop(*salts)
+    return merge_join(left, right, [*keys, *salts], how, deal).drop(*salts)

@@ -83,6 +83,22 @@ def frame_packets(capture: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _unpack(typed, [TELEMETRY, LAP_STATE], [*columns, "is_telemetry"])
 
 
+def packed_records(capture: DataFrame, layout: Layout, columns: Sequence[str]) -> DataFrame:
+    """Some header or capture columns beside `packet`, the bytes of the header and first record.
+
+    A shuffled row takes eight bytes for each field, however small. So wide records travel packed,
+    and `unpacked_records` decodes them where they arrive.
+    """
+    packets = good_packets(capture, [layout.packet_id])
+    records = packets.withColumn("packet", F.substring("packet", 1, layout.size))
+    return _unpack(records, [], [*columns, "packet"])
+
+
+def unpacked_records(records: DataFrame, layout: Layout, columns: Columns = None) -> DataFrame:
+    """Decode rows that hold the `packet` of `packed_records`, in the order in which they lie."""
+    return _unpack(records, [layout], columns)
+
+
 def player_records(capture: DataFrame, layout: Layout, columns: Columns = None) -> DataFrame:
     """The record of the player's own car in every packet; nulls if it was cut off."""
     record = _record(layout, header_byte("player_car_index"))

@@ -9,7 +9,7 @@ from laplake.frames import silver
 from laplake.frames.explore import in_lap_order
 from laplake.frames.gold import DEFAULT_TRACK_M
 from laplake.operators.lookup import join_lookup
-from laplake.packets.decoding import car_telemetry, frame_packets, lap_states
+from laplake.packets.decoding import frame_packets
 from laplake.packets.layouts import HEADER
 from laplake.packets.screening import bad_packets, screen
 from laplake.plans.telemetry import BRONZE, FOLDERS, GOLD, QUARANTINE, SILVER, build_gold
@@ -102,7 +102,7 @@ def _completed_pairs(earlier: DataFrame, capture: DataFrame) -> DataFrame:
     """The silver rows with a packet in `capture`.
 
     Only earlier packets from its own stretches of frames are joined. Headers tell which those are,
-    so each record is decoded just once, on its way into the join.
+    so each record is decoded just once.
     """
     stretch = F.shiftright("frame_id", _STRETCH_BITS).alias("stretch")
     stretches = frame_packets(capture, silver.FRAME_KEYS).select("session_uid", stretch).distinct()
@@ -110,13 +110,7 @@ def _completed_pairs(earlier: DataFrame, capture: DataFrame) -> DataFrame:
     partners = join_lookup(known, stretches, stretches.columns, "left_semi")
     partners = materialize(partners.selectExpr("payload", "false AS is_new"))
     lines = capture.selectExpr("payload", "true AS is_new").union(partners)
-    hot = silver.hot_frames(lines)
-    telemetry_fields, lap_fields = silver.packet_fields(silver.SILVER_COLUMNS)
-    telemetry = car_telemetry(lines, [*telemetry_fields, "is_new"])
-    laps = lap_states(lines, [*lap_fields, "is_new"]).withColumnRenamed("is_new", "lap_is_new")
-    columns = [*silver.SILVER_COLUMNS, "is_new", "lap_is_new"]
-    pairs = silver.silver_frames(telemetry, laps, columns, hot).where("is_new OR lap_is_new")
-    return silver.clustered_by_session(pairs.select(*silver.SILVER_COLUMNS), hot)
+    return silver.clustered_silver(lines, marked_by="is_new")
 
 
 def _layer_totals(lake: Lake, prefix: str) -> DataFrame:

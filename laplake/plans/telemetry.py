@@ -73,9 +73,7 @@ def quarantine_and_sample(lake: Lake, capture: DataFrame, strict: bool = False)
 
 def build_silver(lake: Lake, capture: DataFrame, sample: DataFrame | None = None) -> DataFrame:
     """Decode and match the capture's good packets, and store the pairs, clustered by session."""
-    hot = silver.hot_frames(capture) if sample is None else silver.hot_frames_of_sample(sample)
-    pairs = silver.silver_frames(*silver.decoded_sides(capture, silver.SILVER_COLUMNS), hot=hot)
-    return lake.replace(silver.clustered_by_session(pairs, hot), SILVER, FOLDERS[SILVER])
+    return lake.replace(silver.clustered_silver(capture, sample), SILVER, FOLDERS[SILVER])
 
 
 def load_silver(lake: Lake, capture_path: str, strict: bool = False) -> DataFrame:

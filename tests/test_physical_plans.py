@@ -10,7 +10,7 @@ from laplake.frames.clean import with_latest_lap_state
 from laplake.frames.coverage import repeated_keys
 from laplake.frames.gold import silver_inputs
 from laplake.frames.matching import FrameMatcher
-from laplake.frames.silver import clustered_by_session, silver_from_capture
+from laplake.frames.silver import clustered_by_session, clustered_silver, silver_from_capture
 from laplake.models.features import rolling_features
 from laplake.operators import salting
 from laplake.operators.lookup import join_lookup
@@ -20,7 +20,7 @@ from laplake.plans import telemetry as jobs
 from laplake.sources.loads import split_by_load
 from laplake.sources.scratch import materialize
 from laplake.sources.tables import packet_capture
-from tests.support.compare import final_plan, largest_share, stage_totals
+from tests.support.compare import assert_same_rows, final_plan, largest_share, stage_totals
 from tests.support.packets import capture_of, encoded, lap_state, telemetry
 
 QUERIES = named_queries()
@@ -170,3 +170,45 @@ def test_repeats_are_counted_in_bounded_tasks_beside_a_hot_frame(spark, monkeypa
     expected = [("1", 6, frame, 2, 2, 1, "heard_twice") for frame in range(2000)]
     assert sorted(found) == [*expected, ("1", 6, 2000, 96_000, 1, 1, "stored_twice")]
     assert sum(shuffled for _, shuffled in stages) < 5000 and largest_share(repeats) < 0.1
+
+
+def rows_per_file(table):
+    return [rows for _, rows in table.groupBy(F.input_file_name()).count().collect()]
+
+
+def test_stored_silver_is_clustered_by_a_single_shuffle(spark, lake):
+    frames = [(session, frame) for frame in range(250, 270) for session in range(50)]
+    sent = [packet(*frame) for frame in reversed(frames) for packet in (telemetry, lap_state)]
+    capture = capture_of(spark, sent)
+    stages = stage_totals(spark, lambda: jobs.build_silver(lake, capture))
+    assert 2000 <= sum(shuffled for _, shuffled in stages) < 2100
+
+    silver = lake.table(jobs.SILVER)
+    assert_same_rows(silver, silver_from_capture(capture))
+    places = silver.select(F.input_file_name(), "session_uid", "frame_id").collect()
+    assert len({place[:2] for place in places}) == 50
+    assert sorted(places, key=lambda place: place[0]) == sorted(places)
+
+
+def test_telemetry_is_shuffled_packed_and_sorted_once(spark, rough_dir):
+    plan = final_plan(clustered_silver(packet_capture(spark, rough_dir)))
+    assert plan.count("Exchange") == plan.count("Sort [") == 2
+    assert not re.search("speed|game_year", plan[plan.index("SortMergeJoin") :])
+
+
+def test_silver_is_built_in_as_many_tasks_as_its_packets_need(spark, lake, monkeypatch):
+    monkeypatch.setattr(salting, "ROWS_PER_TASK", 1000)
+    sent = [packet(session) for session in range(20_000) for packet in (telemetry, lap_state)]
+    silver = jobs.build_silver(lake, capture_of(spark, sent), capture_of(spark, sent[::1000]))
+    sizes = rows_per_file(silver)
+    assert sum(sizes) == 20_000 and max(sizes) < 700
+
+
+@pytest.mark.parametrize("frames, copies", [(60, 2), (1, 60)])
+def test_a_crowded_stretch_or_frame_is_stored_in_parts(spark, lake, monkeypatch, frames, copies):
+    monkeypatch.setattr(salting, "ROWS_PER_TASK", 2500)
+    sent = [packet(frame=number) for number in range(frames) for packet in (telemetry, lap_state)]
+    capture = capture_of(spark, sent * copies).repartition(12)
+    silver = jobs.build_silver(lake, capture, capture_of(spark, (sent * copies)[:40]))
+    assert_same_rows(silver, silver_from_capture(capture))
+    assert max(rows_per_file(silver)) < 0.3 * frames * copies**2
