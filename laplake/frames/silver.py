Read each source once in lake_migration

Symptom: lake_migration scanned a later load five times, and read every table it copied once more just to checksum it.
Evidence: On 3.2 million capture lines it read 46,587,121 rows in 30 scanning stages: 16.0 million from the load's source and 2.6 million for source checksums.
Fix: A load is stored first, in separate files for telemetry, lap, other and bad or sampled lines, and each step reads only its own files. A source's checksum is taken while it is copied; the copy is still read back and compared.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1728 -> 1472 s, shuffle 2.30 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 9.30 -> 5.14 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 6110 -> 5999 s, shuffle 17.87 -> 17.89 GB, spill 0.00 -> 0.00 GB, read 55.24 -> 30.09 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 638 -> 705 MB; with hot keys, at 1 GB of input CPU 1529 -> 1389 s, shuffle 2.30 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 9.33 -> 5.16 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -29,6 +29,7 @@ from laplake.packets.decoding import (
     packed_records,
     unpacked_records,
 )
+from laplake.packets.kinds import lines_for
 from laplake.packets.layouts import HEADER, LAP_STATE, TELEMETRY
 from laplake.sources.scratch import checkpoint, scratch_scope
 from laplake.sources.tables import literal_table
@@ -177,7 +178,8 @@ def clustered_silver(
 
     The packets are clustered before they are matched, so the pairs arise where they belong.
     `sample` is `PROBE_SHARE` of the capture, if another pass has drawn it. `marked_by` names a
-    boolean column of the capture, and keeps only the pairs with at least one marked packet.
+    boolean column of the capture, and keeps only the pairs with at least one marked packet. If the
+    capture is stored by kind, each side of the match skips the other kinds' files.
     """
     if sample is None:
         sample = capture.sample(PROBE_SHARE, seed=0)
@@ -188,8 +190,9 @@ def clustered_silver(
 
     telemetry_fields, lap_fields = packet_fields(SILVER_COLUMNS)
     marks = {marked_by: "_lap_is_marked"} if marked_by else {}
-    telemetry = packed_records(capture, TELEMETRY, [*FRAME_KEYS, *marks])
-    laps = lap_states(capture, [*lap_fields, *marks]).withColumnsRenamed(marks)
+    telemetry = packed_records(lines_for(capture, TELEMETRY), TELEMETRY, [*FRAME_KEYS, *marks])
+    laps = lap_states(lines_for(capture, LAP_STATE), [*lap_fields, *marks])
+    laps = laps.withColumnsRenamed(marks)
     columns = ["packet", *lap_fields, *marks, *marks.values()]
     pairs = silver_frames(telemetry, laps, columns, hot, _STORED_ORDER, cluster)
     if marked_by:

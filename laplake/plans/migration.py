@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laplake.frames import silver
@@ -10,12 +10,13 @@ from laplake.frames.explore import in_lap_order
 from laplake.frames.gold import DEFAULT_TRACK_M
 from laplake.operators.lookup import join_lookup
 from laplake.packets.decoding import frame_packets
-from laplake.packets.layouts import HEADER
+from laplake.packets.kinds import KIND, is_drawn, lines_for, with_kind
+from laplake.packets.layouts import HEADER, LAP_STATE, TELEMETRY
 from laplake.packets.screening import bad_packets, screen
 from laplake.plans.telemetry import BRONZE, FOLDERS, GOLD, QUARANTINE, SILVER, build_gold
 from laplake.sources import files
 from laplake.sources.lake import Lake
-from laplake.sources.scratch import materialize, scratch_scope
+from laplake.sources.scratch import materialize, scratch_scope, store_and_measure
 from laplake.sources.tables import union_all
 
 LAYERS = ("bronze", "silver", "gold")
@@ -58,18 +59,21 @@ def load_more(lake: Lake, capture: DataFrame, load: str, track_m: float = DEFAUL
 
     Bronze, the quarantine and silver only gain files. Silver gets the pairs that the load
     completes, with partners from any earlier one. Gold is derived anew, which relabels laps and
-    keeps it in order.
+    keeps it in order. The load is stored first, by kind, and each step reads its own part of that.
     """
     bronze = lake.table(BRONZE)
     capture = bronze.limit(0).unionByName(capture, allowMissingColumns=True)
+    lines = lake.stage(with_kind(capture, silver.PROBE_SHARE), BRONZE, FOLDERS[BRONZE], load, KIND)
     with scratch_scope():
         # Silver goes first, while bronze still holds only the earlier loads.
         is_staged = lake.has_load(SILVER, FOLDERS[SILVER], load)
-        pairs = lake.table(SILVER) if is_staged else _completed_pairs(bronze, capture)
+        pairs = lake.table(SILVER) if is_staged else _completed_pairs(bronze, lines)
         lake.append(pairs, SILVER, FOLDERS[SILVER], load)
     if lake.has(QUARANTINE):
-        lake.append(bad_packets(capture), QUARANTINE, FOLDERS[QUARANTINE], load)
-    lake.append(capture, BRONZE, FOLDERS[BRONZE], load)
+        # A column that bronze lacks, such as `torn_line`, still matters to the quarantine.
+        suspects = lines_for(lines) if capture.columns == bronze.columns else capture
+        lake.append(bad_packets(suspects), QUARANTINE, FOLDERS[QUARANTINE], load)
+    lake.append(lines, BRONZE, FOLDERS[BRONZE], load, KIND)
     build_gold(lake, track_m)
 
 
@@ -85,32 +89,40 @@ def compare_lakes(old: Lake, new: Lake) -> DataFrame:
 
 
 def _copy(old: Lake, new: Lake, name: str) -> None:
+    """The source's checksum is taken as it is copied, and the copy's from its stored files."""
     source = old.table(name)
-    copy = new.replace(in_lap_order(source) if name == GOLD else source, name, FOLDERS[name])
-    if copy.dtypes != source.dtypes or _checksum(copy) != _checksum(source):
+    copy, expected = store_and_measure(
+        in_lap_order(source) if name == GOLD else source,
+        _checksum(source),
+        lambda rows: new.replace(rows, name, FOLDERS[name]),
+    )
+    if copy.dtypes != source.dtypes or copy.agg(_checksum(copy)).first()[0] != expected:
         new.drop([name])
         raise CopyMismatchError(f"the copy of {name} in {new.fmt} differs from its source")
 
 
-def _checksum(table: DataFrame) -> Row:
-    """The number of rows and the sum of their hashes, which no order changes."""
+def _checksum(table: DataFrame) -> Column:
+    """Aggregate: the number of rows and the sum of their hashes, which no order changes."""
     row_hash = F.xxhash64(*table.columns, *map(F.isnull, table.columns))
-    return table.agg(F.count("*"), F.sum(row_hash.cast("decimal(38,0)"))).first()
+    return F.struct(F.count("*"), F.sum(row_hash.cast("decimal(38,0)")))
 
 
 def _completed_pairs(earlier: DataFrame, capture: DataFrame) -> DataFrame:
-    """The silver rows with a packet in `capture`.
+    """The silver rows with a packet in `capture`, which is stored by kind.
 
     Only earlier packets from its own stretches of frames are joined. Headers tell which those are,
     so each record is decoded just once.
     """
     stretch = F.shiftright("frame_id", _STRETCH_BITS).alias("stretch")
-    stretches = frame_packets(capture, silver.FRAME_KEYS).select("session_uid", stretch).distinct()
+    added = frame_packets(lines_for(capture, TELEMETRY, LAP_STATE), silver.FRAME_KEYS)
+    stretches = added.select("session_uid", stretch).distinct()
     known = frame_packets(earlier, [*silver.FRAME_KEYS, "payload"]).select("*", stretch)
     partners = join_lookup(known, stretches, stretches.columns, "left_semi")
     partners = materialize(partners.selectExpr("payload", "false AS is_new"))
-    lines = capture.selectExpr("payload", "true AS is_new").union(partners)
-    return silver.clustered_silver(lines, marked_by="is_new")
+    lines = capture.selectExpr("payload", "true AS is_new", KIND)
+    lines = lines.union(partners.withColumn(KIND, F.lit("mixed")))
+    sample = lines_for(lines).where(is_drawn(lines, silver.PROBE_SHARE))
+    return silver.clustered_silver(lines, sample, marked_by="is_new")
 
 
 def _layer_totals(lake: Lake, prefix: str) -> DataFrame:

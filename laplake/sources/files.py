@@ -16,12 +16,17 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def move_data_files(spark: SparkSession, source: str, target: str) -> None:
-    """Move the files that Spark wrote to one folder into another on the same file system."""
-    file_system, pattern = locate(spark, f"{source}/part-*")
-    for status in file_system.globStatus(pattern) or ():
-        file = status.getPath()
-        if not file_system.rename(file, locate(spark, f"{target}/{file.getName()}")[1]):
-            raise OSError(f"could not move {file.toString()} to {target}")
+    """Move the files that Spark wrote to one folder into another on the same file system.
+
+    A partition's files lose their subfolder and get its value as a prefix: `<value>-part-...`.
+    """
+    for subfolder in ("", "*=*/"):
+        file_system, pattern = locate(spark, f"{source}/{subfolder}part-*")
+        for status in file_system.globStatus(pattern) or ():
+            file = status.getPath()
+            prefix = f"{file.getParent().getName().partition('=')[2]}-" if subfolder else ""
+            if not file_system.rename(file, locate(spark, f"{target}/{prefix}{file.getName()}")[1]):
+                raise OSError(f"could not move {file.toString()} to {target}")
 
 
 def exists(spark: SparkSession, path: str) -> bool:

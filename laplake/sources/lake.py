@@ -16,6 +16,11 @@ from laplake.sources.tables import literal_table
 # Parquet skips whole pages by their ranges, so a page should hold less than a densely sampled lap.
 PAGE_ROWS = 1000
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = 4
+# What a single file's writer buffers by default.
+_BUFFER_BYTES = {"parquet.block.size": 128 * 2**20, "orc.stripe.size": 64 * 2**20}
+
 
 class Lake:
     """A catalog database whose tables lie under `root` in the storage format `fmt`.
@@ -96,23 +101,32 @@ class Lake:
         writer.saveAsTable(self._qualified(name))
         return self.table(name)
 
-    def append(self, rows: DataFrame, name: str, folder: str | None, load: str) -> DataFrame:
+    def append(
+        self, rows: DataFrame, name: str, folder: str | None, load: str, split_by: str | None = None
+    ) -> DataFrame:
         """Add a named load to an unpartitioned table once, even if this is stopped and repeated.
 
         The rows are written to a hidden folder, and only moved into the table when all are there.
+        `split_by` names a further column of `rows` that holds one of up to four words. It doesn't
+        enter the table, but each word gets files of its own, named after it.
         """
-        location = self.location(name, folder)
-        staged = f"{location}/_loads/{load}"
-        if not self.has_load(name, folder, load):
-            self._writer(rows.select(*map(quoted, self.table(name).columns))).save(staged)
-            files.write_text(self.spark, f"{staged}/_complete", "")
-        files.move_data_files(self.spark, staged, location)
+        self._write_load(rows, name, folder, load, split_by)
+        staged = self._load_folder(name, folder, load)
+        files.move_data_files(self.spark, staged, self.location(name, folder))
         self.spark.catalog.refreshTable(self._qualified(name))
         return self.table(name)
 
+    def stage(
+        self, rows: DataFrame, name: str, folder: str | None, load: str, split_by: str
+    ) -> DataFrame:
+        """Write a load for `append`. The stored rows can be read until that moves them."""
+        self._write_load(rows, name, folder, load, split_by)
+        schema = StructType([*self.table(name).schema, rows.schema[split_by]])
+        return self.spark.read.load(self._load_folder(name, folder, load), self.fmt, schema)
+
     def has_load(self, name: str, folder: str | None, load: str) -> bool:
         """Whether `append` has all rows of this load, so that repeating it won't compute them."""
-        return files.exists(self.spark, f"{self.location(name, folder)}/_loads/{load}/_complete")
+        return files.exists(self.spark, f"{self._load_folder(name, folder, load)}/_complete")
 
     def attach(self, name: str, folder: str | None = None) -> DataFrame:
         """Make files that an earlier run stored readable by name, and return the table."""
@@ -143,6 +157,37 @@ class Lake:
         writer = writer.option("parquet.compression", PARQUET_CODEC)
         return writer.option("parquet.page.row.count.limit", PAGE_ROWS)
 
+    def _load_folder(self, name: str, folder: str | None, load: str) -> str:
+        return f"{self.location(name, folder)}/_loads/{load}"
+
+    def _write_load(
+        self, rows: DataFrame, name: str, folder: str | None, load: str, split_by: str | None
+    ) -> None:
+        if self.has_load(name, folder, load):
+            return
+        staged = self._load_folder(name, folder, load)
+        columns = map(quoted, self.table(name).columns)
+        if split_by:
+            self._write_split(rows.select(*columns, split_by), staged, split_by)
+        else:
+            self._writer(rows.select(*columns)).save(staged)
+        files.write_text(self.spark, f"{staged}/_complete", "")
+
+    def _write_split(self, rows: DataFrame, path: str, split_by: str) -> None:
+        """Write a few partitions side by side, since Spark would otherwise sort each task's rows.
+
+        The open files share the buffer that a single file would have.
+        """
+        buffers = {option: size // _OPEN_FILES for option, size in _BUFFER_BYTES.items()}
+        writer = self._writer(rows).options(**buffers, partitionOverwriteMode="static")
+        before = self.spark.conf.get(_OPEN_FILES_SETTING)
+        # Spark starts to sort as soon as the limit is reached.
+        self.spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES + 1)
+        try:
+            writer.partitionBy(split_by).save(path)
+        finally:
+            self.spark.conf.set(_OPEN_FILES_SETTING, before)
+
     def _adopt(self, name: str, schema: StructType) -> None:
         """Register a managed table over files that a catalog without persistence has forgotten.
 

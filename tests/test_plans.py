@@ -7,12 +7,13 @@ import pytest
 
 from laplake.frames.gold import GOLD_COLUMNS, gold_from_capture
 from laplake.frames.silver import SILVER_COLUMNS, silver_from_capture
+from laplake.packets.screening import bad_packets
 from laplake.plans import incremental, migration, queries, stored, telemetry
 from laplake.plans.telemetry import BRONZE, FOLDERS, GOLD, QUARANTINE, SILVER
 from laplake.sources import files
 from laplake.sources.lake import Lake
 from tests.support import packets
-from tests.support.compare import assert_same_rows, final_plan
+from tests.support.compare import assert_same_rows, final_plan, stage_totals
 from tests.support.packets import capture_of, lap_state, line, write_lines
 
 # The junk payload is made up for the test.
@@ -25,6 +26,14 @@ SENT = [
     "junk!",
 ]
 LINES = [line(number, packet) for number, packet in enumerate(SENT)]
+# The cut and spaced payloads are made up for the test. Every line comes twice.
+ODD = [None, "", SENT[0][:20], SENT[0][:60], SENT[1][:60], f" {packets.encoded(SENT[0])}"]
+ODD_LINES = [*LINES, *(line(None, packet, None, rig_id=None) for packet in [*ODD, SENT[1]])] * 2
+MANY_LINES = [
+    line(frame, packet(frame=frame))
+    for frame in range(1500)
+    for packet in (packets.telemetry, lap_state)
+]
 
 
 @pytest.fixture
@@ -241,3 +250,68 @@ def test_comparing_lakes_reads_each_table_once_and_without_python(spark, lake):
     ]
     plan = final_plan(compared)
     assert plan.count("FileScan") <= 6 and "MapInArrow" not in plan
+
+
+def rows_read(spark, job):
+    return sum(read for read, _ in stage_totals(spark, job))
+
+
+def build_layers(lake, capture):
+    bronze = lake.replace(capture, BRONZE, FOLDERS[BRONZE])
+    telemetry.quarantine(lake, bronze)
+    telemetry.build_silver(lake, bronze)
+    telemetry.build_gold(lake)
+
+
+def assert_layers_hold(lake, capture):
+    assert_same_rows(lake.table(BRONZE).drop("torn_line"), capture)
+    assert_same_rows(lake.table(QUARANTINE).drop("torn_line"), bad_packets(capture))
+    assert_same_rows(lake.table(SILVER), silver_from_capture(capture))
+
+
+def test_a_move_reads_the_source_and_the_copy_once_each(spark, lake, tmp_path):
+    lake.replace(capture_of(spark, ODD_LINES), BRONZE, FOLDERS[BRONZE])
+    locations = {layer: str(tmp_path / layer) for layer in migration.LAYERS}
+    assert rows_read(spark, lambda: migration.migrate(lake, locations, "orc")) == 2 * len(ODD_LINES)
+
+
+def test_a_copy_with_a_changed_value_stops_a_move(spark, lake, tmp_path, monkeypatch):
+    replace = Lake.replace
+    lake.replace(capture_of(spark, ODD_LINES), BRONZE, FOLDERS[BRONZE])
+    monkeypatch.setattr(Lake, "replace", lambda new, rows, *at: replace(new, rows.fillna(""), *at))
+    with pytest.raises(migration.CopyMismatchError):
+        migration.migrate(lake, {layer: str(tmp_path / layer) for layer in migration.LAYERS}, "orc")
+
+
+def test_a_later_load_is_computed_once_and_read_in_parts(spark, lake):
+    build_layers(lake, capture_of(spark, LINES))
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    load = capture_of(spark, MANY_LINES)
+    load = load.mapInArrow(counted, load.schema)
+    read = rows_read(spark, lambda: migration.load_more(lake, load, "more"))
+    assert computed.value == len(MANY_LINES)
+    read_for_gold = rows_read(spark, lambda: telemetry.build_gold(lake))
+    assert read < 2.1 * len(MANY_LINES) + read_for_gold
+    assert_layers_hold(lake, capture_of(spark, LINES + MANY_LINES))
+
+
+def test_an_empty_lake_moves_and_takes_odd_empty_and_repeated_loads(spark, lake, tmp_path):
+    build_layers(lake, capture_of(spark, []))
+    locations = {layer: str(tmp_path / layer) for layer in migration.LAYERS}
+    new = migration.migrate(lake, locations, "orc")
+    for load, lines in [("_odd", ODD_LINES), ("none", []), ("_odd", ODD_LINES), ("day=2", LINES)]:
+        migration.load_more(new, capture_of(spark, lines), load)
+    assert_layers_hold(new, capture_of(spark, ODD_LINES + LINES))
+
+
+def test_a_later_torn_line_keeps_its_reason_if_bronze_has_no_such_column(spark, lake):
+    build_layers(lake, capture_of(spark, LINES[:2]))
+    # The cut-off line is made up for the test.
+    migration.load_more(lake, capture_of(spark, [None]).selectExpr("*", "'{' AS torn_line"), "torn")
+    assert lake.table(QUARANTINE).select("reason").collect() == [("not_json",)]
