@@ -11,6 +11,7 @@ from laplake.frames import gold, silver
 from laplake.frames.explore import in_lap_order
 from laplake.frames.gold import DEFAULT_TRACK_M
 from laplake.packets.decoding import packet_headers
+from laplake.packets.kinds import KIND, is_drawn, lines_for, with_kind
 from laplake.packets.layouts import LAP_STATE, TELEMETRY
 from laplake.packets.screening import bad_packets, good_packets, screen
 from laplake.sources import files
@@ -64,8 +65,12 @@ def quarantine(lake: Lake, capture: DataFrame, strict: bool = False) -> DataFram
 
 
 def quarantine_and_sample(lake: Lake, capture: DataFrame, strict: bool = False) -> DataFrame:
-    """Like `quarantine`, but return the sample for `build_silver`, drawn in the same pass."""
-    screened = screen(capture).withColumn("_drawn", F.rand(0) < silver.PROBE_SHARE)
+    """Like `quarantine`, but return the sample for `build_silver`, drawn in the same pass.
+
+    Of a capture that is stored by kind, only the lines set apart for this are read.
+    """
+    drawn = is_drawn(capture, silver.PROBE_SHARE)
+    screened = screen(lines_for(capture)).withColumn("_drawn", drawn).drop(KIND)
     kept = checkpoint(screened.where("_drawn OR reason IS NOT NULL").drop("packet", "reason"))
     _store_bad_rows(lake, kept.drop("_drawn"), strict)
     return kept.where("_drawn").drop("_drawn")
@@ -116,7 +121,8 @@ def refresh(
 
     A finished table records which capture files and settings it was built from. A later run keeps
     it if they are unchanged, so a stopped run resumes at the first table it didn't finish. If
-    files have only been added, bronze loads just those.
+    files have only been added, bronze loads just those. Bronze is stored by kind, so the quarantine
+    and silver together read it about once.
     """
     if stop_after not in FOLDERS:
         raise ValueError(f"stop_after must be one of {', '.join(FOLDERS)}")
@@ -125,12 +131,12 @@ def refresh(
 
     def screen_bronze(_recorded: str) -> None:
         nonlocal sample
-        sample = quarantine_and_sample(lake, lake.table(BRONZE), strict)
+        sample = quarantine_and_sample(lake, lake.split_table(BRONZE, KIND), strict)
 
     steps = [
         (BRONZE, source, lambda recorded: _update_bronze(lake, capture_path, recorded, source)),
         (QUARANTINE, f"{source} {strict=}", screen_bronze),
-        (SILVER, source, lambda _: build_silver(lake, lake.table(BRONZE), sample)),
+        (SILVER, source, lambda _: build_silver(lake, lake.split_table(BRONZE, KIND), sample)),
         (GOLD, f"{source} track_m={float(track_m)}", lambda _: build_gold(lake, track_m)),
     ]
     with scratch_scope():
@@ -198,10 +204,11 @@ def _update_bronze(lake: Lake, path: str, loaded: str, present: str) -> None:
     if loaded and _fingerprint(lake.spark, path, since) == loaded:
         lake.attach(BRONZE, FOLDERS[BRONZE])
         added = read_capture(lake.spark, path, changed_in=(since, until))
-        lake.append(added, BRONZE, FOLDERS[BRONZE], f"until-{until}")
+        lines = with_kind(added, silver.PROBE_SHARE)
+        lake.append(lines, BRONZE, FOLDERS[BRONZE], f"until-{until}", KIND)
     else:
         everything = read_capture(lake.spark, path, changed_in=(-1, until))
-        lake.replace(everything, BRONZE, FOLDERS[BRONZE])
+        lake.replace_split(with_kind(everything, silver.PROBE_SHARE), BRONZE, FOLDERS[BRONZE], KIND)
 
 
 def _fingerprint(spark: SparkSession, path: str, until: int = 2**62) -> str:

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from laplake.functions.columns import quoted
@@ -16,6 +17,8 @@ from laplake.sources.tables import literal_table
 # Parquet skips whole pages by their ranges, so a page should hold less than a densely sampled lap.
 PAGE_ROWS = 1000
 
+# Formats that keep no list of their files, which can therefore be given other names.
+_PLAIN_FORMATS = ("parquet", "orc")
 _OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 _OPEN_FILES = 4
 # What a single file's writer buffers by default.
@@ -72,6 +75,17 @@ class Lake:
         """Read a table by name."""
         return self.spark.table(self._qualified(name))
 
+    def split_table(self, name: str, split_by: str) -> DataFrame:
+        """Read a table with the word that its files were split by. A filter on it skips files.
+
+        The rows of a file that wasn't split get its whole name instead. Only Parquet and ORC tables
+        get the column.
+        """
+        table = self.table(name)
+        if self.fmt not in _PLAIN_FORMATS:
+            return table
+        return table.withColumn(split_by, F.substring_index("_metadata.file_name", "-part-", 1))
+
     def has(self, name: str) -> bool:
         """Whether the catalog knows the table."""
         return self.spark.catalog.tableExists(self._qualified(name))
@@ -101,6 +115,19 @@ class Lake:
         writer.saveAsTable(self._qualified(name))
         return self.table(name)
 
+    def replace_split(self, rows: DataFrame, name: str, folder: str, split_by: str) -> DataFrame:
+        """Like `replace`, but Parquet and ORC files are split as in `append`."""
+        stored, location = rows.drop(split_by), self.location(name, folder)
+        if self.fmt not in _PLAIN_FORMATS:
+            return self.replace(stored, name, folder)
+        self.drop([name])
+        self._write_split(rows, location, split_by)
+        files.move_data_files(self.spark, location, location)
+        self.spark.catalog.createTable(self._qualified(name), location, self.fmt, stored.schema)
+        table = self.table(name)
+        # Without rows there are no files, yet `attach` needs one to learn the columns.
+        return table if table.inputFiles() else self.replace(stored.limit(0), name, folder)
+
     def append(
         self, rows: DataFrame, name: str, folder: str | None, load: str, split_by: str | None = None
     ) -> DataFrame:

@@ -315,3 +315,28 @@ def test_a_later_torn_line_keeps_its_reason_if_bronze_has_no_such_column(spark,
     # The cut-off line is made up for the test.
     migration.load_more(lake, capture_of(spark, [None]).selectExpr("*", "'{' AS torn_line"), "torn")
     assert lake.table(QUARANTINE).select("reason").collect() == [("not_json",)]
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "orc"])
+def test_a_refresh_reads_bronze_once_for_quarantine_and_silver(spark, refresh, tmp_path, fmt):
+    for name in ("first", "added"):
+        write_lines(tmp_path / f"{name}.json", MANY_LINES + ODD_LINES)
+        lake = refresh(fmt=fmt, stop_after=BRONZE)
+    whole = LINES + 2 * (MANY_LINES + ODD_LINES)
+    assert rows_read(spark, lambda: refresh(fmt=fmt, stop_after=SILVER)) < 1.1 * len(whole)
+    assert_layers_hold(lake, capture_of(spark, whole))
+
+
+def test_bronze_files_of_mixed_lines_are_read_by_every_step(spark, refresh, tmp_path):
+    lake = refresh(stop_after=BRONZE)
+    mixed = capture_of(spark, ODD_LINES).selectExpr("*", "string(null) AS torn_line")
+    lake.append(mixed, BRONZE, FOLDERS[BRONZE], "mixed")
+    assert_layers_hold(refresh(stop_after=SILVER), capture_of(spark, LINES + ODD_LINES))
+
+
+def test_an_emptied_capture_leaves_no_old_lines_and_can_be_resumed(spark, refresh, tmp_path):
+    refresh(stop_after=BRONZE)
+    for name in "ab":
+        (tmp_path / f"{name}.json").write_text("\n")
+    refresh(stop_after=BRONZE)
+    assert_layers_hold(refresh(stop_after=SILVER), capture_of(spark, []))
