@@ -39,9 +39,15 @@ class BadPacketsError(ValueError):
     """A strict load met rows that aren't good packets."""
 
 
-def load_bronze(lake: Lake, capture_path: str) -> DataFrame:
-    """Store every line of the capture files unchanged."""
-    return lake.replace(read_capture(lake.spark, capture_path), BRONZE, FOLDERS[BRONZE])
+def load_bronze(lake: Lake, capture_path: str, by_kind: bool = False) -> DataFrame:
+    """Store every line of the capture files unchanged.
+
+    `by_kind` screens them on the way and stores each kind apart, which pays if silver follows.
+    """
+    lines = read_capture(lake.spark, capture_path)
+    if not by_kind:
+        return lake.replace(lines, BRONZE, FOLDERS[BRONZE])
+    return lake.replace_split(with_kind(lines, silver.PROBE_SHARE), BRONZE, FOLDERS[BRONZE], KIND)
 
 
 def daily_landings(bronze: DataFrame) -> DataFrame:
@@ -83,7 +89,8 @@ def build_silver(lake: Lake, capture: DataFrame, sample: DataFrame | None = None
 
 def load_silver(lake: Lake, capture_path: str, strict: bool = False) -> DataFrame:
     """Take capture files as far as silver. Going through bronze parses the JSON only once."""
-    bronze = load_bronze(lake, capture_path)
+    load_bronze(lake, capture_path, by_kind=True)
+    bronze = lake.split_table(BRONZE, KIND)
     with scratch_scope():
         return build_silver(lake, bronze, quarantine_and_sample(lake, bronze, strict))
 

@@ -340,3 +340,27 @@ def test_an_emptied_capture_leaves_no_old_lines_and_can_be_resumed(spark, refres
         (tmp_path / f"{name}.json").write_text("\n")
     refresh(stop_after=BRONZE)
     assert_layers_hold(refresh(stop_after=SILVER), capture_of(spark, []))
+
+
+def test_loading_silver_reads_the_files_and_bronze_once_each(spark, lake, tmp_path):
+    lines = MANY_LINES + ODD_LINES
+    write_lines(tmp_path / "a.json", lines)
+    assert rows_read(spark, lambda: telemetry.load_silver(lake, str(tmp_path))) < 2.1 * len(lines)
+    assert_layers_hold(lake, capture_of(spark, lines))
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_loading_silver_again_leaves_no_old_rows(spark, lake, tmp_path, settings):
+    settings({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
+    for lines in (ODD_LINES, LINES[:2], []):
+        write_lines(tmp_path / "a.json", lines)
+        telemetry.load_silver(lake, str(tmp_path))
+        assert_layers_hold(lake, capture_of(spark, lines))
+
+
+def test_loading_silver_spreads_a_frame_with_very_many_copies(lake, tmp_path):
+    write_lines(tmp_path / "lap.json", [line(0, lap_state())])
+    write_lines(tmp_path / "a.json", (line(n, packets.telemetry(speed=n)) for n in range(60_000)))
+    silver = telemetry.load_silver(lake, str(tmp_path))
+    sizes = [rows for _, rows in silver.groupBy("_metadata.file_name").count().collect()]
+    assert sum(sizes) == 60_000 and max(sizes) < 30_000
