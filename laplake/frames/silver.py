Count the sample while storing it in capture_to_silver

Symptom: capture_to_silver, like every job that stores silver, went over its stored sample once more only to count it.
Evidence: On 3.2 million capture lines that count took 2 of 18 stages and 1 of 6 exchanges.
Fix: The count is observed in the pass that stores the sample, and gives the same number of tasks for the match.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1237 -> 1116 s, shuffle 1.03 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 3.71 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 5418 -> 5342 s, shuffle 6.22 -> 6.23 GB, spill 0.00 -> 0.00 GB, read 33.36 -> 22.35 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 436 -> 218 MB; with hot keys, at 1 GB of input CPU 1132 -> 1202 s, shuffle 1.03 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 5.57 -> 3.74 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -31,7 +31,7 @@ from laplake.packets.decoding import (
 )
 from laplake.packets.kinds import lines_for
 from laplake.packets.layouts import HEADER, LAP_STATE, TELEMETRY
-from laplake.sources.scratch import checkpoint, scratch_scope
+from laplake.sources.scratch import scratch_scope, store_and_measure
 from laplake.sources.tables import literal_table
 
 # The frame number comes first because sorting is much faster when the leading key varies.
@@ -184,9 +184,9 @@ def clustered_silver(
     if sample is None:
         sample = capture.sample(PROBE_SHARE, seed=0)
     with scratch_scope():
-        sampled = checkpoint(frame_packets(sample, FRAME_KEYS))
+        sampled, drawn = store_and_measure(frame_packets(sample, FRAME_KEYS), F.count("*"))
         hot = hot_frames_of_sample(sampled)
-        cluster = partial(clustered_by_session, deal=stretch_deal(sampled))
+        cluster = partial(clustered_by_session, deal=stretch_deal(sampled, drawn))
 
     telemetry_fields, lap_fields = packet_fields(SILVER_COLUMNS)
     marks = {marked_by: "_lap_is_marked"} if marked_by else {}
@@ -213,14 +213,14 @@ def clustered_by_session(rows: DataFrame, deal: Deal | None = None) -> DataFrame
     return dealt.drop("_stretch").sortWithinPartitions(*_STORED_ORDER)
 
 
-def stretch_deal(sample: DataFrame) -> Deal:
+def stretch_deal(sample: DataFrame, drawn: int) -> Deal:
     """Deal stretches to tasks of bounded size, judging by `PROBE_SHARE` of the `frame_packets`.
 
     A stretch with too many packets or pairs for one task is parted by frame, and a salted frame by
-    its salts. The sample only decides where rows go, never which ones meet.
+    its salts. The sample, of `drawn` rows, only decides where rows go, never which ones meet.
     """
     spark = sample.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, tasks_for(sample.count() / PROBE_SHARE))
+    tasks = max(spark.sparkContext.defaultParallelism, tasks_for(drawn / PROBE_SHARE))
     telemetry = F.count_if("is_telemetry") / PROBE_SHARE
     laps = F.count_if(~F.col("is_telemetry")) / PROBE_SHARE
     frames = sample.groupBy(*FRAME_KEYS).agg((telemetry + laps + telemetry * laps).alias("rows"))

@@ -212,3 +212,10 @@ def test_a_crowded_stretch_or_frame_is_stored_in_parts(spark, lake, monkeypatch,
     silver = jobs.build_silver(lake, capture, capture_of(spark, (sent * copies)[:40]))
     assert_same_rows(silver, silver_from_capture(capture))
     assert max(rows_per_file(silver)) < 0.3 * frames * copies**2
+
+
+def test_the_sample_is_counted_without_a_pass_of_its_own(spark):
+    capture = capture_of(spark, [telemetry(), lap_state(), None])
+    stages = stage_totals(spark, lambda: clustered_silver(capture, capture))
+    # One shuffle finds hot frames, and two find crowded stretches.
+    assert sum(shuffled > 0 for _, shuffled in stages) == 3
