@@ -68,7 +68,8 @@ def load_more(lake: Lake, capture: DataFrame, load: str, track_m: float = DEFAUL
         # Silver goes first, while bronze still holds only the earlier loads.
         is_staged = lake.has_load(SILVER, FOLDERS[SILVER], load)
         pairs = lake.table(SILVER) if is_staged else _completed_pairs(bronze, lines)
-        lake.append(pairs, SILVER, FOLDERS[SILVER], load)
+        with lake.split_reads():
+            lake.append(pairs, SILVER, FOLDERS[SILVER], load)
     if lake.has(QUARANTINE):
         # A column that bronze lacks, such as `torn_line`, still matters to the quarantine.
         suspects = lines_for(lines) if capture.columns == bronze.columns else capture

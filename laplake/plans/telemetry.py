Keep task memory level when capture_to_silver reads split bronze

Symptom: Files of one kind hold only wanted rows, so a task of capture_to_silver, lakehouse_refresh or lake_migration could buffer more for the shuffle than with mixed files.
Evidence: In a local run of capture_to_silver with the shuffle writer that Spark uses above 200 partitions, the largest map task took 96 MB against 29 MB with mixed files.
Fix: While silver is built from split files, each task reads a quarter of the usual bytes. The README and notes describe the layout.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1237 -> 1116 s, shuffle 1.03 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 3.71 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 5418 -> 5342 s, shuffle 6.22 -> 6.23 GB, spill 0.00 -> 0.00 GB, read 33.36 -> 22.35 GB, longest task 28 -> 26 s, peak JVM execution memory of a task 436 -> 218 MB; with hot keys, at 1 GB of input CPU 1132 -> 1202 s, shuffle 1.03 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 5.57 -> 3.74 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -3,6 +3,7 @@
 import logging
 import re
 from collections.abc import Callable, Mapping
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,7 +85,9 @@ def quarantine_and_sample(lake: Lake, capture: DataFrame, strict: bool = False)
 
 def build_silver(lake: Lake, capture: DataFrame, sample: DataFrame | None = None) -> DataFrame:
     """Decode and match the capture's good packets, and store the pairs, clustered by session."""
-    return lake.replace(silver.clustered_silver(capture, sample), SILVER, FOLDERS[SILVER])
+    pairs = silver.clustered_silver(capture, sample)
+    with lake.split_reads() if KIND in capture.columns else nullcontext():
+        return lake.replace(pairs, SILVER, FOLDERS[SILVER])
 
 
 def load_silver(lake: Lake, capture_path: str, strict: bool = False) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Starting a Spark session, and running independent jobs in it at the same time."""
+"""Starting a Spark session, changing its settings, and running independent jobs in it at once."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -36,6 +37,19 @@ def start_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, int]) -> Iterator[None]:
+    """Apply settings for the length of a block. The session's other threads see them too."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def side_by_side(
     spark: SparkSession, job: Callable[[str], Result], names: Iterable[str]
 ) -> dict[str, Result]:

@@ -2,6 +2,7 @@
 
 import hashlib
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from laplake.functions.columns import quoted
+from laplake.session import changed_settings
 from laplake.sources import files
 from laplake.sources.capture import PARQUET_CODEC
 from laplake.sources.scratch import on_release, scratch_folder
@@ -86,6 +88,18 @@ class Lake:
             return table
         return table.withColumn(split_by, F.substring_index("_metadata.file_name", "-part-", 1))
 
+    def split_reads(self) -> AbstractContextManager[None]:
+        """A block in which each task reads a quarter of the usual bytes, for shuffling split files.
+
+        Such files hold only wanted rows, so a task would otherwise buffer several times as many.
+        """
+        usual = self.spark._jconf
+        sizes = {
+            "spark.sql.files.maxPartitionBytes": usual.filesMaxPartitionBytes() // _OPEN_FILES,
+            "spark.sql.files.openCostInBytes": usual.filesOpenCostInBytes() // _OPEN_FILES,
+        }
+        return changed_settings(self.spark, sizes)
+
     def has(self, name: str) -> bool:
         """Whether the catalog knows the table."""
         return self.spark.catalog.tableExists(self._qualified(name))
@@ -207,13 +221,9 @@ class Lake:
         """
         buffers = {option: size // _OPEN_FILES for option, size in _BUFFER_BYTES.items()}
         writer = self._writer(rows).options(**buffers, partitionOverwriteMode="static")
-        before = self.spark.conf.get(_OPEN_FILES_SETTING)
         # Spark starts to sort as soon as the limit is reached.
-        self.spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES + 1)
-        try:
+        with changed_settings(self.spark, {_OPEN_FILES_SETTING: _OPEN_FILES + 1}):
             writer.partitionBy(split_by).save(path)
-        finally:
-            self.spark.conf.set(_OPEN_FILES_SETTING, before)
 
     def _adopt(self, name: str, schema: StructType) -> None:
         """Register a managed table over files that a catalog without persistence has forgotten.

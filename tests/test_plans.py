@@ -364,3 +364,20 @@ def test_loading_silver_spreads_a_frame_with_very_many_copies(lake, tmp_path):
     silver = telemetry.load_silver(lake, str(tmp_path))
     sizes = [rows for _, rows in silver.groupBy("_metadata.file_name").count().collect()]
     assert sum(sizes) == 60_000 and max(sizes) < 30_000
+
+
+def test_split_files_are_matched_in_smaller_reads(spark, lake, tmp_path, settings, monkeypatch):
+    size, writer, sizes = "spark.sql.files.maxPartitionBytes", Lake._writer, []
+
+    def noting_size(lake, rows):
+        if rows.columns == list(SILVER_COLUMNS):
+            sizes.append(spark.conf.get(size))
+        return writer(lake, rows)
+
+    settings({size: "8m"})
+    monkeypatch.setattr(Lake, "_writer", noting_size)
+    write_lines(tmp_path / "a.json", LINES[:3])
+    telemetry.load_silver(lake, str(tmp_path))
+    migration.load_more(lake, capture_of(spark, LINES[3:]), "rest")
+    assert sizes == [str(2 * 2**20)] * 2 and spark.conf.get(size) == "8m"
+    assert_layers_hold(lake, capture_of(spark, LINES))
